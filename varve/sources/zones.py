@@ -137,8 +137,10 @@ class Zone:
         return rows.write.format(self.file_format).partitionBy(*self.partition_keys)
 
     def _read(self, columns: StructType, paths: Iterable[str] | None) -> DataFrame:
-        spark = self.location.spark
-        schema = StructType([*columns, *(StructField(key, StringType()) for key in self.partition_keys)])
+        reader = self.location.spark.read.format(self.file_format)
         sources = [self.location.path] if paths is None else [(self.location / path).path for path in paths]
-        reader = spark.read.format(self.file_format).schema(schema)
-        return reader.load(sources, basePath=self.location.path) if self.location.exists() else reader.load([])
+        if not sources or next(self.location.files(), None) is None:
+            no_partition = dict.fromkeys(self.partition_keys, F.lit(None).cast("string"))
+            return reader.load([], schema=columns).withColumns(no_partition)
+        schema = StructType([*columns, *(StructField(key, StringType()) for key in self.partition_keys)])
+        return reader.load(sources, schema=schema, basePath=self.location.path)
