@@ -21,6 +21,17 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small file scan out to all cores before costly work on each row. A large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session splits a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of the block; lost parts are computed again."""

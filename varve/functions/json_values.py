@@ -1,11 +1,30 @@
-"""Strict JSON (RFC 8259) as Spark variants: parsing, members, exact conversions and a walk to any depth."""
+"""Strict JSON (RFC 8259): parsing, members, exact conversions and a walk to any depth.
+
+There are two ways to open a document. ``parse_strict`` gives a variant, which knows the type of every value.
+``member_texts`` is about twice as fast to read from, but does not tell the string "5" from the number 5.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from varve.functions.times import parse_date
 
+# Spark's JSON parser refuses documents that nest deeper.
+MAX_DEPTH = 1000
+
 _SPACE = r"[ \t\r\n]*+"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The first letters of Spark's name for a variant's type, and JSON's name for it.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "OBJ": "object",
+    "ARR": "array",
+}
 
 
 def parse_strict(text: Column) -> Column:
@@ -25,6 +44,18 @@ def parse_object(text: Column) -> Column:
     return parse_strict(F.when(opens_object(text), text))
 
 
+def member_texts(text: Column) -> Column:
+    """The members of the one JSON object that ``text`` holds, as a map; null if it holds anything else.
+
+    A string is given unquoted, JSON null as null, and any other value as compact JSON. The text is sealed as in
+    ``parse_strict``.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    pair = F.from_json(sealed, "array<map<string,string>>", _STRICT)
+    return F.get(pair, F.when(F.get(pair, 1)["seal"] == seal, 0))
+
+
 def opens_object(text: Column) -> Column:
     """Whether the text begins as a JSON object does."""
     return text.startswith("{") | text.rlike(rf"\A{_SPACE}\{{")
@@ -37,7 +68,7 @@ def is_blank(text: Column) -> Column:
 
 def is_null_or_empty_object(text: Column) -> Column:
     """Whether the text is null or a JSON object without members."""
-    return text.isNull() | text.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z")
+    return text.isNull() | (~text.contains('"') & text.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"))
 
 
 def member(value: Column, *names: str) -> Column:
@@ -63,18 +94,14 @@ def member_count(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
-    json_names = {
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "VOI": "null",
-        "OBJ": "object",
-        "ARR": "array",
-    }
-    by_sql_prefix = F.create_map(*(F.lit(word) for pair in json_names.items() for word in pair))
-    return by_sql_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
+    by_prefix = F.str_to_map(F.lit(",".join(f"{prefix}:{name}" for prefix, name in _JSON_TYPES.items())))
+    return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
+
+
+def exact_type(value: Column) -> Column:
+    """Like ``json_type``, with numbers told apart as ``integer`` and ``float``."""
+    kind = json_type(value)
+    return F.when(kind != "number", kind).when(is_integer(value), "integer").when(kind == "number", "float")
 
 
 def is_integer(value: Column) -> Column:
@@ -82,11 +109,6 @@ def is_integer(value: Column) -> Column:
     return F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL\(\d+,0\))\z")
 
 
-def is_present(value: Column) -> Column:
-    """Whether there is a value, and it is not JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def as_string(value: Column) -> Column:
     """A JSON string, unchanged; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
@@ -104,10 +126,8 @@ def as_date(value: Column) -> Column:
 
 def as_rounded_int(value: Column) -> Column:
     """A string of digits with optional sign, or a number rounded half away from zero, if it fits an int."""
-    text = value.try_cast("string")
-    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("int")).when(
-        json_type(value) == "number", value.try_cast("decimal(38,0)").try_cast("int")
-    )
+    rounded = value.try_cast("decimal(38,0)").try_cast("int")
+    return F.when(json_type(value) == "number", rounded).otherwise(parse_int(value.try_cast("string")))
 
 
 def as_whole_int(value: Column) -> Column:
@@ -116,6 +136,16 @@ def as_whole_int(value: Column) -> Column:
     return F.when(is_integer(value) | is_whole_double, value.try_cast("int"))
 
 
+def parse_int(text: Column) -> Column:
+    """ASCII digits with an optional sign, if they fit an int; null for any other text."""
+    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("int"))
+
+
+def surely_string(member_text: Column) -> Column:
+    """A value of ``member_texts`` if nothing but a string can have given it, else null."""
+    return F.when(~member_text.rlike(r'\A(?:[-\d\[{"]|true\z|false\z)'), member_text)
+
+
 def canonical_text(value: Column) -> Column:
     """JSON text that does not depend on member order, spacing or the choice of escapes."""
     return F.to_json(value)
@@ -126,43 +156,39 @@ def quote(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def descendants(root: Column, text: Column, *, number_positions: bool) -> Column:
-    """Every value below ``root``, at any depth, as an array of ``(path, value)``.
+def depth_bound(text: Column) -> Column:
+    """A number of levels that the document cannot exceed: it has no more than opening brackets."""
+    return F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(MAX_DEPTH))
+
+
+def pointer(parent: Column, name: Column) -> Column:
+    """The JSON Pointer (RFC 6901) of the member ``name`` of the object at ``parent``."""
+    return F.concat(parent, F.lit("/"), F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1")))
 
-    A path is a JSON Pointer, whose array positions are numbers or, without ``number_positions``, ``*``.
-    ``text`` is the JSON that ``root`` was parsed from: a document has no more levels than opening brackets,
-    which bounds a level-by-level fold that needs neither recursion nor a shuffle.
+
+def subtree(path: Column, value: Column, depth: Column, *, number_positions: bool) -> Column:
+    """The value at ``path`` and every value below it, as an array of ``(path, value)``.
+
+    Array positions are written as numbers or, without ``number_positions``, as ``*``. The tree is folded level by
+    level, for at most ``depth`` levels, which needs neither recursion nor a shuffle.
     """
 
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
+    def node(at: Column, found: Column) -> Column:
+        return F.struct(at.alias("path"), found.alias("value"))
 
     def children(parent: Column) -> Column:
-        def child(step: Column, value: Column) -> Column:
-            return node(F.concat(parent["path"], F.lit("/"), step), value)
-
-        of_object = F.transform(
-            F.map_entries(members(parent["value"])),
-            lambda entry: child(_pointer_step(entry["key"]), entry["value"]),
-        )
-        of_array = F.transform(
-            elements(parent["value"]),
-            lambda value, place: child(place.cast("string") if number_positions else F.lit("*"), value),
-        )
-        return F.coalesce(of_object, of_array, F.array())
+        def element(found: Column, place: Column) -> Column:
+            return node(F.concat_ws("/", parent["path"], place.cast("string") if number_positions else F.lit("*")), found)
+
+        entries = F.map_entries(members(parent["value"]))
+        of_object = F.transform(entries, lambda entry: node(pointer(parent["path"], entry["key"]), entry["value"]))
+        return F.coalesce(of_object, F.transform(elements(parent["value"]), element), F.array())
 
     def descend(levels: Column, _: Column) -> Column:
         deepest = F.element_at(levels, -1)
         below = F.flatten(F.transform(deepest, children))
         return F.when(F.size(deepest) == 0, levels).otherwise(F.concat(levels, F.array(below)))
 
-    levels = F.aggregate(
-        F.array_repeat(F.lit(True), F.regexp_count(text, F.lit(r"[\[{]"))),
-        F.array(children(node(F.lit(""), root))),
-        descend,
-    )
-    return F.flatten(levels)
-
-
-def _pointer_step(name: Column) -> Column:
-    return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    itself = F.array(node(path, value))
+    levels = F.aggregate(F.array_repeat(F.lit(True), depth), F.array(itself), descend)
+    return F.when(json_type(value).isin("object", "array"), F.flatten(levels)).otherwise(itself)

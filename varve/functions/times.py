@@ -50,8 +50,9 @@ def format_stamp(time: Column) -> Column:
 
 def format_millis(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS``, cut to milliseconds."""
-    fraction = F.split_part(time.cast("string"), F.lit("."), F.lit(2))
-    return F.concat(format_stamp(time), F.lit("."), F.rpad(fraction, 3, "0"))
+    text = time.cast("string")
+    with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".")))
+    return F.rpad(with_point, len("yyyy-MM-dd HH:mm:ss.SSS"), "0")
 
 
 def date_parts(time: Column) -> dict[str, Column]:

@@ -4,8 +4,9 @@
 string, N a number, M a nested item and L a list. A value under any other tag is dropped from an item and
 becomes null in a list.
 
-Decoding only takes wrappers off, and a wrapper looks the same at every depth. So it is a few passes over the
-item's compact text, which need no recursion and have no depth limit.
+The functions take an item as ``member_texts`` gives it: a map from attribute names to compact typed values.
+Decoding only takes wrappers off, and a wrapper looks the same at every depth. So a nested value is decoded by a
+few passes over its text, which stay in the JVM, need no recursion and have no depth limit.
 """
 
 from collections.abc import Mapping
@@ -13,7 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from varve.functions.json_values import parse_object, quote
+from varve.functions.json_values import canonical_text, quote
+
+DECODED_TAGS = ("S", "N", "M", "L")
 
 # These patterns read compact JSON in which no string holds a quote character; see _hide_quotes.
 _STRING = r'"[^"]*+"'
@@ -21,7 +24,7 @@ _OTHER_TAG = rf'\{{"(?![SNML]")\w++":(?:\w++|{_STRING}|\[(?:{_STRING}|[^"\]])*+\
 _OTHER_MEMBERS = rf",{_STRING}:{_OTHER_TAG}|(\{{)(?:{_STRING}:{_OTHER_TAG},?)++"
 _WRAPPERS = "|".join(
     [
-        rf"(\A\{{|{_STRING})",  # the root's brace and member names stay
+        rf"({_STRING})",  # a member name stays
         rf'\{{"S":({_STRING})\}}',  # a string loses its wrapper
         r'\{"[ML]":([\[{])',  # a nested item or list loses the start of its wrapper ...
         r"([\]}])\}",  # ... and the end
@@ -33,9 +36,24 @@ _NUMBER_START = r'\{"N":"'
 _PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,17}|-?(?:0|[1-9]\d{0,8})\.(?=0*[1-9])\d{1,6})"
 
 
-def parse_item(text: Column) -> Column:
-    """A map from attribute names to the compact text of their typed values; null unless a JSON object."""
-    return F.from_json(F.when(parse_object(text).isNotNull(), text), "map<string,string>")
+def tag_of(typed: Column) -> Column:
+    """The tag of a compact typed value."""
+    return F.substr(F.substring_index(typed, '"', 2), F.lit(3))
+
+
+def scalar_text(typed: Column) -> Column:
+    """The text that a typed value holds under tag S or N, else null."""
+    return F.coalesce(F.get_json_object(typed, "$.S"), F.get_json_object(typed, "$.N"))
+
+
+def string_attribute(item: Column, name: str) -> Column:
+    """The string that a top-level attribute holds under tag S, else null."""
+    return F.get_json_object(item[name], "$.S")
+
+
+def in_canonical_order(typed: Column) -> Column:
+    """A compact typed value, spelled so that equal values have equal text whatever the order of their members."""
+    return F.when(typed.contains('{"M":{'), canonical_text(F.try_parse_json(typed))).otherwise(typed)
 
 
 def is_decodable(item: Column) -> Column:
@@ -46,20 +64,11 @@ def is_decodable(item: Column) -> Column:
     return item.isNotNull() & F.forall(unusual, lambda number: _plain_number(number).isNotNull())
 
 
-def string_attribute(item: Column, name: str) -> Column:
-    """The string that a top-level attribute holds under tag S, else null."""
-    return F.get_json_object(item[name], "$.S")
-
-
 def decode_item(item: Column, without: str | None = None) -> Column:
     """A decodable item as a plain JSON object, leaving out the top-level attribute named ``without``."""
-    if without is not None:
-        item = F.map_filter(item, lambda name, _: name != without)
-    pairs = F.transform(F.map_entries(item), lambda pair: F.concat_ws(":", quote(pair["key"]), pair["value"]))
-    text = _hide_quotes(F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")))
-    text = F.regexp_replace(text, _OTHER_MEMBERS, "$1")
-    text = F.regexp_replace(text, _OTHER_TAG, "null")
-    return F.regexp_replace(_unwrap_numbers(text), _WRAPPERS, "$1$2$3$4")
+    kept = F.map_filter(item, lambda name, typed: ~name.eqNullSafe(without) & tag_of(typed).isin(*DECODED_TAGS))
+    pairs = F.transform_values(kept, lambda name, typed: F.concat(quote(name), F.lit(":"), _decode_value(typed)))
+    return F.concat(F.lit("{"), F.array_join(F.map_values(pairs), ","), F.lit("}"))
 
 
 def encode_item(tags: Mapping[str, str]) -> Column:
@@ -75,6 +84,23 @@ def encode_item(tags: Mapping[str, str]) -> Column:
     return F.struct(*(typed(name, tag) for name, tag in tags.items()))
 
 
+def _decode_value(typed: Column) -> Column:
+    def between(start: str, end: str) -> Column:
+        return F.rtrim(F.substr(typed, F.lit(len(start) + 1)), F.lit(end))
+
+    return (
+        F.when(typed.startswith('{"S":'), between('{"S":', "}"))
+        .when(typed.startswith('{"N":'), _plain_number(between('{"N":"', '"}')))
+        .otherwise(_decode_nested(typed))
+    )
+
+
+def _decode_nested(typed: Column) -> Column:
+    text = F.regexp_replace(_hide_quotes(typed), _OTHER_MEMBERS, "$1")
+    text = F.regexp_replace(text, _OTHER_TAG, "null")
+    return F.regexp_replace(_unwrap_numbers(text), _WRAPPERS, "$1$2$3$4")
+
+
 def _hide_quotes(text: Column) -> Column:
     """Spell escaped backslashes and quotes as code points, so that every quote left delimits a string."""
     return F.replace(F.replace(text, F.lit(r"\\"), F.lit(r"\u005c")), F.lit(r"\""), F.lit(r"\u0022"))

@@ -2,53 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.operators.sequences import day_slices, with_earlier_max
+from varve.operators.slices import Slices
 
 
-def as_of_join(
-    facts: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    fact_id: str,
-    slices: Column,
-    columns: Sequence[str],
-) -> DataFrame:
-    """Give every fact the version of its key that held at its ``time``.
+def as_of_join(facts: DataFrame, history: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
+    """Give every fact the version of its key that held at its time.
 
     Joining on the key and filtering on the interval would pair each fact with every version of its key.
     Instead, facts and versions are laid on one timeline per key, and each fact looks back to the latest
-    version. The cost is that of sorting both, however many of them a key has.
+    version. That is one shuffle and one sort, however many of both a key has. A version goes to every slice
+    that its interval reaches; as versions do not overlap, that makes no more copies than there are cuts.
 
     Args:
-        facts: One row per ``fact_id``, which is never null.
+        facts: The rows to look up versions for.
         history: Versions that do not overlap, with one current version per key.
-        keys: The columns that facts and versions share.
-        time: The facts' time column.
-        fact_id: The column that orders facts of the same instant.
-        slices: Slices of the facts' order by ``time`` and ``fact_id``, such as ``even_slices`` gives.
+        slices: Slices by the columns that facts and versions share, in the order of the facts' time and id.
+            The id is never null, while a version stands at its ``valid_from`` with a null id.
         columns: The version's columns to attach.
 
     Returns:
-        The facts with ``version``, a struct of those columns or null, and ``has_history``, which tells for a
-        fact with a time whether its key has any version at all.
+        The facts with ``version``, a struct of those columns or null, and ``has_history``, which tells whether
+        the fact's key has any version at all.
     """
-    version = F.struct("valid_from", "valid_to", *columns)
-    # A copy of the current version without a start stands before every fact, and shows that the key is known.
-    herald = F.when(F.col("is_current"), version.withField("valid_from", F.lit(None).cast("timestamp_ntz")))
-    versions = history.select(*keys, F.explode(F.array(version, herald)).alias("_version"))
-    versions = versions.where("_version is not null").withColumn(time, F.col("_version.valid_from"))
-
-    # Versions have no fact id, which puts them ahead of the facts of the same instant.
+    time, fact_id = slices.order
+    version = F.struct("valid_to", "is_current", *columns)
+    versions = history.select(*slices.keys, F.col("valid_from").alias(time), version.alias("_version"))
     timeline = facts.unionByName(versions, allowMissingColumns=True)
-    by_day_and_slice = F.struct(day_slices(time), slices)
-    looked_back = with_earlier_max(timeline, keys, [time, fact_id], by_day_and_slice, "_version", "_latest")
 
-    latest = F.col("_latest")
-    holds = (latest["valid_from"] <= F.col(time)) & (F.col(time) < latest["valid_to"])
-    return looked_back.where("_version is null").select(
-        *facts.columns, F.when(holds, latest).alias("version"), latest.isNotNull().alias("has_history")
+    # The current version goes to all slices of its key, and so shows each of them that the key is known.
+    own_slice, last_reached = slices.opened_by_cuts(), slices.opened_by_cuts("_version.valid_to", fact_id)
+    reached = (
+        F.when(F.isnull("_version"), F.array(own_slice))
+        .when(F.col("_version.is_current"), slices.all_of_key())
+        .otherwise(F.sequence(own_slice, last_reached))
+    )
+    in_slice = Window.partitionBy(*slices.keys, "_slice").orderBy(time, fact_id)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    looked_back = timeline.withColumn("_slice", F.explode(reached)).withColumns(
+        {
+            "_latest": F.last("_version", ignorenulls=True).over(so_far),
+            "has_history": F.count("_version").over(throughout) > 0,
+        }
     )
+    holding = F.when(F.col(time) < F.col("_latest.valid_to"), F.col("_latest"))
+    return looked_back.where("_version is null").select(*facts.columns, holding.alias("version"), "has_history")

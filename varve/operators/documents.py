@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.execution import with_column_once
-from varve.functions.json_values import descendants, elements, is_integer, json_type, members, parse_object
+from varve.functions.json_values import (
+    depth_bound,
+    elements,
+    exact_type,
+    json_type,
+    members,
+    parse_object,
+    pointer,
+    subtree,
+)
 
 
 def json_objects(rows: DataFrame, text: str) -> DataFrame:
@@ -21,12 +30,10 @@ def leaves(rows: DataFrame, text: str) -> DataFrame:
     ``text_value``, other numbers as ``float_value``. Empty objects and arrays are leaves too.
     """
     others = [name for name in rows.columns if name != text]
-    below = descendants(F.col("document"), F.col(text), number_positions=True)
     value, kind = F.col("value"), F.col("kind")
     children = F.coalesce(F.array_size(F.map_keys(members(value))), F.array_size(elements(value)), F.lit(0))
-    found = json_objects(rows, text).select(*others, F.inline(below)).where(children == 0)
-    named = found.withColumn("kind", exact_type(value))
-    return named.select(
+    found = _branches(rows, text).select(*others, F.inline(_branch_nodes(number_positions=True))).where(children == 0)
+    return found.withColumn("kind", exact_type(value)).select(
         *others,
         "path",
         F.when(kind.isin("object", "array"), F.concat(F.lit("empty_"), kind)).otherwise(kind).alias("kind"),
@@ -35,27 +42,33 @@ def leaves(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def exact_type(value: Column) -> Column:
-    """Like ``json_type``, with numbers told apart as ``integer`` and ``float``."""
-    return F.when(is_integer(value), "integer").otherwise(F.replace(json_type(value), F.lit("number"), F.lit("float")))
-
-
 def path_profile(rows: DataFrame, text: str, type_of: Callable[[Column], Column] = json_type) -> DataFrame:
     """For every path and type at any depth: how many values there are, and how many documents have one.
 
-    Array positions are written ``*``. A document's repeats of a path are told apart within its own row, so the
-    only shuffle carries one pre-aggregated row per path and type from each task.
+    Array positions are written ``*``. A document's repeats of a path are told apart within one row, so the only
+    shuffle carries one pre-aggregated row per path and type from each task.
     """
     typed = F.transform(
-        descendants(F.col("document"), F.col(text), number_positions=False),
+        _branch_nodes(number_positions=False),
         lambda node: F.struct(node["path"].alias("path"), type_of(node["value"]).alias("json_type")),
     )
     nodes = F.col("nodes")
     flagged = F.transform(nodes, lambda node, at: node.withField("first", ~node.eqNullSafe(F.get(nodes, at - 1))))
     return (
-        json_objects(rows.select(text), text)
+        _branches(rows.select(text), text)
         .select(F.sort_array(typed).alias("nodes"))
         .select(F.inline(flagged))
         .groupBy("path", "json_type")
         .agg(F.count("*").alias("value_count"), F.count_if("first").alias("doc_count"))
     )
+
+
+def _branches(rows: DataFrame, text: str) -> DataFrame:
+    """One row per top-level member of each JSON object."""
+    documents = json_objects(rows, text).withColumn("_depth", depth_bound(F.col(text)))
+    return documents.select("*", F.explode(members(F.col("document"))).alias("_name", "_branch"))
+
+
+def _branch_nodes(*, number_positions: bool) -> Column:
+    path = pointer(F.lit(""), F.col("_name"))
+    return subtree(path, F.col("_branch"), F.col("_depth"), number_positions=number_positions)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.execution import shuffle_partitions
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 24
@@ -36,11 +38,6 @@ def lookup_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many parts the session splits a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _size_in_bytes(rows: DataFrame) -> int:
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     return rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0] or 0

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.times import OPEN_END, instant
-from varve.operators.sequences import day_slices, even_slices, with_earlier_max, with_next
+from varve.operators.sequences import with_earlier_max, with_next
+from varve.operators.slices import slice_hot_keys
 
 INTERVAL_COLUMNS = ("valid_from", "valid_to", "is_current")
 
@@ -49,22 +50,28 @@ def scd2(
     version: str,
     tie_breakers: Sequence[str] = (),
     attributes: Sequence[str] = (),
-    slices: Column | None = None,
 ) -> DataFrame:
-    """One version per change that has a key and a time. Of tied versions, all but the last are empty.
-
-    ``slices`` spreads a hot key over tasks; by default they are drawn from the changes themselves.
-    """
+    """One version per change that has a key and a time. Of tied versions, all but the last are empty."""
     order = [version, *tie_breakers]
     log = changes.select(*dict.fromkeys([*keys, *order, *attributes])).dropna(subset=[*keys, version])
-    return with_intervals(log, keys, order, even_slices(log, order) if slices is None else slices)
+    return with_intervals(log, keys, order)
 
 
-def with_intervals(changes: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column) -> DataFrame:
-    """Add or renew the interval columns. ``order`` starts with the time and is unique within a key."""
+def with_intervals(
+    changes: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    draw_from: DataFrame | None = None,
+    draw_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add or renew the interval columns. ``order`` starts with the time and is unique within a key.
+
+    Hot keys are sliced; see ``slice_hot_keys`` for ``draw_by``. ``draw_from`` is a part of the changes that is
+    cheaper to draw the cuts from than all of them.
+    """
     time = order[0]
-    chained = with_next(changes, keys, order, slices, [time])
-    return chained.withColumns(interval(F.col(time), F.col("next")[time])).drop("next")
+    slices = slice_hot_keys(changes if draw_from is None else draw_from, keys, order, [time], draw_by)
+    return with_next(changes, slices, [time]).withColumns(interval(F.col(time), F.col("next")[time])).drop("next")
 
 
 def interval(start: Column, next_start: Column) -> dict[str, Column]:
@@ -96,7 +103,7 @@ def audit_history(
     order = ["valid_from", *tie_breakers]
     rows = history.select(*keys, version_id, *INTERVAL_COLUMNS, *tie_breakers)
     per_id = (
-        with_earlier_max(rows, keys, order, day_slices("valid_from"), "valid_to", "covered_to")
+        with_earlier_max(rows, keys, order, "valid_to", "covered_to")
         .groupBy(*keys, version_id)
         .agg(
             F.count("*").alias("row_count"),

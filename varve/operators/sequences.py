@@ -1,121 +1,67 @@
-"""Looking along a key's rows in order, without ever giving one task all rows of a key.
-
-A window partitioned by key alone sends a hot key's whole history to one task. Here each key's rows are cut
-into *slices*: stretches of the ordering, named by any expression that never decreases along it. A window
-over key and slice settles the rows inside a slice. A second window gathers only the rows on the edges of a
-key's slices and settles what crosses from one slice to the next. The choice of slices never changes a result,
-only how the work is spread.
-"""
+"""Looking along a key's rows in order. Every window here is over a key and one of its ``slices``."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from varve.operators.joins import shuffle_partitions
+from varve.operators.slices import Slices, slice_hot_keys
+
 
-MAX_SLICES = 16_384
+def with_next(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
+    """Add the struct ``next``: the ``columns`` of the key's following row, null for its last row.
 
-_SLICES_PER_TASK = 16
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    This takes a single shuffle. The cuts must be rows of ``rows`` that remember those columns: what follows the
+    last row of a slice is then the cut that opens the next one, and no slice needs to hear from another.
+    """
+    following = F.coalesce(F.lead(F.struct(*columns)).over(_in_slice(slices)), slices.row_of_cut(F.col("_slice")))
+    return rows.withColumn("_slice", slices.opened_by_cuts()).select(*rows.columns, following.alias("next"))
 
 
-def day_slices(time: str) -> Column:
-    """One slice per day. For rows that are unique per key and second, a slice has at most 86,400 of them."""
-    return F.col(time).cast("date")
+def with_previous(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
+    """Add the struct ``previous``: like ``with_next``, for the key's preceding row."""
+    preceding = F.coalesce(F.lag(F.struct(*columns)).over(_in_slice(slices)), slices.row_of_cut(F.col("_slice") - 1))
+    return rows.withColumn("_slice", slices.closed_by_cuts()).select(*rows.columns, preceding.alias("previous"))
 
 
-def even_slices(rows: DataFrame, order: Sequence[str]) -> Column:
-    """Slices that each hold a small share of ``rows``, for an ordering that has no natural bound.
+def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the greatest ``value`` among the key's earlier rows, null if there is none.
 
-    The cuts between slices are the positions of a few randomly drawn rows, about ``MAX_SLICES`` at most. Only
-    the ``order`` columns are read, so pass the raw input rather than something derived from it.
+    The rows of hot keys are read a second time, for what each slice hands on to later ones. That is at most two
+    rows per cut, and so small enough to broadcast.
     """
-    wanted = min(MAX_SLICES, _SLICES_PER_TASK * shuffle_partitions(rows))
-    drawn = rows.select(*order).sample(fraction=min(1.0, wanted / max(1, rows.count())), seed=0)
-    position = F.struct(*order)
-    listed = drawn.agg(F.sort_array(F.collect_set(position)).alias("cuts"))
-    count, text = listed.select(F.size("cuts"), F.to_json("cuts", _EXACT_TIMES)).first()
-    cuts = F.from_json(F.lit(text), listed.schema["cuts"].dataType, _EXACT_TIMES)
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    halving_strides = [1 << bit for bit in range(count.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(halving_strides), F.lit(0), advance)
-
-
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, columns: Sequence[str]
-) -> DataFrame:
-    """Add the struct ``next``: the ``columns`` of the key's following row, null for its last row."""
-    return _with_neighbour(rows, keys, [F.asc(name) for name in order], slices, columns, "next")
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, columns: Sequence[str]
-) -> DataFrame:
-    """Add the struct ``previous``: the ``columns`` of the key's preceding row, null for its first row."""
-    return _with_neighbour(rows, keys, [F.desc(name) for name in order], slices, columns, "previous")
-
-
-def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, value: str, name: str
-) -> DataFrame:
-    """Add the column ``name``: the greatest ``value`` among the key's earlier rows, null if there is none."""
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Each slice's first row takes the slice's maximum to its peers, and brings theirs back.
-    envoys = (
-        rows.withColumn("_slice", F.struct(slices))
-        .withColumn("_is_envoy", F.row_number().over(in_slice) == 1)
-        .withColumn("_peak", F.when(F.col("_is_envoy"), F.max(value).over(whole_slice)))
-    )
-    across = Window.partitionBy(*keys, F.when(~F.col("_is_envoy"), F.col("_slice"))).orderBy(*order)
-    informed = envoys.withColumn("_peak", F.max("_peak").over(_before(across)))
-    greatest = F.greatest(F.first("_peak").over(whole_slice), F.max(value).over(_before(in_slice)))
-    return informed.select(*rows.columns, greatest.alias(name))
+    slices = slice_hot_keys(rows, keys, order)
+    sliced = rows.withColumns({"_key": F.struct(*keys), "_slice": slices.opened_by_cuts()})
+    peaks = sliced.where(slices.is_hot()).groupBy("_key", "_slice").agg(F.max(value).alias("_peak"))
+    handed_on = peaks.withColumn("_peak", F.max("_peak").over(_before(Window.partitionBy("_key").orderBy("_slice"))))
+    greatest = F.greatest("_peak", F.max(value).over(_before(_in_slice(slices))))
+    return sliced.join(F.broadcast(handed_on), ["_key", "_slice"], "left").select(*rows.columns, greatest.alias(name))
 
 
-def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, slices: Column, state: Column
-) -> DataFrame:
+def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, state: Column) -> DataFrame:
     """One row per longest run of a key's consecutive rows in the same ``state``, a struct.
 
     ``time`` must be unique within a key. The result has the keys, ``state``, ``started_at``, ``last_seen_at``,
     ``row_count``, and the struct ``next`` with the following run's ``started_at`` and ``state``.
+
+    Runs are found within each slice. If any key has several, the first and last runs of its slices then meet in
+    one group, where those that continue each other are joined.
     """
+    slices = slice_hot_keys(rows, keys, [time])
     single_rows = rows.select(
         *keys,
-        slices.alias("_slice"),
+        slices.opened_by_cuts().alias("_slice"),
         state.alias("state"),
         F.col(time).alias("started_at"),
         F.col(time).alias("last_seen_at"),
         F.lit(1).alias("row_count"),
         F.lit(None).alias("next"),
     )
-    in_slices = _join_runs(single_rows, keys)
-    is_inner = (F.col("_run") > 0) & F.col("next").isNotNull()
-    regrouped = in_slices.withColumn("_slice", F.when(is_inner, F.col("_slice")))
-    return _join_runs(regrouped, keys).drop("_slice", "_run")
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    slices: Column,
-    columns: Sequence[str],
-    name: str,
-) -> DataFrame:
-    neighbour = F.lead(F.struct(*columns))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    near = rows.withColumn("_slice", slices).withColumns(
-        {name: neighbour.over(in_slice), "_place": F.row_number().over(in_slice)}
-    )
-    is_inner = (F.col("_place") > 1) & F.col(name).isNotNull()
-    across = Window.partitionBy(*keys, F.when(is_inner, F.col("_slice"))).orderBy(*order)
-    return near.select(*rows.columns, F.coalesce(name, neighbour.over(across)).alias(name))
+    runs = _join_runs(single_rows, keys)
+    if slices.cut_count:
+        is_inner = (F.col("_run") > 0) & F.col("next").isNotNull()
+        runs = _join_runs(runs.withColumn("_slice", F.when(is_inner, F.col("_slice"))), keys)
+    return runs.drop("_slice", "_run")
 
 
 def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -132,5 +78,9 @@ def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _before(window):
+def _in_slice(slices: Slices) -> WindowSpec:
+    return Window.partitionBy(*slices.keys, "_slice").orderBy(*slices.order)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from varve.execution import cached
 from varve.functions.times import OPEN_END, week_start
 from varve.operators.as_of import as_of_join
 from varve.operators.joins import lookup_join
-from varve.operators.sequences import even_slices
+from varve.operators.slices import slice_hot_keys
 from varve.plans.entity import DELETE, USERS, Entity
 from varve.plans.lake import Lake
 from varve.sources.tables import Table
@@ -22,8 +22,9 @@ def activity_facts(activity: DataFrame, history: DataFrame, entity: Entity = USE
     """Each activity once, with the id and attributes of its version; ``match_status`` says why any has none."""
     distinct = activity.select("activity_id", entity.key, "occurred_at", "amount_cents").distinct()
     taken = [entity.scd2_id, *entity.attribute_names]
-    slices = even_slices(activity, ["occurred_at", "activity_id"])
-    joined = as_of_join(distinct, history, [entity.key], "occurred_at", "activity_id", slices, ["event_type", *taken])
+    order = ["occurred_at", "activity_id"]
+    timeline = activity.select(entity.key, *order).union(history.select(entity.key, "valid_from", F.lit(None)))
+    joined = as_of_join(distinct, history, slice_hot_keys(timeline, [entity.key], order), ["event_type", *taken])
     status = (
         F.when(F.isnull(entity.key) | F.isnull("occurred_at"), "incomplete")
         .when(~F.col("has_history"), f"unknown_{entity.name}")

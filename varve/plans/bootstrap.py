@@ -40,7 +40,7 @@ def catch_up(feed: DataFrame, lake: Lake) -> None:
         position = _position("feed", instant(None), RECORD_IDS)
         states = _last_states(judged.where("rejected is null"), lake.entity, position, F.col("cdc_type") == DELETE)
         _states(lake).upsert(states, newest_by=["position"])
-        rejects.insert_new(judged.where("rejected is not null").select("rejected.*"))
+        rejects.insert_new(judged.where("rejected is not null").select("rejected.*").distinct())
 
 
 def current_state(lake: Lake) -> DataFrame:

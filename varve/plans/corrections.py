@@ -14,14 +14,14 @@ from varve.operators.scd import latest_per_key
 from varve.plans.dimensions import type2_columns, type2_rows
 from varve.plans.entity import Attribute, Entity
 from varve.plans.lake import Lake
-from varve.plans.staging import change_id, check_rows, merge_staging, staged_changes
+from varve.plans.staging import change_id, check_rows, merge_staging, staged_changes, valid_changes
 
 
 def history_drift(lake: Lake, landing: DataFrame) -> DataFrame:
     """Every version on which the stored type 2 table and a full rebuild from the landing rows disagree."""
     entity = lake.entity
     identity = [entity.scd2_id, entity.key, "valid_from"]
-    rebuilt = type2_rows(staged_changes(landing, entity), entity)
+    rebuilt = type2_rows(valid_changes(landing, entity), entity, entity.arrival).drop(*entity.arrival)
     return compare_tables(lake.scd2.read(), rebuilt, identity, [c for c in rebuilt.columns if c not in identity])
 
 
@@ -34,7 +34,8 @@ def repair_history(lake: Lake) -> DataFrame:
     entity, before = lake.entity, lake.scd2.read()
     surplus = (F.count("*") - 1).alias("copies_removed")
     single = latest_per_key(before.drop("valid_to", "is_current"), [entity.scd2_id], ["loaded_at"], [surplus])
-    repaired = checkpointed(type2_rows(single, entity, [*_other_columns(before, entity), "copies_removed"]))
+    carry = [*_other_columns(before, entity), "copies_removed"]
+    repaired = checkpointed(type2_rows(single, entity, carry=carry, draw_from=before))
     lake.scd2.replace(repaired.select(before.columns))
     return repaired
 
@@ -60,12 +61,12 @@ def roll_back_files(lake: Lake, landing: DataFrame, withdrawn: DataFrame, loaded
         survivors = lookup_join(neighbours, withdrawn, ["file_path"], "left_anti")
         ending = F.struct("valid_to", "is_current")
         remaining = survivors.withColumn("was", ending).unionByName(heirs, allowMissingColumns=True)
-        chained = type2_rows(remaining, entity, [*_other_columns(history, entity), "was"])
+        chained = type2_rows(remaining, entity, carry=[*_other_columns(history, entity), "was"])
         altered = chained.where(~ending.eqNullSafe(F.col("was"))).withColumn("loaded_at", instant(loaded_at))
 
         outcomes = lost.withColumn("stays", F.lit(False)).unionByName(altered.drop("was").withColumn("stays", F.lit(True)))
         affected = checkpointed(latest_per_key(outcomes, [entity.scd2_id], ["stays"]))
-    lake.scd2.upsert(affected.withColumn("gone", ~F.col("stays")).drop("stays"), since=since, delete_flag="gone")
+    lake.scd2.upsert(affected.where("stays").drop("stays"), since=since, delete=affected.where("not stays"))
     return affected.select(*history.columns, F.when(F.col("stays"), "altered").otherwise("removed").alias("action"))
 
 
@@ -101,8 +102,7 @@ def replay_quarantine(lake: Lake, loaded_at: datetime) -> DataFrame:
     contests = checkpointed(best.join(stored, slot, "left"))
 
     merge_staging(passed.select(*entity.change_columns, *entity.arrival), lake, loaded_at)
-    released = passed.select(*quarantined.columns, passes.alias("released")).distinct()
-    lake.quarantine.upsert(released, delete_flag="released")
+    lake.quarantine.upsert(quarantined.where("false"), delete=passed)
 
     outcome = (
         F.when(~passes, "still_invalid")

@@ -7,7 +7,8 @@ from itertools import chain, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from varve.operators.documents import exact_type, path_profile
+from varve.functions.json_values import exact_type
+from varve.operators.documents import path_profile
 from varve.operators.quality import require_schema
 from varve.sources.catalog import declare_table, declare_view, identifier, table_identifier
 from varve.sources.literals import literal_rows

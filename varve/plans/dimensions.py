@@ -17,10 +17,9 @@ from varve.functions.keys import hash_key
 from varve.functions.times import OPEN_END, instant
 from varve.operators.joins import lookup_join
 from varve.operators.scd import INTERVAL_COLUMNS, latest_per_key, with_intervals
-from varve.operators.sequences import day_slices
 from varve.plans.entity import DELETE, USERS, Entity
 from varve.plans.lake import Lake
-from varve.plans.staging import high_water_mark, newer_than, settle_ties
+from varve.plans.staging import high_water_mark, newer_than
 from varve.sources.tables import Table
 
 
@@ -49,11 +48,26 @@ def type1_rows(changes: DataFrame, entity: Entity = USERS, tie_breakers: Sequenc
     return latest.select(hash_key(entity.key).alias(entity.scd1_id), *log.columns)
 
 
-def type2_rows(changes: DataFrame, entity: Entity = USERS, carry: Sequence[str] = ()) -> DataFrame:
-    """One version per change, of which a key has at most one a second. The ``carry`` columns are kept."""
-    log = changes.select(*entity.change_columns, *carry)
-    versions = with_intervals(log, [entity.key], ["updated_at"], day_slices("updated_at"))
-    return versions.withColumn(entity.scd2_id, version_id(entity)).select(*type2_columns(entity), *carry)
+def type2_rows(
+    changes: DataFrame,
+    entity: Entity = USERS,
+    tie_breakers: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    draw_from: DataFrame | None = None,
+) -> DataFrame:
+    """One version per key and time of a change, in a single shuffle.
+
+    Args:
+        changes: Valid changes.
+        entity: What they are changes of.
+        tie_breakers: Needed if ties are not settled yet: of the changes of one key and time, the last one wins.
+        carry: More columns to keep, besides the tie-breakers.
+        draw_from: As in ``with_intervals``.
+    """
+    log = changes.select(*entity.change_columns, *tie_breakers, *carry)
+    versions = with_intervals(log, [entity.key], ["updated_at", *tie_breakers], draw_from)
+    winners = versions.where("is_current or valid_from < valid_to") if tie_breakers else versions
+    return winners.withColumn(entity.scd2_id, version_id(entity)).select(*type2_columns(entity), *tie_breakers, *carry)
 
 
 def version_id(entity: Entity) -> Column:
@@ -92,14 +106,13 @@ def extend_scd2(lake: Lake, loaded_at: datetime, strategy: Strategy = Strategy.U
     if not table.exists():
         refresh_scd2(changes, lake, loaded_at)
         return
-    with cached(changes.select(entity.key).distinct()) as changed_keys:
-        open_versions = table.read(since=OPEN_END).where("is_current").select(entity.change_columns)
-        superseded = lookup_join(open_versions, changed_keys, [entity.key], "left_semi")
-        emitted = _loaded(type2_rows(changes.unionByName(superseded), entity), loaded_at)
-        if strategy is Strategy.APPEND:
-            table.append(emitted)
-        else:
-            table.upsert(emitted, since=OPEN_END)
+    open_versions = table.read(since=OPEN_END).where("is_current").select(entity.change_columns)
+    superseded = open_versions.join(changes.select(entity.key).distinct(), entity.key, "left_semi")
+    emitted = _loaded(type2_rows(changes.unionByName(superseded), entity, draw_from=changes), loaded_at)
+    if strategy is Strategy.APPEND:
+        table.append(emitted)
+    else:
+        table.upsert(emitted, since=OPEN_END)
 
 
 def merge_scd1(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
@@ -116,7 +129,7 @@ def merge_scd2(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
     """
     entity, table = lake.entity, lake.scd2
     if not table.exists():
-        table.replace(_loaded(type2_rows(settle_ties(changes, entity), entity, entity.arrival), loaded_at))
+        table.replace(_loaded(type2_rows(changes, entity, entity.arrival), loaded_at))
         return
     with cached(changes.groupBy(entity.key).agg(F.min("updated_at").alias("oldest"))) as changed_keys:
         oldest = changed_keys.agg(F.min("oldest")).first()[0]
@@ -181,7 +194,8 @@ def _reworked_versions(stored: DataFrame, changes: DataFrame, entity: Entity, lo
         F.max("arrival").eqNullSafe(of_stored("arrival")).alias("same_arrival"),
     )
     comparison = ["was", "same_values", "same_arrival"]
-    chained = type2_rows(settled.select(*slot, "values.*", "arrival.*", *comparison), entity, [*entity.arrival, *comparison])
+    winners = settled.select(*slot, "values.*", "arrival.*", *comparison)
+    chained = type2_rows(winners, entity, carry=[*entity.arrival, *comparison], draw_from=contenders)
     looks_the_same = F.expr("same_values and valid_to <=> was.valid_to and is_current <=> was.is_current")
     return (
         chained.where(~(looks_the_same & F.col("same_arrival")))

@@ -5,13 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from varve.functions.json_values import as_boolean, as_date, as_rounded_int, as_string, member
+from varve.functions.json_values import as_boolean, as_date, as_rounded_int, as_string, member, parse_int, surely_string
+from varve.functions.times import parse_date
 from varve.operators.quality import ColumnSpec
 
 DELETE = "D"
 
 _CONVERSIONS = {"int": as_rounded_int, "date": as_date, "string": as_string, "boolean": as_boolean}
+# These give the same values from a member's text alone, or null where the text leaves a doubt.
+_SHORTCUTS = {"int": parse_int, "date": parse_date, "string": surely_string}
 
 
 @dataclass(frozen=True)
@@ -34,13 +38,27 @@ class Attribute:
         if self.type not in _CONVERSIONS:
             raise ValueError(f"attribute {self.name}: type must be one of {', '.join(_CONVERSIONS)}")
 
-    def find(self, payload: Column) -> Column:
-        """The attribute's JSON value in a parsed payload."""
-        return member(payload, *(self.path or [self.name]))
+    def value(self, payload: Column, texts: Column) -> Column:
+        """The typed value in a JSON ``payload`` whose ``member_texts`` are given; null if it does not convert.
 
-    def convert(self, value: Column) -> Column:
-        """That JSON value in the attribute's type; null if it does not convert."""
-        return _CONVERSIONS[self.type](value)
+        Only the few values that their text does not settle, such as 2.5, make Spark parse the payload again.
+        """
+        text = texts[self._path[0]]
+        exact = F.when(text.isNotNull(), _CONVERSIONS[self.type](self._find(payload)))
+        has_shortcut = len(self._path) == 1 and self.type in _SHORTCUTS
+        return F.coalesce(_SHORTCUTS[self.type](text), exact) if has_shortcut else exact
+
+    def is_present(self, payload: Column, texts: Column) -> Column:
+        """Whether the payload has a value for the attribute that is not JSON null."""
+        at_top = texts[self._path[0]].isNotNull()
+        return at_top if len(self._path) == 1 else at_top & self._find(payload).try_cast("string").isNotNull()
+
+    @property
+    def _path(self) -> tuple[str, ...]:
+        return self.path or (self.name,)
+
+    def _find(self, payload: Column) -> Column:
+        return member(F.try_parse_json(payload), *self._path)
 
 
 @dataclass(frozen=True)

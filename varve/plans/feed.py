@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.execution import cached, side_by_side, with_column_once
-from varve.functions.json_values import is_null_or_empty_object
+from varve.functions.json_values import is_null_or_empty_object, member_texts
 from varve.functions.times import DATE_PARTS, date_parts, format_stamp
-from varve.functions.typed_items import decode_item, is_decodable, parse_item, string_attribute
+from varve.functions.typed_items import decode_item, is_decodable, string_attribute
 from varve.operators.documents import leaves
 from varve.plans.entity import DELETE, USERS, Entity
 from varve.plans.lake import Lake
@@ -50,7 +50,7 @@ def judge_records(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
     it again gives the same row.
     """
     item = F.col("_item")
-    opened = feed.withColumn("_image", _image()).withColumn("_item", parse_item(F.col("_image")))
+    opened = feed.withColumn("_image", _image()).withColumn("_item", member_texts(F.col("_image")))
     keyed = opened.withColumn(entity.key, string_attribute(item, entity.key))
     reason = (
         F.when(F.isnull("event_name"), "no_event_name")
@@ -111,7 +111,7 @@ def read_json_zone(lake: Lake) -> DataFrame:
 
 def decoded_leaves(feed: DataFrame, image: str = "new_image") -> DataFrame:
     """Every leaf of every decodable ``image``, at any depth, with the ids of its record."""
-    parsed = feed.select(*RECORD_IDS, parse_item(F.col(image)).alias("item"))
+    parsed = feed.select(*RECORD_IDS, member_texts(F.col(image)).alias("item"))
     item = F.col("item")
     decoded = with_column_once(parsed, "item", F.when(is_decodable(item), decode_item(item)))
     return leaves(decoded, "item")

@@ -1,4 +1,7 @@
-"""Questions that type 2 history answers: who existed when, what changed, and how long people stayed."""
+"""Questions that history answers: who existed when, what changed, and how long people stayed.
+
+A ``history`` is the type 2 dimension. Where a function takes ``changes``, staged rows serve as well.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 from varve.functions.compare import differing_fields
 from varve.functions.times import epoch_seconds, instant
 from varve.operators.scd import INTERVAL_COLUMNS, interval, versions_at
-from varve.operators.sequences import collapse_runs, day_slices, with_previous
+from varve.operators.sequences import collapse_runs, with_previous
+from varve.operators.slices import slice_hot_keys
 from varve.plans.dimensions import is_live, version_id
 from varve.plans.entity import DELETE, USERS, Entity
 from varve.plans.staging import check_rows
@@ -65,17 +69,16 @@ def restatements(landing: DataFrame, closing: datetime, entity: Entity = USERS)
 def real_changes_only(changes: DataFrame, entity: Entity = USERS) -> DataFrame:
     """Compact history, in which a version starts only when an attribute or the deleted state changes."""
     state = F.struct((~is_live()).alias("is_deleted"), *entity.attribute_names)
-    runs = collapse_runs(changes, [entity.key], "updated_at", day_slices("updated_at"), state)
+    runs = collapse_runs(changes, [entity.key], "updated_at", state)
     return runs.withColumns(interval(F.col("started_at"), F.col("next.started_at"))).select(
         version_id(entity).alias(entity.scd2_id), entity.key, "state.*", *INTERVAL_COLUMNS, "last_seen_at", "row_count"
     )
 
 
-def attribute_changes(history: DataFrame, entity: Entity = USERS) -> DataFrame:
+def attribute_changes(changes: DataFrame, entity: Entity = USERS) -> DataFrame:
     """One row per attribute that differs between two consecutive live versions, both values as text."""
     carried = ["event_type", *entity.attribute_names]
-    versions = history.select(entity.key, "valid_from", *carried)
-    pairs = with_previous(versions, [entity.key], ["valid_from"], day_slices("valid_from"), carried)
+    pairs = with_previous(changes, slice_hot_keys(changes, [entity.key], ["updated_at"], carried), carried)
     comparisons = [
         F.struct(
             F.lit(name).alias("attribute"),
@@ -86,15 +89,15 @@ def attribute_changes(history: DataFrame, entity: Entity = USERS) -> DataFrame:
     ]
     return (
         pairs.where(is_live() & (F.col("previous.event_type") != DELETE))
-        .select(entity.key, F.col("valid_from").alias("changed_at"), F.inline(F.array(*comparisons)))
+        .select(entity.key, F.col("updated_at").alias("changed_at"), F.inline(F.array(*comparisons)))
         .where("not old_value <=> new_value")
     )
 
 
-def spells(history: DataFrame, attribute: str, entity: Entity = USERS) -> DataFrame:
+def spells(changes: DataFrame, attribute: str, entity: Entity = USERS) -> DataFrame:
     """Each unbroken stay of a live item at one value of ``attribute``, how long it lasted, and why it ended."""
     state = F.struct(is_live().alias("is_live"), F.col(attribute).alias("value"))
-    runs = collapse_runs(history, [entity.key], "valid_from", day_slices("valid_from"), state)
+    runs = collapse_runs(changes, [entity.key], "updated_at", state)
     ended_at, then = F.col("next.started_at"), F.col("next.state")
     reason = (
         F.when(ended_at.isNull(), "open")

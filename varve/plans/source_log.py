@@ -4,15 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.execution import with_column_once
-from varve.functions.json_values import as_string, canonical_text, member, members, parse_object
+from varve.functions.json_values import member_texts
+from varve.functions.typed_items import in_canonical_order, scalar_text, string_attribute, tag_of
 from varve.operators.scd import earliest_per_key, with_intervals
-from varve.operators.sequences import even_slices, with_previous
+from varve.operators.sequences import with_previous
+from varve.operators.slices import slice_hot_keys
 from varve.plans.entity import USERS, Entity
 from varve.plans.feed import RECORD_IDS, accepted_records
 from varve.plans.staging import check_rows
 
 CHANGE_COLUMNS = ("sequence_number", "created_at", "event_name", "item_keys", "new_image", "old_image")
 
+_IMAGES = ("old_image", "new_image")
+
 
 def first_deliveries(records: DataFrame) -> DataFrame:
     """For each change, the record from the first batch that carried it."""
@@ -33,30 +37,34 @@ def source_history(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
         .where("failed_column is null")
         .select(*RECORD_IDS, "created_at", entity.key, "event_type", *entity.attribute_names)
     )
-    versions = with_intervals(first_deliveries(typed), [entity.key], order, even_slices(feed, order))
+    versions = with_intervals(first_deliveries(typed), [entity.key], order, draw_by=["sequence_number"])
     return versions.drop("batch_id", "created_at")
 
 
 def image_differences(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
-    """One row per attribute that a change added, removed or changed, with its tags and scalar values."""
-    changes = first_deliveries(feed.select(*RECORD_IDS, "old_image", "new_image"))
-    sides = F.map_zip_with(
-        members(_parse_image("old_image")),
-        members(_parse_image("new_image")),
-        lambda _, before, after: F.struct(before.alias("old"), after.alias("new")),
-    )
+    """One row per attribute that a change added, removed or changed, with its tags and scalar values.
+
+    Each record is reduced to its differences before redeliveries are weeded out, so no image is shuffled.
+    """
+    sides = F.map_zip_with("old_image", "new_image", lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
+
+    def differs(attribute: Column, pair: Column) -> Column:
+        is_same = in_canonical_order(pair["old"]).eqNullSafe(in_canonical_order(pair["new"]))
+        return (attribute != entity.key) & ~pair["old"].eqNullSafe(pair["new"]) & ~is_same
+
+    records = _with_open_images(feed).select(*RECORD_IDS, F.map_filter(sides, differs).alias("differences"))
     old, new = F.col("sides.old"), F.col("sides.new")
     return (
-        changes.select("sequence_number", F.explode(sides).alias("attribute", "sides"))
-        .where((F.col("attribute") != entity.key) & ~canonical_text(old).eqNullSafe(canonical_text(new)))
+        first_deliveries(records)
+        .select("sequence_number", F.explode("differences").alias("attribute", "sides"))
         .select(
             "sequence_number",
             "attribute",
             F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_kind"),
-            _tag(old).alias("old_tag"),
-            _tag(new).alias("new_tag"),
-            _scalar(old).alias("old_text"),
-            _scalar(new).alias("new_text"),
+            tag_of(old).alias("old_tag"),
+            tag_of(new).alias("new_tag"),
+            scalar_text(old).alias("old_text"),
+            scalar_text(new).alias("new_text"),
         )
     )
 
@@ -66,14 +74,13 @@ def continuity_gaps(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
 
     Images are reduced to digests before anything is shuffled.
     """
-    key = as_string(member(parse_object(F.col("item_keys")), entity.key, "S"))
-    digests = [_digest(_parse_image(image)).alias(image) for image in ("old_image", "new_image")]
-    records = with_column_once(feed, entity.key, key).select(*RECORD_IDS, entity.key, *digests)
+    keyed = with_column_once(feed, entity.key, string_attribute(member_texts(F.col("item_keys")), entity.key))
+    records = _with_open_images(keyed).select(*RECORD_IDS, entity.key, *(_digest(image).alias(image) for image in _IMAGES))
     changes = first_deliveries(records).where(F.col(entity.key) != "")
 
-    order = ["sequence_number"]
-    pairs = with_previous(changes, [entity.key], order, even_slices(feed, order), [*order, "new_image"])
-    expected, found, nothing = F.col("previous.new_image"), F.col("old_image"), _digest(F.parse_json(F.lit("{}")))
+    remembered = ["sequence_number", "new_image"]
+    pairs = with_previous(changes, slice_hot_keys(changes, [entity.key], ["sequence_number"], remembered), remembered)
+    expected, found, nothing = F.col("previous.new_image"), F.col("old_image"), _digest(member_texts(F.lit("{}")))
     kind = F.when(expected == nothing, "missed_insert").when(found == nothing, "missed_delete")
     return pairs.where(expected != found).select(
         "sequence_number",
@@ -83,17 +90,13 @@ def continuity_gaps(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
     )
 
 
-def _parse_image(name: str) -> Column:
-    return parse_object(F.coalesce(name, F.lit("{}")))
-
-
-def _digest(image: Column) -> Column:
-    return F.unhex(F.sha2(canonical_text(image), 256))
-
-
-def _tag(typed: Column) -> Column:
-    return F.get(F.map_keys(members(typed)), 0)
+def _with_open_images(feed: DataFrame) -> DataFrame:
+    """Both images as maps of typed values: empty if there is no image, null if it is damaged."""
+    for image in _IMAGES:
+        feed = with_column_once(feed, image, member_texts(F.coalesce(image, F.lit("{}"))))
+    return feed
 
 
-def _scalar(typed: Column) -> Column:
-    return F.coalesce(as_string(member(typed, "S")), as_string(member(typed, "N")))
+def _digest(item: str | Column) -> Column:
+    attributes = F.map_entries(F.transform_values(item, lambda _, typed: in_canonical_order(typed)))
+    return F.unhex(F.sha2(F.to_json(F.sort_array(attributes)), 256))

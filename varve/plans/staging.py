@@ -12,13 +12,13 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.execution import cached, side_by_side, with_column_once
-from varve.functions.json_values import is_present, parse_object
+from varve.functions.json_values import member_texts
 from varve.functions.keys import hash_key
 from varve.functions.times import format_stamp, instant, parse_stamp
 from varve.operators.quality import ColumnSpec, contract_schema, require_schema, require_tests_pass
@@ -55,15 +55,14 @@ def with_file_lineage(zone_rows: DataFrame) -> DataFrame:
 
 def with_attributes(rows: DataFrame, entity: Entity) -> DataFrame:
     """Add the tracked attributes, and as ``failed_column`` the payload or the first of them that is unusable."""
-    payload = F.col("_payload")
-    found = rows.withColumn("_payload", parse_object(F.col(entity.payload))).withColumns(
-        {f"_{attribute.name}": attribute.find(payload) for attribute in entity.attributes}
+    payload, texts = F.col(entity.payload), F.col("_texts")
+    typed = rows.withColumn("_texts", member_texts(payload)).withColumns(
+        {attribute.name: attribute.value(payload, texts) for attribute in entity.attributes}
     )
-    typed = found.withColumns({a.name: a.convert(F.col(f"_{a.name}")) for a in entity.attributes})
-    failed = F.when(F.isnotnull(entity.payload) & payload.isNull(), entity.payload)
+    failed = F.when(payload.isNotNull() & texts.isNull(), entity.payload)
     for attribute in entity.attributes:
         if not attribute.lenient:
-            failed = failed.when(F.isnull(attribute.name) & is_present(F.col(f"_{attribute.name}")), attribute.name)
+            failed = failed.when(F.isnull(attribute.name) & attribute.is_present(payload, texts), attribute.name)
     return typed.select(*rows.columns, *entity.attribute_names, failed.alias("failed_column"))
 
 
@@ -174,7 +173,9 @@ def extend_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict:
         rows = staging_rows(settle_ties(newer_than(checked.changes, mark), lake.entity), lake.entity, loaded_at)
         progress = {_CHECKED_UNTIL: max(str(checked.last_landed), checked_until or "")} if checked.last_landed else {}
         side_by_side(
-            lake.spark, lambda: lake.staging.upsert(rows), lambda: lake.quarantine.insert_new(checked.rejects, progress)
+            lake.spark,
+            lambda: lake.staging.upsert(rows, since=mark and mark + timedelta.resolution),
+            lambda: lake.quarantine.insert_new(checked.rejects, progress),
         )
 
 
@@ -224,7 +225,10 @@ def overwrite_touched_days(landing: DataFrame, new_rows: DataFrame, lake: Lake,
 
 def high_water_mark(table: Table) -> datetime | None:
     """The greatest ``updated_at`` of a model table, which lies in its last week; None if missing or empty."""
-    return table.read_last_week().agg(F.max("updated_at")).first()[0] if table.exists() else None
+    if not table.exists():
+        return None
+    newest = table.read_last_week().select("updated_at").orderBy(F.desc("updated_at")).first()
+    return newest and newest.updated_at
 
 
 def newer_than(changes: DataFrame, mark: datetime | None) -> DataFrame:

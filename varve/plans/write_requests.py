@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.execution import with_column_once
-from varve.functions.json_values import canonical_text, elements, member, members, parse_object
-from varve.functions.typed_items import decode_item, encode_item, is_decodable, parse_item, string_attribute
-from varve.operators.joins import shuffle_partitions
+from varve.execution import shuffle_partitions, with_column_once
+from varve.functions.json_values import canonical_text, elements, member, member_texts, members, parse_object
+from varve.functions.typed_items import decode_item, encode_item, is_decodable, string_attribute
 from varve.plans.dimensions import is_live
 from varve.plans.entity import USERS, Entity
 from varve.sources.locations import Location
@@ -41,7 +40,7 @@ def unpack_requests(requests: DataFrame, entity: Entity = USERS) -> DataFrame:
         entries.where("entry_no is not null or _broken is not null")
         .withColumn("_is_put", members(put).isNotNull())
         .withColumn("_item", canonical_text(F.when(F.col("_is_put"), put).otherwise(delete)))
-        .withColumn("_item", parse_item(item))
+        .withColumn("_item", member_texts(item))
         .withColumn("_key", string_attribute(item, entity.key))
     )
     usable = F.col("_usable")

@@ -8,12 +8,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.execution import spread
 from varve.functions.times import format_stamp, instant, utc_now
 from varve.plans.dimensions import Strategy, extend_scd2, type1_rows, type2_columns, type2_rows
 from varve.plans.entity import USERS, Entity
 from varve.plans.lake import Lake
-from varve.plans.staging import extend_staging, staged_changes, valid_changes
-from varve.sources.inputs import USER_LANDING
+from varve.plans.staging import extend_staging, valid_changes
+from varve.sources.inputs import CHANGE_FEED, USER_LANDING
 from varve.sources.locations import new_workspace
 
 # Incremental queries run on these two Mondays, and a third time when everything has landed.
@@ -32,6 +33,16 @@ class Run:
     loaded_at: datetime
 
 
+def landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole landing zone, ready to have its payloads parsed."""
+    return spread(USER_LANDING.load(spark, data_dir))
+
+
+def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole change feed, ready to have its images decoded."""
+    return spread(CHANGE_FEED.load(spark, data_dir))
+
+
 def new_lake(spark: SparkSession, entity: Entity = USERS) -> Lake:
     """An empty lake in the shared folder, with catalog namespaces of its own."""
     root = new_workspace(spark)
@@ -61,12 +72,12 @@ def keep_history_on_schedule(landing: DataFrame, lake: Lake, strategy: Strategy)
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 user dimension over all landing rows, as a plan rather than a stored table."""
-    return type2_rows(staged_changes(USER_LANDING.load(spark, data_dir)))
+    return type2_rows(valid_changes(landing_rows(spark, data_dir)), tie_breakers=USERS.arrival)
 
 
 def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 1 user dimension over all landing rows, as a plan rather than a stored table."""
-    return type1_rows(valid_changes(USER_LANDING.load(spark, data_dir)), tie_breakers=USERS.arrival)
+    return type1_rows(valid_changes(landing_rows(spark, data_dir)), tie_breakers=USERS.arrival)
 
 
 def with_text_end(versions: DataFrame) -> DataFrame:

@@ -15,19 +15,21 @@ from varve.plans.models import Stopped, model_summary, run_models, stop_after
 from varve.plans.staging import extend_staging, staged_changes, valid_changes
 from varve.queries.common import (
     Run,
+    feed_records,
     history_result,
     keep_history_on_schedule,
+    landing_rows,
     new_lake,
     run_on_schedule,
     with_text_end,
 )
-from varve.sources.inputs import CHANGE_FEED, EVENTS, ORDERS, PUT_REQUESTS, USER_LANDING
+from varve.sources.inputs import EVENTS, ORDERS, PUT_REQUESTS
 
 
 def scd1_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the type 1 user dimension: each user's latest state."""
     lake = new_lake(spark)
-    dimensions.refresh_scd1(staged_changes(USER_LANDING.load(spark, data_dir)), lake, utc_now())
+    dimensions.refresh_scd1(staged_changes(landing_rows(spark, data_dir)), lake, utc_now())
     return lake.scd1.read().select(type1_columns())
 
 
@@ -39,13 +41,13 @@ def scd1_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         extend_staging(run.visible, lake, run.loaded_at)
         dimensions.extend_scd1(lake, run.loaded_at)
 
-    run_no = run_on_schedule(USER_LANDING.load(spark, data_dir), job)
+    run_no = run_on_schedule(landing_rows(spark, data_dir), job)
     return lake.scd1.read().select(*type1_columns(), run_no)
 
 
 def scd1_live_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the source table through three runs; deleted users are gone and late rows cannot revive them."""
-    lake, landing = new_lake(spark), USER_LANDING.load(spark, data_dir)
+    lake, landing = new_lake(spark), landing_rows(spark, data_dir)
     run_on_schedule(landing, lambda run: dimensions.merge_mirror(valid_changes(run.new), lake, run.loaded_at))
     return dimensions.read_mirror(lake).select(type1_columns())
 
@@ -60,34 +62,34 @@ def scd1_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the type 2 user dimension: every version of every user, with the interval in which it held."""
     lake = new_lake(spark)
-    dimensions.refresh_scd2(staged_changes(USER_LANDING.load(spark, data_dir)), lake, utc_now())
+    dimensions.refresh_scd2(staged_changes(landing_rows(spark, data_dir)), lake, utc_now())
     return history_result(lake.scd2.read())
 
 
 def scd2_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the type 2 dimension through three runs; ``run_no`` is the last run that emitted a version."""
     lake = new_lake(spark)
-    run_no = keep_history_on_schedule(USER_LANDING.load(spark, data_dir), lake, Strategy.UPSERT)
+    run_no = keep_history_on_schedule(landing_rows(spark, data_dir), lake, Strategy.UPSERT)
     return history_result(lake.scd2.read(), run_no)
 
 
 def scd2_append_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same three runs, appending what they emit instead of upserting it."""
     lake = new_lake(spark)
-    run_no = keep_history_on_schedule(USER_LANDING.load(spark, data_dir), lake, Strategy.APPEND)
+    run_no = keep_history_on_schedule(landing_rows(spark, data_dir), lake, Strategy.APPEND)
     return history_result(lake.scd2.read(), run_no)
 
 
 def scd2_late_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the type 2 dimension through three runs that slot late changes into the stored intervals."""
-    lake, landing = new_lake(spark), USER_LANDING.load(spark, data_dir)
+    lake, landing = new_lake(spark), landing_rows(spark, data_dir)
     run_no = run_on_schedule(landing, lambda run: dimensions.merge_scd2(valid_changes(run.new), lake, run.loaded_at))
     return history_result(lake.scd2.read(), run_no)
 
 
 def scd2_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """User history without the versions that changed nothing."""
-    return with_text_end(real_changes_only(staged_changes(USER_LANDING.load(spark, data_dir))))
+    return with_text_end(real_changes_only(staged_changes(landing_rows(spark, data_dir))))
 
 
 def scd2_tied_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def bootstrap_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that exist after the first bulk load and every change of the feed."""
     lake = new_lake(spark)
     bootstrap.load_bulk(PUT_REQUESTS.load(spark, data_dir), lake)
-    bootstrap.catch_up(CHANGE_FEED.load(spark, data_dir), lake)
+    bootstrap.catch_up(feed_records(spark, data_dir), lake)
     return bootstrap.current_state(lake)
 
 
@@ -110,7 +112,7 @@ def models_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second run is stopped between the two dimensions and started again from the top.
     """
-    lake, landing, summaries = new_lake(spark), USER_LANDING.load(spark, data_dir), []
+    lake, landing, summaries = new_lake(spark), landing_rows(spark, data_dir), []
 
     def summarise() -> None:
         summaries.append(model_summary(lake).select(F.lit(len(summaries) + 1).alias("run_no"), "*"))

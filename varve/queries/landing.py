@@ -8,7 +8,7 @@ from varve.functions.times import DATE_PARTS
 from varve.plans import delivery, feed, notifications, source_log
 from varve.plans.entity import USERS
 from varve.plans.models import run_from_feed
-from varve.queries.common import history_result, new_lake, with_text_end
+from varve.queries.common import feed_records, history_result, new_lake, with_text_end
 from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, USER_LANDING
 
 
@@ -21,46 +21,46 @@ def landed_records(zone_rows: DataFrame, *id_columns: str) -> DataFrame:
 def feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the change feed in the JSON and Parquet zones, and return the Parquet zone."""
     lake = new_lake(spark)
-    feed.land_feed(CHANGE_FEED.load(spark, data_dir), lake, delivery=CHANGE_FEED.name)
+    feed.land_feed(feed_records(spark, data_dir), lake, delivery=CHANGE_FEED.name)
     return landed_records(lake.parquet_zone(*feed.RECORD_IDS).read(), *feed.RECORD_IDS)
 
 
 def feed_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the change feed through landing, catalog and staging into both dimensions; returns type 2."""
     lake = new_lake(spark, USERS.landed_from_feed())
-    run_from_feed(CHANGE_FEED.load(spark, data_dir), lake, delivery=CHANGE_FEED.name, full_refresh=True)
+    run_from_feed(feed_records(spark, data_dir), lake, delivery=CHANGE_FEED.name, full_refresh=True)
     return history_result(lake.scd2.read()).drop("file_path")
 
 
 def typed_item_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every new image, decoded from typed form."""
-    return feed.decoded_leaves(CHANGE_FEED.load(spark, data_dir))
+    return feed.decoded_leaves(feed_records(spark, data_dir))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the change records that cannot land to the error folder, and return them with their reasons."""
-    rejects = feed.divert_rejects(CHANGE_FEED.load(spark, data_dir), new_lake(spark), delivery=CHANGE_FEED.name)
+    rejects = feed.divert_rejects(feed_records(spark, data_dir), new_lake(spark), delivery=CHANGE_FEED.name)
     return rejects.select(*feed.RECORD_IDS, "event_name", "reason", "image")
 
 
 def feed_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the records of each delivered batch."""
-    return feed.batch_metrics(CHANGE_FEED.load(spark, data_dir))
+    return feed.batch_metrics(feed_records(spark, data_dir))
 
 
 def feed_image_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes that each change added, removed or altered."""
-    return source_log.image_differences(CHANGE_FEED.load(spark, data_dir))
+    return source_log.image_differences(feed_records(spark, data_dir))
 
 
 def feed_continuity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in the feed where a change must have been lost."""
-    return source_log.continuity_gaps(CHANGE_FEED.load(spark, data_dir))
+    return source_log.continuity_gaps(feed_records(spark, data_dir))
 
 
 def scd2_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """User history straight from the feed, by the source's own clock."""
-    return with_text_end(source_log.source_history(CHANGE_FEED.load(spark, data_dir)))
+    return with_text_end(source_log.source_history(feed_records(spark, data_dir)))
 
 
 def delivery_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

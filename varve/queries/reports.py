@@ -5,13 +5,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.functions.times import utc_now
+from varve.execution import checkpointed
 from varve.plans import activity, deletion_risk, history_reports
-from varve.plans.dimensions import refresh_scd2
 from varve.plans.merged_accounts import merge_roots
 from varve.plans.staging import staged_changes
-from varve.queries.common import new_lake, user_history
-from varve.sources.inputs import USER_ACTIVITY, USER_LANDING
+from varve.queries.common import landing_rows, new_lake, user_history
+from varve.sources.inputs import USER_ACTIVITY
 from varve.sources.locations import new_workspace
 
 
@@ -28,17 +27,17 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose state at the close of 19 January 2025 was rewritten by late data."""
-    return history_reports.restatements(USER_LANDING.load(spark, data_dir), closing=datetime(2025, 1, 20))
+    return history_reports.restatements(landing_rows(spark, data_dir), closing=datetime(2025, 1, 20))
 
 
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a tracked attribute, with its old and new value."""
-    return history_reports.attribute_changes(user_history(spark, data_dir))
+    return history_reports.attribute_changes(staged_changes(landing_rows(spark, data_dir)))
 
 
 def program_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's unbroken stays in a program."""
-    return history_reports.spells(user_history(spark, data_dir), "program_id")
+    return history_reports.spells(staged_changes(landing_rows(spark, data_dir)), "program_id")
 
 
 def daily_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +48,21 @@ def daily_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table, in which each activity points to the user version that held at its time."""
-    facts = activity.fact_table(new_lake(spark))
-    facts.replace(activity.activity_facts(USER_ACTIVITY.load(spark, data_dir), user_history(spark, data_dir)))
+    facts, history = activity.fact_table(new_lake(spark)), checkpointed(user_history(spark, data_dir).drop("file_path"))
+    facts.replace(activity.activity_facts(USER_ACTIVITY.load(spark, data_dir), history))
     return facts.read()
 
 
 def activity_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly activity by the partner that the user had then, and by the one that they have now."""
-    lake = new_lake(spark)
-    refresh_scd2(staged_changes(USER_LANDING.load(spark, data_dir)), lake, utc_now())
-    history = lake.scd2.read()
+    history = checkpointed(user_history(spark, data_dir).drop("file_path"))
     facts = activity.activity_facts(USER_ACTIVITY.load(spark, data_dir), history)
     return activity.weekly_by_partner(facts, history.where("is_current"))
 
 
 def merged_account_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving account of every user who was merged into another."""
-    return merge_roots(USER_LANDING.load(spark, data_dir))
+    return merge_roots(landing_rows(spark, data_dir))
 
 
 def deletion_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,28 +9,28 @@ from varve.operators.quality import column_tests
 from varve.plans import staging, staging_audits
 from varve.plans.corrections import replay_quarantine
 from varve.plans.entity import USERS
-from varve.queries.common import RUN_CUTOFFS, STAGING_COLUMNS, new_lake, run_on_schedule
+from varve.queries.common import RUN_CUTOFFS, STAGING_COLUMNS, landing_rows, new_lake, run_on_schedule
 from varve.sources.inputs import USER_ACTIVITY, USER_LANDING
 
 
 def staging_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the staging table from all landing rows."""
     lake = new_lake(spark)
-    staging.refresh_staging(USER_LANDING.load(spark, data_dir), lake, utc_now())
+    staging.refresh_staging(landing_rows(spark, data_dir), lake, utc_now())
     staging.check_staging(lake)
     return lake.staging.read().select(STAGING_COLUMNS)
 
 
 def staging_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging table in three high-water-mark runs; ``run_no`` is the run that loaded a row."""
-    lake, landing = new_lake(spark), USER_LANDING.load(spark, data_dir)
+    lake, landing = new_lake(spark), landing_rows(spark, data_dir)
     run_no = run_on_schedule(landing, lambda run: staging.extend_staging(run.visible, lake, run.loaded_at))
     return lake.staging.read().select(*STAGING_COLUMNS, run_no)
 
 
 def staging_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging table in three runs that each overwrite the days their new rows touch."""
-    lake, landing = new_lake(spark), USER_LANDING.load(spark, data_dir)
+    lake, landing = new_lake(spark), landing_rows(spark, data_dir)
     run_no = run_on_schedule(
         landing, lambda run: staging.overwrite_touched_days(run.visible, run.new, lake, run.loaded_at)
     )
@@ -46,35 +46,35 @@ def staging_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landing rows that cannot be typed, and return them with the column that fails."""
     lake = new_lake(spark)
-    staging.quarantine_rejects(USER_LANDING.load(spark, data_dir), lake)
+    staging.quarantine_rejects(landing_rows(spark, data_dir), lake)
     return lake.quarantine.read().drop("landed_at")
 
 
 def staging_rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage everything, then replay the quarantine leniently; returns what became of each quarantined row."""
     lake = new_lake(spark)
-    staging.refresh_staging(USER_LANDING.load(spark, data_dir), lake, utc_now(), keep_arrival=True)
+    staging.refresh_staging(landing_rows(spark, data_dir), lake, utc_now(), keep_arrival=True)
     return replay_quarantine(lake, utc_now())
 
 
 def staging_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging ids that several landing rows compete for."""
-    return staging_audits.duplicate_ids(USER_LANDING.load(spark, data_dir))
+    return staging_audits.duplicate_ids(landing_rows(spark, data_dir))
 
 
 def landing_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rows of each landing file got."""
-    return staging_audits.file_lineage(USER_LANDING.load(spark, data_dir))
+    return staging_audits.file_lineage(landing_rows(spark, data_dir))
 
 
 def late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing rows that the scheduled high-water-mark runs drop without a word."""
-    return staging_audits.dropped_as_late(USER_LANDING.load(spark, data_dir), RUN_CUTOFFS)
+    return staging_audits.dropped_as_late(landing_rows(spark, data_dir), RUN_CUTOFFS)
 
 
 def incremental_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marks and counts of each scheduled high-water-mark run."""
-    return staging_audits.run_log(USER_LANDING.load(spark, data_dir), RUN_CUTOFFS)
+    return staging_audits.run_log(landing_rows(spark, data_dir), RUN_CUTOFFS)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

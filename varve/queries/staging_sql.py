@@ -1,13 +1,6 @@
 """What the queries in ``staging`` return, in DuckDB SQL."""
 
-from varve.queries.common_sql import (
-    ATTRIBUTE_LIST,
-    ATTRIBUTES,
-    CHANGE_LIST,
-    WITH_MODELS,
-    WITH_RUNS,
-    real_time,
-)
+from varve.queries.common_sql import ATTRIBUTE_LIST, ATTRIBUTES, CHANGE_LIST, WITH_MODELS, WITH_RUNS, real_time
 
 _WITH_MARKS = f"""{WITH_RUNS},
 marks AS (

@@ -15,7 +15,7 @@ from varve.plans.lake import Lake
 from varve.plans.models import run_models
 from varve.plans.notifications import withdrawn_files
 from varve.plans.staging import staged_changes
-from varve.queries.common import history_result, keep_history_on_schedule, new_lake
+from varve.queries.common import history_result, keep_history_on_schedule, landing_rows, new_lake
 from varve.sources.inputs import OBJECT_EVENTS, USER_LANDING
 from varve.sources.zones import Zone
 
@@ -25,34 +25,34 @@ GRACE_PERIOD_END = datetime(2025, 1, 27)
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose history the append strategy has left faulty, and how."""
     lake = new_lake(spark)
-    keep_history_on_schedule(USER_LANDING.load(spark, data_dir), lake, Strategy.APPEND)
+    keep_history_on_schedule(landing_rows(spark, data_dir), lake, Strategy.APPEND)
     return audit_history(lake.scd2.read(), [USERS.key], USERS.scd2_id, tie_breakers=["loaded_at"])
 
 
 def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the type 2 table that the append strategy leaves, and return it."""
     lake = new_lake(spark)
-    keep_history_on_schedule(USER_LANDING.load(spark, data_dir), lake, Strategy.APPEND)
+    keep_history_on_schedule(landing_rows(spark, data_dir), lake, Strategy.APPEND)
     return history_result(corrections.repair_history(lake), "copies_removed")
 
 
 def scd2_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions on which three incremental runs and a full rebuild disagree."""
-    lake, landing = new_lake(spark), USER_LANDING.load(spark, data_dir)
+    lake, landing = new_lake(spark), landing_rows(spark, data_dir)
     keep_history_on_schedule(landing, lake, Strategy.UPSERT)
     return corrections.history_drift(lake, landing)
 
 
 def scd2_file_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the landing files that were deleted from storage out of the history; returns the affected versions."""
-    landing, withdrawn = USER_LANDING.load(spark, data_dir), withdrawn_files(OBJECT_EVENTS.load(spark, data_dir))
+    landing, withdrawn = landing_rows(spark, data_dir), withdrawn_files(OBJECT_EVENTS.load(spark, data_dir))
     affected = corrections.roll_back_files(_lake_with_history(landing), landing, withdrawn, utc_now())
     return history_result(affected, "action")
 
 
 def scd2_add_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the plan tier and the profile's locale through all stored history, and return the wider table."""
-    landing = USER_LANDING.load(spark, data_dir)
+    landing = landing_rows(spark, data_dir)
     lake = _lake_with_history(landing)
     added = [Attribute("plan_tier", "string"), Attribute("locale", "string", path=("profile", "locale"))]
     corrections.backfill_attributes(lake, landing, added)
@@ -61,7 +61,7 @@ def scd2_add_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the users deleted before the grace period's end from a whole lake, and return the receipts."""
-    lake, landing = new_lake(spark), USER_LANDING.load(spark, data_dir)
+    lake, landing = new_lake(spark), landing_rows(spark, data_dir)
     zone = Zone(lake.root / "landing-copy", USER_LANDING.schema)
     side_by_side(
         spark,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MOVES_AT_A_TIME = 8
+
 
 @dataclass(frozen=True)
 class Location:
@@ -57,6 +60,20 @@ class Location:
         if self.exists():
             yield from self._files_below(self._handle)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths that match a pattern such as ``year=*/month=*``, sorted."""
+        found = self._files.globStatus((self / pattern)._handle)
+        if not found:
+            return []
+        # Joined in the JVM, the paths cross over to Python in one call instead of several each.
+        paths = self._java("java.util.Arrays").asList(self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+        listing = self._java("org.apache.hadoop.util.StringUtils").join("\n\n", paths)
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing.split("\n\n"))
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._handle)
@@ -83,6 +100,18 @@ class Location:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def move_files(self, files: Collection[str], target: Location) -> None:
+        """Move files, whose names are unique, to the same relative paths below another folder."""
+
+        def move(file: str) -> None:
+            if not self._files.rename((self / file)._handle, (target / file)._handle):
+                raise OSError(f"could not move {file} from {self.path} to {target.path}")
+
+        folders = {(target / file).parent for file in files}
+        with ThreadPoolExecutor(_MOVES_AT_A_TIME) as pool:
+            list(pool.map(lambda folder: self._files.mkdirs(folder._handle), folders))
+            list(pool.map(move, files))
+
     @contextmanager
     def claim(self) -> Iterator[bool]:
         """Hold an empty marker file here for the length of the block; yields False if another holds it."""
@@ -117,9 +146,12 @@ class Location:
             else:
                 yield name
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):

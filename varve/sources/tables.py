@@ -7,13 +7,13 @@ folders making up the table. A run that stops earlier leaves the previous versio
     <table>/data/write_id=<id>/stored_week=<monday>/part-*.parquet
     <table>/_versions/<number>.json
 
-A merge writes anew only those week folders that hold a replaced row, and carries the others over by name.
-A table has one writer at a time and any number of readers.
+A merge is a join of the stored rows with the incoming ones. It writes anew only those week folders that hold a
+replaced row, and carries the others over by name. A table has one writer at a time and any number of readers.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from varve.execution import cached
 from varve.functions.times import instant, week_start
 from varve.operators.quality import require_schema
 from varve.sources.catalog import declare_view, identifier
@@ -29,6 +28,9 @@ from varve.sources.literals import no_rows
 from varve.sources.locations import Location
 from varve.sources.zones import Zone
 
+# Once frequent small writes have spread a week over more folders, its smaller half is gathered into one.
+MAX_FOLDERS_PER_WEEK = 24
+
 _WRITE, _WEEK = "write_id", "stored_week"
 
 
@@ -66,43 +68,43 @@ class Table:
     def read(self, since: datetime | None = None) -> DataFrame:
         """The stored rows, or those with a time at or after ``since``. Later writes do not change them."""
         version = self._required()
-        rows = self._scan(version, _folders_since(version, since))
-        return rows if since is None else rows.where(F.col(self.time) >= instant(since))
+        return self._scan(version, version.folders, since).drop("_folder")
 
     def read_last_week(self) -> DataFrame:
         """The rows of the latest week that has any."""
         version = self._required()
-        last = max(map(_week_of, version.folders), default=None)
-        return self._scan(version, _folders_in(version, [last]))
+        last = sorted(_weeks_of(version.folders))[-1:]
+        return self._scan(version, _in_weeks(version.folders, last)).drop("_folder")
 
     def read_weeks_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every week in which one of ``rows`` would be filed."""
-        version = self._required()
-        return self._scan(version, _folders_in(version, self._weeks(rows)))
+        version, weeks = self._required(), rows.agg(F.collect_set(self._week())).first()[0]
+        return self._scan(version, _in_weeks(version.folders, weeks)).drop("_folder")
 
     def note(self, name: str) -> str | None:
-        """A value stored along with the rows by ``insert_new``."""
+        """A value stored along with the rows by ``replace`` or ``insert_new``."""
         version = self._latest()
         return version.notes.get(name) if version else None
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the whole table. This is the only write that may change the columns."""
-        latest = self._latest()
-        self._commit(_Version(latest.number if latest else 0, rows.schema), rows, always=True)
+        latest = self._latest() or _Version(0, rows.schema)
+        self._commit(latest, self._write(rows, rows.schema), notes or {}, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows without looking at their keys."""
-        self._commit(self._base_for(rows), rows)
+        base = self._base_for(rows)
+        self._commit(base, [*base.folders, *self._write(rows, base.schema)], base.notes)
 
     def insert_new(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
-        """Add the rows whose key is not stored yet; no stored file is written again."""
+        """Add the rows, at most one per key, whose key is not stored yet. No stored row is written again."""
         base = self._base_for(rows)
-        if not base.folders:
-            self._commit(base, rows, notes=notes)
-            return
-        with cached(rows):
-            known = self._stored_matches(base, rows, since=None).join(rows, list(self.key), "left_semi")
-            self._commit(base, rows.join(known, list(self.key), "left_anti"), notes=notes)
+        added = self._write(rows, base.schema)
+        rivals = self._rival_folders(base, added)
+        if rivals:
+            known = self._scan(base, rivals).join(self._scan(base, added), list(self.key), "left_semi")
+            added = self._without(base, added, known)
+        self._commit(base, [*base.folders, *added], {**base.notes, **(notes or {})})
 
     def upsert(
         self,
@@ -110,7 +112,7 @@ class Table:
         *,
         newest_by: Sequence[str] = (),
         since: datetime | None = None,
-        delete_flag: str | None = None,
+        delete: DataFrame | None = None,
     ) -> None:
         """Replace stored rows by the incoming ones with the same key, and add the others.
 
@@ -118,36 +120,24 @@ class Table:
             rows: At most one row per key.
             newest_by: Columns to compare. If given, a stored row gives way only to a greater one, so that the
                 order and repetition of upserts do not matter.
-            since: A promise that every row to be replaced has a time at or after this one.
-            delete_flag: An extra boolean column; where it is true, the stored row is only removed.
+            since: A promise that every row to be replaced or deleted has a time at or after this one.
+            delete: The keys of stored rows to remove in the same change.
         """
-        key = list(self.key)
-        base = self._base_for(rows.drop(delete_flag) if delete_flag else rows)
-        stays = ~F.col(delete_flag) if delete_flag else F.lit(True)
-        if not base.folders:
-            self._commit(base, rows.where(stays))
-            return
-        rank = F.struct(*newest_by)
-        gives_way = rank < F.col("_rank") if newest_by else F.lit(True)
-        with cached(rows):
-            matches = (
-                self._stored_matches(base, rows, since)
-                .join(rows.select(*key, rank.alias("_rank")), key)
-                .select(*key, "_folder", gives_way.alias("_gives_way"))
-            )
-            with cached(matches):
-                replaced, standing = matches.where("_gives_way"), matches.where("not _gives_way")
-                touched = [row[0] for row in replaced.select("_folder").distinct().collect()]
-                kept = self._scan(base, touched).join(replaced, key, "left_anti")
-                incoming = rows.join(standing, key, "left_anti") if newest_by else rows
-                self._commit(base, kept.unionByName(incoming.where(stays).select(kept.columns)), touched)
-
-    def compact(self, max_folders_per_week: int = 1) -> None:
-        """Gather into one folder each week that frequent small writes have spread over more."""
-        version = self._required()
-        weeks = [_week_of(folder) for folder in version.folders]
-        crowded = _folders_in(version, {w for w in set(weeks) if weeks.count(w) > max_folders_per_week})
-        self._commit(version, self._scan(version, crowded), crowded)
+        base, key = self._base_for(rows), list(self.key)
+        added = self._write(rows, base.schema)
+        rivals = _since(self._rival_folders(base, added) if delete is None else base.folders, since)
+        folders = set(base.folders)
+        stored = self._scan(base, rivals, since)
+        if rivals and (since is None or not stored.isEmpty()):
+            if newest_by:
+                offers = self._scan(base, added).select(*key, F.struct(*newest_by).alias("_offer"))
+                standing = stored.join(offers, key).where(F.struct(*newest_by) >= F.col("_offer"))
+                added = self._without(base, added, standing)
+            outgoing = self._scan(base, added).select(key)
+            outgoing = outgoing if delete is None else outgoing.union(delete.select(key))
+            touched = stored.join(outgoing, key, "left_semi").agg(F.collect_set("_folder")).first()[0]
+            folders = folders.difference(touched).union(self._without(base, touched, outgoing))
+        self._commit(base, [*folders, *added], base.notes)
 
     def all_copies(self) -> Zone:
         """The files of every version, superseded ones included."""
@@ -155,7 +145,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest version does not use, for the storage's retention to expire."""
-        unused = set(_folders_of(self._data)) - set(self._required().folders)
+        unused = set(self._data.glob(f"{_WRITE}=*/{_WEEK}=*")).difference(self._required().folders)
         return [(self._data / folder).path for folder in sorted(unused)]
 
     def publish(self) -> None:
@@ -173,10 +163,10 @@ class Table:
         return self.location / "data"
 
     def _latest(self) -> _Version | None:
-        newest = max((self.location / "_versions").files(), default=None)
+        newest = max(self.location.glob("_versions/[0-9]*.json"), default=None)
         if newest is None:
             return None
-        stored = json.loads((self.location / "_versions" / newest).read_text())
+        stored = json.loads((self.location / newest).read_text())
         return _Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def _required(self) -> _Version:
@@ -195,67 +185,66 @@ class Table:
         monday = week_start(F.col(self.time)) if self.time else F.lit(None)
         return F.coalesce(monday.cast("string"), F.lit(date.min.isoformat()))
 
-    def _weeks(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self._week()).distinct().collect()}
+    def _rival_folders(self, base: _Version, added: Sequence[str]) -> Sequence[str]:
+        """The stored folders that could share a key with the added ones."""
+        return _in_weeks(base.folders, _weeks_of(added)) if self.key_fixes_time or not added else base.folders
 
-    def _stored_matches(self, base: _Version, rows: DataFrame, since: datetime | None) -> DataFrame:
-        """The stored rows that could share a key with ``rows``, each with its ``_folder``."""
-        weeks = self._weeks(rows)
-        by_week = self.key_fixes_time or not weeks
-        return self._scan_with_folder(base, _folders_in(base, weeks) if by_week else _folders_since(base, since))
-
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        return self._scan_with_folder(version, folders).drop("_folder")
-
-    def _scan_with_folder(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        spark = self.location.spark
+    def _scan(self, version: _Version, folders: Iterable[str], since: datetime | None = None) -> DataFrame:
+        """The rows of the folders from a time on, each with its ``_folder``."""
+        spark, paths = self.location.spark, [(self._data / folder).path for folder in _since(folders, since)]
         schema = StructType([*version.schema, *(StructField(name, StringType()) for name in (_WRITE, _WEEK))])
-        if folders:
-            paths = [(self._data / folder).path for folder in folders]
-            rows = spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
-        else:
-            rows = no_rows(spark, schema)
-        folder = F.concat(F.lit(f"{_WRITE}="), _WRITE, F.lit(f"/{_WEEK}="), _WEEK)
-        return rows.select(*version.schema.names, folder.alias("_folder"))
+        rows = spark.read.load(paths, "parquet", schema, basePath=self._data.path) if paths else no_rows(spark, schema)
+        folder = f"concat('{_WRITE}=', {_WRITE}, '/{_WEEK}=', {_WEEK}) AS _folder"
+        rows = rows.selectExpr(f"* EXCEPT ({_WRITE}, {_WEEK})", folder)
+        return rows if since is None else rows.where(F.col(self.time) >= instant(since))
 
-    def _commit(
-        self,
-        base: _Version,
-        rows: DataFrame,
-        retired: Collection[str] = (),
-        notes: Mapping[str, str] | None = None,
-        always: bool = False,
-    ) -> None:
-        """Write ``rows`` and publish a version with them in place of the ``retired`` folders."""
+    def _without(self, version: _Version, folders: Sequence[str], keys: DataFrame) -> list[str]:
+        """Write the rows of the folders anew, except for those with the given keys."""
+        if not folders:
+            return []
+        return self._write(self._scan(version, folders).join(keys, list(self.key), "left_anti"), version.schema)
+
+    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
+        """Write the rows to new folders, which no version lists yet, and return their names."""
         write = f"{_WRITE}=w{uuid.uuid4().hex[:16]}"
-        filed = rows.select(*base.schema.names, self._week().alias(_WEEK))
-        if self.time:
-            filed = filed.hint("rebalance", _WEEK)
+        filed = rows.select(*schema.names, self._week().alias(_WEEK)).hint("rebalance", _WEEK)
         filed.write.partitionBy(_WEEK).parquet((self._data / write).path)
+        return self._data.glob(f"{write}/{_WEEK}=*")
 
-        added = [f"{write}/{week}" for week in _folders_of(self._data / write)]
-        folders = sorted(set(base.folders).difference(retired).union(added))
-        notes = {**base.notes, **(notes or {})}
-        if always or base.number == 0 or folders != base.folders or notes != base.notes:
-            number = base.number + 1
-            version = {"number": number, "schema": base.schema.jsonValue(), "folders": folders, "notes": notes}
-            (self.location / "_versions" / f"{number:012d}.json").publish_text(json.dumps(version))
+    def _commit(
+        self, base: _Version, folders: Sequence[str], notes: Mapping[str, str], schema: StructType | None = None
+    ) -> None:
+        """Publish the version after ``base``, unless it would be no different."""
+        crowded, schema = self._crowded(folders), schema or base.schema
+        gathered = self._write(self._scan(base, crowded), schema) if crowded else []
+        folders = sorted(set(folders).difference(crowded).union(gathered))
+        if base.number == 0 or (schema, folders, notes) != (base.schema, base.folders, base.notes):
+            version = {"number": base.number + 1, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
+            (self.location / f"_versions/{base.number + 1:012d}.json").publish_text(json.dumps(version))
         if self.name:
             self.publish()
 
+    def _crowded(self, folders: Sequence[str]) -> list[str]:
+        crowded = []
+        for week in _weeks_of(folders):
+            of_week = _in_weeks(folders, [week])
+            if len(of_week) > MAX_FOLDERS_PER_WEEK:
+                crowded += sorted(of_week, key=lambda folder: (self._data / folder).size())[: len(of_week) // 2 + 1]
+        return crowded
+
 
 def _week_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _folders_of(location: Location) -> set[str]:
-    return {file.rpartition("/")[0] for file in location.files()}
+def _weeks_of(folders: Iterable[str]) -> set[str]:
+    return set(map(_week_of, folders))
 
 
-def _folders_in(version: _Version, weeks: Collection[str]) -> list[str]:
-    return [folder for folder in version.folders if _week_of(folder) in weeks]
+def _in_weeks(folders: Iterable[str], weeks: Collection[str]) -> list[str]:
+    return [folder for folder in folders if _week_of(folder) in weeks]
 
 
-def _folders_since(version: _Version, since: datetime | None) -> list[str]:
+def _since(folders: Iterable[str], since: datetime | None) -> list[str]:
     monday = "" if since is None else (since.date() - timedelta(days=since.weekday())).isoformat()
-    return [folder for folder in version.folders if _week_of(folder) >= monday]
+    return [folder for folder in folders if _week_of(folder) >= monday]

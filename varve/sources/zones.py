@@ -68,16 +68,15 @@ class Zone:
             The relative paths of the delivery's files.
         """
         desk = self.location / "_deliveries" / delivery
-        receipt = desk / "receipt.json"
+        receipt, data_files = desk / "receipt.json", "*=*/" * len(self.partition_keys) + "[^._]*"
         if not receipt.exists():
             attempt = desk / uuid.uuid4().hex
             writer = self._writer(self.by_partition(rows.select(*self.schema.names, *self.partition_keys)))
             writer.option("maxRecordsPerFile", rows_per_file).save(attempt.path)
-            receipt.publish_text(json.dumps({"attempt": attempt.name, "files": sorted(attempt.files())}))
+            receipt.publish_text(json.dumps({"attempt": attempt.name, "files": attempt.glob(data_files)}))
         written = json.loads(receipt.read_text())
         attempt = desk / written["attempt"]
-        for file in set(written["files"]).intersection(attempt.files()):
-            (attempt / file).move_to(self.location / file)
+        attempt.move_files(attempt.glob(data_files), self.location)
         return written["files"]
 
     def by_partition(self, rows: DataFrame) -> DataFrame:
