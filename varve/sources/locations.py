@@ -62,13 +62,9 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern such as ``year=*/month=*``, sorted."""
-        found = self._files.globStatus((self / pattern)._handle)
-        if not found:
-            return []
-        # Joined in the JVM, the paths cross over to Python in one call instead of several each.
-        paths = self._java("java.util.Arrays").asList(self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found))
-        listing = self._java("org.apache.hadoop.util.StringUtils").join("\n\n", paths)
-        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing.split("\n\n"))
+        found = self._files.globStatus((self / pattern)._handle) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
