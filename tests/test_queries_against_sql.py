@@ -24,6 +24,7 @@ from varve.queries import (
 
 EXPECTED = {
     landing.feed_to_dimensions: landing_sql.HISTORY_FROM_FEED,
+    landing.feed_to_dimensions_incremental: landing_sql.HISTORY_FROM_FEED_BY_MARK,
     landing.feed_rejects: landing_sql.REJECTED_RECORDS,
     landing.feed_batch_metrics: landing_sql.BATCH_METRICS,
     landing.scd2_source_order: landing_sql.HISTORY_IN_SOURCE_ORDER,

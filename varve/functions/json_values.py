@@ -178,7 +178,8 @@ def subtree(path: Column, value: Column, depth: Column, *, number_positions: boo
 
     def children(parent: Column) -> Column:
         def element(found: Column, place: Column) -> Column:
-            return node(F.concat_ws("/", parent["path"], place.cast("string") if number_positions else F.lit("*")), found)
+            step = place.cast("string") if number_positions else F.lit("*")
+            return node(F.concat_ws("/", parent["path"], step), found)
 
         entries = F.map_entries(members(parent["value"]))
         of_object = F.transform(entries, lambda entry: node(pointer(parent["path"], entry["key"]), entry["value"]))

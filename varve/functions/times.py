@@ -28,6 +28,11 @@ def instant(moment: datetime | None) -> Column:
     return F.lit(None if moment is None else moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def without_zone(zoned: Column) -> Column:
+    """A zoned ``timestamp`` as the UTC time that it stands for."""
+    return instant(datetime(1970, 1, 1)) + F.make_dt_interval(secs=zoned.cast("decimal(18,6)"))
+
+
 def parse_stamp(text: Column) -> Column:
     """The time written exactly ``yyyy-MM-dd HH:mm:ss``; null for other text and for impossible times."""
     return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
@@ -50,8 +55,7 @@ def format_stamp(time: Column) -> Column:
 
 def format_millis(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS``, cut to milliseconds."""
-    text = time.cast("string")
-    with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".")))
+    with_point = F.substring_index(F.concat(time.cast("string"), F.lit(".")), ".", 2)
     return F.rpad(with_point, len("yyyy-MM-dd HH:mm:ss.SSS"), "0")
 
 

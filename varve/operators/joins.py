@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.execution import shuffle_partitions
@@ -26,7 +26,7 @@ def lookup_join(
     broadcast, and ``rows`` are not shuffled at all. Otherwise the frequent keys of ``rows`` are salted: their
     rows are spread over all tasks, and their single lookup row is repeated for each.
     """
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    if lookup.agg(total_bytes(lookup)).first()[0] <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
 
     salts = shuffle_partitions(rows)
@@ -38,9 +38,10 @@ def lookup_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate over ``rows``: about how much memory they take in a broadcast."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    return rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0] or 0
+    return F.coalesce(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)), F.lit(0))
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:

@@ -5,11 +5,13 @@ stretch between two cuts is a slice; it holds a small share of all rows, however
 Any other key is a single slice. The draw decides how the work is spread, and never what comes out.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from varve.execution import shuffle_partitions
 
@@ -96,17 +98,20 @@ def slice_hot_keys(
         draw_by: The columns whose hash makes a row a candidate; ``order`` by default. Catalyst pushes that test
             down to where these columns come from, so whatever is computed above runs on few rows.
     """
-    draws = min(MAX_CUTS, _DRAWS_PER_TASK * shuffle_partitions(rows))
-    cut = F.struct(_place(keys, order).alias("place"), F.struct(*remember).alias("row"))
-    candidates = rows.where(F.xxhash64(*(draw_by or order)).between(0, 2**64 // _ROWS_PER_CANDIDATE - 1))
-    drawn = candidates.orderBy(F.xxhash64(*keys, *order, F.lit("draw"))).limit(draws)
-    listed = (
-        drawn.withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
-        .where(F.col("_draws") >= _DRAWS_OF_A_HOT_KEY)
-        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"), F.collect_set(F.xxhash64(*keys)).alias("hot"))
+    candidates = rows.where(F.xxhash64(*(draw_by or order)).between(0, 2**64 // _ROWS_PER_CANDIDATE - 1)).select(
+        F.xxhash64(*keys, *order, F.lit("lot")).alias("lot"),
+        F.struct(_place(keys, order).alias("place"), F.struct(*remember).alias("row")).alias("cut"),
     )
-    text, count, hot = listed.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts"), "hot").collect()[0]
-    return Slices(keys, order, F.from_json(F.lit(text), listed.schema["cuts"].dataType, _EXACT_TIMES), count, hot)
+    # One row is drawn from each of a fixed number of urns, so no task and no result grows with the rows.
+    urn = F.pmod("lot", min(MAX_CUTS, _DRAWS_PER_TASK * shuffle_partitions(rows)))
+    winners = candidates.groupBy(urn).agg(F.min_by("cut", "lot").alias("cut"))
+    drawn = winners.select(F.xxhash64("cut.place.key"), F.to_json("cut", _EXACT_TIMES)).collect()
+
+    draws = Counter(key_hash for key_hash, _ in drawn)
+    hot = {key_hash for key_hash, times in draws.items() if times >= _DRAWS_OF_A_HOT_KEY}
+    texts = [text for key_hash, text in drawn if key_hash in hot]
+    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(winners.schema["cut"].dataType), _EXACT_TIMES)
+    return Slices(keys, order, F.sort_array(cuts), len(texts), sorted(hot))
 
 
 def _place(keys: Sequence[str], position: Sequence[str | Column]) -> Column:

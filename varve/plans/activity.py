@@ -55,8 +55,9 @@ def weekly_by_partner(facts: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("activity_count"), F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("amount_cents"))
     )
     both = per_user.join(users.select("user_id", F.col("partner_id").alias("as_is")), "user_id", "left")
+    kept = ["week_start", "user_id", "activity_count", "amount_cents"]
     return (
-        both.unpivot(["week_start", "user_id", "activity_count", "amount_cents"], ["as_was", "as_is"], "basis", "partner_id")
+        both.unpivot(kept, ["as_was", "as_is"], "basis", "partner_id")
         .groupBy("basis", "week_start", "partner_id")
         .agg(
             F.sum("activity_count").alias("activity_count"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from varve.execution import cached, side_by_side
 from varve.functions.times import instant
 from varve.operators.scd import latest_per_key
-from varve.plans.entity import DELETE, Entity
-from varve.plans.feed import RECORD_IDS, judge_records
+from varve.plans.entity import DELETE, RECORD_IDS, Entity
+from varve.plans.feed import judge_records
 from varve.plans.lake import Lake
 from varve.plans.staging import with_attributes
 from varve.plans.write_requests import unpack_requests
@@ -39,8 +39,12 @@ def catch_up(feed: DataFrame, lake: Lake) -> None:
     with cached(judged):
         position = _position("feed", instant(None), RECORD_IDS)
         states = _last_states(judged.where("rejected is null"), lake.entity, position, F.col("cdc_type") == DELETE)
-        _states(lake).upsert(states, newest_by=["position"])
-        rejects.insert_new(judged.where("rejected is not null").select("rejected.*").distinct())
+        unreadable = judged.where("rejected is not null").select("rejected.*").distinct()
+        side_by_side(
+            lake.spark,
+            lambda: _states(lake).upsert(states, newest_by=["position"]),
+            lambda: rejects.insert_new(unreadable),
+        )
 
 
 def current_state(lake: Lake) -> DataFrame:

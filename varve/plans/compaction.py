@@ -59,9 +59,11 @@ def _deal_out(rows: DataFrame, zone: Zone, file_counts: dict[str, int]) -> DataF
         zip(file_counts, file_counts.values(), first_tasks, strict=False),
         "_folder string, _files int, _first_task int",
     )
-    # Small folders may share a task, but no two files of one folder may.
-    tasks = min(sum(file_counts.values()), max(*file_counts.values(), rows.sparkSession.sparkContext.defaultParallelism))
+    # Folders of a single file may share a task, but no two files of one folder may.
+    shared_tasks = min(len(file_counts), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(shared_tasks, sum(files for files in file_counts.values() if files > 1))
     # A row's place in its file tells even identical rows apart, and is the same when a task is run again.
-    placed = rows.withColumns({"_folder": zone.folder(), "_lot": F.xxhash64("_metadata.file_path", "_metadata.row_index")})
+    lot = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = lookup_join(rows.withColumns({"_folder": zone.folder(), "_lot": lot}), layout, ["_folder"], "inner")
     task = (F.col("_first_task") + F.pmod("_lot", "_files")) % tasks
-    return lookup_join(placed, layout, ["_folder"], "inner").repartitionById(tasks, task.cast("int")).select(rows.columns)
+    return placed.repartitionById(tasks, task.cast("int")).select(rows.columns)

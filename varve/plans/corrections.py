@@ -64,8 +64,8 @@ def roll_back_files(lake: Lake, landing: DataFrame, withdrawn: DataFrame, loaded
         chained = type2_rows(remaining, entity, carry=[*_other_columns(history, entity), "was"])
         altered = chained.where(~ending.eqNullSafe(F.col("was"))).withColumn("loaded_at", instant(loaded_at))
 
-        outcomes = lost.withColumn("stays", F.lit(False)).unionByName(altered.drop("was").withColumn("stays", F.lit(True)))
-        affected = checkpointed(latest_per_key(outcomes, [entity.scd2_id], ["stays"]))
+        old, new = lost.withColumn("stays", F.lit(False)), altered.drop("was").withColumn("stays", F.lit(True))
+        affected = checkpointed(latest_per_key(old.unionByName(new), [entity.scd2_id], ["stays"]))
     lake.scd2.upsert(affected.where("stays").drop("stays"), since=since, delete=affected.where("not stays"))
     return affected.select(*history.columns, F.when(F.col("stays"), "altered").otherwise("removed").alias("action"))
 
@@ -90,19 +90,21 @@ def replay_quarantine(lake: Lake, loaded_at: datetime) -> DataFrame:
     Returns:
         Each row's ``outcome``: ``still_invalid``, ``superseded``, ``replaced`` or ``inserted``.
     """
-    entity, quarantined = lake.entity, lake.quarantine.read()
+    entity = lake.entity
     slot, arrival = [entity.key, "updated_at"], F.struct(*entity.arrival)
-    restamped = quarantined.drop("failed_column").withColumn("processing_timestamp", iso_to_stamp(F.col("processing_timestamp")))
+    standard_stamp = iso_to_stamp(F.col("processing_timestamp"))
+    restamped = lake.quarantine.read().drop("failed_column").withColumn("processing_timestamp", standard_stamp)
     retried = checkpointed(check_rows(restamped, entity.leniently()))
     passes = F.isnull("failed_column")
     passed = retried.where(passes)
 
     best = passed.groupBy(*slot).agg(F.max(arrival).alias("best"))
-    stored = lake.staging.read_weeks_of(passed).join(best, slot, "left_semi").select(*slot, arrival.alias("stored"))
+    staged = lake.staging.read_weeks(lake.staging.weeks_of(passed))
+    stored = staged.join(best, slot, "left_semi").select(*slot, arrival.alias("stored"))
     contests = checkpointed(best.join(stored, slot, "left"))
 
     merge_staging(passed.select(*entity.change_columns, *entity.arrival), lake, loaded_at)
-    lake.quarantine.upsert(quarantined.where("false"), delete=passed)
+    lake.quarantine.delete(passed)
 
     outcome = (
         F.when(~passes, "still_invalid")

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.execution import cached, checkpointed
+from varve.execution import cached, checkpointed, side_by_side
 from varve.functions.times import epoch_seconds, instant
 from varve.operators.joins import lookup_join
 from varve.plans.dimensions import is_live
@@ -78,19 +79,24 @@ def score(users: DataFrame, folder: Location) -> DataFrame:
 
 
 def backtest(history: DataFrame, learn_at: datetime, score_at: datetime, folder: Location) -> Backtest:
-    """Train at one cut and score at a later one, so far apart that no training label is from after it."""
+    """Train at one cut and score at a later one, so far apart that no training label is from after it.
+
+    The model is saved in ``folder``, with a report of both areas under the ROC curve.
+    """
     if learn_at + HORIZON > score_at:
         raise ValueError(f"the cuts must be at least {HORIZON.days} days apart")
     with cached(users_at_cuts(history, learn_at, score_at)) as users:
         train(users.where(F.col("cut") == instant(learn_at)), folder)
         scores = checkpointed(score(users.where(F.col("cut") == instant(score_at)), folder))
-    result = Backtest(scores, _area_under_roc(scores, "risk"), _area_under_roc(scores, "baseline"))
-    log.info("area under the ROC curve: model %.4f, baseline %.4f", result.model_auc, result.baseline_auc)
-    return result
+    areas = side_by_side(folder.spark, *(partial(_area_under_roc, scores, name) for name in ("risk", "baseline")))
+    log.info("area under the ROC curve: model %.4f, baseline %.4f", *areas)
+    report = literal_rows(folder.spark, [areas], "model_auc double, baseline_auc double")
+    report.write.mode("overwrite").json((folder / "report").path)
+    return Backtest(scores, *areas)
 
 
 def _with_features(users: DataFrame, folder: Location) -> DataFrame:
-    partners = folder.spark.read.schema("partner string, users bigint, deleted bigint").parquet((folder / "partners").path)
+    partners = folder.spark.read.parquet((folder / "partners").path)
     all_users, all_deleted = partners.agg(F.sum("users"), F.sum("deleted")).fillna(0).first()
     prior = (all_deleted + 1) / (all_users + 2)
     smoothed = F.coalesce((F.col("deleted") + _PRIOR_USERS * prior) / (F.col("users") + _PRIOR_USERS), F.lit(prior))

@@ -1,6 +1,6 @@
 """Delivery of envelope lines: stored as they are in the JSON zone, or converted for the Parquet zone."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varve.execution import cached, side_by_side, with_column_once
 from varve.functions.json_values import as_string, is_blank, member, opens_object, parse_strict, quote
 from varve.functions.times import DATE_PARTS, date_parts
-from varve.plans.entity import USERS, Entity
+from varve.plans.entity import LINE_IDS, USERS, Entity
 from varve.plans.lake import Lake
 from varve.sources.zones import Zone
 
@@ -18,7 +18,7 @@ FILE_BYTES = {"json": 1024**2, "parquet": 64 * 1024**2, "error": 64 * 1024**2}
 
 def destinations(lake: Lake) -> dict[str, Zone]:
     """The folder behind each destination."""
-    return {"json": lake.json_zone, "parquet": lake.parquet_zone("line_id"), "error": lake.line_errors}
+    return {"json": lake.json_zone, "parquet": lake.parquet_zone(*LINE_IDS), "error": lake.line_errors}
 
 
 def route_lines(lines: DataFrame, entity: Entity = USERS) -> DataFrame:
@@ -72,8 +72,8 @@ def stored_line_counts(lake: Lake) -> DataFrame:
     """How many lines each destination holds per date of arrival."""
     stored = {name: zone.read() for name, zone in destinations(lake).items()}
     stored["error"] = stored["error"].withColumns(date_parts(F.col("arrived_at")))
-    json, parquet, errors = (rows.select(F.lit(name).alias("destination"), *DATE_PARTS) for name, rows in stored.items())
-    return json.union(parquet).union(errors).groupBy(json.columns).agg(F.count("*").alias("row_count"))
+    lines = (rows.select(F.lit(name).alias("destination"), *DATE_PARTS) for name, rows in stored.items())
+    return reduce(DataFrame.union, lines).groupBy("destination", *DATE_PARTS).agg(F.count("*").alias("row_count"))
 
 
 def reconcile_sinks(lines: DataFrame) -> DataFrame:

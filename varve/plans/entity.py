@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -13,6 +15,10 @@ from varve.operators.quality import ColumnSpec
 
 DELETE = "D"
 
+# The ids that the change feed and the delivery streams give their rows, in the order of arrival.
+RECORD_IDS = ("sequence_number", "batch_id")
+LINE_IDS = ("line_id",)
+
 _CONVERSIONS = {"int": as_rounded_int, "date": as_date, "string": as_string, "boolean": as_boolean}
 # These give the same values from a member's text alone, or null where the text leaves a doubt.
 _SHORTCUTS = {"int": parse_int, "date": parse_date, "string": surely_string}
@@ -77,6 +83,16 @@ class Entity:
     attributes: tuple[Attribute, ...]
     arrival: tuple[str, ...] = ("landing_seq",)
 
+    @classmethod
+    def from_json(cls, text: str) -> Entity:
+        """The entity of a declaration such as ``{"name": "order", "key": "id", "attributes": [{...}]}``.
+
+        Each attribute is an object with the fields of ``Attribute``.
+        """
+        declared = json.loads(text)
+        attributes = (Attribute(**{**each, "path": tuple(each.get("path", ()))}) for each in declared["attributes"])
+        return cls(declared["name"], declared["key"], tuple(attributes))
+
     @property
     def payload(self) -> str:
         """The envelope field that holds all attributes but the key, as JSON."""
@@ -108,9 +124,9 @@ class Entity:
         return [self.key, "cdc_type", "processing_timestamp", self.payload]
 
     @property
-    def envelope_ddl(self) -> str:
-        """The envelope as a DDL column list."""
-        return ", ".join(f"`{name}` string" for name in self.envelope)
+    def landing_ddl(self) -> str:
+        """The columns of the landing rows that staging takes, as DDL."""
+        return f"{self.envelope_ddl(self.arrival)}, file_path string, landed_at timestamp_ntz"
 
     @property
     def change_columns(self) -> list[str]:
@@ -130,6 +146,10 @@ class Entity:
             ColumnSpec("loaded_at", "timestamp_ntz", not_null=True),
         ]
 
+    def envelope_ddl(self, ids: Sequence[str] = ()) -> str:
+        """The envelope as a DDL column list, after the given id columns."""
+        return ", ".join([*(f"`{name}` bigint" for name in ids), *(f"`{name}` string" for name in self.envelope)])
+
     def also_tracking(self, *attributes: Attribute) -> Entity:
         """The entity with more attributes. They are lenient, so the same rows stay valid."""
         return replace(self, attributes=(*self.attributes, *(replace(a, lenient=True) for a in attributes)))
@@ -138,10 +158,6 @@ class Entity:
         """The entity with all of its attributes lenient."""
         return replace(self, attributes=()).also_tracking(*self.attributes)
 
-    def landed_from_feed(self) -> Entity:
-        """The entity for a landing zone that this library wrote, where the source's log gives the order."""
-        return replace(self, arrival=("sequence_number", "batch_id"))
-
 
 USERS = Entity(
     name="user",

@@ -14,7 +14,7 @@ from varve.operators.joins import lookup_join
 from varve.plans.dimensions import is_live
 from varve.plans.entity import Entity
 from varve.plans.lake import Lake
-from varve.plans.staging import with_file_lineage
+from varve.plans.landing import with_file_lineage
 from varve.sources.tables import Table
 from varve.sources.zones import Zone
 
@@ -37,8 +37,7 @@ def erase_deleted(lake: Lake, landing: Zone, deleted_before: datetime, more: Seq
         deleted_before: The end of the grace period.
         more: Other Parquet zones with the entity's key column, such as ``all_copies`` of a fact table.
     """
-    tables = [table for table in (lake.staging, lake.quarantine, lake.scd1, lake.scd2) if table.exists()]
-    zones = [landing, *more, *(table.all_copies() for table in tables)]
+    zones = [landing, *more, *(table.all_copies() for table in lake.model_tables)]
     for zone in zones:
         zone.recover()
 
@@ -58,10 +57,11 @@ def _issue_receipts(lake: Lake, landing: Zone, deleted_before: datetime) -> None
     landed = landing.read() if "file_path" in landing.schema.names else with_file_lineage(landing.read())
     with cached(due.select(key)) as keys:
         rows = lookup_join(landed, keys, [key], "left_semi").groupBy(key)
+        row_counts = rows.agg(F.count("*").alias("landing_rows"), F.count_distinct("file_path").alias("file_count"))
         versions = lookup_join(lake.scd2.read(), keys, [key], "left_semi").groupBy(key)
         receipts = (
             due.select(key, lake.entity.scd1_id, F.col("updated_at").alias("deleted_at"))
-            .join(rows.agg(F.count("*").alias("landing_rows"), F.count_distinct("file_path").alias("file_count")), key, "left")
+            .join(row_counts, key, "left")
             .join(versions.agg(F.count("*").alias("version_count")), key, "left")
         )
         erasure_receipts(lake).insert_new(receipts.drop(key).fillna(0).withColumn("erased_at", instant(None)))

@@ -16,15 +16,12 @@ from varve.functions.json_values import is_null_or_empty_object, member_texts
 from varve.functions.times import DATE_PARTS, date_parts, format_stamp
 from varve.functions.typed_items import decode_item, is_decodable, string_attribute
 from varve.operators.documents import leaves
-from varve.plans.entity import DELETE, USERS, Entity
+from varve.plans.entity import DELETE, RECORD_IDS, USERS, Entity
 from varve.plans.lake import Lake
 
 log = logging.getLogger(__name__)
 
-RECORD_IDS = ("sequence_number", "batch_id")
-
-# Records with nothing to land, and records that cannot be read.
-SKIP_REASONS = ("no_image", "no_user_id")
+# Records that cannot be read. Any other reason marks a record that has nothing to land.
 FAILURE_REASONS = ("no_event_name", "undecodable")
 
 
@@ -56,7 +53,7 @@ def judge_records(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
         F.when(F.isnull("event_name"), "no_event_name")
         .when(is_null_or_empty_object(F.col("_image")), "no_image")
         .when(~is_decodable(item), "undecodable")
-        .when(F.coalesce(entity.key, F.lit("")) == "", "no_user_id")
+        .when(F.coalesce(entity.key, F.lit("")) == "", f"no_{entity.key}")
     )
     return with_column_once(keyed, "reason", reason).select(
         *feed.columns,
@@ -129,7 +126,7 @@ def batch_metrics(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
             F.count_if(landed_as == "I").alias("inserts"),
             F.count_if(landed_as == "U").alias("updates"),
             F.count_if(landed_as == DELETE).alias("deletes"),
-            F.count_if(F.col("reason").isin(*SKIP_REASONS)).alias("skipped"),
+            F.count_if(~F.col("reason").isin(*FAILURE_REASONS)).alias("skipped"),
             F.count_if(F.col("reason").isin(*FAILURE_REASONS)).alias("failed"),
         )
     )

@@ -117,7 +117,9 @@ def spells(changes: DataFrame, attribute: str, entity: Entity = USERS) -> DataFr
     )
 
 
-def membership_by_day(history: DataFrame, group: Sequence[str], first: date, last: date, entity: Entity = USERS) -> DataFrame:
+def membership_by_day(
+    history: DataFrame, group: Sequence[str], first: date, last: date, entity: Entity = USERS
+) -> DataFrame:
     """Per day and ``group`` of attribute values: its members at the day's last second, and who joined and left.
 
     A version enters its group on the day it starts and leaves on the day it ends. Netting those two events per
@@ -144,7 +146,8 @@ def membership_by_day(history: DataFrame, group: Sequence[str], first: date, las
     )
     timeline = Window.partitionBy(*group).orderBy(day)
     until = F.coalesce(F.date_sub(F.lead(day).over(timeline), 1), F.lit(last))
-    levels = turnover.withColumns({"member_count": F.sum(F.col("joined") - F.col("left")).over(timeline), "until": until})
+    members = F.sum(F.col("joined") - F.col("left")).over(timeline)
+    levels = turnover.withColumns({"member_count": members, "until": until})
     on_the_day = (F.col("snapshot_date") == day).cast("int")
     return (
         levels.withColumn("snapshot_date", F.explode(F.sequence(day, F.col("until"))))

@@ -1,11 +1,13 @@
 """Where one entity's zones and tables lie below a root folder, and what the catalog calls them."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from varve.plans.entity import USERS, Entity
+from varve.plans.entity import RECORD_IDS, USERS, Entity
 from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES
 from varve.sources.locations import Location
 from varve.sources.tables import Table
@@ -44,8 +46,7 @@ class Lake:
 
     def parquet_zone(self, *id_columns: str) -> Zone:
         """Envelopes as Parquet in date folders, each beside the ids that its source gave it."""
-        columns = ", ".join([*(f"{name} bigint" for name in id_columns), self.entity.envelope_ddl])
-        return Zone(self.root / f"{self.entity.name}-parquet", columns)
+        return Zone(self.root / f"{self.entity.name}-parquet", self.entity.envelope_ddl(id_columns))
 
     @property
     def record_errors(self) -> Zone:
@@ -65,7 +66,8 @@ class Lake:
     @property
     def quarantine(self) -> Table:
         """Landing rows that staging could not type."""
-        return self.table("staging", "cdc_rejects", ["file_path", *self.entity.arrival])
+        key = ["file_path", *self.entity.arrival]
+        return self.table("staging", "cdc_rejects", key, "landed_at", key_fixes_time=True)
 
     @property
     def scd1(self) -> Table:
@@ -77,13 +79,22 @@ class Lake:
         """The type 2 dimension. Filed by ``valid_to``, its open versions lie apart from the closed ones."""
         return self.table("curated", "scd2", [self.entity.scd2_id], "valid_to")
 
+    @property
+    def model_tables(self) -> list[Table]:
+        """Those of staging, its quarantine and the two dimensions that have been stored."""
+        return [table for table in (self.staging, self.quarantine, self.scd1, self.scd2) if table.exists()]
+
     def progress(self, stream: str) -> Location:
         """Where a streaming job saves how far it has come."""
         return self.root / "streams" / f"{self.entity.name}-{stream}"
 
+    def landed_from_feed(self) -> Lake:
+        """The same lake, for jobs that land the change feed themselves and so order rows by the source's log."""
+        return replace(self, entity=replace(self.entity, arrival=RECORD_IDS))
+
     def table(
-        self, namespace: str, suffix: str, key: Sequence[str], time: str | None = None, **options: bool
+        self, namespace: str, suffix: str, key: Sequence[str], time: str | None = None, key_fixes_time: bool = False
     ) -> Table:
         """The table ``<entity>_<suffix>`` in a namespace."""
         name = f"{self.entity.name}_{suffix}"
-        return Table(self.root / namespace / name, key, time, name=f"{self.prefix}{namespace}.{name}", **options)
+        return Table(self.root / namespace / name, key, time, key_fixes_time, f"{self.prefix}{namespace}.{name}")

@@ -1,39 +1,32 @@
 """Running the models in the order of their dependencies: staging, its tests, then both dimensions."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.execution import side_by_side
 from varve.functions.times import DATE_PARTS, utc_now
-from varve.plans.dimensions import Strategy, extend_scd1, extend_scd2, refresh_scd1, refresh_scd2
-from varve.plans.feed import RECORD_IDS, Landed, land_feed
+from varve.plans.dimensions import Strategy, extend_scd1, extend_scd2, is_live, refresh_scd1, refresh_scd2
+from varve.plans.entity import RECORD_IDS, USERS, Entity
+from varve.plans.feed import Landed, land_feed
 from varve.plans.lake import Lake
-from varve.plans.staging import check_staging, extend_staging, high_water_mark, refresh_staging, with_file_lineage
+from varve.plans.landing import with_file_lineage
+from varve.plans.staging import check_staging, extend_staging, high_water_mark, refresh_staging
 from varve.sources.catalog import declare_table, table_identifier
+from varve.sources.tables import Table
 
-Progress = Callable[[str], None]
+log = logging.getLogger(__name__)
 
-STOP_NOTICE = "stopped on request after"
+StepListener = Callable[[str], None]
 
 
-class Stopped(Exception):
-    """A job was told to stop between two of its steps."""
-
-
-def ignore_progress(step: str) -> None:
-    """The default for jobs that can tell a caller about each step they finish."""
-
-
-def stop_after(last_step: str) -> Progress:
-    """A ``progress`` argument that ends the job with ``Stopped`` once that step is stored."""
-
-    def progress(step: str) -> None:
-        if step == last_step:
-            raise Stopped(f"{STOP_NOTICE} {step}")
-
-    return progress
+def log_step(step: str) -> None:
+    """The default listener of jobs that announce each step before they take it."""
+    log.info("starting %s", step)
 
 
 def run_models(
@@ -44,7 +37,7 @@ def run_models(
     strict: bool = False,
     strategy: Strategy = Strategy.UPSERT,
     loaded_at: datetime | None = None,
-    progress: Progress = ignore_progress,
+    on_step: StepListener = log_step,
 ) -> None:
     """Bring staging and both dimensions up to date with the landing rows.
 
@@ -58,56 +51,71 @@ def run_models(
         strict: Fail on an invalid landing row instead of quarantining it.
         strategy: How an incremental run stores type 2 versions.
         loaded_at: The time stored with every row written; now by default.
-        progress: Called with ``staging``, ``scd1`` and ``scd2`` as each is stored.
+        on_step: Called before ``staging``, ``tests``, ``scd1`` and ``scd2``. The last two run at the same time.
     """
     loaded_at = loaded_at or utc_now()
-    if full_refresh:
-        refresh_staging(landing, lake, loaded_at, strict)
-        progress("staging")
-        check_staging(lake)
-        refresh_scd1(lake.staging.read(), lake, loaded_at)
-        progress("scd1")
-        refresh_scd2(lake.staging.read(), lake, loaded_at)
-    else:
-        extend_staging(landing, lake, loaded_at, strict)
-        progress("staging")
-        # The type 2 table is written last, so every row up to its mark has passed the tests before.
-        check_staging(lake, high_water_mark(lake.scd2))
-        extend_scd1(lake, loaded_at)
-        progress("scd1")
-        extend_scd2(lake, loaded_at, strategy)
-    progress("scd2")
-
-
-def run_from_feed(feed: DataFrame, lake: Lake, delivery: str, full_refresh: bool = False) -> Landed:
+
+    def build_scd1() -> None:
+        on_step("scd1")
+        if full_refresh:
+            refresh_scd1(lake.staging.read(), lake, loaded_at)
+        else:
+            extend_scd1(lake, loaded_at)
+
+    def build_scd2() -> None:
+        on_step("scd2")
+        if full_refresh:
+            refresh_scd2(lake.staging.read(), lake, loaded_at)
+        else:
+            extend_scd2(lake, loaded_at, strategy)
+
+    on_step("staging")
+    build_staging = refresh_staging if full_refresh else extend_staging
+    build_staging(landing, lake, loaded_at, strict)
+    on_step("tests")
+    # Whatever has reached a dimension passed the tests in an earlier run.
+    check_staging(lake, since=None if full_refresh else high_water_mark(lake.scd1))
+    side_by_side(lake.spark, build_scd1, build_scd2)
+
+
+def run_from_feed(
+    feed: DataFrame, lake: Lake, delivery: str, *, full_refresh: bool = False, loaded_at: datetime | None = None
+) -> Landed:
     """The whole chain: land the records, register the Parquet zone, and run the models from that table.
 
-    ``lake.entity`` must be one that is ``landed_from_feed``. A record lies in the folder of its own stamp's
-    date, so an incremental run opens no folder older than the staging table's mark.
+    A record lies in the folder of its own stamp's date, so an incremental run opens no folder older than the
+    staging table's mark.
     """
+    lake = lake.landed_from_feed()
     landed = land_feed(feed, lake, delivery)
-    zone = lake.parquet_zone(*RECORD_IDS)
+    zone, table = lake.parquet_zone(*RECORD_IDS), table_identifier(lake.landing_table)
     declare_table(lake.landing_table, zone.location, zone.schema, zone.partition_keys)
-    lake.spark.catalog.recoverPartitions(table_identifier(lake.landing_table))
+    lake.spark.catalog.recoverPartitions(table)
 
-    landing = with_file_lineage(lake.spark.table(table_identifier(lake.landing_table)))
+    landing = with_file_lineage(lake.spark.table(table))
     mark = None if full_refresh else high_water_mark(lake.staging)
     if mark is not None:
         landing = landing.where(F.concat_ws("-", *DATE_PARTS) >= mark.date().isoformat())
-    run_models(landing, lake, full_refresh=full_refresh)
+    run_models(landing, lake, full_refresh=full_refresh, loaded_at=loaded_at)
     return landed
 
 
-def model_summary(lake: Lake) -> DataFrame:
-    """One row per model, as it is stored now: its rows, keys and deletes, and its high-water mark."""
-    staging, scd1, scd2 = (
-        table.read().agg(
-            F.lit(table.location.name).alias("model"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(lake.entity.key).alias(f"{lake.entity.name}_count"),
-            F.count_if(F.col("event_type") == "D").alias("delete_count"),
-            F.max("updated_at").alias("max_updated_at"),
-        )
-        for table in (lake.staging, lake.scd1, lake.scd2)
+def model_rows(lake: Lake) -> DataFrame:
+    """What the three tables hold now, each row with its ``model``; a row of nulls keeps an empty one in view."""
+
+    def labelled(table: Table) -> DataFrame:
+        rows = table.read().select(lake.entity.change_columns)
+        nulls = lake.spark.range(1, numPartitions=1).drop("id")
+        return rows.unionByName(nulls, allowMissingColumns=True).withColumn("model", F.lit(table.location.name))
+
+    return reduce(DataFrame.union, map(labelled, (lake.staging, lake.scd1, lake.scd2)))
+
+
+def model_summary(rows: DataFrame, entity: Entity = USERS, by: Sequence[str] = ("model",)) -> DataFrame:
+    """The rows, keys, deletes and high-water mark of each group of ``model_rows``."""
+    return rows.groupBy(*by).agg(
+        F.count(entity.key).alias("row_count"),
+        F.count_distinct(entity.key).alias(f"{entity.name}_count"),
+        F.count_if(~is_live()).alias("delete_count"),
+        F.max("updated_at").alias("max_updated_at"),
     )
-    return staging.union(scd1).union(scd2)

@@ -160,7 +160,8 @@ def hourly_change_rates(feed: DataFrame) -> DataFrame:
     lag = epoch_seconds(F.col("received_at")) - epoch_seconds(F.col("created_at"))
     return (
         feed.where("event_name is not null")
-        .groupBy(hour_start(F.col("created_at")).alias("hour_start"), change_type(F.col("event_name")).alias("cdc_type"))
+        .withColumns({"hour_start": hour_start(F.col("created_at")), "cdc_type": change_type(F.col("event_name"))})
+        .groupBy("hour_start", "cdc_type")
         .agg(
             F.count("*").alias("record_count"),
             F.count_if(lag > SLOW_DELIVERY_SECONDS).alias("slow_count"),

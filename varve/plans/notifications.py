@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.execution import cached
+from varve.execution import cached, side_by_side
 from varve.functions.times import DATE_PARTS
 from varve.operators.scd import latest_per_key
 from varve.plans.lake import Lake
@@ -70,10 +70,14 @@ def absorb_notifications(events: DataFrame, lake: Lake, watch: Watch = LANDING_W
     """
     files = lake.table("landing", "files", ["object_key"], "folder_date", key_fixes_time=True)
     with cached(_per_file(_sightings(events, watch))) as seen:
-        known = files.read_weeks_of(seen).join(seen, "object_key", "left_semi") if files.exists() else seen
-        files.upsert(_per_file(seen.unionByName(known)))
-        partition_statistics(lake).upsert(_per_partition(files.read_weeks_of(seen)))
-        _register(seen, lake)
+        weeks = files.weeks_of(seen)
+        known = files.read_weeks(weeks).join(seen, "object_key", "left_semi") if files.exists() else seen
+        side_by_side(
+            lake.spark,
+            lambda: files.upsert(_per_file(seen.unionByName(known))),
+            lambda: _register(seen, lake),
+        )
+    partition_statistics(lake).upsert(_per_partition(files.read_weeks(weeks)))
 
 
 def withdrawn_files(events: DataFrame, source: str = LANDING_WATCH.source) -> DataFrame:

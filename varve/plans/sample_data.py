@@ -11,7 +11,7 @@ from varve.plans.entity import USERS
 from varve.plans.write_requests import ITEMS_PER_REQUEST, request_body
 
 # What sample users are drawn from; every range includes both of its ends.
-FIRST_USER_ID = 101
+USER_IDS = (101, 200)
 START_DATES = (date(2020, 1, 1), date(2025, 10, 1))
 PARTNER_IDS = (2000, 2005)
 PROGRAM_IDS = (90, 110)

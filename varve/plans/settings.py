@@ -66,7 +66,8 @@ def users_with_settings(users: DataFrame, documents: DataFrame) -> DataFrame:
     """Every user of the type 1 dimension or of a document, with the settings of their newest document."""
     shown = ("user_id", "theme", "locale", "email_alerts")
     flat = json_objects(documents, "doc").select("doc_id", *(f.column() for f in SETTINGS_FIELDS if f.name in shown))
-    newest = latest_per_key(flat.where("user_id is not null"), ["user_id"], ["doc_id"], [F.count("*").alias("doc_count")])
+    doc_count = F.count("*").alias("doc_count")
+    newest = latest_per_key(flat.where("user_id is not null"), ["user_id"], ["doc_id"], [doc_count])
     status = F.when(F.isnull("event_type"), "unknown").when(is_live(), "live").otherwise("deleted")
     return users.join(newest, "user_id", "full").select(
         "user_id",

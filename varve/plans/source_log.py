@@ -9,8 +9,8 @@ from varve.functions.typed_items import in_canonical_order, scalar_text, string_
 from varve.operators.scd import earliest_per_key, with_intervals
 from varve.operators.sequences import with_previous
 from varve.operators.slices import slice_hot_keys
-from varve.plans.entity import USERS, Entity
-from varve.plans.feed import RECORD_IDS, accepted_records
+from varve.plans.entity import RECORD_IDS, USERS, Entity
+from varve.plans.feed import accepted_records
 from varve.plans.staging import check_rows
 
 CHANGE_COLUMNS = ("sequence_number", "created_at", "event_name", "item_keys", "new_image", "old_image")
@@ -75,7 +75,8 @@ def continuity_gaps(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
     Images are reduced to digests before anything is shuffled.
     """
     keyed = with_column_once(feed, entity.key, string_attribute(member_texts(F.col("item_keys")), entity.key))
-    records = _with_open_images(keyed).select(*RECORD_IDS, entity.key, *(_digest(image).alias(image) for image in _IMAGES))
+    digests = (_digest(image).alias(image) for image in _IMAGES)
+    records = _with_open_images(keyed).select(*RECORD_IDS, entity.key, *digests)
     changes = first_deliveries(records).where(F.col(entity.key) != "")
 
     remembered = ["sequence_number", "new_image"]

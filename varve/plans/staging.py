@@ -46,13 +46,6 @@ class CheckedLanding:
     last_landed: datetime | None
 
 
-def with_file_lineage(zone_rows: DataFrame) -> DataFrame:
-    """Add ``file_path`` and ``landed_at`` to rows read straight from a zone or its catalog table."""
-    since_epoch = F.col("_metadata.file_modification_time").cast("decimal(18,6)")
-    landed_at = instant(datetime(1970, 1, 1)) + F.make_dt_interval(secs=since_epoch)
-    return zone_rows.select("*", F.col("_metadata.file_path"), landed_at.alias("landed_at"))
-
-
 def with_attributes(rows: DataFrame, entity: Entity) -> DataFrame:
     """Add the tracked attributes, and as ``failed_column`` the payload or the first of them that is unusable."""
     payload, texts = F.col(entity.payload), F.col("_texts")
@@ -154,7 +147,11 @@ def refresh_staging(
     """
     with checked_landing(landing, lake.entity, strict) as checked:
         rows = staging_rows(settle_ties(checked.changes, lake.entity), lake.entity, loaded_at, keep_arrival)
-        side_by_side(lake.spark, lambda: lake.staging.replace(rows), lambda: lake.quarantine.replace(checked.rejects))
+        side_by_side(
+            lake.spark,
+            lambda: lake.staging.replace(rows),
+            lambda: lake.quarantine.replace(checked.rejects, _progress(checked)),
+        )
 
 
 def extend_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict: bool = False) -> None:
@@ -171,11 +168,10 @@ def extend_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict:
 
     with checked_landing(landing, lake.entity, strict) as checked:
         rows = staging_rows(settle_ties(newer_than(checked.changes, mark), lake.entity), lake.entity, loaded_at)
-        progress = {_CHECKED_UNTIL: max(str(checked.last_landed), checked_until or "")} if checked.last_landed else {}
         side_by_side(
             lake.spark,
             lambda: lake.staging.upsert(rows, since=mark and mark + timedelta.resolution),
-            lambda: lake.quarantine.insert_new(checked.rejects, progress),
+            lambda: lake.quarantine.insert_new(checked.rejects, _progress(checked, checked_until)),
         )
 
 
@@ -195,12 +191,12 @@ def load_increment(rows: DataFrame, lake: Lake) -> None:
     lake.staging.upsert(rows)
 
 
-def check_staging(lake: Lake, newer_than_mark: datetime | None = None) -> None:
-    """Run the column tests on the stored table, or on its rows from a mark on, and raise if any fails.
+def check_staging(lake: Lake, since: datetime | None = None) -> None:
+    """Run the column tests on the stored table, or on its rows from a time on, and raise if any fails.
 
-    An id is made of a key and a time, so the rows before a mark cannot collide with those after it.
+    An id is made of a key and a time, so earlier rows cannot collide with the tested ones.
     """
-    require_tests_pass(lake.staging.read(since=newer_than_mark), lake.entity.staging_contract)
+    require_tests_pass(lake.staging.read(since), lake.entity.staging_contract)
 
 
 def daily_staging(lake: Lake) -> Zone:
@@ -236,6 +232,11 @@ def newer_than(changes: DataFrame, mark: datetime | None) -> DataFrame:
     return changes if mark is None else changes.where(F.col("updated_at") > instant(mark))
 
 
+def _progress(checked: CheckedLanding, earlier: str | None = None) -> dict[str, str]:
+    """The quarantine's note of the landing time up to which all rows have been checked."""
+    return {_CHECKED_UNTIL: max(str(checked.last_landed), earlier or "")} if checked.last_landed else {}
+
+
 def _envelope_columns() -> dict[str, Column]:
     return {"event_type": F.col("cdc_type"), "updated_at": parse_stamp(F.col("processing_timestamp"))}
 

@@ -35,7 +35,7 @@ def duplicate_ids(landing: DataFrame, entity: Entity = USERS) -> DataFrame:
 
 def file_lineage(landing: DataFrame, entity: Entity = USERS) -> DataFrame:
     """Per landing file: how many of its rows were rejected, superseded and staged, and how many are current."""
-    changes = checkpointed(valid_changes(landing, entity).select(entity.key, "updated_at", "file_path", *entity.arrival))
+    changes = checkpointed(valid_changes(landing, entity).drop("event_type", *entity.attribute_names))
     stages = {
         "landed": landing.select("file_path"),
         "valid": changes.select("file_path"),
@@ -127,9 +127,8 @@ def _rows_by_run(
     """
     run_no = sum(((F.col("landed_at") >= instant(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
     updated_at = F.when(F.isnull("failed_column"), F.col("updated_at"))
-    rows = checkpointed(
-        check_rows(landing, entity).select(*entity.arrival, entity.key, updated_at.alias("updated_at"), run_no.alias("run_no"))
-    )
+    columns = [*entity.arrival, entity.key, updated_at.alias("updated_at"), run_no.alias("run_no")]
+    rows = checkpointed(check_rows(landing, entity).select(columns))
     newest = dict(rows.groupBy("run_no").agg(F.max("updated_at")).collect())
     per_run = (newest.get(number) for number in range(len(cutoffs) + 2))
     marks = list(accumulate(per_run, lambda *times: max(filter(None, times), default=None)))

@@ -22,17 +22,18 @@ def unpack_requests(requests: DataFrame, entity: Entity = USERS) -> DataFrame:
     """
     others = [name for name in requests.columns if name != "body"]
     tables = F.col("_tables")
+    parsed = F.transform_values(members(parse_object(F.col("body"))), lambda _, entries: elements(entries))
     readable = F.when(F.forall(F.map_values(tables), lambda entries: entries.isNotNull()), tables)
-    per_table = (
-        requests.withColumn("_tables", F.transform_values(members(parse_object(F.col("body"))), lambda _, v: elements(v)))
+    entries = (
+        requests.withColumn("_tables", parsed)
         .withColumn("_tables", readable)
         .select(
             *others,
             F.when(tables.isNull(), F.struct("body")).alias("_broken"),
             F.explode_outer(tables).alias("table_name", "_entries"),
         )
+        .select(*others, "_broken", "table_name", F.posexplode_outer("_entries").alias("entry_no", "_entry"))
     )
-    entries = per_table.select(*others, "_broken", "table_name", F.posexplode_outer("_entries").alias("entry_no", "_entry"))
 
     entry, item = F.col("_entry"), F.col("_item")
     put, delete = member(entry, "PutRequest", "Item"), member(entry, "DeleteRequest", "Key")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from varve.execution import spread
 from varve.functions.times import format_stamp, instant, utc_now
 from varve.plans.dimensions import Strategy, extend_scd2, type1_rows, type2_columns, type2_rows
-from varve.plans.entity import USERS, Entity
+from varve.plans.entity import USERS
 from varve.plans.lake import Lake
+from varve.plans.models import StepListener
 from varve.plans.staging import extend_staging, valid_changes
 from varve.sources.inputs import CHANGE_FEED, USER_LANDING
 from varve.sources.locations import new_workspace
@@ -23,9 +24,13 @@ RUN_CUTOFFS = (datetime(2025, 1, 20), datetime(2025, 1, 27))
 STAGING_COLUMNS = [USERS.change_id, *USERS.change_columns]
 
 
+class PlannedStop(Exception):
+    """Ends a job between two of its steps, in the queries that go on to resume it."""
+
+
 @dataclass(frozen=True)
 class Run:
-    """One incremental run: all landing rows that it can see, those that no earlier run saw, and its time."""
+    """One incremental run: all rows that it can see, those that no earlier run saw, and its time."""
 
     number: int
     visible: DataFrame
@@ -43,18 +48,28 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(CHANGE_FEED.load(spark, data_dir))
 
 
-def new_lake(spark: SparkSession, entity: Entity = USERS) -> Lake:
+def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in the shared folder, with catalog namespaces of its own."""
     root = new_workspace(spark)
-    return Lake(root, entity, prefix=f"{root.name}_")
+    return Lake(root, prefix=f"{root.name}_")
+
+
+def stop_before(last_step: str) -> StepListener:
+    """A listener that raises ``PlannedStop`` when a job is about to take that step."""
+
+    def listen(step: str) -> None:
+        if step == last_step:
+            raise PlannedStop(step)
+
+    return listen
 
 
-def run_on_schedule(landing: DataFrame, job: Callable[[Run], object]) -> Column:
+def run_on_schedule(rows: DataFrame, job: Callable[[Run], object], arrival_time: str = "landed_at") -> Column:
     """Call ``job`` for each scheduled run, and return the ``run_no`` that a row's ``loaded_at`` stands for."""
-    landed_at, times = F.col("landed_at"), []
+    arrived, times = F.col(arrival_time), []
     for number, (start, end) in enumerate(pairwise([None, *RUN_CUTOFFS, None]), 1):
-        visible = landing if end is None else landing.where(landed_at < instant(end))
-        new = visible if start is None else visible.where(landed_at >= instant(start))
+        visible = rows if end is None else rows.where(arrived < instant(end))
+        new = visible if start is None else visible.where(arrived >= instant(start))
         times.append(utc_now())
         job(Run(number, visible, new, times[-1]))
     return F.array_position(F.array(*map(instant, times)), F.col("loaded_at")).cast("int").alias("run_no")

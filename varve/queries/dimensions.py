@@ -11,9 +11,10 @@ from varve.operators.scd import INTERVAL_COLUMNS, scd1, scd2
 from varve.plans import bootstrap, dimensions
 from varve.plans.dimensions import Strategy, type1_columns
 from varve.plans.history_reports import real_changes_only
-from varve.plans.models import Stopped, model_summary, run_models, stop_after
+from varve.plans.models import model_rows, model_summary, run_models
 from varve.plans.staging import extend_staging, staged_changes, valid_changes
 from varve.queries.common import (
+    PlannedStop,
     Run,
     feed_records,
     history_result,
@@ -21,6 +22,7 @@ from varve.queries.common import (
     landing_rows,
     new_lake,
     run_on_schedule,
+    stop_before,
     with_text_end,
 )
 from varve.sources.inputs import EVENTS, ORDERS, PUT_REQUESTS
@@ -112,19 +114,17 @@ def models_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second run is stopped between the two dimensions and started again from the top.
     """
-    lake, landing, summaries = new_lake(spark), landing_rows(spark, data_dir), []
-
-    def summarise() -> None:
-        summaries.append(model_summary(lake).select(F.lit(len(summaries) + 1).alias("run_no"), "*"))
+    lake, landing, after_runs = new_lake(spark), landing_rows(spark, data_dir), []
 
     def job(run: Run) -> None:
         if run.number == 2:
-            with suppress(Stopped):
-                run_models(run.visible, lake, progress=stop_after("scd1"))
+            with suppress(PlannedStop):
+                run_models(run.visible, lake, on_step=stop_before("scd2"))
         run_models(run.visible, lake)
-        summarise()
+        after_runs.append(model_rows(lake))
 
     run_on_schedule(landing, job)
     run_models(landing, lake, full_refresh=True)
-    summarise()
-    return reduce(DataFrame.union, summaries)
+    after_runs.append(model_rows(lake))
+    numbered = (rows.withColumn("run_no", F.lit(number)) for number, rows in enumerate(after_runs, 1))
+    return model_summary(reduce(DataFrame.union, numbered), by=["run_no", "model"])

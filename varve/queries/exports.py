@@ -7,7 +7,7 @@ from varve.functions.json_values import member_count
 from varve.operators.documents import path_profile
 from varve.plans import settings, write_requests
 from varve.plans.entity import USERS
-from varve.plans.sample_data import FIRST_USER_ID, sample_requests, sample_users
+from varve.plans.sample_data import USER_IDS, sample_requests, sample_users
 from varve.queries.common import current_users
 from varve.sources.inputs import PUT_REQUESTS, SETTING_DOCS
 from varve.sources.locations import new_workspace
@@ -22,7 +22,7 @@ def put_requests_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_put_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write as many full requests of random users as the first load had requests, and return the users."""
     count = write_requests.ITEMS_PER_REQUEST * PUT_REQUESTS.load(spark, data_dir).count()
-    users = sample_users(spark, count, user_ids=(FIRST_USER_ID, FIRST_USER_ID + 4 * count - 1))
+    users = sample_users(spark, count, user_ids=(USER_IDS[0], USER_IDS[0] + 4 * count - 1))
     write_requests.write_bodies(sample_requests(users), new_workspace(spark))
     return users
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from varve.functions.json_values import member_count
 from varve.functions.times import DATE_PARTS
 from varve.plans import delivery, feed, notifications, source_log
-from varve.plans.entity import USERS
+from varve.plans.entity import LINE_IDS, RECORD_IDS, USERS
 from varve.plans.models import run_from_feed
-from varve.queries.common import feed_records, history_result, new_lake, with_text_end
+from varve.queries.common import Run, feed_records, history_result, new_lake, run_on_schedule, with_text_end
 from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, USER_LANDING
 
 
@@ -22,16 +22,30 @@ def feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the change feed in the JSON and Parquet zones, and return the Parquet zone."""
     lake = new_lake(spark)
     feed.land_feed(feed_records(spark, data_dir), lake, delivery=CHANGE_FEED.name)
-    return landed_records(lake.parquet_zone(*feed.RECORD_IDS).read(), *feed.RECORD_IDS)
+    return landed_records(lake.parquet_zone(*RECORD_IDS).read(), *RECORD_IDS)
 
 
 def feed_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the change feed through landing, catalog and staging into both dimensions; returns type 2."""
-    lake = new_lake(spark, USERS.landed_from_feed())
+    lake = new_lake(spark)
     run_from_feed(feed_records(spark, data_dir), lake, delivery=CHANGE_FEED.name, full_refresh=True)
     return history_result(lake.scd2.read()).drop("file_path")
 
 
+def feed_to_dimensions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same chain in three scheduled runs, each of which lands what is new and opens only recent folders.
+
+    Returns type 2; ``run_no`` is the last run that emitted a version.
+    """
+    lake = new_lake(spark)
+
+    def job(run: Run) -> None:
+        run_from_feed(run.new, lake, delivery=f"run-{run.number}", loaded_at=run.loaded_at)
+
+    run_no = run_on_schedule(feed_records(spark, data_dir), job, arrival_time=CHANGE_FEED.time)
+    return history_result(lake.scd2.read(), run_no).drop("file_path")
+
+
 def typed_item_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every new image, decoded from typed form."""
     return feed.decoded_leaves(feed_records(spark, data_dir))
@@ -40,7 +54,7 @@ def typed_item_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the change records that cannot land to the error folder, and return them with their reasons."""
     rejects = feed.divert_rejects(feed_records(spark, data_dir), new_lake(spark), delivery=CHANGE_FEED.name)
-    return rejects.select(*feed.RECORD_IDS, "event_name", "reason", "image")
+    return rejects.select(*RECORD_IDS, "event_name", "reason", "image")
 
 
 def feed_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +81,7 @@ def delivery_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the Parquet sink's lines to the landing table, and return that table."""
     lake = new_lake(spark)
     delivery.deliver_lines(_parquet_lines(spark, data_dir), lake, delivery=DELIVERY_LINES.name)
-    return landed_records(delivery.destinations(lake)["parquet"].read(), "line_id")
+    return landed_records(delivery.destinations(lake)["parquet"].read(), *LINE_IDS)
 
 
 def delivery_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ HISTORY_FROM_FEED = f"""{WITH_FEED}
 SELECT * EXCLUDE (file_path)
 FROM (SELECT {HISTORY_LIST} FROM {versions("(SELECT *, NULL AS file_path FROM staged)")})"""
 
+HISTORY_FROM_FEED_BY_MARK = f"""
+SELECT * EXCLUDE (emitted_at), 1 + (emitted_at >= '2025-01-20')::INT + (emitted_at >= '2025-01-27')::INT AS run_no
+FROM (SELECT *, CASE WHEN is_current THEN valid_from ELSE valid_to::TIMESTAMP END AS emitted_at
+      FROM ({HISTORY_FROM_FEED}))"""
+
 REJECTED_RECORDS = f"""{WITH_FEED}
 SELECT sequence_number, batch_id, event_name, reason, image FROM judged WHERE reason IS NOT NULL"""
 

@@ -1,6 +1,5 @@
 """Queries that read the user dimensions: snapshots, changes over time, facts and risk."""
 
-import json
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,5 +71,4 @@ def deletion_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_workspace(spark) / "deletion-risk"
     result = deletion_risk.backtest(user_history(spark, data_dir), datetime(2025, 1, 6), datetime(2025, 1, 20), folder)
-    (folder / "report.json").publish_text(json.dumps({"model_auc": result.model_auc, "baseline_auc": result.baseline_auc}))
     return result.scores.select("user_id", "risk", "was_deleted")

@@ -12,14 +12,13 @@ from varve.functions.times import utc_now
 from varve.plans.activity import fact_table
 from varve.plans.delivery import stored_line_counts
 from varve.plans.dimensions import refresh_scd2, type1_columns
-from varve.plans.entity import USERS
-from varve.plans.feed import RECORD_IDS, read_json_zone
+from varve.plans.entity import RECORD_IDS
+from varve.plans.feed import read_json_zone
 from varve.plans.lake import Lake
-from varve.plans.models import STOP_NOTICE, ignore_progress, stop_after
 from varve.plans.notifications import partition_statistics
 from varve.plans.source_log import CHANGE_COLUMNS
 from varve.plans.staging import staged_changes
-from varve.queries.common import STAGING_COLUMNS, history_result, new_lake
+from varve.queries.common import STAGING_COLUMNS, PlannedStop, history_result, landing_rows, new_lake, stop_before
 from varve.queries.landing import landed_records
 from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, USER_ACTIVITY, USER_LANDING, Input
 from varve.streaming import landing, models
@@ -78,21 +77,21 @@ def stream_feed_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job is stopped after its first batch has landed and before any model has it.
     """
-    lake = new_lake(spark, USERS.landed_from_feed())
+    lake = new_lake(spark)
     streams = sittings(CHANGE_FEED, CHANGE_FEED.load(spark, data_dir), lake.root / "replay")
-    for stream, progress in zip(streams, [stop_after("landed"), ignore_progress], strict=True):
-        try:
-            models.start_models_from_feed(stream, lake, progress=progress).awaitTermination()
-        except StreamingQueryException as error:
-            if STOP_NOTICE not in str(error):
-                raise
+    try:
+        models.start_models_from_feed(next(streams), lake, on_step=stop_before("checks")).awaitTermination()
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ not in str(error):
+            raise
+    models.start_models_from_feed(next(streams), lake).awaitTermination()
     return lake.scd1.read().select(type1_columns()).drop("file_path")
 
 
 def stream_activity_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user history, stream the activity against it, and return the fact table."""
     lake = new_lake(spark)
-    refresh_scd2(staged_changes(USER_LANDING.load(spark, data_dir)), lake, utc_now())
+    refresh_scd2(staged_changes(landing_rows(spark, data_dir)), lake, utc_now())
     return fact_table(_replay(USER_ACTIVITY, data_dir, lake, models.start_facts)).read()
 
 

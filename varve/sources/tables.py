@@ -7,21 +7,25 @@ folders making up the table. A run that stops earlier leaves the previous versio
     <table>/data/write_id=<id>/stored_week=<monday>/part-*.parquet
     <table>/_versions/<number>.json
 
-A merge is a join of the stored rows with the incoming ones. It writes anew only those week folders that hold a
-replaced row, and carries the others over by name. A table has one writer at a time and any number of readers.
+A merge joins the keys of the stored and the incoming rows. It writes anew only those week folders that hold a row
+that gives way, and carries the others over by name. A table has one writer at a time and any number of readers.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from varve.execution import cached
 from varve.functions.times import instant, week_start
+from varve.operators.joins import BROADCAST_BYTES, total_bytes
 from varve.operators.quality import require_schema
 from varve.sources.catalog import declare_view, identifier
 from varve.sources.literals import no_rows
@@ -63,7 +67,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been stored."""
-        return self._latest() is not None
+        return self._version_file(1).exists()
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The stored rows, or those with a time at or after ``since``. Later writes do not change them."""
@@ -76,11 +80,15 @@ class Table:
         last = sorted(_weeks_of(version.folders))[-1:]
         return self._scan(version, _in_weeks(version.folders, last)).drop("_folder")
 
-    def read_weeks_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of every week in which one of ``rows`` would be filed."""
-        version, weeks = self._required(), rows.agg(F.collect_set(self._week())).first()[0]
+    def read_weeks(self, weeks: Collection[str]) -> DataFrame:
+        """The rows of the weeks that ``weeks_of`` has named."""
+        version = self._required()
         return self._scan(version, _in_weeks(version.folders, weeks)).drop("_folder")
 
+    def weeks_of(self, rows: DataFrame) -> list[str]:
+        """The weeks in which the rows would be filed."""
+        return rows.agg(F.collect_set(self._week())).first()[0]
+
     def note(self, name: str) -> str | None:
         """A value stored along with the rows by ``replace`` or ``insert_new``."""
         version = self._latest()
@@ -97,13 +105,14 @@ class Table:
         self._commit(base, [*base.folders, *self._write(rows, base.schema)], base.notes)
 
     def insert_new(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
-        """Add the rows, at most one per key, whose key is not stored yet. No stored row is written again."""
-        base = self._base_for(rows)
+        """Add the rows whose key is not stored yet. No stored row is written again."""
+        base, key = self._base_for(rows), list(self.key)
         added = self._write(rows, base.schema)
         rivals = self._rival_folders(base, added)
         if rivals:
-            known = self._scan(base, rivals).join(self._scan(base, added), list(self.key), "left_semi")
-            added = self._without(base, added, known)
+            incoming = self._scan(base, added)
+            known = self._scan(base, rivals).join(incoming, key, "left_semi")
+            added = self._without(base, added, incoming.join(known, key, "left_semi"))
         self._commit(base, [*base.folders, *added], {**base.notes, **(notes or {})})
 
     def upsert(
@@ -125,19 +134,21 @@ class Table:
         """
         base, key = self._base_for(rows), list(self.key)
         added = self._write(rows, base.schema)
-        rivals = _since(self._rival_folders(base, added) if delete is None else base.folders, since)
-        folders = set(base.folders)
-        stored = self._scan(base, rivals, since)
+        folders = [*base.folders, *added]
+        rivals = self._rival_folders(base, added) if delete is None else base.folders
+        stored = self._scan(base, rivals, since) if rivals else None
         if rivals and (since is None or not stored.isEmpty()):
-            if newest_by:
-                offers = self._scan(base, added).select(*key, F.struct(*newest_by).alias("_offer"))
-                standing = stored.join(offers, key).where(F.struct(*newest_by) >= F.col("_offer"))
-                added = self._without(base, added, standing)
-            outgoing = self._scan(base, added).select(key)
-            outgoing = outgoing if delete is None else outgoing.union(delete.select(key))
-            touched = stored.join(outgoing, key, "left_semi").agg(F.collect_set("_folder")).first()[0]
-            folders = folders.difference(touched).union(self._without(base, touched, outgoing))
-        self._commit(base, [*folders, *added], base.notes)
+            outgoing = self._losers(stored, self._scan(base, added), newest_by)
+            if delete is not None:
+                outgoing = outgoing.union(stored.join(delete, key, "left_semi").select(outgoing.columns))
+            folders = self._without(base, folders, outgoing)
+        self._commit(base, folders, base.notes)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with the given keys."""
+        base = self._required()
+        outgoing = self._scan(base, base.folders).join(keys, list(self.key), "left_semi")
+        self._commit(base, self._without(base, base.folders, outgoing), base.notes)
 
     def all_copies(self) -> Zone:
         """The files of every version, superseded ones included."""
@@ -162,11 +173,20 @@ class Table:
     def _data(self) -> Location:
         return self.location / "data"
 
+    def _version_file(self, number: int) -> Location:
+        return self.location / f"_versions/{number:012d}.json"
+
     def _latest(self) -> _Version | None:
-        newest = max(self.location.glob("_versions/[0-9]*.json"), default=None)
-        if newest is None:
+        """Versions are numbered without gaps, so a few probes find the last, however many a stream has made."""
+
+        def is_missing(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        if beyond == 1:
             return None
-        stored = json.loads((self.location / newest).read_text())
+        first_missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing)
+        stored = json.loads(self._version_file(first_missing - 1).read_text())
         return _Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def _required(self) -> _Version:
@@ -198,17 +218,32 @@ class Table:
         rows = rows.selectExpr(f"* EXCEPT ({_WRITE}, {_WEEK})", folder)
         return rows if since is None else rows.where(F.col(self.time) >= instant(since))
 
-    def _without(self, version: _Version, folders: Sequence[str], keys: DataFrame) -> list[str]:
-        """Write the rows of the folders anew, except for those with the given keys."""
-        if not folders:
-            return []
-        return self._write(self._scan(version, folders).join(keys, list(self.key), "left_anti"), version.schema)
+    def _losers(self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+        """For each key that both sides have, the ``_folder`` of the row that gives way."""
+        offers = incoming.select(*self.key, F.struct(*newest_by).alias("_rank"), F.col("_folder").alias("_offer"))
+        stored_wins = F.struct(*newest_by) >= F.col("_rank") if newest_by else F.lit(False)
+        loser = F.when(stored_wins, F.col("_offer")).otherwise(F.col("_folder"))
+        return stored.join(offers, list(self.key)).select(*self.key, loser.alias("_folder"))
 
-    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
+    def _without(self, version: _Version, folders: Sequence[str], outgoing: DataFrame) -> list[str]:
+        """The folders, after those that hold an outgoing row have been written anew without it.
+
+        Outgoing keys that prove few are broadcast. The remaining rows then go from file to file unshuffled.
+        """
+        with cached(outgoing.select(*self.key, "_folder")) as gone:
+            touched, size = gone.agg(F.collect_set("_folder"), total_bytes(gone)).first()
+            if not touched:
+                return list(folders)
+            are_few = size <= BROADCAST_BYTES
+            rest = self._scan(version, touched).join(F.broadcast(gone) if are_few else gone, gone.columns, "left_anti")
+            return [*set(folders).difference(touched), *self._write(rest, version.schema, regroup=not are_few)]
+
+    def _write(self, rows: DataFrame, schema: StructType, regroup: bool = True) -> list[str]:
         """Write the rows to new folders, which no version lists yet, and return their names."""
         write = f"{_WRITE}=w{uuid.uuid4().hex[:16]}"
-        filed = rows.select(*schema.names, self._week().alias(_WEEK)).hint("rebalance", _WEEK)
-        filed.write.partitionBy(_WEEK).parquet((self._data / write).path)
+        filed = rows.select(*schema.names, self._week().alias(_WEEK))
+        arranged = filed.hint("rebalance", _WEEK) if regroup else filed
+        arranged.write.partitionBy(_WEEK).parquet((self._data / write).path)
         return self._data.glob(f"{write}/{_WEEK}=*")
 
     def _commit(
@@ -220,7 +255,7 @@ class Table:
         folders = sorted(set(folders).difference(crowded).union(gathered))
         if base.number == 0 or (schema, folders, notes) != (base.schema, base.folders, base.notes):
             version = {"number": base.number + 1, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
-            (self.location / f"_versions/{base.number + 1:012d}.json").publish_text(json.dumps(version))
+            self._version_file(base.number + 1).publish_text(json.dumps(version))
         if self.name:
             self.publish()
 

@@ -69,15 +69,18 @@ class Zone:
         """
         desk = self.location / "_deliveries" / delivery
         receipt, data_files = desk / "receipt.json", "*=*/" * len(self.partition_keys) + "[^._]*"
-        if not receipt.exists():
+        if receipt.exists():
+            written = json.loads(receipt.read_text())
+            attempt, files = desk / written["attempt"], written["files"]
+            waiting = attempt.glob(data_files)
+        else:
             attempt = desk / uuid.uuid4().hex
             writer = self._writer(self.by_partition(rows.select(*self.schema.names, *self.partition_keys)))
             writer.option("maxRecordsPerFile", rows_per_file).save(attempt.path)
-            receipt.publish_text(json.dumps({"attempt": attempt.name, "files": attempt.glob(data_files)}))
-        written = json.loads(receipt.read_text())
-        attempt = desk / written["attempt"]
-        attempt.move_files(attempt.glob(data_files), self.location)
-        return written["files"]
+            files = waiting = attempt.glob(data_files)
+            receipt.publish_text(json.dumps({"attempt": attempt.name, "files": files}))
+        attempt.move_files(waiting, self.location)
+        return files
 
     def by_partition(self, rows: DataFrame) -> DataFrame:
         """Bring a partition's rows together for writing; Spark splits large partitions and packs small ones."""

@@ -4,8 +4,9 @@ They follow files rather than a high-water mark, so no row is lost for being lat
 newest row win, so neither the cut of the batches nor their order or repetition changes the tables.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +15,12 @@ from varve.execution import side_by_side
 from varve.functions.times import utc_now
 from varve.plans.activity import append_facts
 from varve.plans.dimensions import merge_scd1, merge_scd2
-from varve.plans.feed import RECORD_IDS, land_feed
+from varve.plans.entity import RECORD_IDS
+from varve.plans.feed import land_feed
 from varve.plans.lake import Lake
-from varve.plans.models import Progress, ignore_progress
-from varve.plans.staging import checked_landing, merge_staging, with_file_lineage
+from varve.plans.landing import with_file_lineage
+from varve.plans.models import StepListener, log_step
+from varve.plans.staging import checked_landing, merge_staging
 from varve.streaming.runner import start_stream
 
 MERGES: Mapping[str, Callable[[DataFrame, Lake, datetime], None]] = {
@@ -27,19 +30,27 @@ MERGES: Mapping[str, Callable[[DataFrame, Lake, datetime], None]] = {
 }
 
 
-def merge_landing(landing: DataFrame, lake: Lake, models: tuple[str, ...] = tuple(MERGES)) -> None:
-    """Type one batch of landing rows once, quarantine the invalid ones and merge the others into the models."""
+def merge_landing(
+    landing: DataFrame, lake: Lake, models: Sequence[str] = tuple(MERGES), on_step: StepListener = log_step
+) -> None:
+    """Type one batch of landing rows once, quarantine the invalid ones and merge the others into the models.
+
+    ``on_step`` is called before the ``checks`` and before each model.
+    """
     loaded_at = utc_now()
+
+    def merge(model: str, changes: DataFrame) -> None:
+        on_step(model)
+        MERGES[model](changes, lake, loaded_at)
+
+    on_step("checks")
     with checked_landing(landing, lake.entity) as checked:
-        side_by_side(
-            landing.sparkSession,
-            lambda: lake.quarantine.insert_new(checked.rejects),
-            *(lambda merge=MERGES[model]: merge(checked.changes, lake, loaded_at) for model in models),
-        )
+        merges = (partial(merge, model, checked.changes) for model in models)
+        side_by_side(landing.sparkSession, partial(lake.quarantine.insert_new, checked.rejects), *merges)
 
 
 def start_models(
-    landing: DataFrame, lake: Lake, continuous: bool = False, models: tuple[str, ...] = tuple(MERGES)
+    landing: DataFrame, lake: Lake, continuous: bool = False, models: Sequence[str] = tuple(MERGES)
 ) -> StreamingQuery:
     """Keep some or all of ``staging``, ``scd1`` and ``scd2`` current from a stream of landing rows."""
     progress = lake.progress("-".join(models))
@@ -47,18 +58,15 @@ def start_models(
 
 
 def start_models_from_feed(
-    feed: DataFrame, lake: Lake, continuous: bool = False, progress: Progress = ignore_progress
+    feed: DataFrame, lake: Lake, continuous: bool = False, on_step: StepListener = log_step
 ) -> StreamingQuery:
-    """Land each batch of change records, then merge the files that it made into staging and both dimensions.
-
-    ``lake.entity`` must be one that is ``landed_from_feed``. ``progress`` is told ``landed`` and ``merged``.
-    """
+    """Land each batch of change records, then merge the files that it made into staging and both dimensions."""
+    lake = lake.landed_from_feed()
 
     def carry_through(batch: DataFrame, name: str) -> None:
+        on_step("landing")
         landed = land_feed(batch, lake, name)
-        progress("landed")
-        merge_landing(with_file_lineage(lake.parquet_zone(*RECORD_IDS).read(landed.files)), lake)
-        progress("merged")
+        merge_landing(with_file_lineage(lake.parquet_zone(*RECORD_IDS).read(landed.files)), lake, on_step=on_step)
 
     return start_stream(feed, carry_through, lake.progress("models_from_feed"), continuous)
 
