@@ -1,22 +1,96 @@
 """Building small inputs and comparing results."""
 
+import json
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.odd_tables import arrow_table
+from varve.sources.inputs import CHANGE_FEED, USER_LANDING
+from varve.sources.locations import Location
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
-def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+
+def day(number: float) -> datetime:
+    """A time in January 2025."""
+    return datetime(2024, 12, 31) + timedelta(days=number)
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows under a flat DDL schema."""
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in (part.split() for part in schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows under a flat DDL schema."""
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def landed(number: int, user: str, on: float, partner: object = 1, kind: str = "U", delay: float = 0) -> tuple:
+    """A landing row, in a file of its own, for a change on the given day."""
+    payload = "{}" if kind == "D" else json.dumps({"partner_id": partner})
+    return number, user, kind, str(day(on)), payload, f"file-{number}", day(on + delay)
+
+
+def landing(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """A landing zone of ``landed`` rows."""
+    return frame(spark, USER_LANDING.schema, rows)
+
+
+def change(number: int, user: str, on: float, partner: object = 1, event: str | None = "MODIFY") -> tuple:
+    """A change record, in a batch of its own, that was received on the given day."""
+    key = {"user_id": {"S": user}}
+    image = None if event == "REMOVE" else json.dumps(key | {"partner_id": {"S": str(partner)}})
+    return number, number, day(on), day(on), event, json.dumps(key), image, None
+
+
+def feed(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """A feed of ``change`` records."""
+    return frame(spark, CHANGE_FEED.schema, rows)
+
+
+@contextmanager
+def failure_in(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Make a function fail for the calls that ``when`` picks, and expect the block to end with that failure."""
+    original = getattr(owner, name)
+
+    def failing(*args, **options):
+        if when(*args):
+            raise OSError("failure made up for the test")
+        return original(*args, **options)
+
+    with patch.object(owner, name, failing), pytest.raises(Exception, match="failure made up for the test"):
+        yield
+
+
+def data_files(folder: Location) -> set[str]:
+    """The names of the visible files below a folder."""
+    return set(folder.files())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:

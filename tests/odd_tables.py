@@ -5,15 +5,18 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.helpers import arrow_table
 from varve.sources import inputs
 
 HOT_USER = "700"
-USER_IDS = ["", " ", "a", "A", "a ", "a|b", "007", "7", "null", "é", "é", "\U0001f600", 'q"\\', *"bcdefghijk"]
-TEXTS = ["", " x ", "null", "a,b", '"', "\\", '\\"', "a\r\nb", "\r", '\x00"', "}]}", '{"N":"1"}', "ミ", "\U0001f600", "$1"]
-NAMES = ["S", "N", "M", "L", "BOOL", "", "a/b", "~0", "a.b", "*", 'q"', "user_id", "Partner_ID", "ü", "x,"]
+USER_IDS = ["", " ", "a", "A", "a ", "a|b", "007", "7", "null", "\xe9", "e\u0301", "\U0001f600", 'q"\\', *"bcdefghijk"]
+TEXTS = [
+    *["", " x ", "null", "a,b", '"', "\\", '\\"', "a\r\nb", "\r", '\x00"'],
+    *["}]}", '{"N":"1"}', "\u30df", "\U0001f600", "$1"],
+]
+NAMES = ["S", "N", "M", "L", "BOOL", "", "a/b", "~0", "a.b", "*", 'q"', "user_id", "Partner_ID", "\xfc", "x,"]
 NUMBERS = [
     *["0", "-0", "7", "-12", "1.0", "0.25", "47.10", "1E+2", "150E-1", "15E-1", "1E-20", "1E-130", "0E+60", "-0.00"],
     *["9" * 38, "-" + "9" * 38, "1E+37", "9007199254740993", "0.1234567890123456789012345", "1.00000000000000000001"],
@@ -21,27 +24,20 @@ NUMBERS = [
 TOO_LARGE = ["1E+38", "-2.5E+40", "9.9E+125"]
 NOT_OBJECTS = [
     *[None, "", " \t", "null", "17", '"{}"', "[]", "[{}]", "true", "{", '{"a":', "{'a': 1}", '{"a":1,}', '{"a":NaN}'],
-    *['{"a":1} x', '{"a":1}{}', '{"a":1}]', '{"a":1},2', '{"a":01}', '{"a":"\t"}', "﻿{}", "\x0c{}"],
+    *['{"a":1} x', '{"a":1}{}', '{"a":1}]', '{"a":1},2', '{"a":01}', '{"a":"\t"}', "\ufeff{}", "\x0c{}"],
 ]
 ODD_STAMPS = [
     *[None, "", "2025-02-30 10:00:00", "2025-01-05 24:00:00", "2025-01-05 10:00:60", "2025-1-5 10:00:00", "2025-01-05"],
     *[" 2025-01-05 10:00:00", "2025-01-05 10:00:00\n", "2025-01-05 10:00:00.0", "1736071200", "2025-02-30T10:00:00Z"],
 ]
+ODD_DATES = [None, "2025-02-30", "2025-1-5", "", "2024-02-29", "2025-01-05T00:00:00", 20250105, "1500-03-01"]
 ODD_VALUES = {
-    "partner_id": [None, "+5", "-3", "0007", " 1", "1\n", "", "1.5", "n/a", "١", "2147483648", True, [1], 2.5, -2.5],
+    "partner_id": [None, "+5", "-3", "0007", " 1", "1\n", "", "1.5", "n/a", "\u0661", str(2**31), True, [1], 2.5, -2.5],
     "program_id": [None, 2147483647, 2147483647.5, -2147483648.4, 10**11, 0.49, 1e-20, 3e22, "3e2", {}, 10**30],
-    "program_start_date": [None, "2025-02-30", "2025-1-5", "", "2024-02-29", "2025-01-05T00:00:00", 20250105, "1500-03-01"],
+    "program_start_date": ODD_DATES,
     "client_name": [None, 5, False, {"name": "x"}, [], *TEXTS],
 }
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
-
-
-def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
-    """Rows under a flat DDL schema."""
-    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in (part.split() for part in schema.split(",")))
-    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
-
 
 def write_tables(folder: Path, seed: int, size: int) -> str:
     """Write all input tables, with about ``size`` rows each."""
@@ -68,10 +64,11 @@ class OddRows(random.Random):
 
     def __init__(self, seed: int):
         super().__init__(seed)
-        edges = [datetime(2025, 1, 1), datetime(2025, 1, 6), datetime(2025, 1, 20), datetime(2025, 1, 27), datetime(2025, 2, 1)]
+        edges = [datetime(2025, month, day) for month, day in ((1, 1), (1, 6), (1, 20), (1, 27), (2, 1))]
         self.times = [edge - timedelta(seconds=back) for edge in edges for back in (0, 1)]
-        self.times += [datetime(2024, 12, 5) + timedelta(days=self.randrange(0, 64, 2), hours=self.randrange(24)) for _ in range(70)]
-        self.images: dict[str, str | None] = {}
+        for _ in range(70):
+            self.times.append(datetime(2024, 12, 5) + timedelta(self.randrange(0, 64, 2), hours=self.randrange(24)))
+        self.images: dict[str, dict | None] = {}
 
     def mostly(self, usual, odd: list, share: float = 0.1):
         return self.choice(odd) if self.random() < share else usual
@@ -110,7 +107,12 @@ class OddRows(random.Random):
         return {"M": values} if kind == 3 else {"L": list(values.values())}
 
     def tracked(self) -> dict:
-        usual = {"partner_id": self.choice("12"), "program_id": self.choice(["30", 30, 31]), "program_start_date": "2024-05-06", "client_name": "x"}
+        usual = {
+            "partner_id": self.choice("12"),
+            "program_id": self.choice(["30", 30, 31]),
+            "program_start_date": "2024-05-06",
+            "client_name": "x",
+        }
         return {name: self.mostly(value, ODD_VALUES[name]) for name, value in usual.items() if self.random() < 0.95}
 
     def payload(self) -> dict:
@@ -125,12 +127,14 @@ class OddRows(random.Random):
     def item(self, user: str) -> dict:
         item = {name: self.typed() for name in self.sample(NAMES, self.randrange(4))}
         for name, value in self.tracked().items():
-            tags = {str: {"S": value}, int: {"N": str(value)}, float: {"N": str(value)}, dict: {"M": {}}, list: {"L": []}}
+            number = {"N": str(value)}
+            tags = {str: {"S": value}, int: number, float: number, dict: {"M": {}}, list: {"L": []}}
             item[name] = tags.get(type(value), {"NULL": True})
         deep = self.typed(0)
         for _ in range(self.mostly(0, [30], 0.05)):
             deep = self.choice([{"M": {"M": deep}}, {"L": [deep]}])
-        return item | {"deep": deep, "user_id": self.mostly({"S": user}, [{"N": "7"}, {"BOOL": True}, {"M": {"S": {"S": "x"}}}], 0.05)}
+        key = self.mostly({"S": user}, [{"N": "7"}, {"BOOL": True}, {"M": {"S": {"S": "x"}}}], 0.05)
+        return item | {"deep": deep, "user_id": key}
 
     def object_key(self, time: datetime) -> str:
         return f"user-parquet/{time:year=%Y/month=%m/day=%d}/part-{self.randrange(2)}"
@@ -141,7 +145,9 @@ class OddRows(random.Random):
         stamp = self.mostly(self.mostly(str(time), ODD_STAMPS), [f"{time.isoformat()}Z"], 0.05)
         kind = self.mostly(self.choice("IUUUD"), [None, "", "d", "X"])
         payload = self.mostly(self.spelled(self.payload()), ["{}", "{ }", *NOT_OBJECTS], 0.15)
-        return [(number * 3, self.mostly(self.user(), [None], 0.03), kind, stamp, payload, f"lake-main/{self.object_key(self.mostly(landed, [time], 0.5))}", landed)]
+        user = self.mostly(self.user(), [None], 0.03)
+        file = f"lake-main/{self.object_key(self.mostly(landed, [time], 0.5))}"
+        return [(number * 3, user, kind, stamp, payload, file, landed)]
 
     def feed(self, number: int) -> list[tuple]:
         user, created = self.user(), self.time()
@@ -150,31 +156,43 @@ class OddRows(random.Random):
         item = None if event == "REMOVE" else self.item(user)
         before = self.mostly(self.images.get(user), [None, self.item(user)], 0.2)
         self.images[user] = item
-        new, old = (self.mostly(image and self.spelled(image), ["{}", " {\n} ", *NOT_OBJECTS]) for image in (item, before))
+        odd_images = ["{}", " {\n} ", *NOT_OBJECTS]
+        new, old = (self.mostly(image and self.spelled(image), odd_images) for image in (item, before))
         batches = self.sample(range(40), self.mostly(1, [2, 3], 0.2))
-        return [row for batch in batches for row in self.copies((number, batch, self.later(created), created, event, keys, new, old))]
+        change = (created, event, keys, new, old)
+        return [row for batch in batches for row in self.copies((number, batch, self.later(created), *change))]
 
     def lines(self, number: int) -> list[tuple]:
-        envelope = {"user_id": self.user(), "cdc_type": "U", "processing_timestamp": str(self.time()), "user_attributes": self.payload() | {"big": 10**45}}
-        envelope = {name: self.mostly(value, [self.plain(1)], 0.2) for name, value in envelope.items() if self.random() < 0.9}
+        usual = {
+            "user_id": self.user(),
+            "cdc_type": "U",
+            "processing_timestamp": str(self.time()),
+            "user_attributes": self.payload() | {"big": 10**45},
+        }
+        envelope = {name: self.mostly(usual[name], [self.plain(1)], 0.2) for name in usual if self.random() < 0.9}
         text = self.mostly(self.spelled(envelope | self.mostly({}, [{"USER_ID": "x"}])), NOT_OBJECTS, 0.3)
-        sinks = self.mostly(["json", "parquet"], [["json"], ["parquet"], ["json", "json", "parquet"], ["JSON", "error", ""]], 0.4)
+        odd_sinks = [["json"], ["parquet"], ["json", "json", "parquet"], ["JSON", "error", ""]]
+        sinks = self.mostly(["json", "parquet"], odd_sinks, 0.4)
         return [(number * 3 + place, sink, self.later(self.time()), text) for place, sink in enumerate(sinks)]
 
     def notifications(self, number: int) -> list[tuple]:
         key = self.object_key(self.time())
-        odd_keys = [None, f"tmp/{key}", key.title(), f"{key}/x", f"{key}\n", key[: key.rindex("/") + 1], "user-parquet/year=0000/month=13/day=99/x"]
+        folder, impossible = key[: key.rindex("/") + 1], "user-parquet/year=0000/month=13/day=99/x"
+        odd_keys = [None, f"tmp/{key}", key.title(), f"{key}/x", f"{key}\n", folder, impossible]
         source, bucket = self.mostly("object.store", ["objectXstore"]), self.mostly("lake-main", [None, "lake-other"])
         kind = self.mostly("Object Created", ["Object Deleted", "Object Deleted", "Object Tagged"], 0.3)
-        return self.copies((number, self.choice(self.times[:6]), source, kind, bucket, self.mostly(key, odd_keys, 0.2), self.mostly(number, [None])))
+        time, key, size = self.choice(self.times[:6]), self.mostly(key, odd_keys, 0.2), self.mostly(number, [None])
+        return self.copies((number, time, source, kind, bucket, key, size))
 
-    def requests(self, number: int) -> list[tuple]:
-        def entry():
-            user = self.mostly(self.user(), [f"only-loaded-{n}" for n in range(20)], 0.5)
-            put, delete = {"PutRequest": {"Item": self.item(user)}}, {"DeleteRequest": {"Key": {"user_id": {"S": user}}}}
-            return self.mostly(put, [delete, delete, put | delete, {"PutRequest": {"Item": []}} | delete, {}, None, 5, {"PutRequest": {"Item": {}}}], 0.4)
+    def entry(self) -> dict | int | None:
+        user = self.mostly(self.user(), [f"only-loaded-{n}" for n in range(20)], 0.5)
+        put, delete = {"PutRequest": {"Item": self.item(user)}}, {"DeleteRequest": {"Key": {"user_id": {"S": user}}}}
+        no_item, empty_item = {"PutRequest": {"Item": []}}, {"PutRequest": {"Item": {}}}
+        return self.mostly(put, [delete, delete, put | delete, no_item | delete, {}, None, 5, empty_item], 0.4)
 
-        body = {table: [entry() for _ in range(self.randrange(3))] for table in self.sample(["user", "User", ""], self.randrange(3))}
+    def requests(self, number: int) -> list[tuple]:
+        tables = self.sample(["user", "User", ""], self.randrange(3))
+        body = {table: [self.entry() for _ in range(self.randrange(3))] for table in tables}
         odd_bodies = ['{"user":null}', '{"user":[{}],"other":{}}', *NOT_OBJECTS]
         return [(number, self.choice(self.times[:3]), self.mostly(self.spelled(body), odd_bodies, 0.15))]
 
@@ -193,15 +211,18 @@ class OddRows(random.Random):
 
     def activity(self, number: int) -> list[tuple]:
         time = self.time() + timedelta(microseconds=self.choice([0, 0, -1, 1, 120_000, 999_999]))
-        time = self.mostly(time, [None, datetime(2020, 1, 1), datetime(2025, 3, 9, 2, 30), datetime(9999, 12, 31)], 0.15)
-        values = (self.mostly(self.user(), [None, "nobody"]), time, self.choice(["visit", "", None]), self.choice([None, -5, 100]))
-        return self.copies((number, *self.mostly(values, [(None,) * 4, ("a", None, "b", None), ("a|b", None, None, None)])))
+        odd_times = [None, datetime(2020, 1, 1), datetime(2025, 3, 9, 2, 30), datetime(9999, 12, 31)]
+        time, user = self.mostly(time, odd_times, 0.15), self.mostly(self.user(), [None, "nobody"])
+        values = (user, time, self.choice(["visit", "", None]), self.choice([None, -5, 100]))
+        colliding = [(None,) * 4, ("a", None, "b", None), ("a|b", None, None, None)]
+        return self.copies((number, *self.mostly(values, colliding)))
 
     def orders(self, number: int) -> list[tuple]:
         ordered = self.mostly(self.later(self.choice(self.times[:4])), [None])
-        return [(number, self.choice([1, 1, 2, 3, None]), self.choice(["F", None]), self.choice([1.5, None]), ordered, "low")]
+        customer, status = self.choice([1, 1, 2, 3, None]), self.choice(["F", None])
+        return [(number, customer, status, self.choice([1.5, None]), ordered, "low")]
 
     def events(self, number: int) -> list[tuple]:
         time, value = self.choice([*self.times[:2], None]), self.choice([None, 1.0, float("nan"), float("inf")])
         key = (self.choice([*range(20), None]), self.choice(["view", "View", None]))
-        return self.copies((number % 2, time, *key, value, self.choice([None, "a", "￿", "\U0001f600"])))
+        return self.copies((number % 2, time, *key, value, self.choice([None, "a", "\uffff", "\U0001f600"])))

@@ -71,14 +71,19 @@ def roll_back_files(lake: Lake, landing: DataFrame, withdrawn: DataFrame, loaded
 
 
 def backfill_attributes(lake: Lake, landing: DataFrame, attributes: Sequence[Attribute]) -> None:
-    """Widen the type 2 table; each version takes the new values from the landing row it was staged from.
+    """Widen the stored model tables; each row takes the new values from the landing row it was staged from.
 
     Later runs keep the columns filled if their entity is ``also_tracking`` the same attributes.
     """
-    slot, names = [lake.entity.key, "updated_at"], [attribute.name for attribute in attributes]
-    history = lake.scd2.read().drop(*names)
-    values = staged_changes(landing, lake.entity.also_tracking(*attributes)).select(*slot, *names)
-    lake.scd2.replace(history.join(values, slot, "left").select(*history.columns, *names))
+    entity, names = lake.entity.also_tracking(*attributes), [attribute.name for attribute in attributes]
+    slot = [entity.key, "updated_at"]
+    values = staged_changes(landing, entity).select(*slot, *names)
+    tables = [table for table in (lake.staging, lake.scd1, lake.scd2) if table.exists()]
+    if len(tables) > 1:
+        values = checkpointed(values)
+    for table in tables:
+        rows = table.read().drop(*names)
+        table.replace(rows.join(values, slot, "left").select(*rows.columns, *names))
 
 
 def replay_quarantine(lake: Lake, loaded_at: datetime) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from itertools import accumulate, chain, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from varve.functions.json_values import exact_type
+from varve.functions.json_values import exact_type, is_integer
 from varve.operators.documents import path_profile
 from varve.operators.quality import require_schema
 from varve.sources.catalog import declare_table, declare_view, identifier, table_identifier
@@ -16,16 +17,18 @@ from varve.sources.locations import Location
 from varve.sources.tables import Table
 from varve.streaming.runner import start_stream
 
-MAX_JSON_PATHS = 50_000
+# An inferred schema ends at the level where it would pass either limit. What lies deeper is kept whole, as variants.
+MAX_SCHEMA_PATHS = 10_000
+MAX_SCHEMA_DEPTH = 16
 
-_SCALAR_TYPES = {
-    frozenset(): T.StringType(),
-    frozenset({"string"}): T.StringType(),
-    frozenset({"boolean"}): T.BooleanType(),
-    frozenset({"integer"}): T.DecimalType(38, 0),
-    frozenset({"float"}): T.DoubleType(),
-    frozenset({"integer", "float"}): T.DoubleType(),
-}
+# The kinds of values that each column type holds, narrowest first.
+_SCALAR_TYPES = (
+    ({"string"}, T.StringType()),
+    ({"boolean"}, T.BooleanType()),
+    ({"integer"}, T.LongType()),
+    ({"integer", "long_integer"}, T.DecimalType(38, 0)),
+    ({"integer", "long_integer", "float"}, T.DoubleType()),
+)
 
 
 def crawl_parquet(folder: Location, table: str) -> None:
@@ -69,25 +72,21 @@ def crawl_json(folder: Location, table: str, state: Location) -> T.StructType:
     spark, seen = folder.spark, Table(state / "paths", ["path", "json_type"])
 
     def learn(lines: DataFrame, _: str) -> None:
-        seen.insert_new(path_profile(lines, "value", exact_type).select(*seen.key))
+        seen.insert_new(path_profile(lines, "value", _kind).select(*seen.key))
 
     declare_table(f"{table}_lines", folder, T.StructType().add("value", "string"), file_format="text")
     new_lines = spark.readStream.option("recursiveFileLookup", True).text(folder.path)
     start_stream(new_lines, learn, state / "progress").awaitTermination()
     spark.catalog.refreshTable(table_identifier(f"{table}_lines"))
 
-    path_count = seen.read().count() if seen.exists() else 0
-    if path_count == 0:
-        return T.StructType()
-    if path_count > MAX_JSON_PATHS:
-        raise ValueError(f"{folder.path} has {path_count} JSON paths; its member names seem to be data")
-    exact = nested_schema(seen.read().collect())
-    declare_view(table, folder, _typed_lines(f"{table}_lines", exact))
+    exact = _schema_of(seen.read()) if seen.exists() else T.StructType()
+    if exact.fields:
+        declare_view(table, folder, _typed_lines(f"{table}_lines", exact))
     return _case_proof(exact)
 
 
-def nested_schema(profile: Iterable[tuple[str, str]]) -> T.StructType:
-    """The schema that holds all ``(path, type)`` pairs of a profile."""
+def nested_schema(profile: Iterable[tuple[str, str]], depth: int) -> T.StructType:
+    """The schema, of at most ``depth`` levels, that holds all ``(path, kind)`` pairs of a profile."""
     kinds, steps = defaultdict(set, {"": {"object"}}), defaultdict(set)
     for path, kind in profile:
         parent, _, step = path.rpartition("/")
@@ -95,14 +94,14 @@ def nested_schema(profile: Iterable[tuple[str, str]]) -> T.StructType:
         steps[parent].add(step)
 
     def type_at(path: str) -> T.DataType:
-        found = frozenset(kinds[path] - {"null"})
-        if found == {"array"}:
+        found, may_nest = kinds[path] - {"null"}, path.count("/") < depth
+        if found == {"array"} and may_nest:
             return T.ArrayType(type_at(f"{path}/*"))
-        if found == {"object"} and steps[path]:
+        if found == {"object"} and may_nest and steps[path]:
             names = {step.replace("~1", "/").replace("~0", "~"): step for step in steps[path]}
             in_order = sorted(names, key=lambda name: (name.lower(), name.swapcase()))
             return T.StructType([T.StructField(name, type_at(f"{path}/{names[name]}")) for name in in_order])
-        return _SCALAR_TYPES.get(found, T.VariantType())
+        return next((column_type for held, column_type in _SCALAR_TYPES if found <= held), T.VariantType())
 
     return type_at("")
 
@@ -129,6 +128,22 @@ def leaf_columns(data_type: T.DataType, path: str = "") -> Iterator[tuple[str, s
         yield path, data_type.simpleString()
 
 
+def _kind(value: Column) -> Column:
+    return F.when(is_integer(value) & value.try_cast("bigint").isNull(), "long_integer").otherwise(exact_type(value))
+
+
+def _schema_of(profile: DataFrame) -> T.StructType:
+    """The schema for as many levels of a profile as fit the limits; only their paths are collected."""
+    level = F.regexp_count("path", F.lit("/")).alias("level")
+    per_level = sorted(profile.where(level <= MAX_SCHEMA_DEPTH).groupBy(level).count().collect())
+    if not per_level:
+        return T.StructType()
+    depth = sum(total <= MAX_SCHEMA_PATHS for total in accumulate(paths for _, paths in per_level))
+    if depth == 0:
+        raise ValueError(f"the lines have over {MAX_SCHEMA_PATHS} top-level member names, which seem to be data")
+    return nested_schema(profile.where(level <= depth).collect(), depth)
+
+
 def _typed_lines(lines_table: str, exact: T.StructType) -> str:
     """SQL that picks members by their exact names, and then renames them by position."""
     return (

@@ -41,8 +41,8 @@ SETTINGS_FIELDS = (
 def export_documents(documents: DataFrame, target: Location) -> DataFrame:
     """Export each id and document text, unparsed, to ``documents-csv/``, and return the export as read back."""
     rows, folder = documents.select("doc_id", "doc"), target / "documents-csv"
-    write_csv(rows, folder, header=False)
-    return read_csv(folder, rows.schema, header=False)
+    write_csv(rows, folder)
+    return read_csv(folder, rows.schema)
 
 
 def export_fields(documents: DataFrame, target: Location, fields: Sequence[Field] = SETTINGS_FIELDS) -> DataFrame:
@@ -56,10 +56,10 @@ def export_fields(documents: DataFrame, target: Location, fields: Sequence[Field
     )
     with cached(flat):
         rows = flat.where("_broken is null").drop("_broken")
-        write_csv(rows, folder, header=True)
+        write_csv(rows, folder)
         broken = flat.where("_broken is not null").select("doc_id", "_broken.doc").hint("rebalance")
-        write_csv(broken, target / "error-data" / "documents-csv", header=True)
-    return read_csv(folder, rows.schema, header=True)
+        write_csv(broken, target / "error-data" / "documents-csv")
+    return read_csv(folder, rows.schema)
 
 
 def users_with_settings(users: DataFrame, documents: DataFrame) -> DataFrame:

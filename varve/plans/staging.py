@@ -158,13 +158,15 @@ def extend_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict:
     """Stage the rows that are strictly newer than the table's high-water mark; all, if it has none.
 
     Valid stamps sort as text the way they do as times, so the mark is compared as text and reaches the Parquet
-    scan. Rows with a broken stamp may not pass that filter; to quarantine them too, whatever has landed since
-    the last run is also checked.
+    scan. Invalid rows may have an old or broken stamp; to quarantine them too, whatever has landed since the
+    last run is also checked.
     """
     mark, checked_until = high_water_mark(lake.staging), lake.quarantine.note(_CHECKED_UNTIL)
     if mark is not None and checked_until is not None:
-        is_newer = F.col("processing_timestamp") > format_stamp(instant(mark))
-        landing = landing.where(is_newer | (F.col("landed_at") > instant(datetime.fromisoformat(checked_until))))
+        stamp = F.col("processing_timestamp")
+        is_unchecked = F.col("landed_at") > instant(datetime.fromisoformat(checked_until))
+        landing = landing.where(is_unchecked | (stamp > format_stamp(instant(mark))))
+        landing = landing.where(is_unchecked | parse_stamp(stamp).isNotNull())
 
     with checked_landing(landing, lake.entity, strict) as checked:
         rows = staging_rows(settle_ties(newer_than(checked.changes, mark), lake.entity), lake.entity, loaded_at)

@@ -1,7 +1,8 @@
 """Gzip CSV (RFC 4180) that gives back every character it was given.
 
 Null is an empty field and the empty string is ``""``. Spark's defaults would trim white space, escape with
-backslashes, turn CR LF into LF and read the empty string as null; the options here undo each of those.
+backslashes, turn CR LF into LF and read the empty string as null; the options here undo each of those. Every
+file starts with a header line, so that no reader can take the first value's first character for a byte order mark.
 """
 
 import uuid
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from varve.sources.locations import Location
 
 _DIALECT = {
+    "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
@@ -21,14 +23,14 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: Location, header: bool) -> None:
+def write_csv(rows: DataFrame, folder: Location) -> None:
     """Make ``rows`` the content of an export folder."""
-    rows.write.mode("overwrite").options(compression="gzip", header=header, **_DIALECT).csv(folder.path)
+    rows.write.mode("overwrite").options(compression="gzip", **_DIALECT).csv(folder.path)
 
 
-def read_csv(folder: Location, schema: StructType, header: bool) -> DataFrame:
+def read_csv(folder: Location, schema: StructType) -> DataFrame:
     """The rows of an export folder."""
     # The reader puts this marker into empty fields and reads it as null, so it must be no real value.
     null_marker = uuid.uuid4().hex
     reader = folder.spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_DIALECT)
-    return reader.csv(folder.path, header=header, nullValue=null_marker)
+    return reader.csv(folder.path, nullValue=null_marker)
