@@ -79,6 +79,16 @@ def failure_in(owner: object, name: str, when: Callable[..., bool] = lambda *_:
         yield
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a session setting a value for the length of the block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def data_files(folder: Location) -> set[str]:
     """The names of the visible files below a folder."""
     return set(folder.files())

@@ -1,15 +1,34 @@
 """Staging and the dimensions over several runs: marks, repeats, stops and late rows."""
 
+import json
+import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, change, data_files, day, failure_in, feed, landed, landing, tuples
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    change,
+    data_files,
+    day,
+    failure_in,
+    feed,
+    frame,
+    landed,
+    landing,
+    plan_of,
+    tuples,
+)
 from varve.functions.times import OPEN_END
 from varve.operators.quality import FailedTests, SchemaMismatch
-from varve.plans import dimensions, staging
+from varve.plans import bootstrap, dimensions, staging
+from varve.plans.entity import USERS
+from varve.plans.landing import open_landing
 from varve.plans.models import run_from_feed, run_models
+from varve.sources.inputs import PUT_REQUESTS, USER_LANDING
 from varve.sources.locations import Location
 
 FIRST = [landed(1, "a", 1, kind="I"), landed(2, "b", 1, kind="I"), landed(3, "a", 2), landed(4, "x", 2, partner="n/a")]
@@ -88,6 +107,24 @@ def test_dimensions_are_skipped_if_staging_breaks_its_contract_or_a_test(spark,
     assert not lake.scd2.exists()
 
 
+def test_incremental_scan_skips_old_payloads_and_parses_new_ones_once(spark, tmp_path):
+    pq.write_table(arrow_table(USER_LANDING.schema, [*FIRST, *SECOND, LATE]), tmp_path / "rows.parquet")
+    new = staging.rows_to_check(USER_LANDING.read(spark, str(tmp_path)), mark=day(2), checked_until=day(2))
+    plan = plan_of(staging.valid_changes(new))
+    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(landing_seq,5)" in pushed
+    assert plan.count("from_json(") == 1
+    assert_same_rows(new, [*SECOND, LATE])
+
+
+def test_files_older_than_the_mark_are_not_opened(folder, tmp_path):
+    pq.write_table(arrow_table(USER_LANDING.schema, FIRST).select(USERS.envelope), tmp_path / "new.parquet")
+    # This file is made up to be unreadable, so that opening it would fail.
+    (tmp_path / "old.parquet").write_text("no Parquet")
+    os.utime(tmp_path / "old.parquet", (0, 0))
+    assert len(tuples(open_landing(folder, USERS, mark=day(1)).rows)) == len(FIRST)
+
+
 def test_strict_load_fails_before_it_writes(spark, lake):
     with pytest.raises(staging.InvalidRows, match="1 of 4"):
         run_models(landing(spark, *FIRST), lake, strict=True)
@@ -151,6 +188,19 @@ def test_mirror_remembers_deletes(spark, lake):
     assert_same_rows(dimensions.read_mirror(lake).select("user_id", "updated_at"), [("back", day(6))])
 
 
+def test_bulk_load_is_caught_up_with_the_feed_any_number_of_times(spark, lake):
+    puts = [{"PutRequest": {"Item": {"user_id": {"S": user}}}} for user in ("kept", "changed", "gone", "")]
+    requests = frame(spark, PUT_REQUESTS.schema, [(1, day(9), json.dumps({"user": puts})), (2, day(9), None)])
+    records = [change(1, "gone", 1), change(2, "gone", 1, event="REMOVE"), change(3, "changed", 1, partner=5)]
+    bootstrap.load_bulk(requests, lake)
+    for delivered in (records, records[:1]):
+        bootstrap.catch_up(feed(spark, *delivered, change(4, "x", 1, event=None)), lake)
+        state = bootstrap.current_state(lake).select("user_id", "origin", "partner_id")
+        assert_same_rows(state, [("kept", "load", None), ("changed", "feed", 5)])
+    rejects = [spark.table(f"{lake.prefix}staging.user_{origin}_rejects").count() for origin in ("load", "feed")]
+    assert rejects == [2, 1]
+
+
 def test_rows_from_the_feed_name_their_real_landing_file(spark, lake):
     records = [change(1, "a", 1), change(2, "a", 2, partner=2), *[change(3, "b", 2, partner="n/a")] * 2]
     run_from_feed(feed(spark, *records), lake, "first")

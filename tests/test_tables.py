@@ -4,8 +4,9 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, failure_in, frame
+from tests.helpers import assert_same_rows, day, failure_in, frame, setting, tuples
 from varve.operators.quality import SchemaMismatch
 from varve.sources import tables
 from varve.sources.locations import Location
@@ -48,6 +49,30 @@ def test_upsert_rewrites_only_the_weeks_that_lose_a_row(spark, table, rows, monk
     assert_same_rows(before, [A, B, C])
 
 
+def test_merge_rewrites_single_files_until_half_of_their_folder_is_gone(spark, table, rows):
+    stored = [(name, day(1), 1) for name in "abcdefghij"]
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", 2):
+        table.replace(rows(*stored))
+    before = set(table.read().inputFiles())
+    for place, files_kept in ((0, 4), (2, 3), (4, 0)):
+        stored[place] = (stored[place][0], day(1), 2)
+        table.upsert(rows(stored[place]))
+        assert_same_rows(table.read(), stored)
+        assert_same_rows(spark.table(table.name), stored)
+        assert len({file for (file,) in tuples(table.read().select(F.input_file_name()))} & before) == files_kept
+
+
+def test_rewriting_all_copies_brings_no_dropped_row_back(spark, table, rows):
+    stored = [(name, day(1), 1) for name in "abcdef"]
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", 2):
+        table.replace(rows(*stored))
+    table.delete(rows(stored[0]))
+    assert sum(path.endswith(".parquet") for path in table.superseded()) == 1
+    copies = table.open_all_copies()
+    copies.rewrite(copies.folders_of(copies.read()))
+    assert_same_rows(table.read(), stored[1:])
+
+
 def test_newest_row_wins_whenever_it_comes(table, rows):
     older, equal, newer = ("a", day(2), 0), ("b", day(2), 1), ("c", day(2), 2)
     table.upsert(rows(older, equal, newer), newest_by=["rank"])
@@ -109,6 +134,6 @@ def test_frequent_small_writes_are_gathered(table, rows, monkeypatch):
 def test_superseded_folders_are_those_that_no_reader_needs(table, rows):
     first = table.read().inputFiles()
     table.upsert(rows(("a", day(1), 2)))
-    (unused,) = table.superseded_folders()
+    (unused,) = table.superseded()
     assert any(unused in file for file in first)
     assert not any(unused in file for file in table.read().inputFiles())

@@ -149,10 +149,10 @@ def erase(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def superseded(lake: Lake, options: argparse.Namespace) -> None:
-    """Print the data folders that the model tables no longer use."""
+    """Print the data folders and files that the model tables no longer use."""
     for table in lake.model_tables:
-        for folder in table.superseded_folders():
-            print(folder)
+        for path in table.superseded():
+            print(path)
 
 
 def _feed(lake: Lake, options: argparse.Namespace) -> DataFrame:

@@ -4,6 +4,8 @@ There are two ways to open a document. ``parse_strict`` gives a variant, which k
 ``member_texts`` is about twice as fast to read from, but does not tell the string "5" from the number 5.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from varve.functions.times import parse_date
 MAX_DEPTH = 1000
 
 _SPACE = r"[ \t\r\n]*+"
+# Spark stops reading after the first value and ignores what follows. A text is therefore parsed inside an array, before
+# this word, which no data can foresee. The word comes out second only if nothing trails the text's first value.
+_SEAL = uuid.uuid4().hex[:16]
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The first letters of Spark's name for a variant's type, and JSON's name for it.
 _JSON_TYPES = {
@@ -28,15 +33,9 @@ _JSON_TYPES = {
 
 
 def parse_strict(text: Column) -> Column:
-    """The one JSON value that ``text`` holds; null if it holds anything else.
-
-    Spark stops reading after the first value and ignores what follows. The text is therefore parsed as the
-    first element of ``[text, hash of text]``: only if nothing trails it does the hash come out second.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = elements(F.try_parse_json(sealed))
-    return F.get(pair, F.when(F.get(pair, 1).try_cast("bigint") == seal, 0))
+    """The one JSON value that ``text`` holds; null if it holds anything else."""
+    pair = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))))
+    return F.get(pair, F.when(F.get(pair, 1).try_cast("string") == _SEAL, 0))
 
 
 def parse_object(text: Column) -> Column:
@@ -47,13 +46,11 @@ def parse_object(text: Column) -> Column:
 def member_texts(text: Column) -> Column:
     """The members of the one JSON object that ``text`` holds, as a map; null if it holds anything else.
 
-    A string is given unquoted, JSON null as null, and any other value as compact JSON. The text is sealed as in
-    ``parse_strict``.
+    A string is given unquoted, JSON null as null, and any other value as compact JSON.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"seal":"{_SEAL}"}}]'))
     pair = F.from_json(sealed, "array<map<string,string>>", _STRICT)
-    return F.get(pair, F.when(F.get(pair, 1)["seal"] == seal, 0))
+    return F.get(pair, F.when(F.get(pair, 1)["seal"] == _SEAL, 0))
 
 
 def opens_object(text: Column) -> Column:

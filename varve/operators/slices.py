@@ -34,7 +34,7 @@ class Slices:
     Attributes:
         keys: The columns that make a key; null is a value like any other.
         order: The columns that sort a key's rows, nulls first.
-        cuts: A constant, sorted array of ``(place: (key, position), row)``.
+        cuts: A constant, sorted array of ``(place, key, row)``, where a place is a key followed by a position.
         cut_count: The length of that array.
         hot_hashes: The hashes of the keys that have cuts.
     """
@@ -49,25 +49,25 @@ class Slices:
         """Whether the row's key may have several slices."""
         return F.xxhash64(*self.keys).isin(*self.hot_hashes) if self.hot_hashes else F.lit(False)
 
-    def opened_by_cuts(self, *position: str | Column) -> Column:
+    def opened_by_cuts(self, *position: str) -> Column:
         """The slice of the row, or of another ``position`` of its key, if each cut is the first row of a slice."""
-        place = _place(self.keys, position or self.order)
+        place = _tuple(*self.keys, *(position or self.order))
         return self._count_cuts(lambda cut: cut["place"] <= place)
 
     def closed_by_cuts(self) -> Column:
         """The slice of the row, if each cut is the last row of a slice."""
-        return self._count_cuts(lambda cut: cut["place"] < _place(self.keys, self.order))
+        return self._count_cuts(lambda cut: cut["place"] < _tuple(*self.keys, *self.order))
 
     def all_of_key(self) -> Column:
         """An array of all slices of the row's key."""
-        key = _unnamed_struct(self.keys)
-        first = self._count_cuts(lambda cut: cut["place"]["key"] < key)
-        return F.sequence(first, self._count_cuts(lambda cut: cut["place"]["key"] <= key))
+        key = _tuple(*self.keys)
+        first, last = self._count_cuts(lambda cut: cut["key"] < key), self._count_cuts(lambda cut: cut["key"] <= key)
+        return F.sequence(first, last)
 
     def row_of_cut(self, number: Column) -> Column:
         """The drawn row between slices ``number`` and ``number + 1``; null unless it is of this row's key."""
         cut = F.get(self.cuts, number)
-        return F.when(cut["place"]["key"] == _unnamed_struct(self.keys), cut["row"])
+        return F.when(cut["key"] == _tuple(*self.keys), cut["row"])
 
     def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
         """A binary search for the number of leading cuts that are passed. Only hot keys pay for it."""
@@ -98,26 +98,22 @@ def slice_hot_keys(
         draw_by: The columns whose hash makes a row a candidate; ``order`` by default. Catalyst pushes that test
             down to where these columns come from, so whatever is computed above runs on few rows.
     """
-    candidates = rows.where(F.xxhash64(*(draw_by or order)).between(0, 2**64 // _ROWS_PER_CANDIDATE - 1)).select(
-        F.xxhash64(*keys, *order, F.lit("lot")).alias("lot"),
-        F.struct(_place(keys, order).alias("place"), F.struct(*remember).alias("row")).alias("cut"),
-    )
-    # One row is drawn from each of a fixed number of urns, so no task and no result grows with the rows.
-    urn = F.pmod("lot", min(MAX_CUTS, _DRAWS_PER_TASK * shuffle_partitions(rows)))
-    winners = candidates.groupBy(urn).agg(F.min_by("cut", "lot").alias("cut"))
-    drawn = winners.select(F.xxhash64("cut.place.key"), F.to_json("cut", _EXACT_TIMES)).collect()
-
-    draws = Counter(key_hash for key_hash, _ in drawn)
-    hot = {key_hash for key_hash, times in draws.items() if times >= _DRAWS_OF_A_HOT_KEY}
-    texts = [text for key_hash, text in drawn if key_hash in hot]
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(winners.schema["cut"].dataType), _EXACT_TIMES)
-    return Slices(keys, order, F.sort_array(cuts), len(texts), sorted(hot))
+    cut = F.struct(_tuple(*keys, *order).alias("place"), _tuple(*keys).alias("key"), F.struct(*remember).alias("row"))
+    is_candidate = F.xxhash64(*(draw_by or order)).between(0, 2**64 // _ROWS_PER_CANDIDATE - 1)
+    candidates = rows.where(is_candidate).select(F.xxhash64(*keys, *order, F.lit("lot")).alias("lot"), cut.alias("cut"))
 
+    # One row is drawn from each of a fixed number of groups, so no task and no result grows with the rows.
+    draws = min(MAX_CUTS, _DRAWS_PER_TASK * shuffle_partitions(rows))
+    winners = candidates.groupBy(F.pmod("lot", draws)).agg(F.min_by("cut", "lot").alias("cut"))
+    drawn = winners.orderBy("cut").select(F.xxhash64("cut.key"), F.to_json("cut", _EXACT_TIMES)).take(draws)
 
-def _place(keys: Sequence[str], position: Sequence[str | Column]) -> Column:
-    return F.struct(_unnamed_struct(keys).alias("key"), _unnamed_struct(position).alias("position"))
+    times_drawn = Counter(key_hash for key_hash, _ in drawn)
+    hot = {key_hash for key_hash, times in times_drawn.items() if times >= _DRAWS_OF_A_HOT_KEY}
+    texts = [text for key_hash, text in drawn if key_hash in hot]
+    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(winners.schema["cut"].dataType), _EXACT_TIMES)
+    return Slices(keys, order, cuts, len(texts), sorted(hot))
 
 
-def _unnamed_struct(parts: Sequence[str | Column]) -> Column:
-    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
-    return F.struct(*(column.alias(f"_{number}") for number, column in enumerate(columns)))
+def _tuple(*columns: str) -> Column:
+    """A flat struct that compares with any other of the same types, whatever its columns are called."""
+    return F.struct(*(F.col(name).alias(f"_{number}") for number, name in enumerate(columns)))

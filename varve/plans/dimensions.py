@@ -85,9 +85,9 @@ def refresh_scd1(staged: DataFrame, lake: Lake, loaded_at: datetime) -> None:
     lake.scd1.replace(_loaded(type1_rows(staged, lake.entity), loaded_at))
 
 
-def refresh_scd2(staged: DataFrame, lake: Lake, loaded_at: datetime) -> None:
-    """Replace the type 2 table with the history of the staged rows."""
-    lake.scd2.replace(_loaded(type2_rows(staged, lake.entity), loaded_at))
+def refresh_scd2(staged: DataFrame, lake: Lake, loaded_at: datetime, tie_breakers: Sequence[str] = ()) -> None:
+    """Replace the type 2 table with the history of the staged rows, or of valid changes and their tie-breakers."""
+    lake.scd2.replace(_loaded(type2_rows(staged, lake.entity, tie_breakers).drop(*tie_breakers), loaded_at))
 
 
 def extend_scd1(lake: Lake, loaded_at: datetime) -> None:

@@ -35,9 +35,9 @@ def erase_deleted(lake: Lake, landing: Zone, deleted_before: datetime, more: Seq
         lake: The tables to erase from. Nothing else may use them meanwhile.
         landing: The Parquet zone that they were built from.
         deleted_before: The end of the grace period.
-        more: Other Parquet zones with the entity's key column, such as ``all_copies`` of a fact table.
+        more: Other Parquet zones with the entity's key column, such as ``open_all_copies`` of a fact table.
     """
-    zones = [landing, *more, *(table.all_copies() for table in lake.model_tables)]
+    zones = [landing, *more, *(table.open_all_copies() for table in lake.model_tables)]
     for zone in zones:
         zone.recover()
 

@@ -113,6 +113,7 @@ def payload_drift(landing: DataFrame, entity: Entity = USERS) -> DataFrame:
             F.count("*").alias("row_count"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("payloads")
         )
     )
+    # One row per calendar week, and so safe to broadcast.
     totals = counts.groupBy("week_start").agg(F.sum("payloads").alias("week_rows"))
     first_week = F.min("week_start").over(Window.partitionBy("attribute", "json_type"))
     return (

@@ -155,21 +155,14 @@ def refresh_staging(
 
 
 def extend_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict: bool = False) -> None:
-    """Stage the rows that are strictly newer than the table's high-water mark; all, if it has none.
-
-    Valid stamps sort as text the way they do as times, so the mark is compared as text and reaches the Parquet
-    scan. Invalid rows may have an old or broken stamp; to quarantine them too, whatever has landed since the
-    last run is also checked.
-    """
+    """Stage the rows that are strictly newer than the table's high-water mark; all, if it has none."""
     mark, checked_until = high_water_mark(lake.staging), lake.quarantine.note(_CHECKED_UNTIL)
     if mark is not None and checked_until is not None:
-        stamp = F.col("processing_timestamp")
-        is_unchecked = F.col("landed_at") > instant(datetime.fromisoformat(checked_until))
-        landing = landing.where(is_unchecked | (stamp > format_stamp(instant(mark))))
-        landing = landing.where(is_unchecked | parse_stamp(stamp).isNotNull())
+        landing = rows_to_check(landing, mark, datetime.fromisoformat(checked_until), lake.entity)
 
     with checked_landing(landing, lake.entity, strict) as checked:
         rows = staging_rows(settle_ties(newer_than(checked.changes, mark), lake.entity), lake.entity, loaded_at)
+        lake.staging.require_columns(rows)
         side_by_side(
             lake.spark,
             lambda: lake.staging.upsert(rows, since=mark and mark + timedelta.resolution),
@@ -177,6 +170,21 @@ def extend_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict:
         )
 
 
+def rows_to_check(landing: DataFrame, mark: datetime, checked_until: datetime, entity: Entity = USERS) -> DataFrame:
+    """The rows stamped after the mark, and those that landed since the last run, which may need quarantining.
+
+    Parquet cannot skip by these tests: one broken stamp spoils a row group's statistics, and Spark uses none for
+    zoneless times. So a pass without the payloads first finds the least arrival id among the rows, and the scan of
+    the payloads skips whatever lies before it.
+    """
+    is_newer = parse_stamp(F.col("processing_timestamp")) > instant(mark)
+    wanted, arrival = landing.where(is_newer | (F.col("landed_at") > instant(checked_until))), F.col(entity.arrival[0])
+    earliest = wanted.select(arrival).orderBy(arrival).first()
+    if earliest is None:
+        return wanted.where("false")
+    return wanted if earliest[0] is None else wanted.where(arrival >= earliest[0])
+
+
 def merge_staging(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
     """Upsert valid changes of any age; a stored row gives way only to one that arrived later."""
     rows = staging_rows(settle_ties(changes, lake.entity), lake.entity, loaded_at, keep_arrival=True)
@@ -223,10 +231,10 @@ def overwrite_touched_days(landing: DataFrame, new_rows: DataFrame, lake: Lake,
 
 def high_water_mark(table: Table) -> datetime | None:
     """The greatest ``updated_at`` of a model table, which lies in its last week; None if missing or empty."""
-    if not table.exists():
-        return None
-    newest = table.read_last_week().select("updated_at").orderBy(F.desc("updated_at")).first()
-    return newest and newest.updated_at
+    for week in reversed(table.weeks()):
+        if newest := table.read_weeks([week]).select("updated_at").orderBy(F.desc("updated_at")).first():
+            return newest.updated_at
+    return None
 
 
 def newer_than(changes: DataFrame, mark: datetime | None) -> DataFrame:

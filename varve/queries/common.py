@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from varve.execution import spread
 from varve.functions.times import format_stamp, instant, utc_now
-from varve.plans.dimensions import Strategy, extend_scd2, type1_rows, type2_columns, type2_rows
+from varve.plans.dimensions import Strategy, extend_scd2, refresh_scd2, type1_rows, type2_columns, type2_rows
 from varve.plans.entity import USERS
 from varve.plans.lake import Lake
 from varve.plans.models import StepListener
@@ -85,6 +85,13 @@ def keep_history_on_schedule(landing: DataFrame, lake: Lake, strategy: Strategy)
     return run_on_schedule(landing, job)
 
 
+def lake_with_history(landing: DataFrame) -> Lake:
+    """A new lake that holds the type 2 table of all landing rows."""
+    lake = new_lake(landing.sparkSession)
+    refresh_scd2(valid_changes(landing), lake, utc_now(), tie_breakers=USERS.arrival)
+    return lake
+
+
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 user dimension over all landing rows, as a plan rather than a stored table."""
     return type2_rows(valid_changes(landing_rows(spark, data_dir)), tie_breakers=USERS.arrival)

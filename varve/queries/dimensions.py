@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.execution import spread
 from varve.functions.times import utc_now
 from varve.operators.scd import INTERVAL_COLUMNS, scd1, scd2
 from varve.plans import bootstrap, dimensions
@@ -104,7 +105,7 @@ def scd2_tied_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that exist after the first bulk load and every change of the feed."""
     lake = new_lake(spark)
-    bootstrap.load_bulk(PUT_REQUESTS.load(spark, data_dir), lake)
+    bootstrap.load_bulk(spread(PUT_REQUESTS.load(spark, data_dir)), lake)
     bootstrap.catch_up(feed_records(spark, data_dir), lake)
     return bootstrap.current_state(lake)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.execution import spread
 from varve.functions.json_values import member_count
 from varve.operators.documents import path_profile
 from varve.plans import settings, write_requests
@@ -15,7 +16,7 @@ from varve.sources.locations import new_workspace
 
 def put_requests_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every batch write request, decoded."""
-    entries = write_requests.unpack_requests(PUT_REQUESTS.load(spark, data_dir).select("request_id", "body"))
+    entries = write_requests.unpack_requests(spread(PUT_REQUESTS.load(spark, data_dir)).drop("submitted_at"))
     return entries.drop("unreadable").withColumn("attribute_count", member_count(F.col(USERS.payload)))
 
 
@@ -46,7 +47,7 @@ def settings_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settings_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and type that occurs in the documents."""
-    return path_profile(SETTING_DOCS.load(spark, data_dir), "doc")
+    return path_profile(spread(SETTING_DOCS.load(spark, data_dir)), "doc")
 
 
 def settings_with_users(spark: SparkSession, data_dir: str) -> DataFrame:

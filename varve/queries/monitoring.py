@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.plans import monitoring
+from varve.queries.common import landing_rows
 from varve.sources.inputs import USER_LANDING
 
 
@@ -25,12 +26,12 @@ def approx_hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_attribute_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each text attribute of the payload has."""
-    return monitoring.attribute_cardinality(USER_LANDING.load(spark, data_dir))
+    return monitoring.attribute_cardinality(landing_rows(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes and types that the payload carried each week."""
-    return monitoring.payload_drift(USER_LANDING.load(spark, data_dir))
+    return monitoring.payload_drift(landing_rows(spark, data_dir))
 
 
 def landing_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ from varve.queries.common_sql import ATTRIBUTE_LIST, ATTRIBUTES, CHANGE_LIST, WI
 
 _WITH_MARKS = f"""{WITH_RUNS},
 marks AS (
-    SELECT n::INT AS run_no, (SELECT max(updated_at) FROM after_run_3 WHERE run_no < n) AS mark_before,
-           (SELECT max(updated_at) FROM after_run_3 WHERE run_no <= n) AS mark_after
-    FROM range(1, 4) AS numbers(n))"""
+    SELECT n::INT AS run_no, max(updated_at) FILTER (loaded.run_no < n) AS mark_before, max(updated_at) AS mark_after
+    FROM range(1, 4) AS numbers(n) LEFT JOIN after_run_3 AS loaded ON loaded.run_no <= n GROUP BY n)"""
 
 STAGED_ROWS = f"{WITH_MODELS} SELECT user_cdc_id, {CHANGE_LIST} FROM staged"
 

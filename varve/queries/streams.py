@@ -8,21 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.functions.times import utc_now
 from varve.plans.activity import fact_table
 from varve.plans.delivery import stored_line_counts
-from varve.plans.dimensions import refresh_scd2, type1_columns
+from varve.plans.dimensions import type1_columns
 from varve.plans.entity import RECORD_IDS
 from varve.plans.feed import read_json_zone
 from varve.plans.lake import Lake
 from varve.plans.notifications import partition_statistics
 from varve.plans.source_log import CHANGE_COLUMNS
-from varve.plans.staging import staged_changes
-from varve.queries.common import STAGING_COLUMNS, PlannedStop, history_result, landing_rows, new_lake, stop_before
+from varve.queries.common import (
+    STAGING_COLUMNS,
+    PlannedStop,
+    history_result,
+    lake_with_history,
+    landing_rows,
+    new_lake,
+    stop_before,
+)
 from varve.queries.landing import landed_records
 from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, USER_ACTIVITY, USER_LANDING, Input
 from varve.streaming import landing, models
-from varve.streaming.replay import sittings
+from varve.streaming.replay import arrivals
 
 
 def stream_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +84,7 @@ def stream_feed_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     The job is stopped after its first batch has landed and before any model has it.
     """
     lake = new_lake(spark)
-    streams = sittings(CHANGE_FEED, CHANGE_FEED.load(spark, data_dir), lake.root / "replay")
+    streams = arrivals(CHANGE_FEED, CHANGE_FEED.load(spark, data_dir), lake.root / "replay")
     try:
         models.start_models_from_feed(next(streams), lake, on_step=stop_before("checks")).awaitTermination()
     except StreamingQueryException as error:
@@ -90,12 +96,11 @@ def stream_feed_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_activity_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user history, stream the activity against it, and return the fact table."""
-    lake = new_lake(spark)
-    refresh_scd2(staged_changes(landing_rows(spark, data_dir)), lake, utc_now())
+    lake = lake_with_history(landing_rows(spark, data_dir))
     return fact_table(_replay(USER_ACTIVITY, data_dir, lake, models.start_facts)).read()
 
 
 def _replay(source: Input, data_dir: str, lake: Lake, start: Callable[[DataFrame, Lake], StreamingQuery]) -> Lake:
-    for stream in sittings(source, source.load(lake.spark, data_dir), lake.root / "replay"):
+    for stream in arrivals(source, source.load(lake.spark, data_dir), lake.root / "replay"):
         start(stream, lake).awaitTermination()
     return lake

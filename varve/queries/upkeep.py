@@ -9,13 +9,11 @@ from varve.execution import side_by_side
 from varve.functions.times import date_parts, utc_now
 from varve.operators.scd import audit_history
 from varve.plans import corrections, erasure
-from varve.plans.dimensions import Strategy, refresh_scd2
+from varve.plans.dimensions import Strategy
 from varve.plans.entity import USERS, Attribute
-from varve.plans.lake import Lake
 from varve.plans.models import run_models
 from varve.plans.notifications import withdrawn_files
-from varve.plans.staging import staged_changes
-from varve.queries.common import history_result, keep_history_on_schedule, landing_rows, new_lake
+from varve.queries.common import history_result, keep_history_on_schedule, lake_with_history, landing_rows, new_lake
 from varve.sources.inputs import OBJECT_EVENTS, USER_LANDING
 from varve.sources.zones import Zone
 
@@ -46,14 +44,14 @@ def scd2_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_file_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the landing files that were deleted from storage out of the history; returns the affected versions."""
     landing, withdrawn = landing_rows(spark, data_dir), withdrawn_files(OBJECT_EVENTS.load(spark, data_dir))
-    affected = corrections.roll_back_files(_lake_with_history(landing), landing, withdrawn, utc_now())
+    affected = corrections.roll_back_files(lake_with_history(landing), landing, withdrawn, utc_now())
     return history_result(affected, "action")
 
 
 def scd2_add_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the plan tier and the profile's locale through all stored history, and return the wider table."""
     landing = landing_rows(spark, data_dir)
-    lake = _lake_with_history(landing)
+    lake = lake_with_history(landing)
     added = [Attribute("plan_tier", "string"), Attribute("locale", "string", path=("profile", "locale"))]
     corrections.backfill_attributes(lake, landing, added)
     return history_result(lake.scd2.read(), *(attribute.name for attribute in added))
@@ -70,9 +68,3 @@ def deleted_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     erasure.erase_deleted(lake, zone, GRACE_PERIOD_END)
     return erasure.erasure_receipts(lake).read().drop("erased_at")
-
-
-def _lake_with_history(landing: DataFrame) -> Lake:
-    lake = new_lake(landing.sparkSession)
-    refresh_scd2(staged_changes(landing), lake, utc_now())
-    return lake

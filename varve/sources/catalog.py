@@ -21,6 +21,11 @@ def table_identifier(table: str) -> str:
     return ".".join(identifier(part) for part in table.split("."))
 
 
+def text_literal(value: str) -> str:
+    """A string quoted for SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def declare_table(
     table: str,
     folder: Location,
@@ -35,7 +40,7 @@ def declare_table(
     partitioning = f"PARTITIONED BY ({keys})" if keys else "OPTIONS (recursiveFileLookup true)"
     folder.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table_identifier(table)} ({columns.toDDL()}) USING {file_format} "
-        f"{partitioning} LOCATION {_text(folder.absolute().path)}"
+        f"{partitioning} LOCATION {text_literal(folder.absolute().path)}"
     )
 
 
@@ -55,13 +60,9 @@ def register_partitions(table: str, partitions: DataFrame) -> None:
 def _declare_namespace(table: str, folder: Location) -> None:
     namespace = table.rpartition(".")[0]
     if namespace:
-        home = _text(folder.absolute().parent.path)
+        home = text_literal(folder.absolute().parent.path)
         folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table_identifier(namespace)} LOCATION {home}")
 
 
 def _partition_spec(values: dict[str, str]) -> str:
-    return ", ".join(f"{identifier(key)} = {_text(value)}" for key, value in values.items())
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return ", ".join(f"{identifier(key)} = {text_literal(value)}" for key, value in values.items())

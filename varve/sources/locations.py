@@ -66,6 +66,10 @@ class Location:
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a pattern."""
+        return len(self._files.globStatus((self / pattern)._handle) or ())
+
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._handle).getLength()

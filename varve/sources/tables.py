@@ -7,43 +7,35 @@ folders making up the table. A run that stops earlier leaves the previous versio
     <table>/data/write_id=<id>/stored_week=<monday>/part-*.parquet
     <table>/_versions/<number>.json
 
-A merge joins the keys of the stored and the incoming rows. It writes anew only those week folders that hold a row
-that gives way, and carries the others over by name. A table has one writer at a time and any number of readers.
+A merge joins the keys of the stored and the incoming rows to find the files in which a row gives way. It writes
+the other rows of those files anew, and the version lists the files as dropped. A table has one writer at a time
+and any number of readers.
 """
 
-import json
 import uuid
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.execution import cached
 from varve.functions.times import instant, week_start
 from varve.operators.joins import BROADCAST_BYTES, total_bytes
 from varve.operators.quality import require_schema
-from varve.sources.catalog import declare_view, identifier
+from varve.sources.catalog import declare_view, identifier, text_literal
 from varve.sources.literals import no_rows
 from varve.sources.locations import Location
+from varve.sources.versions import Version, VersionLog, folder_of
 from varve.sources.zones import Zone
 
 # Once frequent small writes have spread a week over more folders, its smaller half is gathered into one.
 MAX_FOLDERS_PER_WEEK = 24
 
 _WRITE, _WEEK = "write_id", "stored_week"
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: StructType
-    folders: Sequence[str] = ()
-    notes: Mapping[str, str] = field(default_factory=dict)
+_OWN_FILE = "substring_index(_metadata.file_path, '/', -3)"
 
 
 @dataclass(frozen=True)
@@ -67,53 +59,55 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been stored."""
-        return self._version_file(1).exists()
+        return self._log.exists()
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The stored rows, or those with a time at or after ``since``. Later writes do not change them."""
-        version = self._required()
-        return self._scan(version, version.folders, since).drop("_folder")
-
-    def read_last_week(self) -> DataFrame:
-        """The rows of the latest week that has any."""
-        version = self._required()
-        last = sorted(_weeks_of(version.folders))[-1:]
-        return self._scan(version, _in_weeks(version.folders, last)).drop("_folder")
+        version = self._stored()
+        return self._scan(version, version.folders, since).drop("_file")
 
     def read_weeks(self, weeks: Collection[str]) -> DataFrame:
-        """The rows of the weeks that ``weeks_of`` has named."""
-        version = self._required()
-        return self._scan(version, _in_weeks(version.folders, weeks)).drop("_folder")
+        """The rows of some weeks, each named by its Monday."""
+        version = self._stored()
+        return self._scan(version, _in_weeks(version.folders, weeks)).drop("_file")
+
+    def weeks(self) -> list[str]:
+        """The weeks in which rows have been filed, in order."""
+        return sorted(_weeks_of(self._stored().folders)) if self.exists() else []
 
     def weeks_of(self, rows: DataFrame) -> list[str]:
-        """The weeks in which the rows would be filed."""
+        """The weeks in which the given rows would be filed."""
         return rows.agg(F.collect_set(self._week())).first()[0]
 
     def note(self, name: str) -> str | None:
         """A value stored along with the rows by ``replace`` or ``insert_new``."""
-        version = self._latest()
-        return version.notes.get(name) if version else None
+        return self._stored().notes.get(name) if self.exists() else None
+
+    def require_columns(self, rows: DataFrame) -> None:
+        """Raise ``SchemaMismatch`` unless the rows have exactly the stored columns, as every merge does."""
+        self._base_for(rows)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the whole table. This is the only write that may change the columns."""
-        latest = self._latest() or _Version(0, rows.schema)
-        self._commit(latest, self._write(rows, rows.schema), notes or {}, rows.schema)
+        base = self._log.latest() or Version(0, rows.schema)
+        emptied = Version(base.number, rows.schema, notes=notes or {})
+        self._commit(base, emptied.adding(self._write(rows, emptied)))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows without looking at their keys."""
         base = self._base_for(rows)
-        self._commit(base, [*base.folders, *self._write(rows, base.schema)], base.notes)
+        self._commit(base, base.adding(self._write(rows, base)))
 
     def insert_new(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Add the rows whose key is not stored yet. No stored row is written again."""
         base, key = self._base_for(rows), list(self.key)
-        added = self._write(rows, base.schema)
-        rivals = self._rival_folders(base, added)
+        added = self._write(rows, base)
+        draft, rivals = base.adding(added), self._rival_folders(base, added)
         if rivals:
             incoming = self._scan(base, added)
             known = self._scan(base, rivals).join(incoming, key, "left_semi")
-            added = self._without(base, added, incoming.join(known, key, "left_semi"))
-        self._commit(base, [*base.folders, *added], {**base.notes, **(notes or {})})
+            draft = self._without(draft, incoming.join(known, key, "left_semi"))
+        self._commit(base, replace(draft, notes={**base.notes, **(notes or {})}))
 
     def upsert(
         self,
@@ -132,39 +126,45 @@ class Table:
             since: A promise that every row to be replaced or deleted has a time at or after this one.
             delete: The keys of stored rows to remove in the same change.
         """
-        base, key = self._base_for(rows), list(self.key)
-        added = self._write(rows, base.schema)
-        folders = [*base.folders, *added]
-        rivals = self._rival_folders(base, added) if delete is None else base.folders
-        stored = self._scan(base, rivals, since) if rivals else None
-        if rivals and (since is None or not stored.isEmpty()):
+        base = self._base_for(rows)
+        added = self._write(rows, base)
+        draft, rivals = base.adding(added), self._rival_folders(base, added) if delete is None else base.folders
+        if rivals and (since is None or not self._scan(base, rivals, since).isEmpty()):
+            stored = self._scan(base, rivals, since)
             outgoing = self._losers(stored, self._scan(base, added), newest_by)
             if delete is not None:
-                outgoing = outgoing.union(stored.join(delete, key, "left_semi").select(outgoing.columns))
-            folders = self._without(base, folders, outgoing)
-        self._commit(base, folders, base.notes)
+                outgoing = outgoing.union(stored.join(delete, list(self.key), "left_semi").select(outgoing.columns))
+            draft = self._without(draft, outgoing)
+        self._commit(base, draft)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with the given keys."""
-        base = self._required()
-        outgoing = self._scan(base, base.folders).join(keys, list(self.key), "left_semi")
-        self._commit(base, self._without(base, base.folders, outgoing), base.notes)
+        base = self._stored()
+        self._commit(base, self._without(base, self._scan(base, base.folders).join(keys, list(self.key), "left_semi")))
 
-    def all_copies(self) -> Zone:
-        """The files of every version, superseded ones included."""
-        return Zone(self._data, self._required().schema.toDDL(), (_WRITE, _WEEK))
+    def open_all_copies(self) -> Zone:
+        """The files of every version, superseded ones included, as a zone that may be rewritten in place.
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the latest version does not use, for the storage's retention to expire."""
-        unused = set(self._data.glob(f"{_WRITE}=*/{_WEEK}=*")).difference(self._required().folders)
-        return [(self._data / folder).path for folder in sorted(unused)]
+        That would mix dropped files back in, so the table first stops using the folders that have any.
+        """
+        base = self._stored()
+        if base.dropped_files:
+            self._commit(base, self._gathered(base, set(map(folder_of, base.dropped_files))))
+        return Zone(self._data, base.schema.toDDL(), (_WRITE, _WEEK))
+
+    def superseded(self) -> list[str]:
+        """The data folders and files that the latest version does not use, for the storage's retention to expire."""
+        version = self._stored()
+        unused = set(self._data.glob(f"{_WRITE}=*/{_WEEK}=*")) - version.folders | version.dropped_files
+        return [(self._data / path).path for path in sorted(unused)]
 
     def publish(self) -> None:
         """Show the latest version in the catalog, as a view. Every write of a named table does this."""
-        version = self._required()
+        version = self._stored()
         if version.folders:
-            files = identifier((self._data.absolute() / ("{" + ",".join(version.folders) + "}")).path)
-            query = f"SELECT {', '.join(map(identifier, version.schema.names))} FROM parquet.{files}"
+            columns = ", ".join(map(identifier, version.schema.names))
+            folders = identifier((self._data.absolute() / ("{" + ",".join(sorted(version.folders)) + "}")).path)
+            query = f"SELECT {columns} FROM parquet.{folders} WHERE {_is_in_use(version)}"
         else:
             query = f"SELECT inline(CAST(array() AS array<struct<{version.schema.toNullable().toDDL()}>>))"
         declare_view(self.name, self.location, query)
@@ -173,31 +173,19 @@ class Table:
     def _data(self) -> Location:
         return self.location / "data"
 
-    def _version_file(self, number: int) -> Location:
-        return self.location / f"_versions/{number:012d}.json"
-
-    def _latest(self) -> _Version | None:
-        """Versions are numbered without gaps, so a few probes find the last, however many a stream has made."""
-
-        def is_missing(number: int) -> bool:
-            return not self._version_file(number).exists()
-
-        beyond = next(filter(is_missing, (2**power for power in count())))
-        if beyond == 1:
-            return None
-        first_missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing)
-        stored = json.loads(self._version_file(first_missing - 1).read_text())
-        return _Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+    @property
+    def _log(self) -> VersionLog:
+        return VersionLog(self.location / "_versions")
 
-    def _required(self) -> _Version:
-        version = self._latest()
+    def _stored(self) -> Version:
+        version = self._log.latest()
         if version is None:
             raise FileNotFoundError(f"no table has been stored at {self.location.path}")
         return version
 
-    def _base_for(self, rows: DataFrame) -> _Version:
+    def _base_for(self, rows: DataFrame) -> Version:
         """The version that ``rows`` are to change; refuses them unless they have exactly its columns."""
-        base = self._latest() or _Version(0, rows.schema)
+        base = self._log.latest() or Version(0, rows.schema)
         require_schema(rows.schema, base.schema, self.name or self.location.path)
         return base
 
@@ -205,81 +193,93 @@ class Table:
         monday = week_start(F.col(self.time)) if self.time else F.lit(None)
         return F.coalesce(monday.cast("string"), F.lit(date.min.isoformat()))
 
-    def _rival_folders(self, base: _Version, added: Sequence[str]) -> Sequence[str]:
+    def _rival_folders(self, base: Version, added: Collection[str]) -> Collection[str]:
         """The stored folders that could share a key with the added ones."""
         return _in_weeks(base.folders, _weeks_of(added)) if self.key_fixes_time or not added else base.folders
 
-    def _scan(self, version: _Version, folders: Iterable[str], since: datetime | None = None) -> DataFrame:
-        """The rows of the folders from a time on, each with its ``_folder``."""
-        spark, paths = self.location.spark, [(self._data / folder).path for folder in _since(folders, since)]
-        schema = StructType([*version.schema, *(StructField(name, StringType()) for name in (_WRITE, _WEEK))])
-        rows = spark.read.load(paths, "parquet", schema, basePath=self._data.path) if paths else no_rows(spark, schema)
-        folder = f"concat('{_WRITE}=', {_WRITE}, '/{_WEEK}=', {_WEEK}) AS _folder"
-        rows = rows.selectExpr(f"* EXCEPT ({_WRITE}, {_WEEK})", folder)
+    def _scan(self, version: Version, paths: Iterable[str], since: datetime | None = None) -> DataFrame:
+        """The rows of some folders and files from a time on, each with its ``_file``."""
+        spark, sources = self.location.spark, [(self._data / path).path for path in _since(paths, since)]
+        if not sources:
+            return no_rows(spark, version.schema).withColumn("_file", F.lit(""))
+        files = spark.read.load(sources, "parquet", version.schema, recursiveFileLookup=True)
+        rows = files.where(_is_in_use(version)).selectExpr("*", f"{_OWN_FILE} AS _file")
         return rows if since is None else rows.where(F.col(self.time) >= instant(since))
 
+    def _write(self, rows: DataFrame, version: Version, regroup: bool = True) -> list[str]:
+        """Write the rows, in the version's columns, to new folders that no version lists yet; returns their names."""
+        write = f"{_WRITE}=w{uuid.uuid4().hex[:16]}"
+        filed = rows.select(*version.schema.names, self._week().alias(_WEEK))
+        arranged = filed.hint("rebalance", _WEEK) if regroup else filed
+        arranged.write.partitionBy(_WEEK).parquet((self._data / write).path)
+        return self._data.glob(f"{write}/{_WEEK}=*")
+
     def _losers(self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]) -> DataFrame:
-        """For each key that both sides have, the ``_folder`` of the row that gives way."""
-        offers = incoming.select(*self.key, F.struct(*newest_by).alias("_rank"), F.col("_folder").alias("_offer"))
+        """For each key that both sides have, the ``_file`` of the row that gives way."""
+        offers = incoming.select(*self.key, F.struct(*newest_by).alias("_rank"), F.col("_file").alias("_new_file"))
         stored_wins = F.struct(*newest_by) >= F.col("_rank") if newest_by else F.lit(False)
-        loser = F.when(stored_wins, F.col("_offer")).otherwise(F.col("_folder"))
-        return stored.join(offers, list(self.key)).select(*self.key, loser.alias("_folder"))
+        loser = F.when(stored_wins, F.col("_new_file")).otherwise(F.col("_file"))
+        return stored.join(offers, list(self.key)).select(*self.key, loser.alias("_file"))
 
-    def _without(self, version: _Version, folders: Sequence[str], outgoing: DataFrame) -> list[str]:
-        """The folders, after those that hold an outgoing row have been written anew without it.
+    def _without(self, version: Version, outgoing: DataFrame) -> Version:
+        """Write the files that hold an outgoing row anew without it. A folder goes whole once half its files have.
 
         Outgoing keys that prove few are broadcast. The remaining rows then go from file to file unshuffled.
         """
-        with cached(outgoing.select(*self.key, "_folder")) as gone:
-            touched, size = gone.agg(F.collect_set("_folder"), total_bytes(gone)).first()
+        with cached(outgoing.select(*self.key, "_file")) as gone:
+            touched, size = gone.agg(F.collect_set("_file"), total_bytes(gone)).first()
             if not touched:
-                return list(folders)
-            are_few = size <= BROADCAST_BYTES
-            rest = self._scan(version, touched).join(F.broadcast(gone) if are_few else gone, gone.columns, "left_anti")
-            return [*set(folders).difference(touched), *self._write(rest, version.schema, regroup=not are_few)]
+                return version
+            dropped = version.dropped_files.union(touched)
+            losses = Counter(map(folder_of, dropped))
+            retired = {folder for folder, lost in losses.items() if 2 * lost >= (self._data / folder).count("part-*")}
+            sources = {folder_of(file) if folder_of(file) in retired else file for file in touched} | retired
 
-    def _write(self, rows: DataFrame, schema: StructType, regroup: bool = True) -> list[str]:
-        """Write the rows to new folders, which no version lists yet, and return their names."""
-        write = f"{_WRITE}=w{uuid.uuid4().hex[:16]}"
-        filed = rows.select(*schema.names, self._week().alias(_WEEK))
-        arranged = filed.hint("rebalance", _WEEK) if regroup else filed
-        arranged.write.partitionBy(_WEEK).parquet((self._data / write).path)
-        return self._data.glob(f"{write}/{_WEEK}=*")
+            are_few = size <= BROADCAST_BYTES
+            rest = self._scan(version, sources).join(F.broadcast(gone) if are_few else gone, gone.columns, "left_anti")
+            written = self._write(rest, version, regroup=not are_few)
+        return replace(version, dropped_files=dropped).adding(written, instead_of=retired)
 
-    def _commit(
-        self, base: _Version, folders: Sequence[str], notes: Mapping[str, str], schema: StructType | None = None
-    ) -> None:
-        """Publish the version after ``base``, unless it would be no different."""
-        crowded, schema = self._crowded(folders), schema or base.schema
-        gathered = self._write(self._scan(base, crowded), schema) if crowded else []
-        folders = sorted(set(folders).difference(crowded).union(gathered))
-        if base.number == 0 or (schema, folders, notes) != (base.schema, base.folders, base.notes):
-            version = {"number": base.number + 1, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
-            self._version_file(base.number + 1).publish_text(json.dumps(version))
-        if self.name:
-            self.publish()
+    def _gathered(self, version: Version, folders: Collection[str]) -> Version:
+        """Write the rows of the folders anew, as one folder per week."""
+        return version.adding(self._write(self._scan(version, folders), version), instead_of=folders)
 
-    def _crowded(self, folders: Sequence[str]) -> list[str]:
+    def _crowded(self, version: Version) -> list[str]:
         crowded = []
-        for week in _weeks_of(folders):
-            of_week = _in_weeks(folders, [week])
+        for week in _weeks_of(version.folders):
+            of_week = _in_weeks(version.folders, [week])
             if len(of_week) > MAX_FOLDERS_PER_WEEK:
                 crowded += sorted(of_week, key=lambda folder: (self._data / folder).size())[: len(of_week) // 2 + 1]
         return crowded
 
+    def _commit(self, base: Version, draft: Version) -> None:
+        """Make the draft the version after ``base``, unless it is no different."""
+        if crowded := self._crowded(draft):
+            draft = self._gathered(draft, crowded)
+        if base.number == 0 or draft != base:
+            self._log.add(replace(draft, number=base.number + 1))
+        if self.name:
+            self.publish()
+
+
+def _is_in_use(version: Version) -> str:
+    """SQL for whether a row's file has not been dropped. Spark tests this before it opens the file."""
+    dropped = ", ".join(map(text_literal, sorted(version.dropped_files)))
+    return f"{_OWN_FILE} NOT IN ({dropped})" if dropped else "true"
+
 
-def _week_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _week_of(path: str) -> str:
+    return path.split("/")[1].removeprefix(f"{_WEEK}=")
 
 
-def _weeks_of(folders: Iterable[str]) -> set[str]:
-    return set(map(_week_of, folders))
+def _weeks_of(paths: Iterable[str]) -> set[str]:
+    return set(map(_week_of, paths))
 
 
-def _in_weeks(folders: Iterable[str], weeks: Collection[str]) -> list[str]:
-    return [folder for folder in folders if _week_of(folder) in weeks]
+def _in_weeks(paths: Iterable[str], weeks: Collection[str]) -> list[str]:
+    return [path for path in paths if _week_of(path) in weeks]
 
 
-def _since(folders: Iterable[str], since: datetime | None) -> list[str]:
+def _since(paths: Iterable[str], since: datetime | None) -> list[str]:
     monday = "" if since is None else (since.date() - timedelta(days=since.weekday())).isoformat()
-    return [folder for folder in folders if _week_of(folder) >= monday]
+    return sorted(path for path in paths if _week_of(path) >= monday)

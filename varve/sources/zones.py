@@ -121,7 +121,7 @@ class Zone:
             (self._safety_copy / "_settled").publish_text("")
 
     def recover(self) -> None:
-        """Put back whatever rows an interrupted ``rewrite`` took out of the zone."""
+        """Put back whatever rows an interrupted ``rewrite`` took out. Its safety copy stays until the next one."""
         swapping, settled = self._safety_copy / "_swapping", self._safety_copy / "_settled"
         if not swapping.exists() or settled.exists():
             return

@@ -11,15 +11,15 @@ from varve.sources.inputs import Input
 from varve.sources.locations import Location
 
 # How many parts of the table arrive before the stop, and how many after it.
-_PARTS_PER_SITTING = (2, 1)
+_PARTS_PER_ARRIVAL = (2, 1)
 
 
-def sittings(source: Input, rows: DataFrame, folder: Location) -> Iterator[DataFrame]:
+def arrivals(source: Input, rows: DataFrame, folder: Location) -> Iterator[DataFrame]:
     """Cut the rows into equal parts by their time, and let the parts' files reach an inbox in turn.
 
-    Yields the stream over the inbox once per sitting, sized to take about one part per batch.
+    Yields the stream over the inbox after each arrival, sized to take about one part per batch.
     """
-    part_count, seconds = sum(_PARTS_PER_SITTING), epoch_seconds(F.col(source.time))
+    part_count, seconds = sum(_PARTS_PER_ARRIVAL), epoch_seconds(F.col(source.time))
     cuts = rows.agg(F.percentile_approx(seconds, [n / part_count for n in range(1, part_count)], 100)).first()[0]
     waiting, inbox = folder / "waiting", folder / "inbox"
     if cuts is None:
@@ -29,7 +29,7 @@ def sittings(source: Input, rows: DataFrame, folder: Location) -> Iterator[DataF
         rows.withColumn("part", part).write.partitionBy("part").parquet(waiting.path)
 
     names = iter(f"part={number}" for number in range(part_count))
-    for parts in _PARTS_PER_SITTING:
+    for parts in _PARTS_PER_ARRIVAL:
         arriving = [waiting / next(names) for _ in range(parts)]
         file_count = sum(1 for part_folder in arriving for _ in part_folder.files())
         for part_folder in filter(Location.exists, arriving):
