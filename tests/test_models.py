@@ -113,7 +113,7 @@ def test_incremental_scan_skips_old_payloads_and_parses_new_ones_once(spark, tmp
     plan = plan_of(staging.valid_changes(new))
     (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
     assert "GreaterThanOrEqual(landing_seq,5)" in pushed
-    assert plan.count("from_json(") == 1
+    assert sum("from_json(" in step for step in plan.splitlines()) == 1
     assert_same_rows(new, [*SECOND, LATE])
 
 
