@@ -18,7 +18,7 @@ def test_records_land_in_date_folders_with_a_nested_payload(spark, lake):
     landed = land_feed(feed(spark, *RECORDS), lake, "first")
     assert (landed.received, landed.landed, landed.failed) == (3, 2, 1)
     assert [Path(file).parent.as_posix() for file in landed.files] == [f"year=2025/month=01/day=0{n}" for n in (1, 2)]
-    (file,) = Path(lake.json_zone.location.path).glob("year=2025/month=01/day=01/part-*")
+    (file,) = Path(lake.json_zone.location.path).glob("year=2025/month=01/day=01/part-*.json")
     assert json.loads(file.read_text()) == {
         "sequence_number": 1,
         "batch_id": 1,

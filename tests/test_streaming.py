@@ -65,6 +65,17 @@ def test_restart_reads_only_new_files_and_reports_each_batch(lake, arrive, caplo
     assert reports == ["received 2, landed 1, failed 1", "received 1, landed 1, failed 0"]
 
 
+def test_continuous_stream_stays_up_after_a_flush(lake, arrive):
+    query = landing_streams.start_landing(arrive(CHANGE_FEED, [change(1, "a", 1)]), lake, continuous=True)
+    try:
+        while query.lastProgress is None:
+            assert not query.awaitTermination(0.2)
+        assert not query.awaitTermination(1)
+        assert lake.parquet_zone().read().count() == 1
+    finally:
+        query.stop()
+
+
 def test_redelivery_is_recognised_across_a_restart(lake, arrive):
     first, other = change(1, "a", 1), change(1, "a", 1, event=None)
     again = (first[0], 99, day(300), *first[3:])

@@ -137,3 +137,12 @@ def test_superseded_folders_are_those_that_no_reader_needs(table, rows):
     (unused,) = table.superseded()
     assert any(unused in file for file in first)
     assert not any(unused in file for file in table.read().inputFiles())
+
+
+def test_catalog_follows_other_columns_and_catches_up_after_a_stop(spark, table, rows):
+    table.replace(rows(A).withColumn("rank", F.lit("first")))
+    with failure_in(tables, "register_partitions"):
+        table.append(rows(B).withColumn("rank", F.lit("second")))
+    assert_same_rows(spark.table(table.name).select("rank"), [("first",)])
+    table.append(rows(C).withColumn("rank", F.lit("third")))
+    assert_same_rows(spark.table(table.name).select("rank"), [("first",), ("second",), ("third",)])

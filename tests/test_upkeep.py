@@ -93,7 +93,7 @@ def test_stopped_erasure_is_finished_and_leaves_no_copy(spark, lake):
     zone.deliver(rows.withColumns(date_parts(F.col("landed_at"))), "all")
     run_models(rows.where(F.dayofmonth("landed_at") < 3), lake)
     run_models(rows, lake)
-    expected = [tuples(table.read().where("user_id != 'due'")) for table in lake.model_tables]
+    expected = [tuples(spark.table(table.name).where("user_id != 'due'")) for table in lake.model_tables]
 
     with failure_in(Zone, "overwrite_partitions", lambda target, _: target == zone):
         erasure.erase_deleted(lake, zone, deleted_before=day(9))

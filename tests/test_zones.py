@@ -43,8 +43,12 @@ def test_delivery_without_a_receipt_shows_nothing(zone, rows):
 
 def test_half_moved_delivery_is_completed(zone, rows, monkeypatch):
     move_files = Location.move_files
+
+    def move_first(source, names, target):
+        move_files(source, dict([min(names.items())]), target)
+
     with monkeypatch.context() as patch:
-        patch.setattr(Location, "move_files", lambda source, files, target: move_files(source, files[:1], target))
+        patch.setattr(Location, "move_files", move_first)
         zone.deliver(rows, "first")
     assert zone.read().count() == 2
     zone.deliver(rows, "first")

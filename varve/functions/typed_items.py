@@ -86,7 +86,7 @@ def encode_item(tags: Mapping[str, str]) -> Column:
 
 def _decode_value(typed: Column) -> Column:
     def between(start: str, end: str) -> Column:
-        return F.rtrim(F.substr(typed, F.lit(len(start) + 1)), F.lit(end))
+        return F.substr(typed, F.lit(len(start) + 1), F.length(typed) - len(start + end))
 
     return (
         F.when(typed.startswith('{"S":'), between('{"S":', "}"))

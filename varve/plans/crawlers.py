@@ -81,7 +81,7 @@ def crawl_json(folder: Location, table: str, state: Location) -> T.StructType:
 
     exact = _schema_of(seen.read()) if seen.exists() else T.StructType()
     if exact.fields:
-        declare_view(table, folder, _typed_lines(f"{table}_lines", exact))
+        declare_view(spark, table, _typed_lines(f"{table}_lines", exact))
     return _case_proof(exact)
 
 

@@ -48,6 +48,8 @@ def erase_deleted(lake: Lake, landing: Zone, deleted_before: datetime, more: Seq
         if ids.isEmpty():
             return
         side_by_side(lake.spark, *(partial(_erase, zone, ids, lake.entity) for zone in zones))
+    for table in lake.model_tables:
+        table.publish()
     receipts.upsert(pending.withColumn("erased_at", instant(utc_now())))
 
 

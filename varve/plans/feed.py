@@ -154,4 +154,4 @@ def _image() -> Column:
 def _json_line(entity: Entity) -> Column:
     """The record as one JSON object, with the payload's text spliced in so that it is nested, not quoted."""
     flat = F.to_json(F.struct(*RECORD_IDS, *(name for name in entity.envelope if name != entity.payload)))
-    return F.concat(F.rtrim(flat, F.lit("}")), F.lit(f',"{entity.payload}":'), entity.payload, F.lit("}"))
+    return F.concat(F.left(flat, F.length(flat) - 1), F.lit(f',"{entity.payload}":'), entity.payload, F.lit("}"))

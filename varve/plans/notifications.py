@@ -135,4 +135,4 @@ def _per_partition(files: DataFrame) -> DataFrame:
 def _register(rows: DataFrame, lake: Lake) -> None:
     zone = lake.parquet_zone()
     declare_table(lake.landing_table, zone.location, zone.schema, zone.partition_keys)
-    register_partitions(lake.landing_table, rows.select(*DATE_PARTS).distinct())
+    register_partitions(lake.spark, lake.landing_table, zone.folders_of(rows))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from varve.execution import spread
 from varve.plans.activity import fact_table
 from varve.plans.delivery import stored_line_counts
 from varve.plans.dimensions import type1_columns
@@ -19,6 +20,7 @@ from varve.plans.source_log import CHANGE_COLUMNS
 from varve.queries.common import (
     STAGING_COLUMNS,
     PlannedStop,
+    feed_records,
     history_result,
     lake_with_history,
     landing_rows,
@@ -84,7 +86,7 @@ def stream_feed_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     The job is stopped after its first batch has landed and before any model has it.
     """
     lake = new_lake(spark)
-    streams = arrivals(CHANGE_FEED, CHANGE_FEED.load(spark, data_dir), lake.root / "replay")
+    streams = arrivals(CHANGE_FEED, feed_records(spark, data_dir), lake.root / "replay")
     try:
         models.start_models_from_feed(next(streams), lake, on_step=stop_before("checks")).awaitTermination()
     except StreamingQueryException as error:
@@ -101,6 +103,6 @@ def stream_activity_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(source: Input, data_dir: str, lake: Lake, start: Callable[[DataFrame, Lake], StreamingQuery]) -> Lake:
-    for stream in arrivals(source, source.load(lake.spark, data_dir), lake.root / "replay"):
+    for stream in arrivals(source, spread(source.load(lake.spark, data_dir)), lake.root / "replay"):
         start(stream, lake).awaitTermination()
     return lake

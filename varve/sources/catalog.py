@@ -1,9 +1,9 @@
 """Entries in Spark's catalog: namespaces, external tables, their partitions, and views."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from varve.sources.locations import Location
@@ -26,6 +26,12 @@ def text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_one_of(expression: str, values: Iterable[str]) -> str:
+    """SQL for whether an expression equals any of the strings."""
+    listed = ", ".join(map(text_literal, sorted(values)))
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
 def declare_table(
     table: str,
     folder: Location,
@@ -33,36 +39,36 @@ def declare_table(
     partition_keys: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> None:
-    """Create an external table over ``folder``, with string partition keys, unless it exists."""
-    _declare_namespace(table, folder)
+    """Create an external table over ``folder``, with string partition keys, and its namespace, unless they exist."""
+    spark, home, namespace = folder.spark, folder.absolute(), table.rpartition(".")[0]
+    if spark.catalog.tableExists(table_identifier(table)):
+        return
+    if namespace:
+        location = text_literal(home.parent.path)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table_identifier(namespace)} LOCATION {location}")
     folder.make_folder()
     keys = ", ".join(f"{identifier(key)} string" for key in partition_keys)
     partitioning = f"PARTITIONED BY ({keys})" if keys else "OPTIONS (recursiveFileLookup true)"
-    folder.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table_identifier(table)} ({columns.toDDL()}) USING {file_format} "
-        f"{partitioning} LOCATION {text_literal(folder.absolute().path)}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table_identifier(table)} ({columns.toNullable().toDDL()}) USING {file_format} "
+        f"{partitioning} LOCATION {text_literal(home.path)}"
     )
 
 
-def declare_view(view: str, folder: Location, query: str) -> None:
-    """Point a view at ``query``, which reads the files in ``folder``."""
-    _declare_namespace(view, folder)
-    folder.spark.sql(f"CREATE OR REPLACE VIEW {table_identifier(view)} AS {query}")
+def declare_view(spark: SparkSession, view: str, query: str) -> None:
+    """Point a view at ``query``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {table_identifier(view)} AS {query}")
 
 
-def register_partitions(table: str, partitions: DataFrame) -> None:
-    """Add one partition per row, whose columns are the partition keys. Known partitions are no error."""
-    for some in batched(partitions.toLocalIterator(), PARTITIONS_PER_STATEMENT):
-        specs = " ".join(f"PARTITION ({_partition_spec(row.asDict())})" for row in some)
-        partitions.sparkSession.sql(f"ALTER TABLE {table_identifier(table)} ADD IF NOT EXISTS {specs}")
-
-
-def _declare_namespace(table: str, folder: Location) -> None:
-    namespace = table.rpartition(".")[0]
-    if namespace:
-        home = text_literal(folder.absolute().parent.path)
-        folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table_identifier(namespace)} LOCATION {home}")
+def register_partitions(spark: SparkSession, table: str, folders: Iterable[str]) -> None:
+    """Add a partition for each relative path such as ``year=2025/month=01``. Known partitions are no error."""
+    name = table_identifier(table)
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for some in batched(sorted(set(folders) - known), PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition_spec, some))}")
 
 
-def _partition_spec(values: dict[str, str]) -> str:
-    return ", ".join(f"{identifier(key)} = {text_literal(value)}" for key, value in values.items())
+def _partition_spec(folder: str) -> str:
+    levels = (level.split("=", 1) for level in folder.split("/"))
+    values = ", ".join(f"{identifier(key)} = {text_literal(value)}" for key, value in levels)
+    return f"PARTITION ({values})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -100,17 +100,17 @@ class Location:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def move_files(self, files: Collection[str], target: Location) -> None:
-        """Move files, whose names are unique, to the same relative paths below another folder."""
+    def move_files(self, names: Mapping[str, str], target: Location) -> None:
+        """Move files below this folder to free names below another; ``names`` maps old relative paths to new."""
 
         def move(file: str) -> None:
-            if not self._files.rename((self / file)._handle, (target / file)._handle):
+            if not self._files.rename((self / file)._handle, (target / names[file])._handle):
                 raise OSError(f"could not move {file} from {self.path} to {target.path}")
 
-        folders = {(target / file).parent for file in files}
+        folders = {(target / name).parent for name in names.values()}
         with ThreadPoolExecutor(_MOVES_AT_A_TIME) as pool:
             list(pool.map(lambda folder: self._files.mkdirs(folder._handle), folders))
-            list(pool.map(move, files))
+            list(pool.map(move, names))
 
     @contextmanager
     def claim(self) -> Iterator[bool]:

@@ -4,7 +4,7 @@ Spark cannot merge into plain Parquet, and overwriting a folder destroys it befo
 each change is an ordinary Spark write to a new folder, followed by a small version file that lists the
 folders making up the table. A run that stops earlier leaves the previous version in place::
 
-    <table>/data/write_id=<id>/stored_week=<monday>/part-*.parquet
+    <table>/write_id=<id>/stored_week=<monday>/part-*.parquet
     <table>/_versions/<number>.json
 
 A merge joins the keys of the stored and the incoming rows to find the files in which a row gives way. It writes
@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,14 @@ from varve.execution import cached
 from varve.functions.times import instant, week_start
 from varve.operators.joins import BROADCAST_BYTES, total_bytes
 from varve.operators.quality import require_schema
-from varve.sources.catalog import declare_view, identifier, text_literal
+from varve.sources.catalog import (
+    declare_table,
+    declare_view,
+    identifier,
+    is_one_of,
+    register_partitions,
+    table_identifier,
+)
 from varve.sources.literals import no_rows
 from varve.sources.locations import Location
 from varve.sources.versions import Version, VersionLog, folder_of
@@ -35,6 +43,8 @@ from varve.sources.zones import Zone
 MAX_FOLDERS_PER_WEEK = 24
 
 _WRITE, _WEEK = "write_id", "stored_week"
+# Spark applies a filter on either of these before it opens any file.
+_OWN_FOLDER = f"concat('{_WRITE}=', {_WRITE}, '/{_WEEK}=', {_WEEK})"
 _OWN_FILE = "substring_index(_metadata.file_path, '/', -3)"
 
 
@@ -150,28 +160,28 @@ class Table:
         base = self._stored()
         if base.dropped_files:
             self._commit(base, self._gathered(base, set(map(folder_of, base.dropped_files))))
-        return Zone(self._data, base.schema.toDDL(), (_WRITE, _WEEK))
+        return Zone(self.location, base.schema.toDDL(), (_WRITE, _WEEK))
 
     def superseded(self) -> list[str]:
         """The data folders and files that the latest version does not use, for the storage's retention to expire."""
         version = self._stored()
-        unused = set(self._data.glob(f"{_WRITE}=*/{_WEEK}=*")) - version.folders | version.dropped_files
-        return [(self._data / path).path for path in sorted(unused)]
+        unused = set(self.location.glob(f"{_WRITE}=*/{_WEEK}=*")) - version.folders | version.dropped_files
+        return [(self.location / path).path for path in sorted(unused)]
 
     def publish(self) -> None:
-        """Show the latest version in the catalog, as a view. Every write of a named table does this."""
-        version = self._stored()
-        if version.folders:
-            columns = ", ".join(map(identifier, version.schema.names))
-            folders = identifier((self._data.absolute() / ("{" + ",".join(sorted(version.folders)) + "}")).path)
-            query = f"SELECT {columns} FROM parquet.{folders} WHERE {_is_in_use(version)}"
-        else:
-            query = f"SELECT inline(CAST(array() AS array<struct<{version.schema.toNullable().toDDL()}>>))"
-        declare_view(self.name, self.location, query)
+        """Show the latest version in the catalog. Every write of a named table does this.
 
-    @property
-    def _data(self) -> Location:
-        return self.location / "data"
+        The name is a view that picks the version's folders from an external table over all of them, so that readers
+        of the catalog also see a change all at once. Each set of columns has an external table of its own.
+        """
+        spark, version = self.location.spark, self._stored()
+        files = f"{self.name}_files_{crc32(version.schema.simpleString().encode()):08x}"
+        declare_table(files, self.location, version.schema, (_WRITE, _WEEK))
+        register_partitions(spark, files, version.folders)
+        spark.catalog.refreshTable(table_identifier(files))
+        columns = ", ".join(map(identifier, version.schema.names))
+        in_use = f"{is_one_of(_OWN_FOLDER, version.folders)} AND NOT {is_one_of(_OWN_FILE, version.dropped_files)}"
+        declare_view(spark, self.name, f"SELECT {columns} FROM {table_identifier(files)} WHERE {in_use}")
 
     @property
     def _log(self) -> VersionLog:
@@ -199,11 +209,11 @@ class Table:
 
     def _scan(self, version: Version, paths: Iterable[str], since: datetime | None = None) -> DataFrame:
         """The rows of some folders and files from a time on, each with its ``_file``."""
-        spark, sources = self.location.spark, [(self._data / path).path for path in _since(paths, since)]
+        spark, sources = self.location.spark, [(self.location / path).path for path in _since(paths, since)]
         if not sources:
             return no_rows(spark, version.schema).withColumn("_file", F.lit(""))
         files = spark.read.load(sources, "parquet", version.schema, recursiveFileLookup=True)
-        rows = files.where(_is_in_use(version)).selectExpr("*", f"{_OWN_FILE} AS _file")
+        rows = files.selectExpr("*", f"{_OWN_FILE} AS _file").where(f"NOT {is_one_of('_file', version.dropped_files)}")
         return rows if since is None else rows.where(F.col(self.time) >= instant(since))
 
     def _write(self, rows: DataFrame, version: Version, regroup: bool = True) -> list[str]:
@@ -211,8 +221,8 @@ class Table:
         write = f"{_WRITE}=w{uuid.uuid4().hex[:16]}"
         filed = rows.select(*version.schema.names, self._week().alias(_WEEK))
         arranged = filed.hint("rebalance", _WEEK) if regroup else filed
-        arranged.write.partitionBy(_WEEK).parquet((self._data / write).path)
-        return self._data.glob(f"{write}/{_WEEK}=*")
+        arranged.write.partitionBy(_WEEK).parquet((self.location / write).path)
+        return self.location.glob(f"{write}/{_WEEK}=*")
 
     def _losers(self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]) -> DataFrame:
         """For each key that both sides have, the ``_file`` of the row that gives way."""
@@ -232,7 +242,7 @@ class Table:
                 return version
             dropped = version.dropped_files.union(touched)
             losses = Counter(map(folder_of, dropped))
-            retired = {folder for folder, lost in losses.items() if 2 * lost >= (self._data / folder).count("part-*")}
+            retired = {folder for folder, lost in losses.items() if 2 * lost >= (self.location / folder).count("part-*")}
             sources = {folder_of(file) if folder_of(file) in retired else file for file in touched} | retired
 
             are_few = size <= BROADCAST_BYTES
@@ -249,7 +259,7 @@ class Table:
         for week in _weeks_of(version.folders):
             of_week = _in_weeks(version.folders, [week])
             if len(of_week) > MAX_FOLDERS_PER_WEEK:
-                crowded += sorted(of_week, key=lambda folder: (self._data / folder).size())[: len(of_week) // 2 + 1]
+                crowded += sorted(of_week, key=lambda folder: (self.location / folder).size())[: len(of_week) // 2 + 1]
         return crowded
 
     def _commit(self, base: Version, draft: Version) -> None:
@@ -262,12 +272,6 @@ class Table:
             self.publish()
 
 
-def _is_in_use(version: Version) -> str:
-    """SQL for whether a row's file has not been dropped. Spark tests this before it opens the file."""
-    dropped = ", ".join(map(text_literal, sorted(version.dropped_files)))
-    return f"{_OWN_FILE} NOT IN ({dropped})" if dropped else "true"
-
-
 def _week_of(path: str) -> str:
     return path.split("/")[1].removeprefix(f"{_WEEK}=")
 

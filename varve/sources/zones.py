@@ -21,7 +21,7 @@ class Zone:
         location: The zone's root folder.
         columns: The declared columns of the files, as DDL.
         partition_keys: The names of the folder levels. Their values always read as text, zeros kept.
-        file_format: ``parquet``, ``json``, or ``text`` for one column stored line by line.
+        file_format: ``parquet``, or ``text`` for one column of JSON lines that are stored as they are.
     """
 
     location: Location
@@ -38,13 +38,6 @@ class Zone:
         """The rows of the whole zone, or of the files and folders at the given relative paths."""
         return self._read(self.schema, paths)
 
-    def read_undeclared(self, paths: Sequence[str]) -> DataFrame:
-        """Like ``read``, with every column that any of the Parquet files has, declared or not."""
-        if self.file_format != "parquet" or not paths:
-            return self.read(paths)
-        reader = self.location.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        return self._read(reader.parquet(*((self.location / path).path for path in paths)).schema, paths)
-
     def file_sizes(self) -> DataFrame:
         """One row per file, with its ``path``, its ``length`` in bytes and its partition; no file is opened."""
         listing = "path string, modificationTime timestamp, length bigint, content binary"
@@ -67,19 +60,20 @@ class Zone:
         Returns:
             The relative paths of the delivery's files.
         """
-        desk = self.location / "_deliveries" / delivery
-        receipt, data_files = desk / "receipt.json", "*=*/" * len(self.partition_keys) + "[^._]*"
+        workspace = self.location / "_deliveries" / delivery
+        receipt, data_files = workspace / "receipt.json", "*=*/" * len(self.partition_keys) + "part-*"
         if receipt.exists():
             written = json.loads(receipt.read_text())
-            attempt, files = desk / written["attempt"], written["files"]
+            attempt, files = workspace / written["attempt"], written["files"]
             waiting = attempt.glob(data_files)
         else:
-            attempt = desk / uuid.uuid4().hex
+            attempt = workspace / uuid.uuid4().hex
             writer = self._writer(self.by_partition(rows.select(*self.schema.names, *self.partition_keys)))
             writer.option("maxRecordsPerFile", rows_per_file).save(attempt.path)
-            files = waiting = attempt.glob(data_files)
+            waiting = attempt.glob(data_files)
+            files = list(map(_delivered_name, waiting))
             receipt.publish_text(json.dumps({"attempt": attempt.name, "files": files}))
-        attempt.move_files(waiting, self.location)
+        attempt.move_files({file: _delivered_name(file) for file in waiting}, self.location)
         return files
 
     def by_partition(self, rows: DataFrame) -> DataFrame:
@@ -109,7 +103,7 @@ class Zone:
         """
         if not folders:
             return
-        rows = self.read_undeclared(folders)
+        rows = self._read_undeclared(folders)
         rows = keep(rows).select(rows.columns) if keep else rows
         with self._safety_copy.holding(rows) as saved:
             (self._safety_copy / "_swapping").publish_text(json.dumps(list(folders)))
@@ -138,6 +132,13 @@ class Zone:
     def _writer(self, rows: DataFrame):
         return rows.write.format(self.file_format).partitionBy(*self.partition_keys)
 
+    def _read_undeclared(self, paths: Sequence[str]) -> DataFrame:
+        """Like ``read``, with every column that any of the Parquet files has, declared or not."""
+        if self.file_format != "parquet":
+            return self.read(paths)
+        reader = self.location.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return self._read(reader.parquet(*((self.location / path).path for path in paths)).schema, paths)
+
     def _read(self, columns: StructType, paths: Iterable[str] | None) -> DataFrame:
         reader = self.location.spark.read.format(self.file_format)
         sources = [self.location.path] if paths is None else [(self.location / path).path for path in paths]
@@ -146,3 +147,8 @@ class Zone:
             return reader.load([], schema=columns).withColumns(no_partition)
         schema = StructType([*columns, *(StructField(key, StringType()) for key in self.partition_keys)])
         return reader.load(sources, schema=schema, basePath=self.location.path)
+
+
+def _delivered_name(file: str) -> str:
+    """JSON lines pass through Spark's text writer, which would leave them with its own extension."""
+    return file.replace(".txt", ".json")
