@@ -52,6 +52,8 @@ def test_failed_checks_give_exit_status_1(varve, lake, source, capsys):
     assert varve("models", "--source", source, "--strict") == 1
     assert varve("models", "--source", source) == 0
     assert_same_rows(lake.staging.read().select("file_path"), [("file-1",)])
+    assert varve("replay", "--source", source) == 0
+    assert lake.staging.read().count() == 2
     assert varve("check") == 0
     lake.staging.replace(lake.staging.read().union(lake.staging.read()))
     assert varve("check") == 1

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, tuples
+from tests.helpers import assert_same_rows, day, landed, landing, tuples
 from varve.functions.times import instant
 from varve.plans.deletion_risk import backtest
+from varve.plans.dimensions import type2_rows
+from varve.plans.staging import staged_changes
 from varve.queries.common import user_history
 
 
@@ -29,3 +31,14 @@ def test_model_keeps_up_with_the_baseline_and_never_sees_the_future(spark, test_
 def test_cuts_closer_than_the_horizon_are_refused(spark, folder):
     with pytest.raises(ValueError, match="14 days"):
         backtest(spark.range(0), day(6), day(19), folder)
+
+
+@pytest.mark.parametrize("deleted", [0, 20, 40], ids=["none", "one_partner", "all"])
+def test_history_that_decides_the_label_by_itself_still_gives_risks(spark, folder, deleted):
+    joins = [landed(n, f"user-{n}", 1 if n < 40 else 10, partner=n // 20 % 2) for n in range(80)]
+    deletes = [landed(100 + n, f"user-{n}", 7, kind="D") for n in range(deleted)]
+    history = type2_rows(staged_changes(landing(spark, *joins, *deletes)))
+    newcomers = backtest(history, day(6), day(20), folder).scores.where("idle_days = 10")
+    risks = dict(tuples(newcomers.select("partner_id", "risk")))
+    assert 0 <= risks[1] <= risks[0] <= 1
+    assert (risks[1] < risks[0]) == (deleted == 20)

@@ -76,15 +76,20 @@ def test_backfilled_attribute_is_kept_by_later_runs(spark, lake):
 def test_replay_moves_rows_from_the_quarantine_to_staging_once(spark, lake):
     iso_stamped = (3, "b", "U", "2025-01-02T00:00:00Z", '{"partner_id": 5}', "file-3", day(2))
     rows = landing(spark, landed(1, "a", 1), landed(2, "a", 1, partner="n/a"), iso_stamped, landed(4, None, 1))
-    refresh_staging(rows, lake, day(20), keep_arrival=True)
+    refresh_staging(rows, lake, day(20))
     with failure_in(Table, "delete"):
-        corrections.replay_quarantine(lake, day(21))
-    for on in (22, 23):
-        corrections.replay_quarantine(lake, day(on))
+        corrections.replay_quarantine(lake, rows, day(21))
+    assert lake.quarantine.read().count() == 3
+    for on in (21, 22):
+        corrections.replay_quarantine(lake, rows, day(on))
         staged = lake.staging.read().select("user_id", "partner_id", "loaded_at")
         assert_same_rows(staged, [("a", None, day(21)), ("b", 5, day(21))])
         assert_same_rows(lake.quarantine.read().select("landing_seq"), [(4,)])
 
+    run_models(rows, lake, models=["scd1"], full_refresh=True)
+    assert_same_rows(lake.scd1.read().select("user_id", "partner_id"), [("a", None), ("b", 5)])
+    assert not lake.scd2.exists()
+
 
 def test_stopped_erasure_is_finished_and_leaves_no_copy(spark, lake):
     due = [landed(1, "due", 1), landed(2, "due", 2, partner="n/a"), landed(3, "due", 3, kind="D")]

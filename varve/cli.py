@@ -9,10 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from varve.functions.times import utc_now
 from varve.operators.quality import FailedTests, SchemaMismatch
 from varve.plans import crawlers, settings
 from varve.plans.compaction import compact_zone
-from varve.plans.corrections import repair_history
+from varve.plans.corrections import repair_history, replay_quarantine
 from varve.plans.delivery import deliver_lines
 from varve.plans.dimensions import Strategy
 from varve.plans.entity import USERS, Entity
@@ -20,7 +21,7 @@ from varve.plans.erasure import erase_deleted
 from varve.plans.feed import land_feed
 from varve.plans.lake import Lake
 from varve.plans.landing import open_landing
-from varve.plans.models import run_from_feed, run_models
+from varve.plans.models import MODELS, run_from_feed, run_models
 from varve.plans.notifications import LANDING_WATCH, Watch, refresh_catalog
 from varve.plans.sample_data import USER_IDS, sample_requests, sample_users
 from varve.plans.staging import InvalidRows, check_staging, high_water_mark
@@ -76,8 +77,21 @@ def models(lake: Lake, options: argparse.Namespace) -> None:
     """Build staging from a Parquet landing zone, test it, and build both dimensions."""
     mark = None if options.full_refresh else high_water_mark(lake.staging)
     landing = open_landing(Location(lake.spark, options.source), lake.entity, mark)
-    lake = replace(lake, entity=landing.entity)
-    run_models(landing.rows, lake, full_refresh=options.full_refresh, strict=options.strict, strategy=options.strategy)
+    run_models(
+        landing.rows,
+        replace(lake, entity=landing.entity),
+        models=options.select,
+        full_refresh=options.full_refresh,
+        strict=options.strict,
+        strategy=options.strategy,
+    )
+
+
+def replay(lake: Lake, options: argparse.Namespace) -> None:
+    """Try the quarantined rows of a landing zone again under lenient rules, and stage those that pass."""
+    landing = open_landing(Location(lake.spark, options.source), lake.entity)
+    outcomes = replay_quarantine(replace(lake, entity=landing.entity), landing.rows, utc_now())
+    log.info("replayed: %s", dict(outcomes.groupBy("outcome").count().collect()))
 
 
 def check(lake: Lake, options: argparse.Namespace) -> None:
@@ -167,7 +181,8 @@ _OPTIONS = {
     "--target": {"required": True, "help": "the lake's root folder"},
     "--json": {"action": "store_true", "help": "the source holds JSON lines rather than Parquet"},
     "--delivery": {"required": True, "help": "a name for this input; using it again adds no rows"},
-    "--full-refresh": {"action": "store_true", "help": "rebuild all tables, which brings in late rows"},
+    "--select": {"nargs": "+", "choices": MODELS, "default": MODELS, "help": "build only these tables"},
+    "--full-refresh": {"action": "store_true", "help": "rebuild the tables, which brings in late rows"},
     "--strict": {"action": "store_true", "help": "fail on an invalid row instead of quarantining it"},
     "--strategy": {"type": Strategy, "choices": list(Strategy), "default": Strategy.UPSERT},
     "--since": {"type": datetime.fromisoformat, "help": "test only the rows from this UTC time on"},
@@ -191,7 +206,8 @@ _OPTIONS = {
 _COMMANDS: dict[Callable[[Lake, argparse.Namespace], None], Sequence[str]] = {
     land: ["--source", "--json", "--delivery"],
     run: ["--source", "--json", "--delivery", "--full-refresh"],
-    models: ["--source", "--full-refresh", "--strict", "--strategy"],
+    models: ["--source", "--select", "--full-refresh", "--strict", "--strategy"],
+    replay: ["--source"],
     check: ["--since"],
     deliver: ["--source", "--delivery"],
     catalog: ["--source", "--event-source", "--bucket", "--key-prefix"],

@@ -14,7 +14,7 @@ from varve.operators.scd import latest_per_key
 from varve.plans.dimensions import type2_columns, type2_rows
 from varve.plans.entity import Attribute, Entity
 from varve.plans.lake import Lake
-from varve.plans.staging import change_id, check_rows, merge_staging, staged_changes, valid_changes
+from varve.plans.staging import change_id, check_rows, settle_ties, staged_changes, staging_rows, valid_changes
 
 
 def history_drift(lake: Lake, landing: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def roll_back_files(lake: Lake, landing: DataFrame, withdrawn: DataFrame, loaded
     with cached(withdrawn), cached(lookup_join(history, withdrawn, ["file_path"], "left_semi")) as lost:
         since = min(lost.agg(F.min("valid_from")).first()[0] or OPEN_END, OPEN_END)
 
-        slots = lost.select(entity.key, format_stamp(F.col("updated_at")).alias("processing_timestamp"))
-        rivals = lookup_join(landing, slots, slots.columns, "left_semi")
+        rivals = _landed_in_same_second(landing, lost, entity)
         heirs = staged_changes(lookup_join(rivals, withdrawn, ["file_path"], "left_anti"), entity)
 
         neighbours = lookup_join(lake.scd2.read(since), lost.select(entity.key).distinct(), [entity.key], "left_semi")
@@ -86,29 +85,27 @@ def backfill_attributes(lake: Lake, landing: DataFrame, attributes: Sequence[Att
         table.replace(rows.join(values, slot, "left").select(*rows.columns, *names))
 
 
-def replay_quarantine(lake: Lake, loaded_at: datetime) -> DataFrame:
+def replay_quarantine(lake: Lake, landing: DataFrame, loaded_at: datetime) -> DataFrame:
     """Try the quarantined rows again, now accepting ISO stamps and reading unusable attributes as null.
 
-    Rows that pass are merged into a staging table that keeps its arrival columns, and only then leave the
-    quarantine, so a stop in between loses none.
+    A row that passes is staged unless a valid landing row of the same key and second arrived later. Rows leave the
+    quarantine only after that, so a stop in between loses none. The dimensions get them at their next full refresh.
 
     Returns:
         Each row's ``outcome``: ``still_invalid``, ``superseded``, ``replaced`` or ``inserted``.
     """
     entity = lake.entity
-    slot, arrival = [entity.key, "updated_at"], F.struct(*entity.arrival)
+    slot, arrival, passes = [entity.key, "updated_at"], F.struct(*entity.arrival), F.isnull("failed_column")
     standard_stamp = iso_to_stamp(F.col("processing_timestamp"))
     restamped = lake.quarantine.read().drop("failed_column").withColumn("processing_timestamp", standard_stamp)
-    retried = checkpointed(check_rows(restamped, entity.leniently()))
-    passes = F.isnull("failed_column")
+    retried = checkpointed(check_rows(restamped, entity.leniently()).drop(entity.payload))
     passed = retried.where(passes)
 
-    best = passed.groupBy(*slot).agg(F.max(arrival).alias("best"))
-    staged = lake.staging.read_weeks(lake.staging.weeks_of(passed))
-    stored = staged.join(best, slot, "left_semi").select(*slot, arrival.alias("stored"))
-    contests = checkpointed(best.join(stored, slot, "left"))
-
-    merge_staging(passed.select(*entity.change_columns, *entity.arrival), lake, loaded_at)
+    rivals = valid_changes(_landed_in_same_second(landing, passed, entity), entity)
+    stored = rivals.groupBy(*slot).agg(F.max(arrival).alias("stored"))
+    best = checkpointed(settle_ties(passed, entity).join(stored, slot, "left"))
+    winners = best.where(F.isnull("stored") | (arrival > F.col("stored")))
+    lake.staging.upsert(staging_rows(winners, entity, loaded_at, keep_arrival=True).select(lake.staging.read().columns))
     lake.quarantine.delete(passed)
 
     outcome = (
@@ -117,14 +114,20 @@ def replay_quarantine(lake: Lake, loaded_at: datetime) -> DataFrame:
         .when(F.isnotnull("stored"), "replaced")
         .otherwise("inserted")
     )
-    judged = lookup_join(retried, contests, slot, "left").withColumn(entity.change_id, change_id(entity))
-    return judged.select(
+    judged = lookup_join(retried, best.select(*slot, arrival.alias("best"), "stored"), slot, "left")
+    return judged.withColumn(entity.change_id, change_id(entity)).select(
         *entity.arrival,
         outcome.alias("outcome"),
         *(F.when(passes, F.col(name)).alias(name) for name in (entity.change_id, *entity.attribute_names)),
     )
 
 
+def _landed_in_same_second(landing: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
+    """The landing rows that share key and time with one of the changes, found without parsing a payload."""
+    slots = changes.select(entity.key, format_stamp(F.col("updated_at")).alias("processing_timestamp")).distinct()
+    return lookup_join(landing, slots, slots.columns, "left_semi")
+
+
 def _other_columns(history: DataFrame, entity: Entity) -> list[str]:
     """What a stored type 2 table holds besides the dimension itself, such as ``loaded_at``."""
     return [name for name in history.columns if name not in type2_columns(entity)]

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,17 +65,16 @@ def train(users: DataFrame, folder: Location) -> None:
     examples = _with_features(users, folder).select("features", F.col("was_deleted").cast("double").alias("label"))
     # One neutral example of each label keeps the fit defined when the history has no deletes, or no users.
     neutral = literal_rows(users.sparkSession, [([0] * 3, 0), ([0] * 3, 1)], "features array<double>, label double")
-    training = examples.union(neutral).withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=0.001, tol=1e-9).fit(training)
+    with cached(examples.union(neutral).withColumn("features", array_to_vector("features"))) as training:
+        model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-9).fit(training)
     model.write().overwrite().save((folder / "regression").path)
 
 
 def score(users: DataFrame, folder: Location) -> DataFrame:
     """The users with the saved model's ``risk`` and, as ``baseline``, their partner's plain deletion rate."""
-    model = LogisticRegressionModel.load((folder / "regression").path)
+    model = GeneralizedLinearRegressionModel.load((folder / "regression").path)
     scored = model.transform(_with_features(users, folder).withColumn("features", array_to_vector("features")))
-    risk = F.round(vector_to_array("probability")[1], _RISK_DECIMALS)
-    return scored.select(*users.columns, risk.alias("risk"), "baseline")
+    return scored.select(*users.columns, F.round("prediction", _RISK_DECIMALS).alias("risk"), "baseline")
 
 
 def backtest(history: DataFrame, learn_at: datetime, score_at: datetime, folder: Location) -> Backtest:

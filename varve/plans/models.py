@@ -1,7 +1,7 @@
 """Running the models in the order of their dependencies: staging, its tests, then both dimensions."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -21,6 +21,8 @@ from varve.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+MODELS = ("staging", "scd1", "scd2")
+
 StepListener = Callable[[str], None]
 
 
@@ -33,6 +35,7 @@ def run_models(
     landing: DataFrame,
     lake: Lake,
     *,
+    models: Collection[str] = MODELS,
     full_refresh: bool = False,
     strict: bool = False,
     strategy: Strategy = Strategy.UPSERT,
@@ -47,7 +50,8 @@ def run_models(
     Args:
         landing: All landing rows so far.
         lake: Where the tables are. One that does not exist yet is created.
-        full_refresh: Rebuild all three tables, which also brings in rows that landed late.
+        models: The tables to build; the others are taken as they are.
+        full_refresh: Rebuild the tables, which also brings in rows that landed late.
         strict: Fail on an invalid landing row instead of quarantining it.
         strategy: How an incremental run stores type 2 versions.
         loaded_at: The time stored with every row written; now by default.
@@ -69,13 +73,15 @@ def run_models(
         else:
             extend_scd2(lake, loaded_at, strategy)
 
-    on_step("staging")
-    build_staging = refresh_staging if full_refresh else extend_staging
-    build_staging(landing, lake, loaded_at, strict)
+    if "staging" in models:
+        on_step("staging")
+        build_staging = refresh_staging if full_refresh else extend_staging
+        build_staging(landing, lake, loaded_at, strict)
     on_step("tests")
     # Whatever has reached a dimension passed the tests in an earlier run.
     check_staging(lake, since=None if full_refresh else high_water_mark(lake.scd1))
-    side_by_side(lake.spark, build_scd1, build_scd2)
+    builds = {"scd1": build_scd1, "scd2": build_scd2}
+    side_by_side(lake.spark, *(builds[model] for model in set(models) - {"staging"}))
 
 
 def run_from_feed(

@@ -91,9 +91,7 @@ def change_id(entity: Entity) -> Column:
     return hash_key(entity.key, format_stamp(F.col("updated_at"))).alias(entity.change_id)
 
 
-def staging_rows(
-    changes: DataFrame, entity: Entity, loaded_at: datetime, keep_arrival: bool = False
-) -> DataFrame:
+def staging_rows(changes: DataFrame, entity: Entity, loaded_at: datetime, keep_arrival: bool = False) -> DataFrame:
     """Settled changes in the columns of the staging table, checked against its contract."""
     arrival = entity.arrival if keep_arrival else ()
     rows = changes.select(change_id(entity), *entity.change_columns, instant(loaded_at).alias("loaded_at"), *arrival)
@@ -138,15 +136,10 @@ def quarantine_rejects(landing: DataFrame, lake: Lake, strict: bool = False) ->
     lake.quarantine.insert_new(rejects)
 
 
-def refresh_staging(
-    landing: DataFrame, lake: Lake, loaded_at: datetime, strict: bool = False, keep_arrival: bool = False
-) -> None:
-    """Replace staging and quarantine from the whole landing zone.
-
-    With ``keep_arrival`` the table also stores the arrival columns, as ``merge_staging`` needs.
-    """
+def refresh_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict: bool = False) -> None:
+    """Replace staging and quarantine from the whole landing zone."""
     with checked_landing(landing, lake.entity, strict) as checked:
-        rows = staging_rows(settle_ties(checked.changes, lake.entity), lake.entity, loaded_at, keep_arrival)
+        rows = staging_rows(settle_ties(checked.changes, lake.entity), lake.entity, loaded_at)
         side_by_side(
             lake.spark,
             lambda: lake.staging.replace(rows),

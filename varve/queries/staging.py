@@ -52,9 +52,9 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage everything, then replay the quarantine leniently; returns what became of each quarantined row."""
-    lake = new_lake(spark)
-    staging.refresh_staging(landing_rows(spark, data_dir), lake, utc_now(), keep_arrival=True)
-    return replay_quarantine(lake, utc_now())
+    lake, landing = new_lake(spark), landing_rows(spark, data_dir)
+    staging.refresh_staging(landing, lake, utc_now())
+    return replay_quarantine(lake, landing, utc_now())
 
 
 def staging_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

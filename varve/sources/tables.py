@@ -213,7 +213,8 @@ class Table:
         if not sources:
             return no_rows(spark, version.schema).withColumn("_file", F.lit(""))
         files = spark.read.load(sources, "parquet", version.schema, recursiveFileLookup=True)
-        rows = files.selectExpr("*", f"{_OWN_FILE} AS _file").where(f"NOT {is_one_of('_file', version.dropped_files)}")
+        is_dropped = is_one_of("_file", version.dropped_files)
+        rows = files.selectExpr("*", f"{_OWN_FILE} AS _file").where(f"NOT {is_dropped}")
         return rows if since is None else rows.where(F.col(self.time) >= instant(since))
 
     def _write(self, rows: DataFrame, version: Version, regroup: bool = True) -> list[str]:
@@ -242,7 +243,7 @@ class Table:
                 return version
             dropped = version.dropped_files.union(touched)
             losses = Counter(map(folder_of, dropped))
-            retired = {folder for folder, lost in losses.items() if 2 * lost >= (self.location / folder).count("part-*")}
+            retired = {folder for folder in losses if 2 * losses[folder] >= self.location.count(f"{folder}/part-*")}
             sources = {folder_of(file) if folder_of(file) in retired else file for file in touched} | retired
 
             are_few = size <= BROADCAST_BYTES

@@ -19,7 +19,7 @@ from varve.plans.entity import RECORD_IDS
 from varve.plans.feed import land_feed
 from varve.plans.lake import Lake
 from varve.plans.landing import with_file_lineage
-from varve.plans.models import StepListener, log_step
+from varve.plans.models import MODELS, StepListener, log_step
 from varve.plans.staging import checked_landing, merge_staging
 from varve.streaming.runner import start_stream
 
@@ -31,7 +31,7 @@ MERGES: Mapping[str, Callable[[DataFrame, Lake, datetime], None]] = {
 
 
 def merge_landing(
-    landing: DataFrame, lake: Lake, models: Sequence[str] = tuple(MERGES), on_step: StepListener = log_step
+    landing: DataFrame, lake: Lake, models: Sequence[str] = MODELS, on_step: StepListener = log_step
 ) -> None:
     """Type one batch of landing rows once, quarantine the invalid ones and merge the others into the models.
 
@@ -50,7 +50,7 @@ def merge_landing(
 
 
 def start_models(
-    landing: DataFrame, lake: Lake, continuous: bool = False, models: Sequence[str] = tuple(MERGES)
+    landing: DataFrame, lake: Lake, continuous: bool = False, models: Sequence[str] = MODELS
 ) -> StreamingQuery:
     """Keep some or all of ``staging``, ``scd1`` and ``scd2`` current from a stream of landing rows."""
     progress = lake.progress("-".join(models))
