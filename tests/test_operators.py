@@ -9,13 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_same_rows, day, frame, plan_of, tuples
+from tests.helpers import assert_same_rows, day, frame, plan_of, setting, tuples
 from varve.functions.times import OPEN_END
 from varve.operators import quality, scd, sequences
 from varve.operators.as_of import as_of_join
 from varve.operators.differences import compare_tables
 from varve.operators.documents import path_profile
-from varve.operators.joins import lookup_join
+from varve.operators.joins import BROADCAST_SETTING, lookup_join
 from varve.operators.pointers import follow_pointers
 from varve.operators.slices import slice_hot_keys
 
@@ -111,9 +111,10 @@ def test_as_of_join_equals_a_join_on_the_interval(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize(("limit", "strategy"), [(10**9, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_lookup_is_broadcast_only_if_it_fits(skewed, how, limit, strategy):
+def test_lookup_is_broadcast_only_if_it_fits(spark, skewed, how, limit, strategy):
     lookup = skewed.where("id < 3000").groupBy("key").count()
-    joined = lookup_join(skewed, lookup, ["key"], how, broadcast_bytes=limit)
+    with setting(spark, BROADCAST_SETTING, limit):
+        joined = lookup_join(skewed, lookup, ["key"], how)
     assert strategy in plan_of(joined)
     assert_same_rows(joined, skewed.join(lookup, "key", how))
 
@@ -121,8 +122,9 @@ def test_lookup_is_broadcast_only_if_it_fits(skewed, how, limit, strategy):
 def test_large_lookup_spreads_a_hot_key_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(BROADCAST_SETTING, 0)
     rows = session.range(0, 8000, numPartitions=8).select(F.greatest("id", F.lit(7000)).alias("id"))
-    joined = lookup_join(rows, session.range(8000), ["id"], "inner", broadcast_bytes=0)
+    joined = lookup_join(rows, session.range(8000), ["id"], "inner")
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, day, failure_in, frame, setting, tuples
+from varve.operators.joins import BROADCAST_SETTING
 from varve.operators.quality import SchemaMismatch
 from varve.sources import tables
 from varve.sources.locations import Location
@@ -38,11 +39,11 @@ def test_missing_table_is_not_an_empty_one(spark, lake, rows):
     assert spark.table(table.name).isEmpty()
 
 
-@pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0])
-def test_upsert_rewrites_only_the_weeks_that_lose_a_row(spark, table, rows, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_upsert_rewrites_only_the_weeks_that_lose_a_row(spark, table, rows, broadcast_bytes):
     before, moved, undated = table.read(), ("a", day(22), 0), ("d", None, 0)
-    table.upsert(rows(moved, undated))
+    with setting(spark, BROADCAST_SETTING, broadcast_bytes):
+        table.upsert(rows(moved, undated))
     assert_same_rows(table.read(), [moved, B, C, undated])
     assert_same_rows(spark.table(table.name), table.read())
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 2

@@ -2,31 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.execution import shuffle_partitions
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.varve.broadcastBytes"
 
+_DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 _BYTES_PER_FIELD = 24
 _HOT_KEYS = 1000
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join in which no task gets a whole hot key.
 
-    ``lookup`` is measured first, so it should be stored or cached. If it fits ``broadcast_bytes`` it is
+    ``lookup`` is measured first, so it should be stored or cached. If it fits the ``broadcast_limit`` it is
     broadcast, and ``rows`` are not shuffled at all. Otherwise the frequent keys of ``rows`` are salted: their
     rows are spread over all tasks, and their single lookup row is repeated for each.
     """
-    if lookup.agg(total_bytes(lookup)).first()[0] <= broadcast_bytes:
+    if lookup.agg(total_bytes(lookup)).first()[0] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
 
     salts = shuffle_partitions(rows)
@@ -38,6 +33,11 @@ def lookup_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The ``total_bytes`` up to which rows are broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate over ``rows``: about how much memory they take in a broadcast."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))

@@ -17,10 +17,11 @@ from varve.execution import shuffle_partitions
 
 # The cuts travel with the plan, so their number has a fixed bound.
 MAX_CUTS = 16_384
+# Only one row in this many takes part in the draw, which keeps it cheap.
+ROWS_PER_CANDIDATE = 256
 
 _DRAWS_PER_TASK = 16
 _DRAWS_OF_A_HOT_KEY = 3
-_ROWS_PER_CANDIDATE = 256
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -99,7 +100,7 @@ def slice_hot_keys(
             down to where these columns come from, so whatever is computed above runs on few rows.
     """
     cut = F.struct(_tuple(*keys, *order).alias("place"), _tuple(*keys).alias("key"), F.struct(*remember).alias("row"))
-    is_candidate = F.xxhash64(*(draw_by or order)).between(0, 2**64 // _ROWS_PER_CANDIDATE - 1)
+    is_candidate = F.xxhash64(*(draw_by or order)).between(0, 2**64 // ROWS_PER_CANDIDATE - 1)
     candidates = rows.where(is_candidate).select(F.xxhash64(*keys, *order, F.lit("lot")).alias("lot"), cut.alias("cut"))
 
     # One row is drawn from each of a fixed number of groups, so no task and no result grows with the rows.

@@ -40,8 +40,9 @@ def append_facts(activity: DataFrame, lake: Lake) -> None:
     key = lake.entity.key
     with cached(activity.groupBy(key).agg(F.min("occurred_at").alias("oldest"))) as actors:
         since = min(actors.agg(F.min("oldest")).first()[0] or OPEN_END, OPEN_END)
-        history = lookup_join(lake.scd2.read(since), actors, [key], "inner").where("is_current or valid_to > oldest")
-        fact_table(lake).insert_new(activity_facts(activity, history, lake.entity))
+        of_actors = lookup_join(lake.scd2.read(since).drop("file_path"), actors, [key], "inner")
+        with cached(of_actors.where("is_current or valid_to > oldest")) as history:
+            fact_table(lake).insert_new(activity_facts(activity, history, lake.entity))
 
 
 def weekly_by_partner(facts: DataFrame, users: DataFrame) -> DataFrame:

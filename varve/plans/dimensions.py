@@ -137,8 +137,8 @@ def merge_scd2(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
             return
         since = min(oldest, OPEN_END)
         of_changed_keys = lookup_join(table.read(since), changed_keys, [entity.key], "inner")
-        stored = of_changed_keys.where("is_current or valid_to > oldest")
-        table.upsert(_reworked_versions(stored, changes, entity, loaded_at), since=since)
+        with cached(of_changed_keys.where("is_current or valid_to > oldest").drop(entity.scd2_id)) as stored:
+            table.upsert(_reworked_versions(stored, changes, entity, loaded_at), since=since)
 
 
 def merge_mirror(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from varve.execution import cached
 from varve.functions.times import instant, week_start
-from varve.operators.joins import BROADCAST_BYTES, total_bytes
+from varve.operators.joins import broadcast_limit, total_bytes
 from varve.operators.quality import require_schema
 from varve.sources.catalog import (
     declare_table,
@@ -246,7 +246,7 @@ class Table:
             retired = {folder for folder in losses if 2 * losses[folder] >= self.location.count(f"{folder}/part-*")}
             sources = {folder_of(file) if folder_of(file) in retired else file for file in touched} | retired
 
-            are_few = size <= BROADCAST_BYTES
+            are_few = size <= broadcast_limit(self.location.spark)
             rest = self._scan(version, sources).join(F.broadcast(gone) if are_few else gone, gone.columns, "left_anti")
             written = self._write(rest, version, regroup=not are_few)
         return replace(version, dropped_files=dropped).adding(written, instead_of=retired)
