@@ -46,6 +46,14 @@ def test_models_run_over_files_that_hold_only_envelopes(varve, lake, source):
     assert lake.scd1.read().count() == 3
 
 
+def test_streamed_models_keep_the_late_rows_of_such_files(varve, lake, source):
+    for name, row in (("first", landed(1, "a", 2)), ("late", landed(2, "a", 1))):
+        pq.write_table(arrow_table(USER_LANDING.schema, [row]).select(lake.entity.envelope), source / name)
+        assert varve("stream", "models", "--source", source) == 0
+    versions = lake.scd2.read().selectExpr("valid_from", "is_current", "substring_index(file_path, '/', -1)")
+    assert_same_rows(versions, [(day(1), False, "late"), (day(2), True, "first")])
+
+
 def test_failed_checks_give_exit_status_1(varve, lake, source, capsys):
     rows = [landed(1, "a", 1), landed(2, "b", 1, partner="n/a")]
     pq.write_table(arrow_table(USER_LANDING.schema, rows), source / "rows.parquet")

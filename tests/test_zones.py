@@ -91,8 +91,10 @@ def test_compaction_that_stopped_in_mid_swap_neither_loses_nor_doubles(zone, row
     zone.deliver(rows, "second")
     with failure_in(Zone, "overwrite_partitions"):
         compact_zone(zone)
+    assert not zone.superseded()
     if rows_left == "none":
         rows.select("text").limit(0).write.mode("overwrite").parquet((zone.location / "day=01").path)
     compact_zone(zone)
     assert_same_rows(zone.read(), ROWS * 2)
     assert len(data_files(zone.location)) == 2
+    assert len(zone.superseded()) == 1

@@ -128,9 +128,11 @@ def stream(lake: Lake, options: argparse.Namespace) -> None:
         raise SystemExit("only the change feed can be streamed from JSON files")
     if options.json:
         rows = change_feed_from_lines(reader.text(options.source))
+    elif source is USER_LANDING:
+        landing = open_landing(Location(lake.spark, options.source), lake.entity, reader=reader)
+        rows, lake = landing.rows, replace(lake, entity=landing.entity)
     else:
-        schema = lake.entity.landing_ddl if source is USER_LANDING else source.schema
-        rows = reader.schema(schema).parquet(options.source)
+        rows = reader.schema(source.schema).parquet(options.source)
     start(rows, lake, options.continuous).awaitTermination()
 
 
@@ -163,9 +165,9 @@ def erase(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def superseded(lake: Lake, options: argparse.Namespace) -> None:
-    """Print the data folders and files that the model tables no longer use."""
-    for table in lake.model_tables:
-        for path in table.superseded():
+    """Print the data folders and files that the Parquet zone and the model tables no longer use."""
+    for store in (lake.parquet_zone(), *lake.model_tables):
+        for path in store.superseded():
             print(path)
 
 

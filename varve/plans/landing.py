@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from varve.functions.times import instant, without_zone
 from varve.plans.entity import LINE_IDS, RECORD_IDS, Entity
@@ -30,7 +31,9 @@ def with_file_lineage(zone_rows: DataFrame) -> DataFrame:
     return zone_rows.select("*", F.col("_metadata.file_path"), landed_at.alias("landed_at"))
 
 
-def open_landing(folder: Location, entity: Entity, mark: datetime | None = None) -> Landing:
+def open_landing(
+    folder: Location, entity: Entity, mark: datetime | None = None, reader: DataStreamReader | None = None
+) -> Landing:
     """The envelopes in a Parquet file, or in all files below a folder.
 
     Files need hold no more than the four envelope fields. Unless the rows carry ids, they count as having arrived
@@ -40,15 +43,16 @@ def open_landing(folder: Location, entity: Entity, mark: datetime | None = None)
         folder: The landing zone.
         entity: What has landed there.
         mark: If given, files written too long before this time to hold a newer stamp are not opened.
+        reader: If given, the rows are a stream from this reader. The zone must already hold a file.
     """
-    reader = folder.spark.read.option("recursiveFileLookup", True)
-    stored = set(reader.parquet(folder.path).columns)
+    stored = set(folder.spark.read.parquet(folder.path, recursiveFileLookup=True).columns)
+    files = (reader or folder.spark.read).option("recursiveFileLookup", True)
     ids = next((ids for ids in (entity.arrival, RECORD_IDS, LINE_IDS) if stored.issuperset(ids)), ())
     ordered = replace(entity, arrival=ids or _PLACE_IN_FILES)
     if ids and stored.issuperset(["file_path", "landed_at"]):
-        return Landing(reader.schema(ordered.landing_ddl).parquet(folder.path), ordered)
+        return Landing(files.schema(ordered.landing_ddl).parquet(folder.path), ordered)
 
-    rows = with_file_lineage(reader.schema(entity.envelope_ddl(ids)).parquet(folder.path))
+    rows = with_file_lineage(files.schema(entity.envelope_ddl(ids)).parquet(folder.path))
     if mark is not None:
         rows = rows.where(F.col("landed_at") >= instant(mark) - MAX_CLOCK_SKEW)
     if not ids:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -129,11 +129,12 @@ class Location:
         yield False
 
     @contextmanager
-    def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Save the rows here and yield them as stored. The copy is removed unless the block fails."""
-        rows.write.mode("overwrite").parquet(self.path)
-        yield self.spark.read.schema(rows.schema).parquet(self.path)
-        self._files.delete(self._handle, True)
+    def scratch_folder(self) -> Iterator[Location]:
+        """Make a new folder below this one for the length of the block. It is left behind only if the block fails."""
+        folder = self / uuid.uuid4().hex
+        folder.make_folder()
+        yield folder
+        self._files.delete(folder._handle, True)
 
     def _files_below(self, folder) -> Iterator[str]:
         for status in self._files.listStatus(folder):

@@ -160,13 +160,13 @@ class Table:
         base = self._stored()
         if base.dropped_files:
             self._commit(base, self._gathered(base, set(map(folder_of, base.dropped_files))))
-        return Zone(self.location, base.schema.toDDL(), (_WRITE, _WEEK))
+        return self._as_zone(base)
 
     def superseded(self) -> list[str]:
         """The data folders and files that the latest version does not use, for the storage's retention to expire."""
         version = self._stored()
         unused = set(self.location.glob(f"{_WRITE}=*/{_WEEK}=*")) - version.folders | version.dropped_files
-        return [(self.location / path).path for path in sorted(unused)]
+        return [(self.location / path).path for path in sorted(unused)] + self._as_zone(version).superseded()
 
     def publish(self) -> None:
         """Show the latest version in the catalog. Every write of a named table does this.
@@ -193,6 +193,9 @@ class Table:
             raise FileNotFoundError(f"no table has been stored at {self.location.path}")
         return version
 
+    def _as_zone(self, version: Version) -> Zone:
+        return Zone(self.location, version.schema.toDDL(), (_WRITE, _WEEK))
+
     def _base_for(self, rows: DataFrame) -> Version:
         """The version that ``rows`` are to change; refuses them unless they have exactly its columns."""
         base = self._log.latest() or Version(0, rows.schema)

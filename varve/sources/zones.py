@@ -5,13 +5,15 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.functions.times import DATE_PARTS
 from varve.sources.locations import Location
 
+_SAFETY_COPIES = "_rewrites"
+
 
 @dataclass(frozen=True)
 class Zone:
@@ -105,31 +107,37 @@ class Zone:
             return
         rows = self._read_undeclared(folders)
         rows = keep(rows).select(rows.columns) if keep else rows
-        with self._safety_copy.holding(rows) as saved:
-            (self._safety_copy / "_swapping").publish_text(json.dumps(list(folders)))
+        with (self.location / _SAFETY_COPIES).scratch_folder() as copy:
+            rows.write.parquet((copy / "rows").path)
+            saved = self.location.spark.read.schema(rows.schema).parquet((copy / "rows").path)
+            (copy / "swapping").publish_text(json.dumps(list(folders)))
             self.overwrite_partitions((arrange or self.by_partition)(saved))
+            # Spark overwrites only the partitions that still have rows.
             emptied = set(folders).difference(self.folders_of(saved)) if keep else ()
             nothing = saved.drop(*self.partition_keys).where("false")
             for folder in emptied:
                 nothing.write.format(self.file_format).mode("overwrite").save((self.location / folder).path)
-            (self._safety_copy / "_settled").publish_text("")
+            (copy / "settled").publish_text("")
 
     def recover(self) -> None:
-        """Put back whatever rows an interrupted ``rewrite`` took out. Its safety copy stays until the next one."""
-        swapping, settled = self._safety_copy / "_swapping", self._safety_copy / "_settled"
-        if not swapping.exists() or settled.exists():
-            return
-        saved = self.location.spark.read.parquet(self._safety_copy.path)
-        folders = [folder for folder in json.loads(swapping.read_text()) if (self.location / folder).exists()]
-        present = self._read(saved.drop(*self.partition_keys).schema, folders).select(saved.columns)
-        self._writer(self.by_partition(saved.exceptAll(present))).mode("append").save(self.location.path)
-        settled.publish_text("")
-
-    @property
-    def _safety_copy(self) -> Location:
-        return self.location / "_rewrite" / "rows"
-
-    def _writer(self, rows: DataFrame):
+        """Put back whatever rows an interrupted ``rewrite`` took out of the zone."""
+        for copy in self._safety_copies("swapping") - self._safety_copies("settled"):
+            saved = self.location.spark.read.parquet((copy / "rows").path)
+            swapped = json.loads((copy / "swapping").read_text())
+            folders = [folder for folder in swapped if (self.location / folder).exists()]
+            present = self._read(saved.drop(*self.partition_keys).schema, folders).select(saved.columns)
+            self._writer(self.by_partition(saved.exceptAll(present))).mode("append").save(self.location.path)
+            (copy / "settled").publish_text("")
+
+    def superseded(self) -> list[str]:
+        """The safety copies that interrupted rewrites left and ``recover`` does not need, for retention to expire."""
+        needed = self._safety_copies("swapping") - self._safety_copies("settled")
+        return sorted(copy.path for copy in self._safety_copies("rows") - needed)
+
+    def _safety_copies(self, holding: str) -> set[Location]:
+        return {(self.location / path).parent for path in self.location.glob(f"{_SAFETY_COPIES}/*/{holding}")}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).partitionBy(*self.partition_keys)
 
     def _read_undeclared(self, paths: Sequence[str]) -> DataFrame:
