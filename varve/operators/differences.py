@@ -11,9 +11,7 @@ from varve.functions.keys import hash_key
 from varve.operators.joins import lookup_join
 
 
-def compare_tables(
-    actual: DataFrame, expected: DataFrame, key: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def compare_tables(actual: DataFrame, expected: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per unique ``key`` on which the tables disagree.
 
     ``status`` is ``missing`` or ``extra`` if ``actual`` lacks or alone has the key, else ``different``, and

@@ -4,7 +4,7 @@ Type 1 keeps each key's latest row. Type 2 keeps every row as a version that hol
 not including, ``valid_to``; the last one stays open until ``OPEN_END`` and is marked ``is_current``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -118,7 +118,9 @@ def audit_history(
     return per_key.where("current_rows != 1 or repeated_ids + overlap_count + gap_count > 0")
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals, pick) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[Column], pick: Callable[..., Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     rank = F.struct(*order)
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), rank).alias("_row"), *totals)

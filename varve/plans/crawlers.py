@@ -27,7 +27,7 @@ _SCALAR_TYPES = (
     ({"boolean"}, T.BooleanType()),
     ({"integer"}, T.LongType()),
     ({"integer", "long_integer"}, T.DecimalType(38, 0)),
-    ({"integer", "long_integer", "float"}, T.DoubleType()),
+    ({"integer", "float"}, T.DoubleType()),
 )
 
 

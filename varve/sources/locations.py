@@ -10,11 +10,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _MOVES_AT_A_TIME = 8
 
 
@@ -136,7 +138,7 @@ class Location:
         yield folder
         self._files.delete(folder._handle, True)
 
-    def _files_below(self, folder) -> Iterator[str]:
+    def _files_below(self, folder: JavaObject) -> Iterator[str]:
         for status in self._files.listStatus(folder):
             entry = status.getPath()
             name = entry.getName()
@@ -147,15 +149,12 @@ class Location:
             else:
                 yield name
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
-
     @cached_property
-    def _handle(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
+    def _handle(self) -> JavaObject:
+        return getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
 
     @cached_property
-    def _files(self):
+    def _files(self) -> JavaObject:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
