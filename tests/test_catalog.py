@@ -87,8 +87,8 @@ def test_crawl_refuses_a_column_that_changed_its_type(spark, lake):
 
 def test_json_schema_is_inferred_and_widens_with_new_files(spark, lake):
     folder, table = lake.root / "files", f"{lake.prefix}landing.files"
-    # The second line is cut off for the test.
-    (folder / "1.json").publish_text('{"id": 1, "tags": ["x"], "site": {"town": "A"}, "mixed": 1}\n{"id": ')
+    # The second and third lines are damaged for the test.
+    (folder / "1.json").publish_text('{"id": 1, "tags": ["x"], "site": {"town": "A"}, "mixed": 1}\n{"id": \n{} x')
     first = crawlers.crawl_json(folder, table, lake.root / "state")
     assert_same_rows(spark.table(table).select("id", "tags", "site.town"), [(1, ["x"], "A")])
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, failure_in, frame, setting, tuples
+from tests.helpers import assert_same_rows, day, failure_in, frame, plan_of, setting, tuples
 from varve.operators.joins import BROADCAST_SETTING
 from varve.operators.quality import SchemaMismatch
 from varve.sources import tables
@@ -94,8 +94,9 @@ def test_rows_are_deleted_alone_or_along_with_an_upsert(table, rows):
     assert_same_rows(table.read(), [("a", day(1), 2)])
 
 
-def test_reading_from_a_time_opens_no_earlier_week(table):
+def test_reading_from_a_time_opens_no_earlier_week_and_skips_earlier_days(table):
     recent = table.read(since=day(9))
+    assert "GreaterThanOrEqual(stored_day,2025-01-09)" in plan_of(recent)
     assert_same_rows(recent, [C])
     assert len(recent.inputFiles()) == 2
 

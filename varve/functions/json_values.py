@@ -38,6 +38,12 @@ def parse_strict(text: Column) -> Column:
     return F.get(pair, F.when(F.get(pair, 1).try_cast("string") == _SEAL, 0))
 
 
+def parse_strict_sql(text: str) -> str:
+    """``parse_strict`` as SQL, for the definition of a view."""
+    pair = f"try_cast(try_parse_json(concat('[', {text}, ',\"{_SEAL}\"]')) AS array<variant>)"
+    return f"get({pair}, CASE WHEN try_cast(get({pair}, 1) AS string) = '{_SEAL}' THEN 0 END)"
+
+
 def parse_object(text: Column) -> Column:
     """The one JSON object that ``text`` holds; null if it holds anything else."""
     return parse_strict(F.when(opens_object(text), text))

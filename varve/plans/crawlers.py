@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from varve.functions.json_values import exact_type, is_integer
+from varve.functions.json_values import exact_type, is_integer, parse_strict_sql
 from varve.operators.documents import path_profile
 from varve.operators.quality import require_schema
 from varve.sources.catalog import declare_table, declare_view, identifier, table_identifier
@@ -147,7 +147,7 @@ def _schema_of(profile: DataFrame) -> T.StructType:
 def _typed_lines(lines_table: str, exact: T.StructType) -> str:
     """SQL that picks members by their exact names, and then renames them by position."""
     return (
-        f"SELECT record.* FROM (SELECT CAST(try_cast(try_parse_json(value) AS {_ddl(exact)}) "
+        f"SELECT record.* FROM (SELECT CAST(try_cast({parse_strict_sql('value')} AS {_ddl(exact)}) "
         f"AS {_ddl(_case_proof(exact))}) AS record FROM {table_identifier(lines_table)}) WHERE record IS NOT NULL"
     )
 

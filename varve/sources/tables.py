@@ -21,6 +21,7 @@ from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varve.execution import cached
 from varve.functions.times import instant, week_start
@@ -43,6 +44,8 @@ from varve.sources.zones import Zone
 MAX_FOLDERS_PER_WEEK = 24
 
 _WRITE, _WEEK = "write_id", "stored_week"
+# Spark skips row groups by a date but not by a zoneless time, so the files also hold each row's day.
+_DAY = "stored_day"
 # Spark applies a filter on either of these before it opens any file.
 _OWN_FOLDER = f"concat('{_WRITE}=', {_WRITE}, '/{_WEEK}=', {_WEEK})"
 _OWN_FILE = "substring_index(_metadata.file_path, '/', -3)"
@@ -202,9 +205,11 @@ class Table:
         require_schema(rows.schema, base.schema, self.name or self.location.path)
         return base
 
+    def _day(self) -> Column:
+        return (F.col(self.time) if self.time else F.lit(None)).cast("date")
+
     def _week(self) -> Column:
-        monday = week_start(F.col(self.time)) if self.time else F.lit(None)
-        return F.coalesce(monday.cast("string"), F.lit(date.min.isoformat()))
+        return F.coalesce(week_start(self._day()).cast("string"), F.lit(date.min.isoformat()))
 
     def _rival_folders(self, base: Version, added: Collection[str]) -> Collection[str]:
         """The stored folders that could share a key with the added ones."""
@@ -215,15 +220,17 @@ class Table:
         spark, sources = self.location.spark, [(self.location / path).path for path in _since(paths, since)]
         if not sources:
             return no_rows(spark, version.schema).withColumn("_file", F.lit(""))
-        files = spark.read.load(sources, "parquet", version.schema, recursiveFileLookup=True)
+        schema = StructType([*version.schema]).add(_DAY, "date")
+        rows = spark.read.load(sources, "parquet", schema, recursiveFileLookup=True)
+        if since is not None:
+            rows = rows.where((F.col(_DAY) >= instant(since).cast("date")) & (F.col(self.time) >= instant(since)))
         is_dropped = is_one_of("_file", version.dropped_files)
-        rows = files.selectExpr("*", f"{_OWN_FILE} AS _file").where(f"NOT {is_dropped}")
-        return rows if since is None else rows.where(F.col(self.time) >= instant(since))
+        return rows.selectExpr(f"* EXCEPT ({_DAY})", f"{_OWN_FILE} AS _file").where(f"NOT {is_dropped}")
 
     def _write(self, rows: DataFrame, version: Version, regroup: bool = True) -> list[str]:
         """Write the rows, in the version's columns, to new folders that no version lists yet; returns their names."""
         write = f"{_WRITE}=w{uuid.uuid4().hex[:16]}"
-        filed = rows.select(*version.schema.names, self._week().alias(_WEEK))
+        filed = rows.select(*version.schema.names, self._day().alias(_DAY), self._week().alias(_WEEK))
         arranged = filed.hint("rebalance", _WEEK) if regroup else filed
         arranged.write.partitionBy(_WEEK).parquet((self.location / write).path)
         return self.location.glob(f"{write}/{_WEEK}=*")

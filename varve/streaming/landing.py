@@ -59,6 +59,7 @@ def start_change_rates(feed: DataFrame, lake: Lake, continuous: bool = False) ->
     """Keep the hourly figures current.
 
     There is no watermark, so that a late record still counts in its own hour; the state is three rows an hour.
+    Spark keeps one state store per shuffle partition, so start this stream in a session that has few.
     """
     updated, progress = hourly_change_rates(feed), lake.progress("change_rates")
     return start_stream(updated, lambda hours, _: change_rates(lake).upsert(hours), progress, continuous, "update")
