@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import (
@@ -181,6 +182,24 @@ def test_late_changes_are_slotted_into_history(spark, lake):
     )
 
 
+def test_merge_survives_losing_all_cached_blocks_and_shuffle_output(spark, lake, monkeypatch):
+    cluster, write, lost = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet, []
+
+    def write_after_a_loss(*args):
+        cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+        for cache in list(spark._jsc.getPersistentRDDs()):
+            cluster.blockManager().master().removeRdd(cache, True)
+            lost.append(cache)
+        write(*args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+    for rows in ([landed(1, "a", 1), landed(2, "a", 3)], [landed(3, "a", 2)]):
+        dimensions.merge_scd2(staging.valid_changes(landing(spark, *rows)), lake, day(20))
+    assert lost
+    expected = [(day(1), day(2)), (day(2), day(3)), (day(3), OPEN_END)]
+    assert_same_rows(history(lake).select("valid_from", "valid_to"), expected)
+
+
 def test_mirror_remembers_deletes(spark, lake):
     deletes = [landed(1, "gone", 5, kind="D"), landed(2, "back", 5, kind="D")]
     for rows in (deletes, [landed(3, "gone", 4), landed(4, "back", 6)], deletes):

@@ -168,7 +168,8 @@ class Table:
     def superseded(self) -> list[str]:
         """The data folders and files that the latest version does not use, for the storage's retention to expire."""
         version = self._stored()
-        unused = set(self.location.glob(f"{_WRITE}=*/{_WEEK}=*")) - version.folders | version.dropped_files
+        finished, abandoned = (set(self.location.glob(f"{_WRITE}=*/{name}")) for name in (f"{_WEEK}=*", "_temporary"))
+        unused = (finished - version.folders) | abandoned | version.dropped_files
         return [(self.location / path).path for path in sorted(unused)] + self._as_zone(version).superseded()
 
     def publish(self) -> None:
