@@ -4,8 +4,10 @@ from varve.queries.common_sql import ATTRIBUTE_LIST, ATTRIBUTES, CHANGE_LIST, WI
 
 _WITH_MARKS = f"""{WITH_RUNS},
 marks AS (
-    SELECT n::INT AS run_no, max(updated_at) FILTER (loaded.run_no < n) AS mark_before, max(updated_at) AS mark_after
-    FROM range(1, 4) AS numbers(n) LEFT JOIN after_run_3 AS loaded ON loaded.run_no <= n GROUP BY n)"""
+    SELECT runs.number::INT AS run_no, max(updated_at) FILTER (loaded.run_no < runs.number) AS mark_before,
+           max(updated_at) AS mark_after
+    FROM range(1, 4) AS runs(number) LEFT JOIN after_run_3 AS loaded ON loaded.run_no <= runs.number
+    GROUP BY runs.number)"""
 
 STAGED_ROWS = f"{WITH_MODELS} SELECT user_cdc_id, {CHANGE_LIST} FROM staged"
 
