@@ -16,17 +16,19 @@ from pyspark.sql.types import StructType
 
 from varve.sources.locations import Location, shared_folder
 
-BLOCK_BYTES = 2 * 1024**2
+BLOCK_BYTES = 3 * 1024**2
 
 Columns = Mapping[str, Any]
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Counted on top of each text, so that a block's rows are bounded too.
+_BYTES_PER_ROW = 2048
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers find this package where the session found it, and keep Arrow batches small unless set."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, 4 * BLOCK_BYTES)
+        spark.conf.set(_ARROW_BATCH_SETTING, 3 * BLOCK_BYTES)
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
@@ -39,7 +41,7 @@ def plain_text(text: Column | str = "text") -> Column:
 
 def block_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut texts into runs that start within the same ``BLOCK_BYTES``. A text is never split."""
-    sizes = pc.binary_length(texts).to_numpy() + 1
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
     block = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
     firsts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])

@@ -9,7 +9,13 @@ from varve.execution import spread
 from varve.llm import packing, pii
 from varve.llm.batches import stored
 from varve.llm.decontamination import find_contamination
+from varve.llm.jaccard import near_duplicates
+from varve.llm.language import LanguageModel
+from varve.llm.lm_scoring import CorpusModel
+from varve.llm.quality import QualityModel
 from varve.llm.top_k import quantized, top_k_search
+from varve.llm.toxicity import ToxicityModel
+from varve.llm.training import fold
 from varve.llm.warc import Archive
 from varve.operators.joins import lookup_join
 from varve.sources.locations import new_workspace
@@ -23,6 +29,45 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four folds out of five."""
+    docs, held_out = load(spark, data_dir, "documents"), fold(5) == 0
+    model = ToxicityModel.fit(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    scored = spread(docs).select("doc_id", held_out.alias("held_out"), model.assess("text").alias("toxicity"))
+    predicted = (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "toxicity.score", predicted, "toxicity.uses", "toxicity.mentions")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of three folds out of four."""
+    docs, held_out = load(spark, data_dir, "documents"), fold(4) == 2
+    model = QualityModel.fit(docs, _labels(spark, data_dir, "quality").where(~held_out))
+    scored = spread(docs).select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three folds out of four."""
+    docs, held_out = load(spark, data_dir, "documents"), fold(4) == 2
+    language = LanguageModel.fit(docs.where(~held_out)).identify("text")
+    identified = spread(docs).select("doc_id", held_out.alias("held_out"), language.alias("language"))
+    return identified.select("doc_id", "held_out", "language.*")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of six folds out of seven, beside that under their unigrams."""
+    docs, held_out = load(spark, data_dir, "documents"), fold(7) == 2
+    model = CorpusModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    scored = model.score(spread(docs))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return near_duplicates(load(spark, data_dir, "documents"), count_links=True)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 2,048 tokens."""
     return packing_manifest(load(spark, data_dir, "documents"))
@@ -88,6 +133,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return load(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
 def _of_kinds(spans: str, *kinds: str) -> Column:
     return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
