@@ -32,7 +32,7 @@ _MOST_LANGUAGES_FOR_ALL_SPLITS = 6
 _RIDGE = 2.0
 _SOLVER_STEPS = 40
 # The classifiers aim at margins of 1, which this turns into log odds.
-_LOG_ODDS_PER_MARGIN = 8.0
+_LOG_ODDS_PER_MARGIN = 4.0
 
 
 @dataclass(frozen=True)
