@@ -118,7 +118,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
-        "longest_match",
     )
 
 
