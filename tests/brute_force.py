@@ -1,10 +1,11 @@
 """What the JSON jobs should give, worked out row by row in plain Python."""
 
 import json
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from itertools import groupby, pairwise
 
@@ -71,6 +72,58 @@ def landed_envelopes(feed: list[dict]) -> Iterator[tuple]:
             yield *ids, user, kind, time.isoformat(" ", "seconds"), payload, size, *_date_parts(time)
 
 
+def landed_wire_records(batches: list[dict]) -> Iterator[tuple]:
+    for batch in batches:
+        records = (json_object(batch["body"]) or {}).get("Records")
+        for place, record in enumerate(records if isinstance(records, list) else []):
+            match record:
+                case {"eventName": str(event), "dynamodb": dict(inner)}:
+                    digits, image = inner.get("SequenceNumber"), inner.get("NewImage")
+                    number = str(int(digits)) if isinstance(digits, str) and re.fullmatch("[0-9]+", digits) else None
+                    images = {"new_image": None if image is None else json.dumps(image), "item_keys": json.dumps(inner.get("Keys"))}
+                    for _, _, *landed in landed_envelopes([batch | images | {"sequence_number": number, "event_name": event}]):
+                        yield batch["batch_id"], place, number, *landed
+
+
+def wire_history(batches: list[dict]) -> Iterator[tuple]:
+    versions = defaultdict(dict)
+    for batch, place, number, user, kind, _, payload, *_ in sorted(landed_wire_records(batches)):
+        with suppress(TypeError, ValueError):
+            versions[user].setdefault(int(number), (kind, *_tracked(json.loads(payload)), batch, place))
+    for user, own in versions.items():
+        for number, following in pairwise([*map(str, sorted(own)), None]):
+            yield user, number, *own[int(number)], following, following is None
+
+
+def missing_records(lines: list[dict]) -> Iterator[tuple]:
+    def by_value(sink: str) -> dict[str, list[tuple]]:
+        found = defaultdict(list)
+        for _, *row in converted_lines([line | {"sink": "parquet"} for line in _storable(lines) if line["sink"] == sink]):
+            payload = json.loads(row[3] or "null", parse_int=Fraction, parse_float=Fraction)
+            found[json.dumps([*row[:3], payload], sort_keys=True, default=repr)].append(row)
+        return found
+
+    present = by_value("parquet")
+    for record, copies in by_value("json").items():
+        if record not in present:
+            yield *min(copies, key=lambda row: row[-3:]), len(copies)
+
+
+def buffer_flushes(lines: list[dict]) -> Iterator[tuple]:
+    lanes, minute = defaultdict(list), timedelta(seconds=60)
+    for line in sorted(_storable(lines), key=lambda line: (line["arrived_at"], line["line_id"]), reverse=True):
+        for unit in (1024, 1024**2):
+            lanes[unit, line["sink"], line["arrived_at"].date()].append(line)
+    for (unit, sink, _), waiting in lanes.items():
+        while waiting:
+            first, limit, size, count = waiting[-1], unit * (1 if sink == "json" else 64), 0, 0
+            while waiting and size < limit and waiting[-1]["arrived_at"] < first["arrived_at"] + minute:
+                last = waiting.pop()
+                size, count = size + len(last["line_text"].encode()) + 1, count + 1
+            end = (last["arrived_at"], "size") if size >= limit else (first["arrived_at"] + minute, "time")
+            yield unit, first["line_id"], sink, first["arrived_at"], *end, count, size
+
+
 def converted_lines(lines: list[dict]) -> Iterator[tuple]:
     for line in lines:
         envelope = json_object(line["line_text"])
@@ -132,6 +185,29 @@ def path_profile(documents: list[dict]) -> list[tuple]:
     return [(*pair, count, holders[pair]) for pair, count in values.items()]
 
 
+def _storable(lines: list[dict]) -> Iterator[dict]:
+    for line in lines:
+        fits_a_line = line["line_text"] is not None and not re.search("[\r\n]", line["line_text"])
+        if {"json": fits_a_line, "parquet": json_object(line["line_text"]) is not None}.get(line["sink"]):
+            yield line
+
+
+def _tracked(payload: dict) -> list:
+    """The four typed attributes; raises if one does not convert."""
+
+    def whole(value: object) -> int:
+        if type(value) not in (int, float) and not re.fullmatch("[+-]?[0-9]+", value):
+            raise ValueError(value)
+        rounded = int(Fraction(value) + Fraction(1 if Fraction(value) > 0 else -1, 2))
+        return rounded if -(2**31) <= rounded < 2**31 else whole("")
+
+    def day(value: str) -> date:
+        return date.fromisoformat(value if re.fullmatch(r"\d{4}-\d\d-\d\d", value) else "")
+
+    conversions = {"partner_id": whole, "program_id": whole, "program_start_date": day, "client_name": str.__str__}
+    return [None if payload.get(name) is None else convert(payload[name]) for name, convert in conversions.items()]
+
+
 def _untagged(typed: dict) -> object:
     match typed:
         case {"M": members}:

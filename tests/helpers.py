@@ -12,6 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +66,13 @@ def feed(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, CHANGE_FEED.schema, rows)
 
 
+def wire_body(*changes: tuple) -> str:
+    """A batch in the wire format, of ``(sequence number, user, partner)`` changes."""
+    images = ((number, {"user_id": {"S": user}, "partner_id": {"S": str(partner)}}) for number, user, partner in changes)
+    inner = ({"SequenceNumber": str(number), "NewImage": image} for number, image in images)
+    return json.dumps({"Records": [{"eventName": "MODIFY", "dynamodb": each} for each in inner]})
+
+
 @contextmanager
 def failure_in(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
     """Make a function fail for the calls that ``when`` picks, and expect the block to end with that failure."""
@@ -94,6 +102,11 @@ def data_files(folder: Location) -> set[str]:
     return set(folder.files())
 
 
+def rows_on_disk(folder: Location) -> int:
+    """The rows of all Parquet files below a folder, superseded ones too."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder.path).rglob("*.parquet"))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as text."""
     with redirect_stdout(StringIO()) as text:

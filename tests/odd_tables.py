@@ -52,6 +52,7 @@ def write_tables(folder: Path, seed: int, size: int) -> str:
         (inputs.USER_ACTIVITY, maker.activity),
         (inputs.ORDERS, maker.orders),
         (inputs.EVENTS, maker.events),
+        (inputs.RECORD_BATCHES, maker.batches),
     ):
         rows = [row for number in range(size) for row in make(number)]
         maker.shuffle(rows)
@@ -162,6 +163,23 @@ class OddRows(random.Random):
         change = (created, event, keys, new, old)
         return [row for batch in batches for row in self.copies((number, batch, self.later(created), *change))]
 
+    def record(self) -> object:
+        user, place = self.user(), self.choice([0, 9, 10**21, 10**39]) + self.randrange(60)
+        item, keys = self.item(user), {"user_id": {"S": user}}
+        usual = {
+            "SequenceNumber": self.mostly(str(place), [f"00{place}", f"{place}\n", "", "-1", "\u0661", place, None], 0.2),
+            "Keys": self.mostly(keys, [None, {}]),
+            "NewImage": self.mostly(item, [None, {}, [item], json.dumps(item), 17], 0.2),
+        }
+        inner = self.mostly({name: value for name, value in usual.items() if self.random() < 0.95}, [None, [], "x"], 0.05)
+        record = {"eventName": self.mostly(self.choice(["INSERT", "MODIFY", "REMOVE"]), [None, "", 5]), "dynamodb": inner}
+        return self.mostly(record, [None, 17, [record], json.dumps(record)], 0.05)
+
+    def batches(self, number: int) -> list[tuple]:
+        body = self.spelled({"Records": [self.record() for _ in range(self.randrange(4))]})
+        odd_bodies = [body[:-3], body + body, body.replace("Records", "records"), '{"Records":{}}', *NOT_OBJECTS]
+        return [(number, self.later(self.time()), self.mostly(body, odd_bodies))]
+
     def lines(self, number: int) -> list[tuple]:
         usual = {
             "user_id": self.user(),

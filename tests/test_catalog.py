@@ -1,9 +1,12 @@
 """Keeping the catalog current, from notifications and by crawling."""
 
+import json
 import os
+import time
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -61,28 +64,54 @@ def test_lease_of_a_dead_holder_runs_out(folder, tmp_path):
             assert (first, second, third) == (True, True, False)
 
 
+def test_live_holder_keeps_its_lease_beyond_the_lifetime(folder):
+    lifetime = timedelta(seconds=2)
+    with lease(folder, lifetime) as first:
+        time.sleep(1.5 * lifetime.total_seconds())
+        with lease(folder, lifetime) as second:
+            assert (first, second) == (True, False)
+
+
+def test_second_crawl_opens_only_new_files_and_a_dropped_table_is_crawled_afresh(spark, lake):
+    zone, table = Zone(lake.root / "files", "a string", ["day"]), f"{lake.prefix}landing.files"
+    zone.deliver(frame(spark, "a string, day string", [("x", "0 1:")]), "first")
+    crawlers.crawl_parquet(zone.location, table, lake.root / "state")
+    (old,) = Path(zone.location.path).glob("day=*/*.parquet")
+    content = old.read_bytes()
+    # This content is made up to be unreadable, so that opening the file would fail.
+    old.write_text("no Parquet")
+    zone.deliver(frame(spark, "a string, day string", [("y", "02")]), "second")
+    crawlers.crawl_parquet(zone.location, table, lake.root / "state")
+    old.write_bytes(content)
+    assert_same_rows(spark.table(table), [("x", "0 1:"), ("y", "02")])
+    spark.sql(f"DROP TABLE {table}")
+    crawlers.crawl_parquet(zone.location, table, lake.root / "state")
+    assert spark.table(table).count() == 2
+
+
 def test_crawl_adds_partitions_and_columns_without_rewriting(spark, lake):
     zone, table = Zone(lake.root / "files", "a string", ["day"]), f"{lake.prefix}landing.files"
-    first = zone.deliver(frame(spark, "a string, day string", [("x", "01")]), "first")
-    crawlers.crawl_parquet(zone.location, table)
+    zone.deliver(frame(spark, "a string, day string", [("x", "01")]), "first")
+    crawlers.crawl_parquet(zone.location, table, lake.root / "state")
     assert_same_rows(spark.table(table), [("x", "01")])
 
     wider = replace(zone, columns="a string, b bigint")
-    second = wider.deliver(frame(spark, "a string, b bigint, day string", [("y", 5, "02")]), "second")
+    wider.deliver(frame(spark, "a string, b bigint, day string", [("y", 5, "02")]), "second")
+    delivered = data_files(zone.location)
     for _ in range(2):
-        crawlers.crawl_parquet(zone.location, table)
+        crawlers.crawl_parquet(zone.location, table, lake.root / "state")
     assert_same_rows(spark.table(table), [("x", None, "01"), ("y", 5, "02")])
     assert spark.catalog.getTable(table).tableType == "EXTERNAL"
-    assert data_files(zone.location) == {*first, *second}
+    assert data_files(zone.location) == delivered
 
 
 def test_crawl_refuses_a_column_that_changed_its_type(spark, lake):
     folder, table = lake.root / "files", f"{lake.prefix}landing.files"
     frame(spark, "a string", [("x",)]).write.parquet(folder.path)
-    crawlers.crawl_parquet(folder, table)
+    crawlers.crawl_parquet(folder, table, lake.root / "state")
     frame(spark, "a bigint", [(1,)]).write.mode("overwrite").parquet(folder.path)
     with pytest.raises(SchemaMismatch):
-        crawlers.crawl_parquet(folder, table)
+        crawlers.crawl_parquet(folder, table, lake.root / "state")
 
 
 def test_json_schema_is_inferred_and_widens_with_new_files(spark, lake):
@@ -109,9 +138,29 @@ def test_json_schema_is_inferred_and_widens_with_new_files(spark, lake):
     assert_same_rows(rows, [(1.0, None, None, "1"), (2.5, True, "07", "[1]")])
 
 
-def test_levels_beyond_the_schema_limit_stay_whole(spark, lake, monkeypatch):
-    monkeypatch.setattr(crawlers, "MAX_SCHEMA_PATHS", 3)
+def test_deep_document_is_typed_to_its_leaves(spark, lake):
+    folder, table = lake.root / "files", f"{lake.prefix}landing.files"
+    (folder / "1.json").publish_text('{"a": ' * 64 + "7" + "}" * 64)
+    assert list(crawlers.leaf_columns(crawlers.crawl_json(folder, table, lake.root / "state"))) == [("/a" * 64, "bigint")]
+    assert_same_rows(spark.table(table).select(".".join("a" * 64)), [(7,)])
+
+
+def test_object_whose_names_are_data_becomes_a_map_beside_typed_siblings(spark, lake):
+    folder, table = lake.root / "files", f"{lake.prefix}landing.files"
+    by_user = {f"user-{number}": {"visits": number} for number in range(crawlers.MAX_SCHEMA_PATHS + 1)}
+    (folder / "1.json").publish_text(json.dumps({"id": 10**20, "by_user": by_user, "alerts": {"email": True, "sms": False}}))
+    assert dict(crawlers.leaf_columns(crawlers.crawl_json(folder, table, lake.root / "state"))) == {
+        "/alerts/email": "boolean",
+        "/alerts/sms": "boolean",
+        "/by_user/~*/visits": "bigint",
+        "/id": "decimal(38,0)",
+    }
+    assert_same_rows(spark.table(table).selectExpr("id", "by_user['user-7'].visits"), [(Decimal(10**20), 7)])
+
+
+def test_top_level_names_that_are_data_become_one_map(spark, lake, monkeypatch):
+    monkeypatch.setattr(crawlers, "MAX_SCHEMA_PATHS", 2)
     folder, table = lake.root / "files", f"{lake.prefix}landing.files"
-    (folder / "1.json").publish_text(f'{{"id": {10**20}, "by_user": {{"a": 1, "b": [2]}}}}')
+    (folder / "1.json").publish_text('{"a": 1, "b": 2}\n{"c": 3}\n[]')
     crawlers.crawl_json(folder, table, lake.root / "state")
-    assert_same_rows(spark.table(table).selectExpr("id", "to_json(by_user)"), [(Decimal(10**20), '{"a":1,"b":[2]}')])
+    assert_same_rows(spark.table(table).selectExpr("to_json(members)"), [('{"a":1,"b":2}',), ('{"c":3}',)])

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_same_rows, change, data_files, day, landed
+from tests.helpers import arrow_table, assert_same_rows, change, data_files, day, landed, wire_body
 from varve.cli import main
 from varve.plans.entity import Entity
 from varve.sources.csv_files import read_csv
@@ -84,6 +84,17 @@ def test_another_entity_goes_from_wire_format_to_history(varve, spark, lake, sou
     assert_same_rows(errors.read().select("reason"), [("no_serial",)])
 
 
+@pytest.mark.parametrize("command", [["run", "--delivery", "first"], ["stream", "run"]], ids=["batch", "stream"])
+def test_json_files_give_the_newest_value_by_long_sequence_numbers(varve, lake, source, command):
+    older, newer = wire_body((1, "b", 1), (9 * 10**21, "a", 1)), wire_body((10**39, "a", 2), (0, "b", 9))
+    # The last body is cut off for the test.
+    (source / "batches.json").write_text("\n".join([older, newer, older[:-5]]))
+    assert varve(*command, "--source", source, "--json") == 0
+    assert_same_rows(lake.scd1.read().select("user_id", "partner_id"), [("a", 2), ("b", 1)])
+    assert lake.parquet_zone().read().count() == 4
+    assert_same_rows(lake.record_errors.read().select("new_image"), [(older[:-5],)])
+
+
 def test_landed_zone_is_compacted_modelled_and_erased_from(varve, lake, source):
     zone = lake.parquet_zone()
     for name, records in (("first", [change(1, "a", 1)]), ("second", [change(2, "b", 1, event="REMOVE")])):
@@ -92,6 +103,7 @@ def test_landed_zone_is_compacted_modelled_and_erased_from(varve, lake, source):
     assert varve("compact") == 0
     assert len(data_files(zone.location)) == 1
     assert varve("models", "--source", zone.location.path) == 0
+    assert varve("fold") == varve("backfill") == 0
     assert varve("erase", "--deleted-before", "2025-01-02") == 0
     for store in (zone, lake.staging, lake.scd1, lake.scd2):
         assert_same_rows(store.read().select("user_id"), [("a",)])

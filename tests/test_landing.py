@@ -3,12 +3,15 @@
 import json
 from pathlib import Path
 
-from tests.helpers import assert_same_rows, change, day, failure_in, feed, frame, tuples
+from tests.helpers import assert_same_rows, change, data_files, day, failure_in, feed, frame, tuples, wire_body
 from varve.plans import delivery
+from varve.plans.backfill import backfill_parquet_zone, unconvertible_lines
 from varve.plans.entity import RECORD_IDS
 from varve.plans.feed import land_feed, read_json_zone
-from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES
+from varve.plans.source_log import source_history
+from varve.sources.inputs import DELIVERY_LINES, RECORD_BATCHES, WIRE_FEED
 from varve.sources.json_exports import unpack_record_batches
+from varve.sources.locations import Location
 from varve.sources.zones import Zone
 
 RECORDS = [change(1, "a", 1, event="INSERT"), change(2, "a", 2, event="REMOVE"), change(3, "b", 2, event=None)]
@@ -18,7 +21,7 @@ def test_records_land_in_date_folders_with_a_nested_payload(spark, lake):
     landed = land_feed(feed(spark, *RECORDS), lake, "first")
     assert (landed.received, landed.landed, landed.failed) == (3, 2, 1)
     assert [Path(file).parent.as_posix() for file in landed.files] == [f"year=2025/month=01/day=0{n}" for n in (1, 2)]
-    (file,) = Path(lake.json_zone.location.path).glob("year=2025/month=01/day=01/part-*.json")
+    (file,) = Path(lake.json_zone.location.path).glob("year=2025/month=01/day=01/part-*")
     assert json.loads(file.read_text()) == {
         "sequence_number": 1,
         "batch_id": 1,
@@ -66,13 +69,41 @@ def test_wire_format_gives_the_feed_and_keeps_what_it_cannot_read(spark):
         {"eventName": "INSERT"},
     ]
     bodies = [json.dumps({"Records": records}), '{"Records": [{', '{"Records": []}']
-    schema = "batch_id bigint, received_at timestamp_ntz, body string"
-    unpacked = unpack_record_batches(frame(spark, schema, [(n, day(2), body) for n, body in enumerate(bodies)]))
+    unpacked = unpack_record_batches(frame(spark, RECORD_BATCHES.schema, [(n, day(2), b) for n, b in enumerate(bodies)]))
     key_text = '{"user_id":{"S":"a"}}'
-    assert unpacked.dtypes == frame(spark, CHANGE_FEED.schema, []).dtypes
+    assert unpacked.dtypes == spark.createDataFrame([], WIRE_FEED.schema).dtypes
     assert tuples(unpacked) == [
-        (70, 0, day(2), day(1), "REMOVE", key_text, None, key_text),
-        (1, 0, day(2), day(2), "INSERT", None, key_text, None),
-        (2, 0, day(2), day(2), None, None, '{"eventName":"INSERT"}', None),
-        (0, 1, day(2), day(2), None, None, bodies[1], None),
+        ("000000000270", 0, 0, day(2), day(1), "REMOVE", key_text, None, key_text),
+        ("0000000030" + "9" * 30, 0, 1, day(2), day(2), "INSERT", None, key_text, None),
+        ("", 0, 2, day(2), day(2), None, None, '{"eventName":"INSERT"}', None),
+        ("", 1, -1, day(2), day(2), None, None, bodies[1], None),
     ]
+
+
+def test_long_sequence_numbers_tell_changes_from_redeliveries(spark):
+    first, second = [(10**21, "a", 1), (10**21 + 1, "a", 2)], [(9 * 10**21, "a", 3), (10**39, "a", 4)]
+    bodies = [wire_body(*first), wire_body(*second, (f"00{10**21}", "a", 9))]
+    batches = frame(spark, RECORD_BATCHES.schema, [(number, day(1), body) for number, body in enumerate(bodies)])
+    history = source_history(unpack_record_batches(batches))
+    assert_same_rows(history.select("partner_id", "is_current"), [(1, False), (2, False), (3, False), (4, True)])
+
+
+def test_backfill_adds_each_missing_record_once_also_after_a_stop(spark, lake):
+    def line(user, payload):
+        return f'{{"user_id": "{user}", "user_attributes": {payload}}}'
+
+    present = [line("a", '{"n": 1E2, "m": [1.50, -0.0, 25e-6], "s": "1E2"}'), line("long", 10**45 + 1)]
+    respelled = line("a", '{"s":"1\\u00452","m":[15e-1,0,0.000025],"n":100}')
+    missing = [(3, line("b", "{}")), (2, line("b", "{ }")), (4, line("long", 10**45 + 2)), (4, "{"), (4, "{")]
+    rows = [*(("parquet", day(1), text) for text in present), *(("json", day(on), text) for on, text in [(1, respelled), *missing])]
+    delivery.deliver_lines(frame(spark, DELIVERY_LINES.schema, [(n, *row) for n, row in enumerate(rows)]), lake, "all")
+    zone = lake.parquet_zone("line_id")
+    before = data_files(zone.location)
+
+    with failure_in(Location, "move_to", lambda source, _: source.name == "day=04"):
+        backfill_parquet_zone(lake)
+    assert_same_rows(backfill_parquet_zone(lake).select("user_id", "json_copies"), [("long", 1)])
+    assert backfill_parquet_zone(lake).isEmpty()
+    assert_same_rows(zone.read().where("line_id is null").select("user_id", "day"), [("b", "02"), ("long", "04")])
+    assert before < data_files(zone.location)
+    assert_same_rows(unconvertible_lines(lake).read().select("line_text", "reason"), [("{", "malformed")] * 2)

@@ -21,11 +21,12 @@ from tests.helpers import (
     landed,
     landing,
     plan_of,
+    rows_on_disk,
     tuples,
 )
 from varve.functions.times import OPEN_END
 from varve.operators.quality import FailedTests, SchemaMismatch
-from varve.plans import bootstrap, dimensions, staging
+from varve.plans import bootstrap, dimensions, models, staging
 from varve.plans.entity import USERS
 from varve.plans.landing import open_landing
 from varve.plans.models import run_from_feed, run_models
@@ -108,22 +109,70 @@ def test_dimensions_are_skipped_if_staging_breaks_its_contract_or_a_test(spark,
     assert not lake.scd2.exists()
 
 
-def test_incremental_scan_skips_old_payloads_and_parses_new_ones_once(spark, tmp_path):
-    pq.write_table(arrow_table(USER_LANDING.schema, [*FIRST, *SECOND, LATE]), tmp_path / "rows.parquet")
-    new = staging.rows_to_check(USER_LANDING.read(spark, str(tmp_path)), mark=day(2), checked_until=day(2))
-    plan = plan_of(staging.valid_changes(new))
-    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
-    assert "GreaterThanOrEqual(landing_seq,5)" in pushed
+def test_payloads_are_parsed_once(spark, tmp_path):
+    pq.write_table(arrow_table(USER_LANDING.schema, FIRST), tmp_path / "rows.parquet")
+    plan = plan_of(staging.valid_changes(USER_LANDING.read(spark, str(tmp_path))))
     assert sum("from_json(" in step for step in plan.splitlines()) == 1
-    assert_same_rows(new, [*SECOND, LATE])
 
 
-def test_files_older_than_the_mark_are_not_opened(folder, tmp_path):
-    pq.write_table(arrow_table(USER_LANDING.schema, FIRST).select(USERS.envelope), tmp_path / "new.parquet")
-    # This file is made up to be unreadable, so that opening it would fail.
-    (tmp_path / "old.parquet").write_text("no Parquet")
-    os.utime(tmp_path / "old.parquet", (0, 0))
-    assert len(tuples(open_landing(folder, USERS, mark=day(1)).rows)) == len(FIRST)
+def test_runs_take_every_new_file_whatever_its_time_and_open_no_finished_one(lake, folder, tmp_path):
+    def land(name, written, *rows):
+        (tmp_path / "zone").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(USER_LANDING.schema, rows).select(USERS.envelope), tmp_path / "zone" / name)
+        os.utime(tmp_path / "zone" / name, (written, written))
+
+    land("first", 2e9, *FIRST)
+    zone = open_landing(folder / "zone", USERS)
+    run_models(zone, lake)
+    # This content is made up to be unreadable, so that opening the file again would fail.
+    (tmp_path / "zone" / "first").write_text("no Parquet")
+    land("ancient", 1, landed(5, "c", 9))
+    land("simultaneous", 2e9, landed(6, "y", 1, partner="n/a"))
+    with failure_in(Location, "publish_text", lambda file, _: file.parent.parent == lake.quarantine.location):
+        run_models(zone, lake)
+    for _ in range(2):
+        run_models(zone, lake)
+    assert_same_rows(lake.scd1.read().select("user_id"), [("a",), ("b",), ("c",)])
+    assert_same_rows(lake.quarantine.read().select("user_id"), [("x",), ("y",)])
+
+
+def test_late_delivery_is_checked_even_if_its_own_run_stopped(spark, lake):
+    run_from_feed(feed(spark, change(1, "a", 20)), lake, "first")
+    with failure_in(models, "extend_staging"):
+        run_from_feed(feed(spark, change(2, "late", 1, partner="n/a")), lake, "late")
+    run_from_feed(feed(spark, change(3, "b", 21)), lake, "third")
+    assert_same_rows(lake.quarantine.read().select("user_id", "failed_column"), [("late", "partner_id")])
+    assert [lake.scd1.read().count(), spark.table(lake.landing_table).count()] == [2, 3]
+
+
+@pytest.mark.parametrize("column", ["updated_at", "event_type"])
+def test_null_behind_the_mark_fails_an_incremental_run(spark, loaded, column):
+    oldest = loaded.staging.read().orderBy("updated_at", "user_id").limit(1)
+    staging.load_increment(oldest.withColumn(column, F.when(F.lit(False), F.col(column))), loaded)
+    with pytest.raises(FailedTests, match=rf"not_null\({column}"):
+        run_models(landing(spark, *SECOND), loaded)
+
+
+@pytest.mark.parametrize("way", ["extend", "merge"])
+def test_hundred_changed_users_of_many_write_a_few_hundred_rows(spark, lake, way):
+    def bring_in(users, on):
+        rows = landing(spark, *(landed(on * 10**5 + user, f"user-{user}", on + user % 20) for user in users))
+        if way == "extend":
+            run_models(rows, lake)
+        else:
+            dimensions.merge_scd1(staging.valid_changes(rows), lake, day(on))
+            dimensions.merge_scd2(staging.valid_changes(rows), lake, day(on))
+        return [rows_on_disk(table.location) for table in (lake.scd1, lake.scd2)]
+
+    assert bring_in(range(10_000), on=1) == [10_000, 10_000]
+    assert bring_in(range(0, 9700, 97), on=30) == [10_100, 10_200]
+    assert [lake.scd1.read().count(), lake.scd2.read().count()] == [10_000, 10_100]
+
+
+@pytest.mark.parametrize("build", [dimensions.type1_rows, dimensions.type2_rows])
+def test_full_refresh_settles_ties_within_its_one_shuffle(spark, build):
+    rows = build(staging.valid_changes(landing(spark, *FIRST)), tie_breakers=USERS.arrival)
+    assert plan_of(rows).count(") Exchange") == 1
 
 
 def test_strict_load_fails_before_it_writes(spark, lake):
@@ -205,6 +254,7 @@ def test_mirror_remembers_deletes(spark, lake):
     for rows in (deletes, [landed(3, "gone", 4), landed(4, "back", 6)], deletes):
         dimensions.merge_mirror(staging.valid_changes(landing(spark, *rows)), lake, day(20))
     assert_same_rows(dimensions.read_mirror(lake).select("user_id", "updated_at"), [("back", day(6))])
+    assert_same_rows(spark.table(f"{lake.prefix}curated.user_mirror").select("user_id"), [("back",)])
 
 
 def test_bulk_load_is_caught_up_with_the_feed_any_number_of_times(spark, lake):
@@ -216,6 +266,7 @@ def test_bulk_load_is_caught_up_with_the_feed_any_number_of_times(spark, lake):
         bootstrap.catch_up(feed(spark, *delivered, change(4, "x", 1, event=None)), lake)
         state = bootstrap.current_state(lake).select("user_id", "origin", "partner_id")
         assert_same_rows(state, [("kept", "load", None), ("changed", "feed", 5)])
+    assert_same_rows(spark.table(f"{lake.prefix}curated.user_state").select("user_id"), [("kept",), ("changed",)])
     rejects = [spark.table(f"{lake.prefix}staging.user_{origin}_rejects").count() for origin in ("load", "feed")]
     assert rejects == [2, 1]
 

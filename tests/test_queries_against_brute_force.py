@@ -14,6 +14,10 @@ from varve.plans.entity import USERS
 from varve.queries import dimensions_sql, exports, landing, monitoring, reports, streams
 
 EXACT = {
+    streams.stream_buffer_flushes: ("delivery_lines", brute_force.buffer_flushes),
+    streams.stream_record_batches_to_history: ("record_batches", brute_force.wire_history),
+    landing.record_batches_to_landing: ("record_batches", brute_force.landed_wire_records),
+    landing.parquet_zone_backfill: ("delivery_lines", brute_force.missing_records),
     landing.typed_item_decode: ("change_feed", brute_force.decoded_leaves),
     landing.feed_to_landing: ("change_feed", brute_force.landed_envelopes),
     landing.feed_image_diff: ("change_feed", brute_force.image_differences),
@@ -71,7 +75,7 @@ def test_streamed_feed_is_in_both_zones(result_of, data_dir):
     assert_same_rows(map(exactly, result_of(streams.stream_feed_to_landing)), expected)
 
 
-def test_live_users_survive_the_trip_through_full_write_requests(result_of, data_dir):
+def test_live_users_survive_the_trip_through_full_write_requests(spark, result_of, data_dir):
     rows = result_of(exports.dimension_to_put_requests)
     users = [user for user in run_sql(dimensions_sql.LIVE_USERS, data_dir).to_pylist() if user["user_id"]]
     names = [USERS.key, *USERS.attribute_names]
@@ -79,8 +83,8 @@ def test_live_users_survive_the_trip_through_full_write_requests(result_of, data
     assert_same_rows([(row["user_id"], row["attribute"], row["text_value"]) for row in rows], expected)
 
     sizes = sorted(Counter(row["request_no"] for row in rows if row["attribute"] == USERS.key).values())
-    full, rest = divmod(len(users), 25)
-    assert sizes == [rest] * (rest > 0) + [25] * full
+    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(sizes, default=0) <= 25 and set(sizes[lanes:]) <= {25}
 
 
 def test_sample_has_a_full_request_for_each_given_one(result_of, data_dir):

@@ -68,6 +68,7 @@ EXPECTED = {
     reports.program_spells: reports_sql.PROGRAM_SPELLS,
     reports.daily_membership: reports_sql.DAILY_MEMBERSHIP,
     reports.activity_as_of_join: reports_sql.ACTIVITY_FACTS,
+    reports.activity_fact_rekey: reports_sql.CORRECTED_FACTS,
     reports.activity_by_partner: reports_sql.WEEKLY_ACTIVITY,
     reports.merged_account_roots: reports_sql.MERGE_ROOTS,
     monitoring.payload_schema_drift: monitoring_sql.PAYLOAD_DRIFT,

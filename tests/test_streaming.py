@@ -1,17 +1,24 @@
 """Streams give the batch results, whatever the batches, their order, or the point at which they fail."""
 
+import time
+from datetime import timedelta
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_same_rows, change, day, failure_in, landed, landing
+from tests.helpers import arrow_table, assert_same_rows, change, day, failure_in, frame, landed, landing, wire_body
 from tests.odd_tables import OddRows
 from varve.functions.times import OPEN_END
-from varve.plans.activity import fact_table
-from varve.plans.dimensions import refresh_scd2, type1_rows, type2_rows
+from varve.plans import wire_history
+from varve.plans.activity import activity_facts, fact_table, rekey_facts
+from varve.plans.buffers import LIMITS, Buffers, Limit, flush_log
+from varve.plans.dimensions import merge_scd2, refresh_scd2, type1_rows, type2_rows
 from varve.plans.notifications import partition_statistics
-from varve.plans.staging import check_rows, staged_changes
-from varve.sources.inputs import CHANGE_FEED, OBJECT_EVENTS, USER_ACTIVITY, USER_LANDING
+from varve.plans.staging import check_rows, staged_changes, valid_changes
+from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, RECORD_BATCHES, USER_ACTIVITY, USER_LANDING
 from varve.sources.locations import Location
+from varve.sources.zones import Zone
 from varve.streaming import landing as landing_streams
 from varve.streaming import models as model_streams
 
@@ -108,3 +115,85 @@ def test_activity_is_stored_once_with_the_version_of_its_time(spark, lake, arriv
     model_streams.start_facts(stream, lake).awaitTermination()
     expected = [(1, "matched", 2), (2, "incomplete", None), (3, "matched", 1), (4, "outside_history", None)]
     assert_same_rows(fact_table(lake).read().select("activity_id", "match_status", "partner_id"), expected)
+
+
+def test_rekeying_corrects_facts_once_and_a_stop_changes_none(spark, lake):
+    merge_scd2(valid_changes(landing(spark, landed(1, "a", 1), landed(2, "c", 1))), lake, day(20))
+    acts = [(number, user, day(on), "visit", None) for number, (user, on) in enumerate(zip("aabc", (2, 5, 1, 5)))]
+    facts = fact_table(lake)
+    facts.replace(activity_facts(frame(spark, USER_ACTIVITY.schema, acts), lake.scd2.read()))
+    before, late = facts.read(), [landed(3, "a", 5), landed(4, "b", 9), landed(5, "c", 1, partner=2)]
+    merge_scd2(valid_changes(landing(spark, *late)), lake, day(21))
+    with failure_in(Location, "publish_text"):
+        rekey_facts(lake, day(21))
+    assert_same_rows(facts.read(), before)
+
+    corrected = rekey_facts(lake, day(21)).select("activity_id", "old.match_status", "match_status", "partner_id")
+    expected = [(1, "matched", "matched", 1), (2, "unknown_user", "outside_history", None), (3, "matched", "matched", 2)]
+    assert_same_rows(corrected.toDF("id", "old", "new", "partner"), expected)
+    assert rekey_facts(lake).isEmpty()
+    assert facts.read().count() == 4
+
+
+def test_wire_batches_give_one_history_in_any_order_and_after_a_stop(lake, arrive):
+    # The second body is cut off for the test.
+    first = [(1, day(1), wire_body((10**30, "a", 1), ("x", "a", 5), (7, "b", "n/a"))), (2, day(1), '{"Records": [')]
+    later = [(3, day(2), wire_body((f"0{10**30}", "a", 9), (99, "a", 2), (0, "a", 3)))]
+    model_streams.start_source_history(arrive(RECORD_BATCHES, later), lake).awaitTermination()
+    current = wire_history.current_table(lake)
+    with failure_in(Location, "publish_text", lambda file, _: file.parent.parent == current.location):
+        model_streams.start_source_history(arrive(RECORD_BATCHES, first), lake).awaitTermination()
+    model_streams.start_source_history(arrive(RECORD_BATCHES, later), lake).awaitTermination()
+
+    history = wire_history.read_history(lake).select("sequence_number", "partner_id", "next_sequence")
+    assert_same_rows(history, [("0", 3, "99"), ("99", 2, str(10**30)), (str(10**30), 1, None)])
+    assert_same_rows(current.read().select("user_id", "partner_id"), [("a", 1)])
+    reasons = wire_history.rejects_table(lake).read().select("reason")
+    assert_same_rows(reasons, [("no_sequence_number",), ("invalid_partner_id",), ("unreadable_body",)])
+
+
+def flushes_within(seconds, query, lake):
+    """The log of flushes as soon as it has any, and how long that took."""
+    started = time.monotonic()
+    try:
+        while flush_log(lake).read().isEmpty():
+            assert not query.awaitTermination(0.3) and time.monotonic() - started < seconds
+    finally:
+        query.stop()
+    return flush_log(lake).read().select("cause", "line_count"), time.monotonic() - started
+
+
+def test_full_buffer_is_stored_well_before_the_minute_ends(lake, arrive):
+    lines = arrive(DELIVERY_LINES, [(number, "json", day(1), "x" * 1023) for number in range(1100)])
+    flushes, _ = flushes_within(45, landing_streams.start_delivery(lines, lake, continuous=True), lake)
+    assert_same_rows(flushes, [("size", 1024)])
+    assert lake.json_zone.read().count() == 1024
+
+
+def test_buffer_is_flushed_on_time_without_a_further_line(lake, arrive):
+    assert {limit.max_age for limit in LIMITS.values()} == {timedelta(seconds=60)}
+    lines, limits = arrive(DELIVERY_LINES, [(1, "parquet", day(1), "{}")]), dict.fromkeys(LIMITS, Limit(99, timedelta(seconds=8)))
+    flushes, seconds = flushes_within(55, landing_streams.start_delivery(lines, lake, True, limits), lake)
+    assert_same_rows(flushes, [("time", 1)])
+    assert seconds >= 8 and lake.parquet_zone().read().count() == 1
+
+
+@pytest.mark.parametrize("failing", [(Location, "publish_text"), (Zone, "release")], ids=["before", "after"])
+def test_lines_survive_a_stop_on_either_side_of_the_commit_and_are_traced_to_their_flush(spark, lake, failing):
+    limits, texts = dict.fromkeys(LIMITS, Limit(4)), "abcdefg"
+    rows = [(number, "json", day(1), text) for number, text in enumerate(texts)]
+    first, second = frame(spark, DELIVERY_LINES.schema, rows[:5]), frame(spark, DELIVERY_LINES.schema, rows[5:])
+    with failure_in(*failing):
+        Buffers(lake, limits).take(first, "first")
+    buffers = Buffers(lake, limits)
+    buffers.take(first, "first")
+    buffers.take(second.union(frame(spark, DELIVERY_LINES.schema, [(9, "other", day(1), "z")])), "second")
+    assert (lake.json_zone.read().count(), lake.line_errors.read().count()) == (6, 1)
+    buffers.flush_until()
+
+    traced = []
+    for flush in flush_log(lake).read().orderBy("first_line_id").collect():
+        (file,) = Path(lake.json_zone.location.path).glob(flush.file)
+        traced.append("".join(file.read_text().split()[flush.first_row :][: flush.line_count]))
+    assert traced == ["ab", "cd", "ef", "g"]
+    assert lake.json_zone.read().count() == len(texts)

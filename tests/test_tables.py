@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, failure_in, frame, plan_of, setting, tuples
+from tests.helpers import assert_same_rows, day, failure_in, frame, plan_of, rows_on_disk, setting
 from varve.operators.joins import BROADCAST_SETTING
 from varve.operators.quality import SchemaMismatch
 from varve.sources import tables
@@ -39,39 +39,50 @@ def test_missing_table_is_not_an_empty_one(spark, lake, rows):
     assert spark.table(table.name).isEmpty()
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
-def test_upsert_rewrites_only_the_weeks_that_lose_a_row(spark, table, rows, broadcast_bytes):
+def test_upsert_writes_only_the_incoming_rows(spark, table, rows):
     before, moved, undated = table.read(), ("a", day(22), 0), ("d", None, 0)
-    with setting(spark, BROADCAST_SETTING, broadcast_bytes):
-        table.upsert(rows(moved, undated))
+    table.upsert(rows(moved, undated))
     assert_same_rows(table.read(), [moved, B, C, undated])
     assert_same_rows(spark.table(table.name), table.read())
-    assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 2
+    assert rows_on_disk(table.location) == 5
     assert_same_rows(before, [A, B, C])
 
 
-def test_merge_rewrites_single_files_until_half_of_their_folder_is_gone(spark, table, rows):
-    stored = [(name, day(1), 1) for name in "abcdefghij"]
-    with setting(spark, "spark.sql.files.maxRecordsPerFile", 2):
-        table.replace(rows(*stored))
-    before = set(table.read().inputFiles())
-    for place, files_kept in ((0, 4), (2, 3), (4, 0)):
-        stored[place] = (stored[place][0], day(1), 2)
-        table.upsert(rows(stored[place]))
-        assert_same_rows(table.read(), stored)
-        assert_same_rows(spark.table(table.name), stored)
-        assert len({file for (file,) in tuples(table.read().select(F.input_file_name()))} & before) == files_kept
-
-
-def test_rewriting_all_copies_brings_no_dropped_row_back(spark, table, rows):
-    stored = [(name, day(1), 1) for name in "abcdef"]
-    with setting(spark, "spark.sql.files.maxRecordsPerFile", 2):
-        table.replace(rows(*stored))
-    table.delete(rows(stored[0]))
-    assert sum(path.endswith(".parquet") for path in table.superseded()) == 1
+def test_folding_rewrites_only_the_folders_that_hide_a_row(spark, table, rows):
+    table.append(rows(("d", day(8), 1), ("e", day(8), 1)))
+    table.upsert(rows(("d", day(1), 2)))
+    written = rows_on_disk(table.location)
+    table.fold()
+    assert rows_on_disk(table.location) == written + 1
+    for stored in (table.read(), spark.table(table.name)):
+        assert_same_rows(stored, [A, B, C, ("d", day(1), 2), ("e", day(8), 1)])
+        assert "Join" not in plan_of(stored)
+
+
+def test_masks_are_folded_once_they_are_large_beside_what_they_cover(spark, table):
+    def many(count, rank):
+        return spark.range(count).selectExpr("md5(string(id)) AS id", "null::timestamp_ntz AS time", f"{rank}L AS rank")
+
+    table.replace(many(20_000, 1))
+    with setting(spark, BROADCAST_SETTING, 0):
+        for count, is_folded in ((100, False), (10_000, True)):
+            table.upsert(many(count, 2))
+            assert ("Join" not in plan_of(table.read())) == is_folded
+            assert_same_rows(table.read().groupBy("rank").count(), [(1, 20_000 - count), (2, count)])
+
+
+def test_weeks_before_a_promised_time_are_read_without_masks(table, rows):
+    table.upsert(rows(("c", day(1), 2)), since=day(15))
+    assert "Join" not in plan_of(table.read_weeks(table.weeks()[:2]))
+    assert_same_rows(table.read(), [A, B, ("c", day(1), 2)])
+    assert table.read(since=day(15)).isEmpty()
+
+
+def test_rewriting_all_copies_brings_no_deleted_row_back(table, rows):
+    table.delete(rows(A))
     copies = table.open_all_copies()
     copies.rewrite(copies.folders_of(copies.read()))
-    assert_same_rows(table.read(), stored[1:])
+    assert_same_rows(table.read(), [B, C])
 
 
 def test_newest_row_wins_whenever_it_comes(table, rows):
@@ -82,9 +93,8 @@ def test_newest_row_wins_whenever_it_comes(table, rows):
 
 def test_known_keys_are_not_inserted_again(table, rows):
     table = replace(table, key_fixes_time=True)
-    table.insert_new(rows(("a", day(1), 9), ("a", day(1), 9), ("d", day(1), 9)), notes={"seen": "all"})
+    table.insert_new(rows(("a", day(1), 9), ("a", day(1), 9), ("d", day(1), 9)))
     assert_same_rows(table.read(), [A, B, C, ("d", day(1), 9)])
-    assert table.note("seen") == "all"
 
 
 def test_rows_are_deleted_alone_or_along_with_an_upsert(table, rows):
@@ -92,6 +102,8 @@ def test_rows_are_deleted_alone_or_along_with_an_upsert(table, rows):
     assert_same_rows(table.read(), [("a", day(1), 2), C])
     table.delete(rows(C))
     assert_same_rows(table.read(), [("a", day(1), 2)])
+    table.insert_new(rows(C))
+    assert_same_rows(table.read(), [("a", day(1), 2), C])
 
 
 def test_reading_from_a_time_opens_no_earlier_week_and_skips_earlier_days(table):
@@ -133,9 +145,20 @@ def test_frequent_small_writes_are_gathered(table, rows, monkeypatch):
     assert len(table.read().inputFiles()) == 4
 
 
+def test_frequent_upserts_are_gathered_and_keep_the_last_row(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_WEEK", 2)
+    monkeypatch.setattr(tables, "MAX_MASK_FOLDERS", 2)
+    for rank, name in enumerate("abab"):
+        table.upsert(rows((name, day(22), rank)))
+    for stored in (table.read(), spark.table(table.name)):
+        assert_same_rows(stored, [("a", day(22), 2), ("b", day(22), 3), C])
+
+
 def test_superseded_folders_are_those_that_no_reader_needs(table, rows):
     first = table.read().inputFiles()
     table.upsert(rows(("a", day(1), 2)))
+    assert not table.superseded()
+    table.fold()
     (unused,) = table.superseded()
     assert any(unused in file for file in first)
     assert not any(unused in file for file in table.read().inputFiles())

@@ -91,6 +91,16 @@ def test_replay_moves_rows_from_the_quarantine_to_staging_once(spark, lake):
     assert not lake.scd2.exists()
 
 
+def test_replayed_row_does_not_lose_to_a_late_row_that_was_never_staged(spark, lake):
+    invalid = [landed(2, "a", 1, partner="n/a"), landed(3, "b", 1, partner="n/a"), landed(4, "c", 1, partner="n/a")]
+    early, late = [landed(1, "b", 1), *invalid, landed(5, "c", 1), landed(6, "d", 9)], [landed(7, "a", 1), landed(8, "b", 1)]
+    for rows in (early, late):
+        run_models(landing(spark, *rows), lake, models=["staging"])
+    outcomes = corrections.replay_quarantine(lake, landing(spark, *early, *late), day(21))
+    assert_same_rows(outcomes.select("landing_seq", "outcome"), [(2, "inserted"), (3, "replaced"), (4, "superseded")])
+    assert_same_rows(lake.staging.read().select("file_path"), [(f"file-{number}",) for number in (2, 3, 5, 6)])
+
+
 def test_stopped_erasure_is_finished_and_leaves_no_copy(spark, lake):
     due = [landed(1, "due", 1), landed(2, "due", 2, partner="n/a"), landed(3, "due", 3, kind="D")]
     others = [landed(4, "back", 1, kind="D"), landed(5, "back", 3), landed(6, "recent", 9, kind="D")]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_files, failure_in, frame, tuples
-from varve.plans.compaction import compact_zone
+from varve.plans.compaction import CompactionIncomplete, compact_zone
 from varve.sources.locations import Location
 from varve.sources.zones import Zone
 
@@ -41,18 +41,28 @@ def test_delivery_without_a_receipt_shows_nothing(zone, rows):
     assert_same_rows(zone.read(), ROWS)
 
 
-def test_half_moved_delivery_is_completed(zone, rows, monkeypatch):
-    move_files = Location.move_files
-
-    def move_first(source, names, target):
-        move_files(source, dict([min(names.items())]), target)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(Location, "move_files", move_first)
+def test_half_moved_delivery_is_completed_also_after_another(zone, rows):
+    with failure_in(Location, "move_to", lambda source, _: source.name == "day=02"):
         zone.deliver(rows, "first")
     assert zone.read().count() == 2
-    zone.deliver(rows, "first")
-    assert_same_rows(zone.read(), ROWS)
+    second = zone.deliver(rows, "second")
+    first = zone.deliver(rows, "first")
+    assert_same_rows(zone.read(), ROWS * 2)
+    for files in (first, second):
+        assert_same_rows(zone.read(files), ROWS)
+
+
+def test_backfill_moves_folders_rather_than_files(spark, zone, monkeypatch):
+    monkeypatch.delattr(Location, "move_files")
+    patterns = zone.deliver(spark.range(40).selectExpr("string(id) AS text", "string(id % 2) AS day"), "all", 1)
+    assert (len(patterns), len(data_files(zone.location))) == (2, 40)
+
+
+def test_compaction_says_when_it_cannot_meet_its_limits(zone, rows):
+    zone.deliver(rows.where("day = '02'"), "first")
+    with pytest.raises(CompactionIncomplete, match="day=02"):
+        compact_zone(zone, target_bytes=100)
+    assert zone.read().count() == 1
 
 
 def test_compaction_keeps_copies_and_leaves_other_folders_alone(spark, zone, rows):

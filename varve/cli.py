@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from varve.functions.times import utc_now
 from varve.operators.quality import FailedTests, SchemaMismatch
 from varve.plans import crawlers, settings
-from varve.plans.compaction import compact_zone
+from varve.plans.activity import rekey_facts
+from varve.plans.backfill import backfill_parquet_zone
+from varve.plans.compaction import CompactionIncomplete, compact_zone
 from varve.plans.corrections import repair_history, replay_quarantine
 from varve.plans.delivery import deliver_lines
 from varve.plans.dimensions import Strategy
@@ -24,10 +26,19 @@ from varve.plans.landing import open_landing
 from varve.plans.models import MODELS, run_from_feed, run_models
 from varve.plans.notifications import LANDING_WATCH, Watch, refresh_catalog
 from varve.plans.sample_data import USER_IDS, sample_requests, sample_users
-from varve.plans.staging import InvalidRows, check_staging, high_water_mark
+from varve.plans.staging import InvalidRows, check_staging
 from varve.plans.write_requests import ITEMS_PER_REQUEST, write_bodies
 from varve.session import build_session
-from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, SETTING_DOCS, USER_ACTIVITY, USER_LANDING
+from varve.sources.inputs import (
+    CHANGE_FEED,
+    DELIVERY_LINES,
+    OBJECT_EVENTS,
+    RECORD_BATCHES,
+    SETTING_DOCS,
+    USER_ACTIVITY,
+    USER_LANDING,
+    new_files,
+)
 from varve.sources.json_exports import change_feed_from_lines, documents_from_lines
 from varve.sources.locations import Location
 from varve.streaming import landing as landing_streams
@@ -44,6 +55,7 @@ STREAMS = {
     "deliver": (DELIVERY_LINES, landing_streams.start_delivery),
     "catalog": (OBJECT_EVENTS, landing_streams.start_catalog_refresh),
     "models": (USER_LANDING, model_streams.start_models),
+    "history": (RECORD_BATCHES, model_streams.start_source_history),
     "facts": (USER_ACTIVITY, model_streams.start_facts),
 }
 
@@ -57,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     lake = Lake(Location(build_session(options.master), options.target), entity, options.namespace_prefix)
     try:
         options.command(lake, options)
-    except (FailedTests, InvalidRows, SchemaMismatch) as problem:
+    except (CompactionIncomplete, FailedTests, InvalidRows, SchemaMismatch) as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -74,12 +86,10 @@ def run(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def models(lake: Lake, options: argparse.Namespace) -> None:
-    """Build staging from a Parquet landing zone, test it, and build both dimensions."""
-    mark = None if options.full_refresh else high_water_mark(lake.staging)
-    landing = open_landing(Location(lake.spark, options.source), lake.entity, mark)
+    """Stage the new files of a Parquet landing folder, test the table, and build both dimensions."""
     run_models(
-        landing.rows,
-        replace(lake, entity=landing.entity),
+        open_landing(Location(lake.spark, options.source), lake.entity),
+        lake,
         models=options.select,
         full_refresh=options.full_refresh,
         strict=options.strict,
@@ -90,13 +100,13 @@ def models(lake: Lake, options: argparse.Namespace) -> None:
 def replay(lake: Lake, options: argparse.Namespace) -> None:
     """Try the quarantined rows of a landing zone again under lenient rules, and stage those that pass."""
     landing = open_landing(Location(lake.spark, options.source), lake.entity)
-    outcomes = replay_quarantine(replace(lake, entity=landing.entity), landing.rows, utc_now())
+    outcomes = replay_quarantine(replace(lake, entity=landing.entity), landing.read(), utc_now())
     log.info("replayed: %s", dict(outcomes.groupBy("outcome").count().collect()))
 
 
 def check(lake: Lake, options: argparse.Namespace) -> None:
     """Run the column tests on the stored staging table."""
-    check_staging(lake, options.since)
+    check_staging(lake)
 
 
 def deliver(lake: Lake, options: argparse.Namespace) -> None:
@@ -113,24 +123,21 @@ def catalog(lake: Lake, options: argparse.Namespace) -> None:
 
 def crawl(lake: Lake, options: argparse.Namespace) -> None:
     """Find the columns and partitions of a folder, and keep a catalog table over it."""
-    folder = Location(lake.spark, options.source)
-    if options.json:
-        crawlers.crawl_json(folder, options.table, lake.root / "crawls" / options.table)
-    else:
-        crawlers.crawl_parquet(folder, options.table)
+    crawler = crawlers.crawl_json if options.json else crawlers.crawl_parquet
+    crawler(Location(lake.spark, options.source), options.table, lake.root / "crawls" / options.table)
 
 
 def stream(lake: Lake, options: argparse.Namespace) -> None:
     """Run a job over the files that appear below the source, resuming where it last stopped."""
     source, start = STREAMS[options.job]
-    reader = lake.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=options.batch_bytes)
+    reader = new_files(lake.spark).option("maxBytesPerTrigger", options.batch_bytes)
     if options.json and source is not CHANGE_FEED:
         raise SystemExit("only the change feed can be streamed from JSON files")
     if options.json:
         rows = change_feed_from_lines(reader.text(options.source))
     elif source is USER_LANDING:
-        landing = open_landing(Location(lake.spark, options.source), lake.entity, reader=reader)
-        rows, lake = landing.rows, replace(lake, entity=landing.entity)
+        landing = open_landing(Location(lake.spark, options.source), lake.entity)
+        rows, lake = landing.read(reader), replace(lake, entity=landing.entity)
     else:
         rows = reader.schema(source.schema).parquet(options.source)
     start(rows, lake, options.continuous).awaitTermination()
@@ -154,6 +161,22 @@ def compact(lake: Lake, options: argparse.Namespace) -> None:
     compact_zone(lake.parquet_zone(), before=options.before)
 
 
+def fold(lake: Lake, options: argparse.Namespace) -> None:
+    """Remove replaced rows from the model tables' folders now, which makes reading them cheaper."""
+    for table in lake.model_tables:
+        table.fold()
+
+
+def backfill(lake: Lake, options: argparse.Namespace) -> None:
+    """Add the records that only the JSON zone has to the Parquet zone."""
+    log.info("added %d records", backfill_parquet_zone(lake).count())
+
+
+def rekey(lake: Lake, options: argparse.Namespace) -> None:
+    """Point the stored facts at the right versions again, after late changes to the type 2 table."""
+    rekey_facts(lake, options.since)
+
+
 def repair(lake: Lake, options: argparse.Namespace) -> None:
     """Remove the repeated and wrongly open versions that appends have left in the type 2 table."""
     repair_history(lake)
@@ -187,7 +210,7 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild the tables, which brings in late rows"},
     "--strict": {"action": "store_true", "help": "fail on an invalid row instead of quarantining it"},
     "--strategy": {"type": Strategy, "choices": list(Strategy), "default": Strategy.UPSERT},
-    "--since": {"type": datetime.fromisoformat, "help": "test only the rows from this UTC time on"},
+    "--since": {"type": datetime.fromisoformat, "default": datetime.min, "help": "heed versions loaded from then on"},
     "--event-source": {"default": LANDING_WATCH.source},
     "--bucket": {"default": LANDING_WATCH.bucket},
     "--key-prefix": {"default": LANDING_WATCH.prefix},
@@ -210,7 +233,7 @@ _COMMANDS: dict[Callable[[Lake, argparse.Namespace], None], Sequence[str]] = {
     run: ["--source", "--json", "--delivery", "--full-refresh"],
     models: ["--source", "--select", "--full-refresh", "--strict", "--strategy"],
     replay: ["--source"],
-    check: ["--since"],
+    check: [],
     deliver: ["--source", "--delivery"],
     catalog: ["--source", "--event-source", "--bucket", "--key-prefix"],
     crawl: ["--source", "--json", "--table"],
@@ -218,6 +241,9 @@ _COMMANDS: dict[Callable[[Lake, argparse.Namespace], None], Sequence[str]] = {
     export: ["--source", "--json", "--flat"],
     sample: ["--count", "--ids", "--seed"],
     compact: ["--before"],
+    fold: [],
+    backfill: [],
+    rekey: ["--since"],
     repair: [],
     erase: ["--deleted-before"],
     superseded: [],

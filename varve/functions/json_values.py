@@ -154,6 +154,20 @@ def canonical_text(value: Column) -> Column:
     return F.to_json(value)
 
 
+def value_text(text: Column) -> Column:
+    """For well-formed JSON, text that is equal if the values are. Unlike in ``canonical_text``, 1E2 equals 100.
+
+    A variant rounds integers beyond 38 digits, so their digits are added to the text.
+    """
+    canonical = canonical_text(F.try_parse_json(text))
+    tokens = F.regexp_extract_all(canonical, F.lit(r'"(?:[^"\\]++|\\.)*+"|[-\d.E]++|[^"]'), F.lit(0))
+    # Only a number with an exponent or with very many digits becomes a double.
+    may_hold_double = text.rlike(r"\d[eE][-+]?\d|[\d.]{39}")
+    plain = F.when(may_hold_double, F.array_join(F.transform(tokens, _without_exponent), "")).otherwise(canonical)
+    long_integers = F.regexp_extract_all(text, F.lit(r"(?<![\d.])(?=\d{39})(\d{17,}[1-9])"))
+    return F.concat(plain, F.lit(" "), F.array_join(F.sort_array(long_integers), " "))
+
+
 def quote(text: Column) -> Column:
     """The text as a JSON string literal."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
@@ -196,3 +210,15 @@ def subtree(path: Column, value: Column, depth: Column, *, number_positions: boo
     itself = F.array(node(path, value))
     levels = F.aggregate(F.array_repeat(F.lit(True), depth), F.array(itself), descend)
     return F.when(json_type(value).isin("object", "array"), F.flatten(levels)).otherwise(itself)
+
+
+def _without_exponent(token: Column) -> Column:
+    """A double as a variant prints it, such as ``1.5E10`` or ``2.0``, spelled as it prints decimals; other text as is."""
+    sign, digits, exponent = (F.regexp_extract(token, r"\A(-?)(\d\.\d*?)0*E(-?\d+)\z", part) for part in (1, 2, 3))
+    digits, point = F.replace(digits, F.lit(".")), exponent.try_cast("int") + 1
+    unsigned = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+    )
+    return F.coalesce(F.concat(sign, unsigned), F.regexp_replace(token, r"\A(?:-(?=0\.))?(-?\d+)\.0\z", "$1"))

@@ -7,6 +7,11 @@ from varve.functions.times import format_millis
 
 _ZONED_AS_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
+# Sequence keys below and above those of all numbers.
+NO_SEQUENCE, AFTER_ALL_SEQUENCES = "", "~"
+
+_LENGTH_DIGITS = 10
+
 
 def hash_key(*columns: str | Column) -> Column:
     """Upper-case hex MD5 of the columns' text, joined by ``|``.
@@ -26,3 +31,18 @@ def _key_text(value: Column) -> Column:
         .when(kind == "timestamp", F.get_json_object(F.to_json(F.array(value), _ZONED_AS_UTC), "$[0]"))
         .otherwise(value.cast("string"))
     )
+
+
+def sequence_key(number: Column) -> Column:
+    """Text that sorts like a whole number of any length: the count of its digits, padded, and then the digits.
+
+    Leading zeros do not count. Anything but ASCII digits, null included, gives ``NO_SEQUENCE``.
+    """
+    digits = F.regexp_replace(number, r"\A0+(?=\d)", "")
+    length = F.lpad(F.length(digits).cast("string"), _LENGTH_DIGITS, "0")
+    return F.when(number.rlike(r"\A\d+\z"), F.concat(length, digits)).otherwise(NO_SEQUENCE)
+
+
+def sequence_number(key: Column) -> Column:
+    """The digits of a ``sequence_key``; null if it stands for no number."""
+    return F.nullif(F.substr(key, F.lit(_LENGTH_DIGITS + 1)), F.lit(""))

@@ -71,6 +71,11 @@ def epoch_seconds(time: Column) -> Column:
     return ((days * 24 + F.hour(time)) * 60 + F.minute(time)) * 60 + F.second(time)
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970."""
+    return epoch_seconds(time) * 10**6 + (F.date_part(F.lit("second"), time) % 1 * 10**6).cast("bigint")
+
+
 def hour_start(time: Column) -> Column:
     """The time cut to its hour."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))

@@ -1,10 +1,12 @@
 """The activity fact table, whose rows point to the version of the user that held when each happened."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.execution import cached
-from varve.functions.times import OPEN_END, week_start
+from varve.functions.times import OPEN_END, instant, week_start
 from varve.operators.as_of import as_of_join
 from varve.operators.joins import lookup_join
 from varve.operators.slices import slice_hot_keys
@@ -45,6 +47,34 @@ def append_facts(activity: DataFrame, lake: Lake) -> None:
             fact_table(lake).insert_new(activity_facts(activity, history, lake.entity))
 
 
+def rekey_facts(lake: Lake, loaded_since: datetime = datetime.min) -> DataFrame:
+    """Point the stored facts at the right versions again, after changes have reached the type 2 table.
+
+    A version loaded since the given time can only matter to its user's facts from its start on, and to those that
+    knew no such user. Just these are joined again, and just the ones that differ are upserted.
+
+    Returns:
+        The corrected facts, each with the struct ``old`` of the values that it had.
+    """
+    entity, table = lake.entity, fact_table(lake)
+    match = F.struct("match_status", entity.scd2_id, *entity.attribute_names)
+    before = table.read().withColumn("old", match)
+
+    def corrected(facts: DataFrame, earlier: DataFrame) -> DataFrame:
+        return facts.join(earlier.select("activity_id", "old"), "activity_id").where(~match.eqNullSafe(F.col("old")))
+
+    reloaded = lake.scd2.read().where(F.col("loaded_at") >= instant(loaded_since))
+    with cached(reloaded.groupBy(entity.key).agg(F.min("valid_from").alias("oldest"))) as changed:
+        history = lookup_join(lake.scd2.read().drop("file_path"), changed, [entity.key], "inner")
+        is_at_risk = (F.col("occurred_at") >= F.col("oldest")) | (F.col("match_status") == f"unknown_{entity.name}")
+        with (
+            cached(lookup_join(before, changed, [entity.key], "inner").where(is_at_risk)) as at_risk,
+            cached(history.where("is_current or valid_to > oldest")) as recent,
+        ):
+            table.upsert(corrected(activity_facts(at_risk, recent, entity), at_risk).drop("old"))
+    return corrected(table.read(), before)
+
+
 def weekly_by_partner(facts: DataFrame, users: DataFrame) -> DataFrame:
     """Weekly activity per partner on two bases: ``as_was`` when it happened, and ``as_is`` in the type 1 rows.
 

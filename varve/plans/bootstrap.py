@@ -1,6 +1,7 @@
 """A current-state table that starts from the source's first bulk load and is caught up with its change feed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,8 @@ def current_state(lake: Lake) -> DataFrame:
 
 
 def _states(lake: Lake) -> Table:
-    """Each key's last entry. Deletes stay, so that a redelivered older change cannot bring an item back."""
-    return lake.table("curated", "state", [lake.entity.key])
+    """Each key's last entry. Deletes stay, unseen in the catalog, so that no older change brings an item back."""
+    return replace(lake.table("curated", "state", [lake.entity.key]), shown="NOT is_deleted")
 
 
 def _position(origin: str, time: Column, numbers: Sequence[str]) -> Column:

@@ -1,7 +1,7 @@
 """Rewriting the many small files that frequent flushes leave in a zone into few large ones."""
 
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ TARGET_FILE_BYTES = 64 * 1024**2
 _MAX_PASSES = 4
 
 
+class CompactionIncomplete(RuntimeError):
+    """Folders whose files stay outside the size limits however often they are rewritten. They have all their rows."""
+
+
 def compact_zone(zone: Zone, target_bytes: int = TARGET_FILE_BYTES, before: str | None = None) -> None:
     """Rewrite the folders that have a file above twice the target, or several below a quarter of it.
 
@@ -26,12 +30,17 @@ def compact_zone(zone: Zone, target_bytes: int = TARGET_FILE_BYTES, before: str
         target_bytes: The file size to aim for.
         before: Leave alone this folder, such as ``year=2025/month=02/day=01``, and all that sort after it.
             Use it to keep away from the days that are still being written.
+
+    Raises:
+        CompactionIncomplete: If the limits cannot be met, as with a single row of over twice the target.
     """
     zone.recover()
-    for _ in range(_MAX_PASSES):
+    for passes in count():
         file_counts = _untidy_folders(zone, target_bytes, before)
         if not file_counts:
             return
+        if passes == _MAX_PASSES:
+            raise CompactionIncomplete(f"files are still too large or too small in {', '.join(file_counts)}")
         zone.rewrite(list(file_counts), arrange=partial(_deal_out, zone=zone, file_counts=file_counts))
 
 

@@ -32,12 +32,11 @@ def repair_history(lake: Lake) -> DataFrame:
         The repaired table, with the ``copies_removed`` of each version.
     """
     entity, before = lake.entity, lake.scd2.read()
-    surplus = (F.count("*") - 1).alias("copies_removed")
-    single = latest_per_key(before.drop("valid_to", "is_current"), [entity.scd2_id], ["loaded_at"], [surplus])
-    carry = [*_other_columns(before, entity), "copies_removed"]
-    repaired = checkpointed(type2_rows(single, entity, carry=carry, draw_from=before))
+    single = latest_per_key(before.drop("valid_to", "is_current"), [entity.scd2_id], ["loaded_at"])
+    repaired = type2_rows(single, entity, carry=_other_columns(before, entity), draw_from=before)
     lake.scd2.replace(repaired.select(before.columns))
-    return repaired
+    surplus = before.groupBy(entity.scd2_id).agg((F.count("*") - 1).alias("copies_removed")).where("copies_removed > 0")
+    return lake.scd2.read().join(surplus, entity.scd2_id, "left").fillna({"copies_removed": 0})
 
 
 def roll_back_files(lake: Lake, landing: DataFrame, withdrawn: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -88,7 +87,7 @@ def backfill_attributes(lake: Lake, landing: DataFrame, attributes: Sequence[Att
 def replay_quarantine(lake: Lake, landing: DataFrame, loaded_at: datetime) -> DataFrame:
     """Try the quarantined rows again, now accepting ISO stamps and reading unusable attributes as null.
 
-    A row that passes is staged unless a valid landing row of the same key and second arrived later. Rows leave the
+    A row that passes is staged unless the stored row of the same key and second arrived later. Rows leave the
     quarantine only after that, so a stop in between loses none. The dimensions get them at their next full refresh.
 
     Returns:
@@ -101,9 +100,7 @@ def replay_quarantine(lake: Lake, landing: DataFrame, loaded_at: datetime) -> Da
     retried = checkpointed(check_rows(restamped, entity.leniently()).drop(entity.payload))
     passed = retried.where(passes)
 
-    rivals = valid_changes(_landed_in_same_second(landing, passed, entity), entity)
-    stored = rivals.groupBy(*slot).agg(F.max(arrival).alias("stored"))
-    best = checkpointed(settle_ties(passed, entity).join(stored, slot, "left"))
+    best = checkpointed(settle_ties(passed, entity).join(_stored_rivals(lake, landing, passed), slot, "left"))
     winners = best.where(F.isnull("stored") | (arrival > F.col("stored")))
     lake.staging.upsert(staging_rows(winners, entity, loaded_at, keep_arrival=True).select(lake.staging.read().columns))
     lake.quarantine.delete(passed)
@@ -111,10 +108,10 @@ def replay_quarantine(lake: Lake, landing: DataFrame, loaded_at: datetime) -> Da
     outcome = (
         F.when(~passes, "still_invalid")
         .when(arrival < F.greatest("best", "stored"), "superseded")
-        .when(F.isnotnull("stored"), "replaced")
+        .when(F.col("is_taken"), "replaced")
         .otherwise("inserted")
     )
-    judged = lookup_join(retried, best.select(*slot, arrival.alias("best"), "stored"), slot, "left")
+    judged = lookup_join(retried, best.select(*slot, arrival.alias("best"), "stored", "is_taken"), slot, "left")
     return judged.withColumn(entity.change_id, change_id(entity)).select(
         *entity.arrival,
         outcome.alias("outcome"),
@@ -122,6 +119,29 @@ def replay_quarantine(lake: Lake, landing: DataFrame, loaded_at: datetime) -> Da
     )
 
 
+def _stored_rivals(lake: Lake, landing: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where the key and time of a change ``is_taken`` in staging: the arrival of the ``stored`` row.
+
+    Staging need not keep arrivals, so the row is looked up by its values among the landing rows that are not in the
+    quarantine: in its own file or, if compaction has renamed that, in any.
+    """
+    entity = lake.entity.leniently()
+    slot, arrival = [entity.key, "updated_at"], F.struct(*entity.arrival)
+    values = F.struct("event_type", *entity.attribute_names).alias("values")
+    since = changes.agg(F.min("updated_at")).first()[0]
+    taken = lookup_join(lake.staging.read(since), changes.select(slot).distinct(), slot, "left_semi")
+
+    restamped = landing.withColumn("processing_timestamp", iso_to_stamp(F.col("processing_timestamp")))
+    admitted = _landed_in_same_second(restamped, changes, entity).join(changes, list(entity.arrival), "left_anti")
+    sources = valid_changes(admitted, entity).groupBy(*slot, values, F.col("file_path").alias("source_file"))
+    matches = taken.select(*slot, values, "file_path").join(
+        sources.agg(F.max(arrival).alias("arrival")), [*slot, "values"], "left"
+    )
+    in_own_file = F.when(F.col("source_file") == F.col("file_path"), F.col("arrival"))
+    stored = F.coalesce(F.max(in_own_file), F.max("arrival"))
+    return matches.groupBy(*slot).agg(stored.alias("stored"), F.lit(True).alias("is_taken"))
+
+
 def _landed_in_same_second(landing: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """The landing rows that share key and time with one of the changes, found without parsing a payload."""
     slots = changes.select(entity.key, format_stamp(F.col("updated_at")).alias("processing_timestamp")).distinct()

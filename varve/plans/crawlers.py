@@ -1,25 +1,34 @@
 """Crawlers: finding the columns and partitions of a folder from its files, and keeping a catalog table over it."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, count
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from varve.execution import checkpointed
 from varve.functions.json_values import exact_type, is_integer, parse_strict_sql
 from varve.operators.documents import path_profile
+from varve.operators.joins import lookup_join
 from varve.operators.quality import require_schema
-from varve.sources.catalog import declare_table, declare_view, identifier, table_identifier
+from varve.sources.catalog import declare_table, declare_view, identifier, register_partitions, table_identifier
+from varve.sources.inputs import new_files
 from varve.sources.literals import literal_rows
 from varve.sources.locations import Location
 from varve.sources.tables import Table
-from varve.streaming.runner import start_stream
+from varve.sources.zones import FILE_LISTING
+from varve.streaming.runner import drain
 
-# An inferred schema ends at the level where it would pass either limit. What lies deeper is kept whole, as variants.
+# While a schema would have more paths, the names in its widest objects count as data, and these objects become maps.
 MAX_SCHEMA_PATHS = 10_000
-MAX_SCHEMA_DEPTH = 16
+
+_FILES_PER_BATCH = 10_000
+_CRAWL_PROPERTY = "varve.crawl"
+# The step to any value of a map. No member's name is spelled like this in a JSON Pointer.
+_ANY_MEMBER = "~*"
 
 # The kinds of values that each column type holds, narrowest first.
 _SCALAR_TYPES = (
@@ -31,11 +40,12 @@ _SCALAR_TYPES = (
 )
 
 
-def crawl_parquet(folder: Location, table: str) -> None:
+def crawl_parquet(folder: Location, table: str, state: Location) -> None:
     """Create or update an external table from the Parquet files in ``key=value`` folders.
 
     Partition keys are strings. Columns that only newer files have are added and read as null from older ones;
-    no file is rewritten.
+    no file is rewritten. Only the footers of new files are read: those already seen are logged under ``state``,
+    in a log that the table names, so that a table that was dropped is crawled afresh.
 
     Raises:
         SchemaMismatch: If the files hold a column of the table with another type.
@@ -45,17 +55,20 @@ def crawl_parquet(folder: Location, table: str) -> None:
     if first_file is None:
         return
     keys = [level.partition("=")[0] for level in first_file.split("/")[:-1]]
-    found = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(folder.path).schema
-
-    declare_table(table, folder, found, keys)
-    known = spark.table(name).schema
-    shared = [column for column in found.names if column in known.names]
-    require_schema(T.StructType([found[c] for c in shared]), T.StructType([known[c] for c in shared]), table)
-    added = T.StructType([column for column in found if column.name not in shared])
-    if added.fields:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-    if keys:
-        spark.catalog.recoverPartitions(name)
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if spark.catalog.tableExists(name) else {}
+    crawl = properties.get(_CRAWL_PROPERTY, uuid.uuid4().hex)
+
+    def learn(files: DataFrame, _: str) -> None:
+        paths = [row.path for row in files.collect()]
+        found = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
+        declare_table(table, folder, found, keys)
+        _add_columns(spark, table, found)
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_CRAWL_PROPERTY}' = '{crawl}')")
+        if keys:
+            register_partitions(spark, table, ("/".join(path.split("/")[-1 - len(keys) : -1]) for path in paths))
+
+    reader = new_files(spark).format("binaryFile").schema(FILE_LISTING).option("maxFilesPerTrigger", _FILES_PER_BATCH)
+    drain(reader.load(folder.path).select("path"), learn, state / crawl)
     spark.catalog.refreshTable(name)
 
 
@@ -64,7 +77,7 @@ def crawl_json(folder: Location, table: str, state: Location) -> T.StructType:
 
     Each crawl reads only the files that are new, and adds the paths and types it finds to those kept under
     ``state``. So the schema only ever widens: integers to doubles, and types that conflict to a variant.
-    Lines that are no JSON object are left out.
+    Lines that are no JSON object are left out. If even their top-level names are data, the view has one map, ``members``.
 
     Returns:
         The view's schema; empty, and without a view, as long as no object has had a member.
@@ -75,18 +88,20 @@ def crawl_json(folder: Location, table: str, state: Location) -> T.StructType:
         seen.insert_new(path_profile(lines, "value", _kind).select(*seen.key))
 
     declare_table(f"{table}_lines", folder, T.StructType().add("value", "string"), file_format="text")
-    new_lines = spark.readStream.option("recursiveFileLookup", True).text(folder.path)
-    start_stream(new_lines, learn, state / "progress").awaitTermination()
+    drain(new_files(spark).text(folder.path), learn, state / "progress")
     spark.catalog.refreshTable(table_identifier(f"{table}_lines"))
 
-    exact = _schema_of(seen.read()) if seen.exists() else T.StructType()
+    exact = nested_schema(_with_maps(seen.read()).collect()) if seen.exists() else T.StructType()
+    record = f"try_cast({parse_strict_sql('value')} AS {_ddl(exact)})"
+    if isinstance(exact, T.MapType):
+        exact, record = T.StructType().add("members", exact), f"nvl2({record}, struct({record}), NULL)"
     if exact.fields:
-        declare_view(spark, table, _typed_lines(f"{table}_lines", exact))
+        declare_view(spark, table, _typed_lines(f"{table}_lines", record, exact))
     return _case_proof(exact)
 
 
-def nested_schema(profile: Iterable[tuple[str, str]], depth: int) -> T.StructType:
-    """The schema, of at most ``depth`` levels, that holds all ``(path, kind)`` pairs of a profile."""
+def nested_schema(profile: Iterable[tuple[str, str]]) -> T.StructType | T.MapType:
+    """The type that holds all ``(path, kind)`` pairs of a profile, down to their leaves."""
     kinds, steps = defaultdict(set, {"": {"object"}}), defaultdict(set)
     for path, kind in profile:
         parent, _, step = path.rpartition("/")
@@ -94,10 +109,12 @@ def nested_schema(profile: Iterable[tuple[str, str]], depth: int) -> T.StructTyp
         steps[parent].add(step)
 
     def type_at(path: str) -> T.DataType:
-        found, may_nest = kinds[path] - {"null"}, path.count("/") < depth
-        if found == {"array"} and may_nest:
+        found = kinds[path] - {"null"}
+        if found == {"array"}:
             return T.ArrayType(type_at(f"{path}/*"))
-        if found == {"object"} and may_nest and steps[path]:
+        if found == {"object"} and _ANY_MEMBER in steps[path]:
+            return T.MapType(T.StringType(), type_at(f"{path}/{_ANY_MEMBER}"))
+        if found == {"object"} and (steps[path] or not path):
             names = {step.replace("~1", "/").replace("~0", "~"): step for step in steps[path]}
             in_order = sorted(names, key=lambda name: (name.lower(), name.swapcase()))
             return T.StructType([T.StructField(name, type_at(f"{path}/{names[name]}")) for name in in_order])
@@ -124,6 +141,8 @@ def leaf_columns(data_type: T.DataType, path: str = "") -> Iterator[tuple[str, s
             yield from leaf_columns(column.dataType, f"{path}/{step}")
     elif isinstance(data_type, T.ArrayType):
         yield from leaf_columns(data_type.elementType, f"{path}/*")
+    elif isinstance(data_type, T.MapType):
+        yield from leaf_columns(data_type.valueType, f"{path}/{_ANY_MEMBER}")
     else:
         yield path, data_type.simpleString()
 
@@ -132,23 +151,43 @@ def _kind(value: Column) -> Column:
     return F.when(is_integer(value) & value.try_cast("bigint").isNull(), "long_integer").otherwise(exact_type(value))
 
 
-def _schema_of(profile: DataFrame) -> T.StructType:
-    """The schema for as many levels of a profile as fit the limits; only their paths are collected."""
-    level = F.regexp_count("path", F.lit("/")).alias("level")
-    per_level = sorted(profile.where(level <= MAX_SCHEMA_DEPTH).groupBy(level).count().collect())
-    if not per_level:
-        return T.StructType()
-    depth = sum(total <= MAX_SCHEMA_PATHS for total in accumulate(paths for _, paths in per_level))
-    if depth == 0:
-        raise ValueError(f"the lines have over {MAX_SCHEMA_PATHS} top-level member names, which seem to be data")
-    return nested_schema(profile.where(level <= depth).collect(), depth)
-
-
-def _typed_lines(lines_table: str, exact: T.StructType) -> str:
-    """SQL that picks members by their exact names, and then renames them by position."""
+def _add_columns(spark: SparkSession, table: str, found: T.StructType) -> None:
+    known = spark.table(table_identifier(table)).schema
+    shared = [column for column in found.names if column in known.names]
+    require_schema(T.StructType([found[c] for c in shared]), T.StructType([known[c] for c in shared]), table)
+    added = T.StructType([column for column in found if column.name not in shared])
+    if added.fields:
+        spark.sql(f"ALTER TABLE {table_identifier(table)} ADD COLUMNS ({added.toDDL()})")
+
+
+def _with_maps(profile: DataFrame) -> DataFrame:
+    """Merge the members of the widest objects, outermost first, until the profile is small enough to collect."""
+    path, parent = F.col("path"), F.regexp_replace("path", r"/[^/]*\z", "").alias("parent")
+    is_map = F.bool_or(path.endswith(f"/{_ANY_MEMBER}")).alias("is_map")
+    if profile.count() <= MAX_SCHEMA_PATHS:
+        return profile
+    while True:
+        objects = profile.groupBy(parent).agg(F.count_distinct(path).alias("width"), is_map).where("width > 1")
+        # Merging can bring named members to the side of a map, which then takes them in.
+        to_merge = F.col("is_map")
+        if profile.count() > MAX_SCHEMA_PATHS:
+            to_merge |= 2 * F.col("width") > objects.agg(F.max("width")).first()[0]
+        chosen = objects.where(to_merge).select("parent", F.regexp_count("parent", F.lit("/")).alias("level"))
+        level = chosen.agg(F.min("level")).first()[0]
+        if level is None:
+            return profile
+        ancestor, member = (F.substring_index(path, "/", steps) for steps in (level + 1, level + 2))
+        marked = lookup_join(profile.withColumn("parent", ancestor), chosen, ["parent"], "left")
+        merged = F.concat("parent", F.lit(f"/{_ANY_MEMBER}"), F.substr(path, F.length(member) + 1))
+        new_path = F.when((F.col("level") == level) & (path != F.col("parent")), merged).otherwise(path)
+        profile = checkpointed(marked.select(new_path.alias("path"), "json_type").distinct())
+
+
+def _typed_lines(lines_table: str, record: str, exact: T.StructType) -> str:
+    """SQL that takes a ``record`` of members picked by their exact names, and renames them by position."""
     return (
-        f"SELECT record.* FROM (SELECT CAST(try_cast({parse_strict_sql('value')} AS {_ddl(exact)}) "
-        f"AS {_ddl(_case_proof(exact))}) AS record FROM {table_identifier(lines_table)}) WHERE record IS NOT NULL"
+        f"SELECT record.* FROM (SELECT CAST({record} AS {_ddl(_case_proof(exact))}) AS record "
+        f"FROM {table_identifier(lines_table)}) WHERE record IS NOT NULL"
     )
 
 
@@ -156,6 +195,8 @@ def _case_proof(data_type: T.DataType) -> T.DataType:
     """The same type, with a number added to each name that SQL could not tell from an earlier one."""
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_case_proof(data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, _case_proof(data_type.valueType))
     if not isinstance(data_type, T.StructType):
         return data_type
     renamed, taken = T.StructType(), {""}
@@ -172,4 +213,6 @@ def _ddl(data_type: T.DataType) -> str:
         return "struct<" + ", ".join(f"{identifier(c.name)}: {_ddl(c.dataType)}" for c in data_type) + ">"
     if isinstance(data_type, T.ArrayType):
         return f"array<{_ddl(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<string, {_ddl(data_type.valueType)}>"
     return data_type.simpleString()

@@ -1,5 +1,6 @@
 """Delivery of envelope lines: stored as they are in the JSON zone, or converted for the Parquet zone."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,23 +44,32 @@ def route_lines(lines: DataFrame, entity: Entity = USERS) -> DataFrame:
     )
 
 
-def deliver_lines(lines: DataFrame, lake: Lake, delivery: str) -> None:
-    """Store every line at its destination, under the date it arrived. Repeating a ``delivery`` adds nothing."""
-    routed = route_lines(lines, lake.entity).withColumns(
+def measured_lines(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Routed lines with their ``line_bytes``, line end included. Converted lines shed their text."""
+    return route_lines(lines, entity).withColumns(
         {
             "line_bytes": F.coalesce(F.octet_length("line_text"), F.lit(0)) + 1,
             "line_text": F.when(F.col("destination") != "parquet", F.col("line_text")),
         }
     )
 
-    def deliver(destination: str, mean_line_bytes: float) -> None:
-        rows = routed.where(F.col("destination") == destination).withColumns(date_parts(F.col("arrived_at")))
+
+def write_lines[T](measured: DataFrame, lake: Lake, write: Callable[[Zone, DataFrame, int], T]) -> dict[str, T]:
+    """Call ``write`` for each destination in use: with its zone, its dated lines, and how many of them fill a file."""
+
+    def write_one(destination: str, mean_line_bytes: float) -> tuple[str, T]:
+        rows = measured.where(F.col("destination") == destination).withColumns(date_parts(F.col("arrived_at")))
         rows_per_file = max(1, round(FILE_BYTES[destination] / mean_line_bytes))
-        destinations(lake)[destination].deliver(rows, delivery, rows_per_file)
+        return destination, write(destinations(lake)[destination], rows, rows_per_file)
 
-    with cached(routed):
-        in_use = routed.groupBy("destination").avg("line_bytes").collect()
-        side_by_side(lines.sparkSession, *(partial(deliver, *destination) for destination in in_use))
+    with cached(measured):
+        in_use = measured.groupBy("destination").avg("line_bytes").collect()
+        return dict(side_by_side(lake.spark, *(partial(write_one, *destination) for destination in in_use)))
+
+
+def deliver_lines(lines: DataFrame, lake: Lake, delivery: str) -> None:
+    """Store every line at its destination, under the date it arrived. Repeating a ``delivery`` adds nothing."""
+    write_lines(measured_lines(lines, lake.entity), lake, lambda zone, rows, limit: zone.deliver(rows, delivery, limit))
 
 
 def divert_errors(lines: DataFrame, lake: Lake, delivery: str) -> DataFrame:

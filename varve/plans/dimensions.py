@@ -6,6 +6,7 @@ any order, for which its table also stores the arrival columns.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from enum import StrEnum
 
@@ -80,9 +81,9 @@ def is_live() -> Column:
     return F.col("event_type") != DELETE
 
 
-def refresh_scd1(staged: DataFrame, lake: Lake, loaded_at: datetime) -> None:
-    """Replace the type 1 table with the latest of the staged rows."""
-    lake.scd1.replace(_loaded(type1_rows(staged, lake.entity), loaded_at))
+def refresh_scd1(staged: DataFrame, lake: Lake, loaded_at: datetime, tie_breakers: Sequence[str] = ()) -> None:
+    """Replace the type 1 table with the latest of the staged rows, or of valid changes and their tie-breakers."""
+    lake.scd1.replace(_loaded(type1_rows(staged, lake.entity, tie_breakers).drop(*tie_breakers), loaded_at))
 
 
 def refresh_scd2(staged: DataFrame, lake: Lake, loaded_at: datetime, tie_breakers: Sequence[str] = ()) -> None:
@@ -98,8 +99,8 @@ def extend_scd1(lake: Lake, loaded_at: datetime) -> None:
 def extend_scd2(lake: Lake, loaded_at: datetime, strategy: Strategy = Strategy.UPSERT) -> None:
     """Add the staged rows newer than the type 2 table's mark, and close the versions that they supersede.
 
-    Only open versions are read or written again; closed history is never touched. ``Strategy.APPEND`` replaces
-    nothing, so it leaves each superseded row, still marked current, beside its closed copy.
+    The open versions are read once, and only the changed keys' are written again; closed history is never touched.
+    ``Strategy.APPEND`` replaces nothing, so it leaves each superseded row, still current, beside its closed copy.
     """
     entity, table = lake.entity, lake.scd2
     changes = _not_yet_in(table, lake)
@@ -145,6 +146,7 @@ def merge_mirror(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
     """Merge valid changes into a mirror of the source table.
 
     A delete takes the item's values away and leaves a tombstone, so that a late older change cannot revive it.
+    The catalog does not show tombstones.
     """
     tombstoned = changes.withColumns({name: F.when(is_live(), F.col(name)) for name in lake.entity.attribute_names})
     _merge_latest(tombstoned, _mirror(lake), lake.entity, loaded_at)
@@ -156,7 +158,8 @@ def read_mirror(lake: Lake) -> DataFrame:
 
 
 def _mirror(lake: Lake) -> Table:
-    return lake.table("curated", "mirror", [lake.entity.scd1_id], "updated_at")
+    table = lake.table("curated", "mirror", [lake.entity.scd1_id], "updated_at")
+    return replace(table, shown=f"event_type <> '{DELETE}'")
 
 
 def _loaded(rows: DataFrame, loaded_at: datetime) -> DataFrame:

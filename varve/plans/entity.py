@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.json_values import as_boolean, as_date, as_rounded_int, as_string, member, parse_int, surely_string
@@ -15,8 +15,9 @@ from varve.operators.quality import ColumnSpec
 
 DELETE = "D"
 
-# The ids that the change feed and the delivery streams give their rows, in the order of arrival.
+# The ids that the change feed, its wire format and the delivery streams give their rows, in the order of arrival.
 RECORD_IDS = ("sequence_number", "batch_id")
+WIRE_IDS = ("sequence_key", "batch_id", "record_no")
 LINE_IDS = ("line_id",)
 
 _CONVERSIONS = {"int": as_rounded_int, "date": as_date, "string": as_string, "boolean": as_boolean}
@@ -24,6 +25,16 @@ _CONVERSIONS = {"int": as_rounded_int, "date": as_date, "string": as_string, "bo
 _SHORTCUTS = {"int": parse_int, "date": parse_date, "string": surely_string}
 
 
+def id_type(name: str) -> str:
+    """The SQL type of a column that orders rows by arrival."""
+    return {"sequence_key": "string", "record_no": "int"}.get(name, "bigint")
+
+
+def record_ids(feed: DataFrame) -> tuple[str, ...]:
+    """The ids of change records, as a table or from the wire format. The first is the place in the source's log."""
+    return WIRE_IDS if WIRE_IDS[0] in feed.columns else RECORD_IDS
+
+
 @dataclass(frozen=True)
 class Attribute:
     """A member of the schemaless payload that gets a typed column.
@@ -148,7 +159,8 @@ class Entity:
 
     def envelope_ddl(self, ids: Sequence[str] = ()) -> str:
         """The envelope as a DDL column list, after the given id columns."""
-        return ", ".join([*(f"`{name}` bigint" for name in ids), *(f"`{name}` string" for name in self.envelope)])
+        types = {name: id_type(name) for name in ids} | dict.fromkeys(self.envelope, "string")
+        return ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
 
     def also_tracking(self, *attributes: Attribute) -> Entity:
         """The entity with more attributes. They are lenient, so the same rows stay valid."""

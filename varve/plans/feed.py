@@ -27,7 +27,7 @@ FAILURE_REASONS = ("no_event_name", "undecodable")
 
 @dataclass(frozen=True)
 class Landed:
-    """The outcome of one delivery: its counts, and the files that it has in the Parquet zone."""
+    """The outcome of one delivery: its counts, and per date a pattern for its files in the Parquet zone."""
 
     received: int
     landed: int
@@ -76,16 +76,17 @@ def land_feed(feed: DataFrame, lake: Lake, delivery: str) -> Landed:
     The records are decoded once for all three. Landing again under the same ``delivery`` name adds no rows, and
     completes whichever of the three a failed attempt did not reach.
     """
+    lake = lake.landed_from_feed(feed)
     entity = lake.entity
     whole_record = F.when(F.isnotnull("reason"), F.struct(*lake.record_errors.schema.names))
-    judged = judge_records(feed, entity).select(*RECORD_IDS, *entity.envelope, whole_record.alias("rejected"))
+    judged = judge_records(feed, entity).select(*entity.arrival, *entity.envelope, whole_record.alias("rejected"))
     with cached(judged):
         received, failed = judged.agg(F.count("*"), F.count("rejected")).first()
         accepted = judged.where("rejected is null").withColumns(date_parts(F.col("processing_timestamp")))
         rejected = judged.where("rejected is not null").select("rejected.*")
         files, _, _ = side_by_side(
             feed.sparkSession,
-            lambda: lake.parquet_zone(*RECORD_IDS).deliver(accepted, delivery),
+            lambda: lake.parquet_zone(*entity.arrival).deliver(accepted, delivery),
             lambda: lake.json_zone.deliver(accepted.withColumn("line_text", _json_line(entity)), delivery),
             lambda: lake.record_errors.deliver(rejected, delivery),
         )
@@ -99,9 +100,9 @@ def divert_rejects(feed: DataFrame, lake: Lake, delivery: str) -> DataFrame:
     return lake.record_errors.read(files).withColumn("image", _image())
 
 
-def read_json_zone(lake: Lake) -> DataFrame:
+def read_json_zone(lake: Lake, ids: Sequence[str] = RECORD_IDS) -> DataFrame:
     """The JSON zone in the columns of the Parquet zone; the nested payload comes back as text."""
-    schema = lake.parquet_zone(*RECORD_IDS).schema
+    schema = lake.parquet_zone(*ids).schema
     records = lake.json_zone.read().select(F.from_json("line_text", schema).alias("record"), *DATE_PARTS)
     return records.select("record.*", *DATE_PARTS)
 
@@ -153,5 +154,5 @@ def _image() -> Column:
 
 def _json_line(entity: Entity) -> Column:
     """The record as one JSON object, with the payload's text spliced in so that it is nested, not quoted."""
-    flat = F.to_json(F.struct(*RECORD_IDS, *(name for name in entity.envelope if name != entity.payload)))
+    flat = F.to_json(F.struct(*entity.arrival, *(name for name in entity.envelope if name != entity.payload)))
     return F.concat(F.left(flat, F.length(flat) - 1), F.lit(f',"{entity.payload}":'), entity.payload, F.lit("}"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from varve.plans.entity import RECORD_IDS, USERS, Entity
-from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES
+from varve.plans.entity import USERS, WIRE_IDS, Entity, record_ids
+from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, WIRE_FEED
 from varve.sources.locations import Location
 from varve.sources.tables import Table
 from varve.sources.zones import Zone
@@ -51,7 +51,8 @@ class Lake:
     @property
     def record_errors(self) -> Zone:
         """Change records that could not be landed, whole and with a reason."""
-        return Zone(self.root / "error-data" / "records", f"{CHANGE_FEED.schema}, reason string", ())
+        feed = WIRE_FEED if self.entity.arrival == WIRE_IDS else CHANGE_FEED
+        return Zone(self.root / "error-data" / "records", f"{feed.schema}, reason string", ())
 
     @property
     def line_errors(self) -> Zone:
@@ -88,9 +89,9 @@ class Lake:
         """Where a streaming job saves how far it has come."""
         return self.root / "streams" / f"{self.entity.name}-{stream}"
 
-    def landed_from_feed(self) -> Lake:
-        """The same lake, for jobs that land the change feed themselves and so order rows by the source's log."""
-        return replace(self, entity=replace(self.entity, arrival=RECORD_IDS))
+    def landed_from_feed(self, feed: DataFrame) -> Lake:
+        """The same lake, for jobs that land this change feed themselves and so order rows by the source's log."""
+        return replace(self, entity=replace(self.entity, arrival=record_ids(feed)))
 
     def table(
         self, namespace: str, suffix: str, key: Sequence[str], time: str | None = None, key_fixes_time: bool = False

@@ -1,28 +1,47 @@
 """Reading a Parquet landing zone for the models, whoever wrote it."""
 
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from varve.functions.times import instant, without_zone
-from varve.plans.entity import LINE_IDS, RECORD_IDS, Entity
+from varve.functions.times import without_zone
+from varve.plans.entity import LINE_IDS, RECORD_IDS, WIRE_IDS, Entity
+from varve.sources.catalog import table_identifier
 from varve.sources.locations import Location
 
-# How far the clock that stamps the records may run ahead of the one that dates the files.
-MAX_CLOCK_SKEW = timedelta(days=1)
-
 _PLACE_IN_FILES = ("file_time", "file_hash", "file_row")
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Landing rows, and the entity whose ``arrival`` columns put them in order."""
+    """The envelopes in a Parquet file, or in all files below a folder.
 
-    rows: DataFrame
+    Attributes:
+        location: The file or folder.
+        entity: What has landed there. Its ``arrival`` columns put the rows in order.
+        has_lineage: Whether the rows carry ``file_path`` and ``landed_at``. If not, these are their own file's.
+        table: The catalog's table over the folder, if it has one. All rows are then read through it.
+    """
+
+    location: Location
     entity: Entity
+    has_lineage: bool = False
+    table: str | None = None
+
+    def read(self, reader: DataStreamReader | None = None) -> DataFrame:
+        """The rows that are there now or, with a ``reader``, a stream of the folder's rows."""
+        if self.table and reader is None:
+            return with_file_lineage(self.location.spark.table(table_identifier(self.table)))
+        files = (reader or self.location.spark.read).option("recursiveFileLookup", True)
+        if self.has_lineage:
+            return files.schema(self.entity.landing_ddl).parquet(self.location.path)
+        ids = () if self.entity.arrival == _PLACE_IN_FILES else self.entity.arrival
+        rows = with_file_lineage(files.schema(self.entity.envelope_ddl(ids)).parquet(self.location.path))
+        file = F.col("_metadata")
+        place = (F.unix_micros(file["file_modification_time"]), F.xxhash64(file["file_path"]), file["row_index"])
+        return rows if ids else rows.withColumns(dict(zip(_PLACE_IN_FILES, place, strict=True)))
 
 
 def with_file_lineage(zone_rows: DataFrame) -> DataFrame:
@@ -31,32 +50,13 @@ def with_file_lineage(zone_rows: DataFrame) -> DataFrame:
     return zone_rows.select("*", F.col("_metadata.file_path"), landed_at.alias("landed_at"))
 
 
-def open_landing(
-    folder: Location, entity: Entity, mark: datetime | None = None, reader: DataStreamReader | None = None
-) -> Landing:
-    """The envelopes in a Parquet file, or in all files below a folder.
+def open_landing(location: Location, entity: Entity) -> Landing:
+    """Learn from one of its files which columns a landing zone has.
 
     Files need hold no more than the four envelope fields. Unless the rows carry ids, they count as having arrived
-    file by file; unless they carry ``file_path`` and ``landed_at``, these are their own file's.
-
-    Args:
-        folder: The landing zone.
-        entity: What has landed there.
-        mark: If given, files written too long before this time to hold a newer stamp are not opened.
-        reader: If given, the rows are a stream from this reader. The zone must already hold a file.
+    file by file.
     """
-    stored = set(folder.spark.read.parquet(folder.path, recursiveFileLookup=True).columns)
-    files = (reader or folder.spark.read).option("recursiveFileLookup", True)
-    ids = next((ids for ids in (entity.arrival, RECORD_IDS, LINE_IDS) if stored.issuperset(ids)), ())
-    ordered = replace(entity, arrival=ids or _PLACE_IN_FILES)
-    if ids and stored.issuperset(["file_path", "landed_at"]):
-        return Landing(files.schema(ordered.landing_ddl).parquet(folder.path), ordered)
-
-    rows = with_file_lineage(files.schema(entity.envelope_ddl(ids)).parquet(folder.path))
-    if mark is not None:
-        rows = rows.where(F.col("landed_at") >= instant(mark) - MAX_CLOCK_SKEW)
-    if not ids:
-        file = F.col("_metadata")
-        place = (F.unix_micros(file["file_modification_time"]), F.xxhash64(file["file_path"]), file["row_index"])
-        rows = rows.withColumns(dict(zip(_PLACE_IN_FILES, place, strict=True)))
-    return Landing(rows, ordered)
+    stored = set(location.spark.read.parquet(location.path, recursiveFileLookup=True).columns)
+    ids = next((ids for ids in (entity.arrival, RECORD_IDS, WIRE_IDS, LINE_IDS) if stored.issuperset(ids)), ())
+    has_lineage = bool(ids) and stored.issuperset(["file_path", "landed_at"])
+    return Landing(location, replace(entity, arrival=ids or _PLACE_IN_FILES), has_lineage)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -9,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.execution import side_by_side
-from varve.functions.times import DATE_PARTS, utc_now
+from varve.functions.times import utc_now
 from varve.plans.dimensions import Strategy, extend_scd1, extend_scd2, is_live, refresh_scd1, refresh_scd2
-from varve.plans.entity import RECORD_IDS, USERS, Entity
+from varve.plans.entity import USERS, Entity
 from varve.plans.feed import Landed, land_feed
 from varve.plans.lake import Lake
-from varve.plans.landing import with_file_lineage
-from varve.plans.staging import check_staging, extend_staging, high_water_mark, refresh_staging
-from varve.sources.catalog import declare_table, table_identifier
+from varve.plans.landing import Landing
+from varve.plans.staging import check_staging, extend_staging, refresh_staging
+from varve.sources.catalog import declare_table, register_partitions, table_identifier
+from varve.sources.inputs import new_files
 from varve.sources.tables import Table
+from varve.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,7 @@ def log_step(step: str) -> None:
 
 
 def run_models(
-    landing: DataFrame,
+    landing: DataFrame | Landing,
     lake: Lake,
     *,
     models: Collection[str] = MODELS,
@@ -48,7 +51,8 @@ def run_models(
     The dimensions are left alone if staging breaks its contract or fails a column test.
 
     Args:
-        landing: All landing rows so far.
+        landing: A folder, of which an incremental run opens exactly the files that no earlier run has finished. Or
+            rows: at least those that are new, and all for a full refresh.
         lake: Where the tables are. One that does not exist yet is created.
         models: The tables to build; the others are taken as they are.
         full_refresh: Rebuild the tables, which also brings in rows that landed late.
@@ -58,6 +62,13 @@ def run_models(
         on_step: Called before ``staging``, ``tests``, ``scd1`` and ``scd2``. The last two run at the same time.
     """
     loaded_at = loaded_at or utc_now()
+    lake = replace(lake, entity=landing.entity) if isinstance(landing, Landing) else lake
+
+    def build_staging(rows: DataFrame) -> None:
+        if full_refresh:
+            refresh_staging(landing.read() if isinstance(landing, Landing) else rows, lake, loaded_at, strict)
+        else:
+            extend_staging(rows, lake, loaded_at, strict)
 
     def build_scd1() -> None:
         on_step("scd1")
@@ -75,11 +86,12 @@ def run_models(
 
     if "staging" in models:
         on_step("staging")
-        build_staging = refresh_staging if full_refresh else extend_staging
-        build_staging(landing, lake, loaded_at, strict)
+        if isinstance(landing, Landing):
+            _with_new_files(landing, lake, build_staging, full_refresh)
+        else:
+            build_staging(landing)
     on_step("tests")
-    # Whatever has reached a dimension passed the tests in an earlier run.
-    check_staging(lake, since=None if full_refresh else high_water_mark(lake.scd1))
+    check_staging(lake)
     builds = {"scd1": build_scd1, "scd2": build_scd2}
     side_by_side(lake.spark, *(builds[model] for model in set(models) - {"staging"}))
 
@@ -87,21 +99,20 @@ def run_models(
 def run_from_feed(
     feed: DataFrame, lake: Lake, delivery: str, *, full_refresh: bool = False, loaded_at: datetime | None = None
 ) -> Landed:
-    """The whole chain: land the records, register the Parquet zone, and run the models from that table.
+    """The whole chain: land the records, register their partitions, and run the models on the Parquet zone.
 
-    A record lies in the folder of its own stamp's date, so an incremental run opens no folder older than the
-    staging table's mark.
+    An incremental run also takes the files of any earlier delivery that stopped before it reached staging.
     """
-    lake = lake.landed_from_feed()
-    landed = land_feed(feed, lake, delivery)
-    zone, table = lake.parquet_zone(*RECORD_IDS), table_identifier(lake.landing_table)
-    declare_table(lake.landing_table, zone.location, zone.schema, zone.partition_keys)
-    lake.spark.catalog.recoverPartitions(table)
-
-    landing = with_file_lineage(lake.spark.table(table))
-    mark = None if full_refresh else high_water_mark(lake.staging)
-    if mark is not None:
-        landing = landing.where(F.concat_ws("-", *DATE_PARTS) >= mark.date().isoformat())
+    lake = lake.landed_from_feed(feed)
+    landed, zone = land_feed(feed, lake, delivery), lake.parquet_zone(*lake.entity.arrival)
+    catalog, table = lake.spark.catalog, table_identifier(lake.landing_table)
+    if catalog.tableExists(table) and not full_refresh:
+        register_partitions(lake.spark, lake.landing_table, (files.rpartition("/")[0] for files in landed.files))
+        catalog.refreshTable(table)
+    else:
+        declare_table(lake.landing_table, zone.location, zone.schema, zone.partition_keys)
+        catalog.recoverPartitions(table)
+    landing = Landing(zone.location, lake.entity, table=lake.landing_table)
     run_models(landing, lake, full_refresh=full_refresh, loaded_at=loaded_at)
     return landed
 
@@ -125,3 +136,10 @@ def model_summary(rows: DataFrame, entity: Entity = USERS, by: Sequence[str] = (
         F.count_if(~is_live()).alias("delete_count"),
         F.max("updated_at").alias("max_updated_at"),
     )
+
+
+def _with_new_files(landing: Landing, lake: Lake, stage: Callable[[DataFrame], None], always: bool) -> None:
+    """Stage the files that are not in Spark's log of finished ones. They enter that log only after ``stage`` ends."""
+    batches = drain(landing.read(new_files(lake.spark)), lambda rows, _: stage(rows), lake.progress("staged_files"))
+    if not batches and (always or not lake.staging.exists()):
+        stage(landing.read())

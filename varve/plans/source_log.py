@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from varve.execution import with_column_once
 from varve.functions.json_values import member_texts
+from varve.functions.keys import NO_SEQUENCE
 from varve.functions.typed_items import in_canonical_order, scalar_text, string_attribute, tag_of
 from varve.operators.scd import earliest_per_key, with_intervals
 from varve.operators.sequences import with_previous
 from varve.operators.slices import slice_hot_keys
-from varve.plans.entity import RECORD_IDS, USERS, Entity
+from varve.plans.entity import RECORD_IDS, USERS, Entity, record_ids
 from varve.plans.feed import accepted_records
 from varve.plans.staging import check_rows
 
@@ -19,26 +20,28 @@ _IMAGES = ("old_image", "new_image")
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
-    """For each change, the record from the first batch that carried it."""
-    return earliest_per_key(records, ["sequence_number"], ["batch_id"])
+    """For each numbered change, the record from the first batch that carried it."""
+    number, *delivery = record_ids(records)
+    return earliest_per_key(records.where(F.col(number).cast("string") != NO_SEQUENCE), [number], delivery)
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
     """Each change once, whichever batches carried it, with a ``digest`` of its exact content."""
-    content = F.to_json(F.array(*(F.col(name).cast("string") for name in CHANGE_COLUMNS)))
-    return feed.select(*CHANGE_COLUMNS).distinct().withColumn("digest", F.unhex(F.sha2(content, 256)))
+    columns = [record_ids(feed)[0], *CHANGE_COLUMNS[1:]]
+    content = F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
+    return feed.select(columns).distinct().withColumn("digest", F.unhex(F.sha2(content, 256)))
 
 
 def source_history(feed: DataFrame, entity: Entity = USERS) -> DataFrame:
     """Type 2 history by the time of the change in the source, which keeps changes that share a batch stamp."""
-    order = ["created_at", "sequence_number"]
+    number, *delivery = record_ids(feed)
     typed = (
         check_rows(accepted_records(feed, entity), entity)
         .where("failed_column is null")
-        .select(*RECORD_IDS, "created_at", entity.key, "event_type", *entity.attribute_names)
+        .select(number, *delivery, "created_at", entity.key, "event_type", *entity.attribute_names)
     )
-    versions = with_intervals(first_deliveries(typed), [entity.key], order, draw_by=["sequence_number"])
-    return versions.drop("batch_id", "created_at")
+    versions = with_intervals(first_deliveries(typed), [entity.key], ["created_at", number], draw_by=[number])
+    return versions.drop(*delivery, "created_at")
 
 
 def image_differences(feed: DataFrame, entity: Entity = USERS) -> DataFrame:

@@ -12,7 +12,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +23,13 @@ from varve.functions.keys import hash_key
 from varve.functions.times import format_stamp, instant, parse_stamp
 from varve.operators.quality import ColumnSpec, contract_schema, require_schema, require_tests_pass
 from varve.operators.scd import latest_per_key
-from varve.plans.entity import USERS, Entity
+from varve.plans.entity import USERS, Entity, id_type
 from varve.plans.lake import Lake
 from varve.sources.tables import Table
 from varve.sources.zones import Zone
 
 log = logging.getLogger(__name__)
 
-_CHECKED_UNTIL = "checked_until"
-
 
 class InvalidRows(ValueError):
     """Landing rows that do not type, in a load that allows none."""
@@ -43,7 +41,6 @@ class CheckedLanding:
 
     changes: DataFrame
     rejects: DataFrame
-    last_landed: datetime | None
 
 
 def with_attributes(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -121,11 +118,11 @@ def checked_landing(landing: DataFrame, entity: Entity, strict: bool = False) ->
         {name: F.when(F.isnotnull("failed_column"), F.col(name)) for name in (entity.payload, "processing_timestamp")}
     )
     with cached(checked):
-        total, invalid, last_landed = checked.agg(F.count("*"), F.count("failed_column"), F.max("landed_at")).first()
+        total, invalid = checked.agg(F.count("*"), F.count("failed_column")).first()
         log.info("checked %d landing rows, %d invalid", total, invalid)
         if strict and invalid:
             raise InvalidRows(f"{invalid} of {total} landing rows cannot be typed")
-        yield CheckedLanding(_valid(checked, entity), _rejected(checked, entity), last_landed)
+        yield CheckedLanding(_valid(checked, entity), _rejected(checked, entity))
 
 
 def quarantine_rejects(landing: DataFrame, lake: Lake, strict: bool = False) -> None:
@@ -143,39 +140,21 @@ def refresh_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict:
         side_by_side(
             lake.spark,
             lambda: lake.staging.replace(rows),
-            lambda: lake.quarantine.replace(checked.rejects, _progress(checked)),
+            lambda: lake.quarantine.replace(checked.rejects),
         )
 
 
 def extend_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict: bool = False) -> None:
-    """Stage the rows that are strictly newer than the table's high-water mark; all, if it has none."""
-    mark, checked_until = high_water_mark(lake.staging), lake.quarantine.note(_CHECKED_UNTIL)
-    if mark is not None and checked_until is not None:
-        landing = rows_to_check(landing, mark, datetime.fromisoformat(checked_until), lake.entity)
+    """Stage the rows that are strictly newer than the table's high-water mark; all, if it has none.
 
+    Every given row is checked, whatever its times, so pass those that are new. Earlier ones among them change nothing.
+    """
+    mark = high_water_mark(lake.staging)
     with checked_landing(landing, lake.entity, strict) as checked:
         rows = staging_rows(settle_ties(newer_than(checked.changes, mark), lake.entity), lake.entity, loaded_at)
         lake.staging.require_columns(rows)
-        side_by_side(
-            lake.spark,
-            lambda: lake.staging.upsert(rows, since=mark and mark + timedelta.resolution),
-            lambda: lake.quarantine.insert_new(checked.rejects, _progress(checked, checked_until)),
-        )
-
-
-def rows_to_check(landing: DataFrame, mark: datetime, checked_until: datetime, entity: Entity = USERS) -> DataFrame:
-    """The rows stamped after the mark, and those that landed since the last run, which may need quarantining.
-
-    Parquet cannot skip by these tests: one broken stamp spoils a row group's statistics, and Spark uses none for
-    zoneless times. So a pass without the payloads first finds the least arrival id among the rows, and the scan of
-    the payloads skips whatever lies before it.
-    """
-    is_newer = parse_stamp(F.col("processing_timestamp")) > instant(mark)
-    wanted, arrival = landing.where(is_newer | (F.col("landed_at") > instant(checked_until))), F.col(entity.arrival[0])
-    earliest = wanted.select(arrival).orderBy(arrival).first()
-    if earliest is None:
-        return wanted.where("false")
-    return wanted if earliest[0] is None else wanted.where(arrival >= earliest[0])
+        # An id holds its time, so no stored row has one of these, and their upsert has only rows to add.
+        side_by_side(lake.spark, lambda: lake.staging.append(rows), lambda: lake.quarantine.insert_new(checked.rejects))
 
 
 def merge_staging(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
@@ -194,12 +173,9 @@ def load_increment(rows: DataFrame, lake: Lake) -> None:
     lake.staging.upsert(rows)
 
 
-def check_staging(lake: Lake, since: datetime | None = None) -> None:
-    """Run the column tests on the stored table, or on its rows from a time on, and raise if any fails.
-
-    An id is made of a key and a time, so earlier rows cannot collide with the tested ones.
-    """
-    require_tests_pass(lake.staging.read(since), lake.entity.staging_contract)
+def check_staging(lake: Lake) -> None:
+    """Run the column tests on the whole stored table, and raise if any fails."""
+    require_tests_pass(lake.staging.read(), lake.entity.staging_contract)
 
 
 def daily_staging(lake: Lake) -> Zone:
@@ -235,11 +211,6 @@ def newer_than(changes: DataFrame, mark: datetime | None) -> DataFrame:
     return changes if mark is None else changes.where(F.col("updated_at") > instant(mark))
 
 
-def _progress(checked: CheckedLanding, earlier: str | None = None) -> dict[str, str]:
-    """The quarantine's note of the landing time up to which all rows have been checked."""
-    return {_CHECKED_UNTIL: max(str(checked.last_landed), earlier or "")} if checked.last_landed else {}
-
-
 def _envelope_columns() -> dict[str, Column]:
     return {"event_type": F.col("cdc_type"), "updated_at": parse_stamp(F.col("processing_timestamp"))}
 
@@ -254,5 +225,5 @@ def _rejected(checked: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _require_contract(rows: DataFrame, entity: Entity, arrival: Sequence[str] = ()) -> None:
-    contract = [*entity.staging_contract, *(ColumnSpec(name, "bigint") for name in arrival)]
+    contract = [*entity.staging_contract, *(ColumnSpec(name, id_type(name)) for name in arrival)]
     require_schema(rows.schema, contract_schema(contract), "the staging contract")

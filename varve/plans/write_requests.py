@@ -63,17 +63,14 @@ def live_items(dimension: DataFrame, entity: Entity = USERS) -> DataFrame:
 
 
 def pack_items(items: DataFrame, table: str, key: str) -> DataFrame:
-    """Pack each ``item`` into exactly one request ``body``; all bodies but one are full.
+    """Pack each ``item`` into exactly one request ``body``.
 
-    No global numbering is needed. Items are packed within hash lanes, and the few that each lane leaves over
-    are packed together afterwards.
+    No global numbering is needed: items are packed within hash lanes, and only a lane's last body may be short.
     """
-    laned = items.select(key, "item", F.pmod(F.xxhash64(key), 8 * shuffle_partitions(items)).alias("_lane"))
-    in_lanes = _fill_requests(laned, key)
-    is_full = F.size("_items") == ITEMS_PER_REQUEST
-    leftovers = in_lanes.where(~is_full).select(F.inline("_items"), F.lit(0).alias("_lane"))
-    requests = in_lanes.where(is_full).unionByName(_fill_requests(leftovers, key))
-    return requests.select(request_body(table, F.col("_items.item")).alias("body"))
+    laned = items.select(key, "item", F.pmod(F.xxhash64(key), shuffle_partitions(items)).alias("_lane"))
+    place = F.row_number().over(Window.partitionBy("_lane").orderBy(key)) - 1
+    requests = laned.withColumn("_request", F.floor(place / ITEMS_PER_REQUEST)).groupBy("_lane", "_request")
+    return requests.agg(request_body(table, F.collect_list("item")).alias("body")).select("body")
 
 
 def request_body(table: str, items: Column) -> Column:
@@ -99,9 +96,3 @@ def read_string_attributes(folder: Location, entity: Entity = USERS) -> DataFram
         F.explode(F.transform_values("Item", lambda _, typed: typed["S"])).alias("attribute", "text_value"),
         "request_no",
     )
-
-
-def _fill_requests(items: DataFrame, key: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(key)) - 1
-    numbered = items.withColumn("_request", F.floor(place / ITEMS_PER_REQUEST))
-    return numbered.groupBy("_lane", "_request").agg(F.collect_list(F.struct(key, "item")).alias("_items"))

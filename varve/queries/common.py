@@ -79,7 +79,7 @@ def keep_history_on_schedule(landing: DataFrame, lake: Lake, strategy: Strategy)
     """Extend staging and the type 2 table in each scheduled run; returns ``run_no`` as above."""
 
     def job(run: Run) -> None:
-        extend_staging(run.visible, lake, run.loaded_at)
+        extend_staging(run.new, lake, run.loaded_at)
         extend_scd2(lake, run.loaded_at, strategy)
 
     return run_on_schedule(landing, job)

@@ -11,6 +11,7 @@ from varve.functions.times import utc_now
 from varve.operators.scd import INTERVAL_COLUMNS, scd1, scd2
 from varve.plans import bootstrap, dimensions
 from varve.plans.dimensions import Strategy, type1_columns
+from varve.plans.entity import USERS
 from varve.plans.history_reports import real_changes_only
 from varve.plans.models import model_rows, model_summary, run_models
 from varve.plans.staging import extend_staging, staged_changes, valid_changes
@@ -32,7 +33,7 @@ from varve.sources.inputs import EVENTS, ORDERS, PUT_REQUESTS
 def scd1_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the type 1 user dimension: each user's latest state."""
     lake = new_lake(spark)
-    dimensions.refresh_scd1(staged_changes(landing_rows(spark, data_dir)), lake, utc_now())
+    dimensions.refresh_scd1(valid_changes(landing_rows(spark, data_dir)), lake, utc_now(), USERS.arrival)
     return lake.scd1.read().select(type1_columns())
 
 
@@ -41,7 +42,7 @@ def scd1_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
 
     def job(run: Run) -> None:
-        extend_staging(run.visible, lake, run.loaded_at)
+        extend_staging(run.new, lake, run.loaded_at)
         dimensions.extend_scd1(lake, run.loaded_at)
 
     run_no = run_on_schedule(landing_rows(spark, data_dir), job)
@@ -65,7 +66,7 @@ def scd1_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the type 2 user dimension: every version of every user, with the interval in which it held."""
     lake = new_lake(spark)
-    dimensions.refresh_scd2(staged_changes(landing_rows(spark, data_dir)), lake, utc_now())
+    dimensions.refresh_scd2(valid_changes(landing_rows(spark, data_dir)), lake, utc_now(), USERS.arrival)
     return history_result(lake.scd2.read())
 
 
@@ -120,8 +121,8 @@ def models_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(run: Run) -> None:
         if run.number == 2:
             with suppress(PlannedStop):
-                run_models(run.visible, lake, on_step=stop_before("scd2"))
-        run_models(run.visible, lake)
+                run_models(run.new, lake, on_step=stop_before("scd2"))
+        run_models(run.new, lake)
         after_runs.append(model_rows(lake))
 
     run_on_schedule(landing, job)

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.execution import spread
 from varve.functions.json_values import member_count
+from varve.functions.keys import sequence_number
 from varve.functions.times import DATE_PARTS
 from varve.plans import delivery, feed, notifications, source_log
-from varve.plans.entity import LINE_IDS, RECORD_IDS, USERS
+from varve.plans.backfill import backfill_parquet_zone
+from varve.plans.entity import LINE_IDS, RECORD_IDS, USERS, WIRE_IDS
 from varve.plans.models import run_from_feed
 from varve.queries.common import Run, feed_records, history_result, new_lake, run_on_schedule, with_text_end
-from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, USER_LANDING
+from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, RECORD_BATCHES, USER_LANDING
+from varve.sources.json_exports import unpack_record_batches
 
 
 def landed_records(zone_rows: DataFrame, *id_columns: str) -> DataFrame:
@@ -25,6 +29,14 @@ def feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_records(lake.parquet_zone(*RECORD_IDS).read(), *RECORD_IDS)
 
 
+def record_batches_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land whole batches in the stream's wire format, and return the Parquet zone; sequence numbers are text."""
+    lake, batches = new_lake(spark), spread(RECORD_BATCHES.load(spark, data_dir))
+    feed.land_feed(unpack_record_batches(batches), lake, delivery=RECORD_BATCHES.name)
+    numbered = lake.parquet_zone(*WIRE_IDS).read().withColumn("sequence_number", sequence_number(F.col("sequence_key")))
+    return landed_records(numbered, "batch_id", "record_no", "sequence_number")
+
+
 def feed_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the change feed through landing, catalog and staging into both dimensions; returns type 2."""
     lake = new_lake(spark)
@@ -33,7 +45,7 @@ def feed_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_dimensions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same chain in three scheduled runs, each of which lands what is new and opens only recent folders.
+    """The same chain in three scheduled runs, each of which lands what is new and opens only new files.
 
     Returns type 2; ``run_no`` is the last run that emitted a version.
     """
@@ -95,6 +107,14 @@ def delivery_sinks_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.reconcile_sinks(DELIVERY_LINES.load(spark, data_dir))
 
 
+def parquet_zone_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver all lines, repair the Parquet zone from the JSON zone, and return the records that this added."""
+    lake = new_lake(spark)
+    delivery.deliver_lines(DELIVERY_LINES.load(spark, data_dir), lake, delivery=DELIVERY_LINES.name)
+    added = landed_records(backfill_parquet_zone(lake), "json_copies")
+    return added.select(*added.columns[1:], "json_copies")
+
+
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the announced landing partitions in the catalog, and return their statistics."""
     lake = new_lake(spark)

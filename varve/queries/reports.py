@@ -3,12 +3,15 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from varve.execution import checkpointed
+from varve.functions.times import instant, utc_now
 from varve.plans import activity, deletion_risk, history_reports
+from varve.plans.dimensions import merge_scd2
+from varve.plans.entity import USERS
 from varve.plans.merged_accounts import merge_roots
-from varve.plans.staging import staged_changes
-from varve.queries.common import landing_rows, new_lake, user_history
+from varve.plans.staging import staged_changes, valid_changes
+from varve.queries.common import RUN_CUTOFFS, lake_with_history, landing_rows, new_lake, user_history
 from varve.sources.inputs import USER_ACTIVITY
 from varve.sources.locations import new_workspace
 
@@ -47,14 +50,32 @@ def daily_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table, in which each activity points to the user version that held at its time."""
-    facts, history = activity.fact_table(new_lake(spark)), checkpointed(user_history(spark, data_dir).drop("file_path"))
-    facts.replace(activity.activity_facts(USER_ACTIVITY.load(spark, data_dir), history))
+    lake = lake_with_history(landing_rows(spark, data_dir))
+    facts = activity.fact_table(lake)
+    facts.replace(activity.activity_facts(USER_ACTIVITY.load(spark, data_dir), lake.scd2.read()))
     return facts.read()
 
 
+def activity_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the facts against a history that lacks the last week's landings, catch both up, and return the corrections."""
+    lake, landing = new_lake(spark), landing_rows(spark, data_dir)
+    landed_early = F.col("landed_at") < instant(RUN_CUTOFFS[-1])
+    merge_scd2(valid_changes(landing.where(landed_early)), lake, utc_now())
+    activity.fact_table(lake).replace(activity.activity_facts(USER_ACTIVITY.load(spark, data_dir), lake.scd2.read()))
+
+    caught_up_at = utc_now()
+    merge_scd2(valid_changes(landing.where(~landed_early)), lake, caught_up_at)
+    return activity.rekey_facts(lake, caught_up_at).select(
+        *("activity_id", "user_id", "occurred_at", "amount_cents"),
+        F.col("old.match_status").alias("old_match_status"),
+        F.col("old.user_scd2_id").alias("old_scd2_id"),
+        *("match_status", "user_scd2_id", *USERS.attribute_names),
+    )
+
+
 def activity_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly activity by the partner that the user had then, and by the one that they have now."""
-    history = checkpointed(user_history(spark, data_dir).drop("file_path"))
+    history = lake_with_history(landing_rows(spark, data_dir)).scd2.read()
     facts = activity.activity_facts(USER_ACTIVITY.load(spark, data_dir), history)
     return activity.weekly_by_partner(facts, history.where("is_current"))
 

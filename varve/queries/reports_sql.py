@@ -9,20 +9,25 @@ from varve.queries.common_sql import (
     latest,
     settled,
     string_at,
+    versions,
 )
 
 _STATE = ("event_type", *ATTRIBUTES)
 
-_WITH_FACTS = f"""{WITH_MODELS},
-facts AS (
+
+def _facts(history: str) -> str:
+    return f"""(
     SELECT activity_id, activity.user_id, occurred_at, amount_cents,
            CASE WHEN activity.user_id IS NULL OR occurred_at IS NULL THEN 'incomplete'
-                WHEN activity.user_id NOT IN (SELECT user_id FROM users) THEN 'unknown_user'
+                WHEN activity.user_id NOT IN (SELECT user_id FROM {history}) THEN 'unknown_user'
                 WHEN user_scd2_id IS NULL THEN 'outside_history'
                 WHEN event_type = 'D' THEN 'deleted' ELSE 'matched' END AS match_status,
            user_scd2_id, {ATTRIBUTE_LIST}
     FROM (SELECT DISTINCT * FROM user_activity) AS activity
-    LEFT JOIN history ON history.user_id = activity.user_id AND {holds_at("occurred_at")})"""
+    LEFT JOIN {history} ON {history}.user_id = activity.user_id AND {holds_at("occurred_at", history)})"""
+
+
+_WITH_FACTS = f"{WITH_MODELS}, facts AS {_facts('history')}"
 
 USERS_AT_MOMENTS = f"""{WITH_MODELS},
 moments AS (
@@ -89,6 +94,14 @@ FROM compared WHERE snapshot_date BETWEEN '2024-12-09' AND '2025-02-02' GROUP BY
 
 ACTIVITY_FACTS = f"{_WITH_FACTS} SELECT * FROM facts"
 
+CORRECTED_FACTS = f"""{_WITH_FACTS},
+lagging AS {versions(settled("(SELECT * FROM valid_rows WHERE first_run < 3)"))},
+stale AS {_facts("lagging")}
+SELECT activity_id, facts.user_id, facts.occurred_at, facts.amount_cents, stale.match_status AS old_match_status,
+       stale.user_scd2_id AS old_scd2_id, facts.* EXCLUDE (activity_id, user_id, occurred_at, amount_cents)
+FROM facts JOIN stale USING (activity_id)
+WHERE len({differing("facts", "stale", f"match_status, user_scd2_id, {ATTRIBUTE_LIST}")}) > 0"""
+
 WEEKLY_ACTIVITY = f"""{_WITH_FACTS},
 bases AS (
     SELECT 'as_was' AS basis, partner_id, user_id, occurred_at, amount_cents FROM facts

@@ -24,7 +24,7 @@ def staging_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging table in three high-water-mark runs; ``run_no`` is the run that loaded a row."""
     lake, landing = new_lake(spark), landing_rows(spark, data_dir)
-    run_no = run_on_schedule(landing, lambda run: staging.extend_staging(run.visible, lake, run.loaded_at))
+    run_no = run_on_schedule(landing, lambda run: staging.extend_staging(run.new, lake, run.loaded_at))
     return lake.staging.read().select(*STAGING_COLUMNS, run_no)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.execution import spread
+from varve.execution import side_by_side, spread
 from varve.plans.activity import fact_table
+from varve.plans.buffers import Buffers, Limit, flush_log
 from varve.plans.delivery import stored_line_counts
 from varve.plans.dimensions import type1_columns
 from varve.plans.entity import RECORD_IDS
@@ -17,6 +18,7 @@ from varve.plans.feed import read_json_zone
 from varve.plans.lake import Lake
 from varve.plans.notifications import partition_statistics
 from varve.plans.source_log import CHANGE_COLUMNS
+from varve.plans.wire_history import read_history
 from varve.queries.common import (
     STAGING_COLUMNS,
     PlannedStop,
@@ -28,7 +30,15 @@ from varve.queries.common import (
     stop_before,
 )
 from varve.queries.landing import landed_records
-from varve.sources.inputs import CHANGE_FEED, DELIVERY_LINES, OBJECT_EVENTS, USER_ACTIVITY, USER_LANDING, Input
+from varve.sources.inputs import (
+    CHANGE_FEED,
+    DELIVERY_LINES,
+    OBJECT_EVENTS,
+    RECORD_BATCHES,
+    USER_ACTIVITY,
+    USER_LANDING,
+    Input,
+)
 from varve.streaming import landing, models
 from varve.streaming.replay import arrivals
 
@@ -46,6 +56,29 @@ def stream_delivery_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_line_counts(_replay(DELIVERY_LINES, data_dir, new_lake(spark), landing.start_delivery))
 
 
+def stream_buffer_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buffer the lines up to 1 MB of JSON, and in another lake up to 1 KB, and return the logs of their flushes.
+
+    The Parquet sink's buffers are 64 times as large.
+    """
+
+    def flushes(unit_bytes: int) -> DataFrame:
+        lake, limits = new_lake(spark), {"json": Limit(unit_bytes), "parquet": Limit(64 * unit_bytes)}
+        for lines in arrivals(DELIVERY_LINES, DELIVERY_LINES.load(spark, data_dir), lake.root / "replay", in_order=True):
+            landing.start_buffering(lines, lake, limits=limits).awaitTermination()
+        Buffers(lake, limits).flush_until()
+        log = flush_log(lake).read().drop("file", "first_row")
+        return log.select(F.lit(unit_bytes).cast("bigint").alias("unit_bytes"), "*")
+
+    large, small = side_by_side(spark, partial(flushes, 1024**2), partial(flushes, 1024))
+    return large.union(small)
+
+
+def stream_record_batches_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream batches in the wire format into user history in the source's own order, and return that history."""
+    return read_history(_replay(RECORD_BATCHES, data_dir, new_lake(spark), models.start_source_history))
+
+
 def stream_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the storage notifications as a stream, and return the partition statistics."""
     return partition_statistics(_replay(OBJECT_EVENTS, data_dir, new_lake(spark), landing.start_catalog_refresh)).read()

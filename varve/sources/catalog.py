@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -70,5 +71,5 @@ def register_partitions(spark: SparkSession, table: str, folders: Iterable[str])
 
 def _partition_spec(folder: str) -> str:
     levels = (level.split("=", 1) for level in folder.split("/"))
-    values = ", ".join(f"{identifier(key)} = {text_literal(value)}" for key, value in levels)
+    values = ", ".join(f"{identifier(key)} = {text_literal(unquote(value))}" for key, value in levels)
     return f"PARTITION ({values})"

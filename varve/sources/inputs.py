@@ -3,6 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def new_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files, at any depth, that a stream has not had. By default, Spark would skip week-old ones."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="365000d")
 
 
 @dataclass(frozen=True)
@@ -23,7 +29,7 @@ class Input:
 
     def stream(self, spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the files that appear at any depth below ``inbox``."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = new_files(spark).schema(self.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(inbox)
@@ -35,6 +41,14 @@ CHANGE_FEED = Input(
     "event_name string, item_keys string, new_image string, old_image string",
     time="received_at",
 )
+RECORD_BATCHES = Input("record_batches", "batch_id bigint, received_at timestamp_ntz, body string", time="received_at")
+# The change feed as it is unpacked from record batches.
+WIRE_FEED = Input(
+    "wire_feed",
+    "sequence_key string, batch_id bigint, record_no int, received_at timestamp_ntz, created_at timestamp_ntz, "
+    "event_name string, item_keys string, new_image string, old_image string",
+    time="received_at",
+)
 DELIVERY_LINES = Input(
     "delivery_lines",
     "line_id bigint, sink string, arrived_at timestamp_ntz, line_text string",

@@ -1,20 +1,17 @@
 """The source systems' own JSON formats, read into the columns of the lake's inputs.
 
-Each function takes the lines of text files, from ``spark.read.text`` or ``spark.readStream.text`` alike.
+The functions for lines take text files, from ``spark.read.text`` or ``spark.readStream.text`` alike.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.json_values import member_texts
+from varve.functions.json_values import as_string, canonical_text, elements, member, members, parse_object
+from varve.functions.keys import sequence_key
 from varve.functions.times import without_zone
 
-# The members of a change record in the stream's wire format. The images stay JSON text.
-_RECORD = """
-    eventName string,
-    dynamodb struct<
-        SequenceNumber: string, ApproximateCreationDateTime: string, Keys: string, NewImage: string, OldImage: string
-    >"""
+# The ``record_no`` of the row that stands for a whole unreadable body.
+WHOLE_BODY = -1
 
 _BATCH_IDS_PER_MILLISECOND = 2**20
 
@@ -22,7 +19,8 @@ _BATCH_IDS_PER_MILLISECOND = 2**20
 def change_feed_from_lines(lines: DataFrame) -> DataFrame:
     """The change feed in files that hold one batch, ``{"Records": [...]}``, per line.
 
-    A batch counts as received when its file was written, so reading it again gives the same rows.
+    A batch counts as received when its file was written, so reading it again gives the same rows. The batches of
+    one file have ids in no particular order; it is the sequence numbers that order their records.
     """
     written = F.col("_metadata.file_modification_time")
     serial = F.pmod(F.xxhash64("_metadata.file_name", "value"), _BATCH_IDS_PER_MILLISECOND)
@@ -35,28 +33,34 @@ def change_feed_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def unpack_record_batches(batches: DataFrame) -> DataFrame:
-    """One change feed row per record in the ``body`` of each batch, which has a ``batch_id`` and ``received_at``.
+    """One ``WIRE_FEED`` row per record in the ``body`` of each batch, which has a ``batch_id`` and ``received_at``.
 
-    Nothing is lost: a body or a record that cannot be read gives a row with its whole text as ``new_image`` and no
-    event name, which landing sends to the error folder. A record whose sequence number is missing or beyond a bigint
-    gets its place in the batch instead. That orders it for the models, but does not identify a redelivery.
+    The source's sequence numbers outgrow any number type, so a record carries its own as a ``sequence_key``, beside
+    its ``record_no`` in the body, from 0. Nothing is lost: a body or a record that cannot be read gives a row with
+    its whole text as ``new_image`` and no event name, which landing sends to the error folder.
     """
-    records = F.from_json(member_texts(F.col("body"))["Records"], "array<string>")
-    texts = F.posexplode(F.coalesce(records, F.array("body"))).alias("place", "text")
-    change = F.col("record.dynamodb")
+    records, record, change = F.col("records"), F.col("record"), F.col("change")
     created = change["ApproximateCreationDateTime"].try_cast("decimal(16,6)").cast("timestamp")
+    unreadable = F.coalesce(canonical_text(record), "body")
     return (
-        batches.select("batch_id", "received_at", texts)
-        .withColumn("record", F.from_json("text", _RECORD))
+        batches.withColumn("records", elements(member(parse_object(F.col("body")), "Records")))
         .select(
-            F.coalesce(change["SequenceNumber"].try_cast("bigint"), "place").alias("sequence_number"),
             "batch_id",
             "received_at",
+            F.when(records.isNull(), F.col("body")).alias("body"),
+            F.posexplode(F.coalesce(records, F.array(F.lit(None).cast("variant")))).alias("record_no", "record"),
+        )
+        .withColumn("change", members(member(record, "dynamodb")))
+        .select(
+            sequence_key(as_string(change["SequenceNumber"])).alias("sequence_key"),
+            "batch_id",
+            F.when(record.isNull(), WHOLE_BODY).otherwise(F.col("record_no")).alias("record_no"),
+            "received_at",
             F.coalesce(without_zone(created), "received_at").alias("created_at"),
-            F.when(change.isNotNull(), F.col("record.eventName")).alias("event_name"),
-            change["Keys"].alias("item_keys"),
-            F.when(change.isNotNull(), change["NewImage"]).otherwise(F.col("text")).alias("new_image"),
-            change["OldImage"].alias("old_image"),
+            F.when(change.isNotNull(), as_string(member(record, "eventName"))).alias("event_name"),
+            _json_text(change["Keys"]).alias("item_keys"),
+            F.when(change.isNotNull(), _json_text(change["NewImage"])).otherwise(unreadable).alias("new_image"),
+            _json_text(change["OldImage"]).alias("old_image"),
         )
     )
 
@@ -65,3 +69,7 @@ def documents_from_lines(lines: DataFrame) -> DataFrame:
     """A collection dumped as one document per line. ``doc_id`` is its ``_id``, plain or wrapped as an object id."""
     doc_id = F.coalesce(F.get_json_object("value", "$._id['$oid']"), F.get_json_object("value", "$._id"))
     return lines.select(doc_id.alias("doc_id"), F.col("value").alias("doc"))
+
+
+def _json_text(value: Column) -> Column:
+    return F.nullif(canonical_text(value), F.lit("null"))

@@ -2,22 +2,39 @@
 
 import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
 from itertools import count
+from threading import Event
 
 from varve.sources.locations import Location
 
+_RENEWALS_PER_LIFETIME = 10
+
 
 @contextmanager
-def lease(folder: Location, lifetime: timedelta = timedelta(hours=1)) -> Iterator[bool]:
-    """Yield True to the one caller that gets the lease, and False to all others while it is held.
+def lease(folder: Location, lifetime: timedelta = timedelta(minutes=10)) -> Iterator[bool]:
+    """Yield True to the one caller that gets the lease, and False to all others while it is held, however long.
 
-    A holder that died leaves its marker behind. After ``lifetime`` such a marker is passed over, and callers
-    compete for the next one.
+    The holder keeps renewing its marker; if that fails, the failure is raised when the block ends. A marker that has
+    not been renewed for ``lifetime`` is a dead holder's. It is passed over, and callers compete for the next one.
     """
-    oldest_alive = time.time() - lifetime.total_seconds()
+
+    def keep_renewing() -> None:
+        while not ended.wait(lifetime.total_seconds() / _RENEWALS_PER_LIFETIME):
+            marker.touch()
+
+    oldest_alive, ended = time.time() - lifetime.total_seconds(), Event()
     markers = (folder / f"{number}.lease" for number in count())
     marker = next(marker for marker in markers if not marker.written_before(oldest_alive))
-    with marker.claim() as held:
-        yield held
+    with marker.claim() as held, ThreadPoolExecutor(1) as pool:
+        if not held:
+            yield False
+            return
+        renewals = pool.submit(keep_renewing)
+        try:
+            yield True
+        finally:
+            ended.set()
+        renewals.result()

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -57,6 +58,10 @@ class Location:
         found = self._files.globStatus(self._handle) or ()
         return any(status.getModificationTime() < epoch_seconds * 1000 for status in found)
 
+    def touch(self) -> None:
+        """Make this file count as written just now."""
+        self._files.setTimes(self._handle, int(time.time() * 1000), -1)
+
     def files(self) -> Iterator[str]:
         """The files at any depth below this folder, as relative paths; like Spark, skips hidden names."""
         if self.exists():
@@ -102,17 +107,15 @@ class Location:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def move_files(self, names: Mapping[str, str], target: Location) -> None:
-        """Move files below this folder to free names below another; ``names`` maps old relative paths to new."""
+    def move_files(self, pattern: str, target: Location) -> None:
+        """Move this folder's files whose names match a pattern into another folder, where those names are free."""
 
-        def move(file: str) -> None:
-            if not self._files.rename((self / file)._handle, (target / names[file])._handle):
-                raise OSError(f"could not move {file} from {self.path} to {target.path}")
+        def move(name: str) -> None:
+            if not self._files.rename((self / name)._handle, (target / name)._handle):
+                raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
-        folders = {(target / name).parent for name in names.values()}
         with ThreadPoolExecutor(_MOVES_AT_A_TIME) as pool:
-            list(pool.map(lambda folder: self._files.mkdirs(folder._handle), folders))
-            list(pool.map(move, names))
+            list(pool.map(move, self.glob(pattern)))
 
     @contextmanager
     def claim(self) -> Iterator[bool]:

@@ -7,13 +7,13 @@ folders making up the table. A run that stops earlier leaves the previous versio
     <table>/write_id=<id>/stored_week=<monday>/part-*.parquet
     <table>/_versions/<number>.json
 
-A merge joins the keys of the stored and the incoming rows to find the files in which a row gives way. It writes
-the other rows of those files anew, and the version lists the files as dropped. A table has one writer at a time
-and any number of readers.
+An upsert writes only the incoming rows. The version lists their folders as *masks* too: on reading, a key in a mask
+hides that key's rows from earlier versions. Once the masks have grown to a share of what they cover, the hidden rows
+are folded away, so the bytes written stay proportional to the changes. A table has one writer at a time and any
+number of readers.
 """
 
 import uuid
-from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.execution import cached
-from varve.functions.times import instant, week_start
-from varve.operators.joins import broadcast_limit, total_bytes
+from varve.execution import cached, shuffle_partitions
+from varve.functions.times import OPEN_END, instant, week_start
+from varve.operators.joins import broadcast_limit
 from varve.operators.quality import require_schema
 from varve.sources.catalog import (
     declare_table,
@@ -37,18 +37,21 @@ from varve.sources.catalog import (
 )
 from varve.sources.literals import no_rows
 from varve.sources.locations import Location
-from varve.sources.versions import Version, VersionLog, folder_of
+from varve.sources.versions import Mask, Version, VersionLog
 from varve.sources.zones import Zone
 
-# Once frequent small writes have spread a week over more folders, its smaller half is gathered into one.
+# Once frequent small writes have spread a week, or the masks, over more folders, the smaller half is gathered into one.
 MAX_FOLDERS_PER_WEEK = 24
+MAX_MASK_FOLDERS = 64
+# Masks too large to broadcast are folded once they take this share of the bytes that they cover.
+FOLD_SHARE = 0.25
 
 _WRITE, _WEEK = "write_id", "stored_week"
 # Spark skips row groups by a date but not by a zoneless time, so the files also hold each row's day.
 _DAY = "stored_day"
-# Spark applies a filter on either of these before it opens any file.
+_VERSION = "stored_version"
+# Spark applies a filter on this before it opens any file.
 _OWN_FOLDER = f"concat('{_WRITE}=', {_WRITE}, '/{_WEEK}=', {_WEEK})"
-_OWN_FILE = "substring_index(_metadata.file_path, '/', -3)"
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,7 @@ class Table:
         key_fixes_time: Whether rows with equal keys always have equal times. A merge then looks only at the
             weeks of the incoming rows.
         name: The ``namespace.table`` under which the catalog shows the table, if any.
+        shown: An SQL condition for the rows that the catalog shows.
     """
 
     location: Location
@@ -69,6 +73,7 @@ class Table:
     time: str | None = None
     key_fixes_time: bool = False
     name: str | None = None
+    shown: str = "true"
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been stored."""
@@ -77,12 +82,15 @@ class Table:
     def read(self, since: datetime | None = None) -> DataFrame:
         """The stored rows, or those with a time at or after ``since``. Later writes do not change them."""
         version = self._stored()
-        return self._scan(version, version.folders, since).drop("_file")
+        rows = self._live(version, [folder for folder in version.folders if _week_of(folder) >= _monday(since)])
+        if since is not None:
+            rows = rows.where((F.col(_DAY) >= instant(since).cast("date")) & (F.col(self.time) >= instant(since)))
+        return rows.drop(_DAY, _VERSION)
 
     def read_weeks(self, weeks: Collection[str]) -> DataFrame:
         """The rows of some weeks, each named by its Monday."""
         version = self._stored()
-        return self._scan(version, _in_weeks(version.folders, weeks)).drop("_file")
+        return self._live(version, _in_weeks(version.folders, weeks)).drop(_DAY, _VERSION)
 
     def weeks(self) -> list[str]:
         """The weeks in which rows have been filed, in order."""
@@ -93,7 +101,7 @@ class Table:
         return rows.agg(F.collect_set(self._week())).first()[0]
 
     def note(self, name: str) -> str | None:
-        """A value stored along with the rows by ``replace`` or ``insert_new``."""
+        """A value stored along with the rows by ``replace``."""
         return self._stored().notes.get(name) if self.exists() else None
 
     def require_columns(self, rows: DataFrame) -> None:
@@ -104,23 +112,17 @@ class Table:
         """Make ``rows`` the whole table. This is the only write that may change the columns."""
         base = self._log.latest() or Version(0, rows.schema)
         emptied = Version(base.number, rows.schema, notes=notes or {})
-        self._commit(base, emptied.adding(self._write(rows, emptied)))
+        self._commit(base, emptied.adding(self._write_new(rows, emptied)))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows without looking at their keys."""
         base = self._base_for(rows)
-        self._commit(base, base.adding(self._write(rows, base)))
-
-    def insert_new(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
-        """Add the rows whose key is not stored yet. No stored row is written again."""
-        base, key = self._base_for(rows), list(self.key)
-        added = self._write(rows, base)
-        draft, rivals = base.adding(added), self._rival_folders(base, added)
-        if rivals:
-            incoming = self._scan(base, added)
-            known = self._scan(base, rivals).join(incoming, key, "left_semi")
-            draft = self._without(draft, incoming.join(known, key, "left_semi"))
-        self._commit(base, replace(draft, notes={**base.notes, **(notes or {})}))
+        self._commit(base, base.adding(self._write_new(rows, base)))
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet."""
+        base = self._base_for(rows)
+        self._commit(base, base.adding(self._write_winners(rows, base, newest_by=())))
 
     def upsert(
         self,
@@ -135,41 +137,40 @@ class Table:
         Args:
             rows: At most one row per key.
             newest_by: Columns to compare. If given, a stored row gives way only to a greater one, so that the
-                order and repetition of upserts do not matter.
+                order and repetition of upserts do not matter. Without them, no stored row is even read.
             since: A promise that every row to be replaced or deleted has a time at or after this one.
             delete: The keys of stored rows to remove in the same change.
         """
         base = self._base_for(rows)
-        added = self._write(rows, base)
-        draft, rivals = base.adding(added), self._rival_folders(base, added) if delete is None else base.folders
-        if rivals and (since is None or not self._scan(base, rivals, since).isEmpty()):
-            stored = self._scan(base, rivals, since)
-            outgoing = self._losers(stored, self._scan(base, added), newest_by)
-            if delete is not None:
-                outgoing = outgoing.union(stored.join(delete, list(self.key), "left_semi").select(outgoing.columns))
-            draft = self._without(draft, outgoing)
-        self._commit(base, draft)
+        added = self._write_winners(rows, base, newest_by) if newest_by else self._write_new(rows, base)
+        first_week = max(_monday(since), min(_weeks_of(added), default="") if self.key_fixes_time else "")
+        draft = base.masking(added, first_week) if base.folders else base
+        if delete is not None and not delete.isEmpty():
+            draft = draft.masking(self._write_keys(delete.withColumn(_VERSION, _next_number(base))), _monday(since))
+        self._commit(base, draft.adding(added))
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with the given keys."""
+        self.upsert(no_rows(self.location.spark, self._stored().schema), delete=keys)
+
+    def fold(self) -> None:
+        """Write the folders that hold hidden rows anew without them, so that reading needs no masks."""
         base = self._stored()
-        self._commit(base, self._without(base, self._scan(base, base.folders).join(keys, list(self.key), "left_semi")))
+        self._commit(base, self._folded(base))
 
     def open_all_copies(self) -> Zone:
         """The files of every version, superseded ones included, as a zone that may be rewritten in place.
 
-        That would mix dropped files back in, so the table first stops using the folders that have any.
+        Taking a key out of a mask would bring older rows back, so the table is folded first.
         """
-        base = self._stored()
-        if base.dropped_files:
-            self._commit(base, self._gathered(base, set(map(folder_of, base.dropped_files))))
-        return self._as_zone(base)
+        self.fold()
+        return self._as_zone(self._stored())
 
     def superseded(self) -> list[str]:
-        """The data folders and files that the latest version does not use, for the storage's retention to expire."""
+        """The data folders that the latest version does not use, for the storage's retention to expire."""
         version = self._stored()
         finished, abandoned = (set(self.location.glob(f"{_WRITE}=*/{name}")) for name in (f"{_WEEK}=*", "_temporary"))
-        unused = (finished - version.folders) | abandoned | version.dropped_files
+        unused = finished.difference(version.folders, version.masks) | abandoned
         return [(self.location / path).path for path in sorted(unused)] + self._as_zone(version).superseded()
 
     def publish(self) -> None:
@@ -180,17 +181,30 @@ class Table:
         """
         spark, version = self.location.spark, self._stored()
         files = f"{self.name}_files_{crc32(version.schema.simpleString().encode()):08x}"
-        declare_table(files, self.location, version.schema, (_WRITE, _WEEK))
-        register_partitions(spark, files, version.folders)
+        declare_table(files, self.location, _file_schema(version), (_WRITE, _WEEK))
+        register_partitions(spark, files, [*version.folders, *version.masks])
         spark.catalog.refreshTable(table_identifier(files))
+
+        def scan(folders: Iterable[str]) -> str:
+            return f"(SELECT * FROM {table_identifier(files)} WHERE {is_one_of(_OWN_FOLDER, folders)})"
+
+        covered = _covered(version, version.folders)
+        rows = scan(version.folders.keys() - covered)
+        if covered:
+            unhidden = f"{scan(covered)} AS stored ANTI JOIN {scan(version.masks)} AS mask ON {self._is_hidden}"
+            rows = f"({rows} UNION ALL SELECT * FROM {unhidden})"
         columns = ", ".join(map(identifier, version.schema.names))
-        in_use = f"{is_one_of(_OWN_FOLDER, version.folders)} AND NOT {is_one_of(_OWN_FILE, version.dropped_files)}"
-        declare_view(spark, self.name, f"SELECT {columns} FROM {table_identifier(files)} WHERE {in_use}")
+        declare_view(spark, self.name, f"SELECT {columns} FROM {rows} WHERE {self.shown}")
 
     @property
     def _log(self) -> VersionLog:
         return VersionLog(self.location / "_versions")
 
+    @property
+    def _is_hidden(self) -> str:
+        same_key = (f"stored.{name} = mask.{name}" for name in map(identifier, self.key))
+        return " AND ".join([*same_key, f"stored.{_VERSION} < mask.{_VERSION}"])
+
     def _stored(self) -> Version:
         version = self._log.latest()
         if version is None:
@@ -212,90 +226,120 @@ class Table:
     def _week(self) -> Column:
         return F.coalesce(week_start(self._day()).cast("string"), F.lit(date.min.isoformat()))
 
-    def _rival_folders(self, base: Version, added: Collection[str]) -> Collection[str]:
-        """The stored folders that could share a key with the added ones."""
-        return _in_weeks(base.folders, _weeks_of(added)) if self.key_fixes_time or not added else base.folders
-
-    def _scan(self, version: Version, paths: Iterable[str], since: datetime | None = None) -> DataFrame:
-        """The rows of some folders and files from a time on, each with its ``_file``."""
-        spark, sources = self.location.spark, [(self.location / path).path for path in _since(paths, since)]
+    def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        """Everything in some folders, hidden or not."""
+        spark, sources = self.location.spark, [(self.location / folder).path for folder in sorted(folders)]
         if not sources:
-            return no_rows(spark, version.schema).withColumn("_file", F.lit(""))
-        schema = StructType([*version.schema]).add(_DAY, "date")
-        rows = spark.read.load(sources, "parquet", schema, recursiveFileLookup=True)
-        if since is not None:
-            rows = rows.where((F.col(_DAY) >= instant(since).cast("date")) & (F.col(self.time) >= instant(since)))
-        is_dropped = is_one_of("_file", version.dropped_files)
-        return rows.selectExpr(f"* EXCEPT ({_DAY})", f"{_OWN_FILE} AS _file").where(f"NOT {is_dropped}")
-
-    def _write(self, rows: DataFrame, version: Version, regroup: bool = True) -> list[str]:
-        """Write the rows, in the version's columns, to new folders that no version lists yet; returns their names."""
+            return no_rows(spark, _file_schema(version))
+        return spark.read.load(sources, "parquet", _file_schema(version), recursiveFileLookup=True)
+
+    def _against_masks(self, rows: DataFrame, version: Version, how: str) -> DataFrame:
+        masks = self._scan(version, version.masks).select(*self.key, _VERSION)
+        return rows.alias("stored").join(masks.alias("mask"), F.expr(self._is_hidden), how)
+
+    def _live(self, version: Version, folders: Collection[str]) -> DataFrame:
+        """The rows of some folders that no mask hides. Weeks that no mask covers take no part in the join."""
+        covered = _covered(version, folders)
+        if not covered:
+            return self._scan(version, folders)
+        unhidden = self._against_masks(self._scan(version, covered), version, "left_anti")
+        others = set(folders) - covered
+        return unhidden.union(self._scan(version, others)) if others else unhidden
+
+    def _write_new(self, rows: DataFrame, base: Version) -> dict[str, int]:
+        return self._write_rows(rows.select(*base.schema.names, self._day().alias(_DAY), _next_number(base)))
+
+    def _write_winners(self, rows: DataFrame, base: Version, newest_by: Sequence[str]) -> dict[str, int]:
+        """Write the rows that have no stored rival, or only a lesser one. Only keys and ranks are read."""
+        if not base.folders:
+            return self._write_new(rows, base)
+        rank = F.struct(*newest_by) if newest_by else F.lit(0)
+        with cached(rows):
+            rivals = _in_weeks(base.folders, self.weeks_of(rows)) if self.key_fixes_time else base.folders
+            offers = rows.select(*self.key, rank.alias("_rank"))
+            stored = self._live(base, rivals).select(*self.key, rank.alias("_stored_rank"))
+            beaten = stored.join(offers, list(self.key)).where("_stored_rank >= _rank")
+            return self._write_new(rows.join(beaten, list(self.key), "left_anti"), base)
+
+    def _write_rows(self, rows: DataFrame) -> dict[str, int]:
+        """Rows of a week go to the same tasks, except that those without an end or a time are spread by their key."""
+        is_dated = F.col(_DAY) < instant(OPEN_END).cast("date")
+        lane = F.when(is_dated, 0).otherwise(F.pmod(F.xxhash64(*self.key), shuffle_partitions(rows)))
+        filed = rows.withColumns({_WEEK: self._week(), "_lane": lane})
+        return self._write(filed.hint("rebalance", _WEEK, "_lane").drop("_lane"))
+
+    def _write_keys(self, keys: DataFrame) -> dict[str, int]:
+        latest = keys.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+        return self._write(latest.withColumn(_WEEK, F.lit(date.min.isoformat())))
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write to new folders that no version lists yet; returns their names and bytes."""
         write = f"{_WRITE}=w{uuid.uuid4().hex[:16]}"
-        filed = rows.select(*version.schema.names, self._day().alias(_DAY), self._week().alias(_WEEK))
-        arranged = filed.hint("rebalance", _WEEK) if regroup else filed
-        arranged.write.partitionBy(_WEEK).parquet((self.location / write).path)
-        return self.location.glob(f"{write}/{_WEEK}=*")
-
-    def _losers(self, stored: DataFrame, incoming: DataFrame, newest_by: Sequence[str]) -> DataFrame:
-        """For each key that both sides have, the ``_file`` of the row that gives way."""
-        offers = incoming.select(*self.key, F.struct(*newest_by).alias("_rank"), F.col("_file").alias("_new_file"))
-        stored_wins = F.struct(*newest_by) >= F.col("_rank") if newest_by else F.lit(False)
-        loser = F.when(stored_wins, F.col("_new_file")).otherwise(F.col("_file"))
-        return stored.join(offers, list(self.key)).select(*self.key, loser.alias("_file"))
-
-    def _without(self, version: Version, outgoing: DataFrame) -> Version:
-        """Write the files that hold an outgoing row anew without it. A folder goes whole once half its files have.
-
-        Outgoing keys that prove few are broadcast. The remaining rows then go from file to file unshuffled.
-        """
-        with cached(outgoing.select(*self.key, "_file")) as gone:
-            touched, size = gone.agg(F.collect_set("_file"), total_bytes(gone)).first()
-            if not touched:
-                return version
-            dropped = version.dropped_files.union(touched)
-            losses = Counter(map(folder_of, dropped))
-            retired = {folder for folder in losses if 2 * losses[folder] >= self.location.count(f"{folder}/part-*")}
-            sources = {folder_of(file) if folder_of(file) in retired else file for file in touched} | retired
-
-            are_few = size <= broadcast_limit(self.location.spark)
-            rest = self._scan(version, sources).join(F.broadcast(gone) if are_few else gone, gone.columns, "left_anti")
-            written = self._write(rest, version, regroup=not are_few)
-        return replace(version, dropped_files=dropped).adding(written, instead_of=retired)
+        rows.write.partitionBy(_WEEK).parquet((self.location / write).path)
+        return {folder: (self.location / folder).size() for folder in self.location.glob(f"{write}/{_WEEK}=*")}
 
     def _gathered(self, version: Version, folders: Collection[str]) -> Version:
-        """Write the rows of the folders anew, as one folder per week."""
-        return version.adding(self._write(self._scan(version, folders), version), instead_of=folders)
-
-    def _crowded(self, version: Version) -> list[str]:
+        """Write the live rows of the folders anew, as one folder per week."""
+        return version.adding(self._write_rows(self._live(version, folders)), instead_of=folders) if folders else version
+
+    def _folded(self, version: Version) -> Version:
+        if covered := _covered(version, version.folders):
+            folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1).alias("_folder")
+            hidden = self._against_masks(self._scan(version, covered).select("*", folder), version, "left_semi")
+            version = self._gathered(version, [row[0] for row in hidden.select("_folder").distinct().collect()])
+        return replace(version, masks={})
+
+    def _tidied(self, version: Version) -> Version:
+        mask_sizes = {folder: mask.size for folder, mask in version.masks.items()}
+        covered_bytes = sum(version.folders[folder] for folder in _covered(version, version.folders))
+        if sum(mask_sizes.values()) > max(FOLD_SHARE * covered_bytes, broadcast_limit(self.location.spark)):
+            version = self._folded(version)
+        elif small := _smaller_half(mask_sizes, MAX_MASK_FOLDERS):
+            first_week = min(version.masks[folder].first_week for folder in small)
+            version = version.masking(self._write_keys(self._scan(version, small)), first_week, instead_of=small)
         crowded = []
         for week in _weeks_of(version.folders):
-            of_week = _in_weeks(version.folders, [week])
-            if len(of_week) > MAX_FOLDERS_PER_WEEK:
-                crowded += sorted(of_week, key=lambda folder: (self.location / folder).size())[: len(of_week) // 2 + 1]
-        return crowded
+            of_week = {folder: version.folders[folder] for folder in _in_weeks(version.folders, [week])}
+            crowded += _smaller_half(of_week, MAX_FOLDERS_PER_WEEK)
+        return self._gathered(version, crowded)
 
     def _commit(self, base: Version, draft: Version) -> None:
         """Make the draft the version after ``base``, unless it is no different."""
-        if crowded := self._crowded(draft):
-            draft = self._gathered(draft, crowded)
         if base.number == 0 or draft != base:
-            self._log.add(replace(draft, number=base.number + 1))
+            self._log.add(replace(self._tidied(draft), number=base.number + 1))
         if self.name:
             self.publish()
 
 
-def _week_of(path: str) -> str:
-    return path.split("/")[1].removeprefix(f"{_WEEK}=")
+def _file_schema(version: Version) -> StructType:
+    return StructType([*version.schema]).add(_DAY, "date").add(_VERSION, "long")
+
+
+def _next_number(base: Version) -> Column:
+    return F.lit(base.number + 1).cast("bigint").alias(_VERSION)
+
+
+def _covered(version: Version, folders: Iterable[str]) -> set[str]:
+    """The folders in which a mask may hide rows."""
+    first_week = min((mask.first_week for mask in version.masks.values()), default=None)
+    return set() if first_week is None else {folder for folder in folders if _week_of(folder) >= first_week}
+
+
+def _smaller_half(sizes: Mapping[str, int], most: int) -> list[str]:
+    return sorted(sizes, key=sizes.__getitem__)[: len(sizes) // 2 + 1] if len(sizes) > most else []
+
+
+def _week_of(folder: str) -> str:
+    return folder.split("/")[1].removeprefix(f"{_WEEK}=")
 
 
-def _weeks_of(paths: Iterable[str]) -> set[str]:
-    return set(map(_week_of, paths))
+def _weeks_of(folders: Iterable[str]) -> set[str]:
+    return set(map(_week_of, folders))
 
 
-def _in_weeks(paths: Iterable[str], weeks: Collection[str]) -> list[str]:
-    return [path for path in paths if _week_of(path) in weeks]
+def _in_weeks(folders: Iterable[str], weeks: Collection[str]) -> list[str]:
+    return [folder for folder in folders if _week_of(folder) in weeks]
 
 
-def _since(paths: Iterable[str], since: datetime | None) -> list[str]:
-    monday = "" if since is None else (since.date() - timedelta(days=since.weekday())).isoformat()
-    return sorted(path for path in paths if _week_of(path) >= monday)
+def _monday(time: datetime | None) -> str:
+    return "" if time is None else (time.date() - timedelta(days=time.weekday())).isoformat()

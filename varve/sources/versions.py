@@ -4,35 +4,42 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
 from varve.sources.locations import Location
 
 
-def folder_of(file: str) -> str:
-    """The folder part of a file's path."""
-    return file.rpartition("/")[0]
+class Mask(NamedTuple):
+    """A folder of ``size`` bytes whose keys hide older rows, in the weeks from ``first_week`` on."""
+
+    size: int
+    first_week: str
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the files in its ``folders``, except for the ``dropped_files``."""
+    """One state of a table: the rows in its ``folders``, each listed with its bytes, that its ``masks`` do not hide."""
 
     number: int
     schema: StructType
-    folders: frozenset[str] = frozenset()
-    dropped_files: frozenset[str] = frozenset()
+    folders: Mapping[str, int] = field(default_factory=dict)
+    masks: Mapping[str, Mask] = field(default_factory=dict)
     notes: Mapping[str, str] = field(default_factory=dict)
 
-    def adding(self, folders: Iterable[str], instead_of: Iterable[str] = ()) -> Version:
+    def adding(self, folders: Mapping[str, int], instead_of: Collection[str] = ()) -> Version:
         """This state with more folders, which may take the place of others."""
-        in_use = self.folders.difference(instead_of).union(folders)
-        dropped = frozenset(file for file in self.dropped_files if folder_of(file) in in_use)
-        return replace(self, folders=in_use, dropped_files=dropped)
+        kept = {folder: size for folder, size in self.folders.items() if folder not in instead_of}
+        return replace(self, folders={**kept, **folders})
+
+    def masking(self, folders: Mapping[str, int], first_week: str, instead_of: Collection[str] = ()) -> Version:
+        """This state with more masks, which may take the place of others."""
+        kept = {folder: mask for folder, mask in self.masks.items() if folder not in instead_of}
+        return replace(self, masks=kept | {folder: Mask(size, first_week) for folder, size in folders.items()})
 
 
 @dataclass(frozen=True)
@@ -56,15 +63,15 @@ class VersionLog:
             return None
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
         stored = json.loads(self._file(number).read_text())
-        folders, dropped = frozenset(stored["folders"]), frozenset(stored["dropped_files"])
-        return Version(number, StructType.fromJson(stored["schema"]), folders, dropped, stored["notes"])
+        masks = {folder: Mask(*mask) for folder, mask in stored["masks"].items()}
+        return Version(number, StructType.fromJson(stored["schema"]), stored["folders"], masks, stored["notes"])
 
     def add(self, version: Version) -> None:
         """Publish a version; raises ``FileExistsError`` if another writer has taken its number."""
         stored = {
             "schema": version.schema.jsonValue(),
-            "folders": sorted(version.folders),
-            "dropped_files": sorted(version.dropped_files),
+            "folders": dict(version.folders),
+            "masks": dict(version.masks),
             "notes": dict(version.notes),
         }
         self._file(version.number).publish_text(json.dumps(stored))

@@ -1,9 +1,12 @@
 """Zones: plain files in ``key=value`` folders, which any engine can read without this library."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,7 +15,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 from varve.functions.times import DATE_PARTS
 from varve.sources.locations import Location
 
-_SAFETY_COPIES = "_rewrites"
+# The columns of Spark's binary file source, which opens a file only for its content.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+_SAFETY_COPIES, _DRAFTS, _RECEIPTS = "_rewrites", "_drafts", "_deliveries"
+# Spark names a file after its task and after an id that all files of the write share.
+_FILE_NAME = re.compile(r"part-\d+-([0-9a-f-]{36})")
+_RELEASING = Lock()
+
+
+class Draft(NamedTuple):
+    """Files that are written but not yet part of a zone: their hidden folder, their write's id and their partitions."""
+
+    name: str
+    write_id: str
+    folders: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -37,13 +54,12 @@ class Zone:
         return StructType.fromDDL(self.columns)
 
     def read(self, paths: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the whole zone, or of the files and folders at the given relative paths."""
+        """The rows of the whole zone, or of the files and folders at the given relative paths or patterns."""
         return self._read(self.schema, paths)
 
     def file_sizes(self) -> DataFrame:
         """One row per file, with its ``path``, its ``length`` in bytes and its partition; no file is opened."""
-        listing = "path string, modificationTime timestamp, length bigint, content binary"
-        return replace(self, columns=listing, file_format="binaryFile").read().drop("modificationTime", "content")
+        return replace(self, columns=FILE_LISTING, file_format="binaryFile").read().drop("modificationTime", "content")
 
     def folder(self) -> Column:
         """The relative path of a row's partition folder."""
@@ -56,27 +72,49 @@ class Zone:
     def deliver(self, rows: DataFrame, delivery: str, rows_per_file: int = 0) -> list[str]:
         """Add the rows exactly once, however often this is called with the same ``delivery`` name.
 
-        Spark writes the files to a hidden folder. A receipt then fixes their names, and they are moved into
-        the zone. A call that finds the receipt only moves what an interrupted call left behind.
+        The rows become a draft, a receipt names that draft, and it is released. A call that finds the receipt only
+        releases what an interrupted call left behind.
 
         Returns:
-            The relative paths of the delivery's files.
+            Per partition, a relative pattern that matches the delivery's files.
         """
-        workspace = self.location / "_deliveries" / delivery
-        receipt, data_files = workspace / "receipt.json", "*=*/" * len(self.partition_keys) + "part-*"
-        if receipt.exists():
-            written = json.loads(receipt.read_text())
-            attempt, files = workspace / written["attempt"], written["files"]
-            waiting = attempt.glob(data_files)
-        else:
-            attempt = workspace / uuid.uuid4().hex
-            writer = self._writer(self.by_partition(rows.select(*self.schema.names, *self.partition_keys)))
-            writer.option("maxRecordsPerFile", rows_per_file).save(attempt.path)
-            waiting = attempt.glob(data_files)
-            files = list(map(_delivered_name, waiting))
-            receipt.publish_text(json.dumps({"attempt": attempt.name, "files": files}))
-        attempt.move_files({file: _delivered_name(file) for file in waiting}, self.location)
-        return files
+        receipt = self.location / _RECEIPTS / f"{delivery}.json"
+        if not receipt.exists():
+            receipt.publish_text(json.dumps(self.draft(rows, rows_per_file)))
+        return self.release(Draft(*json.loads(receipt.read_text())))
+
+    def draft(self, rows: DataFrame, rows_per_file: int = 0, as_arranged: bool = False) -> Draft:
+        """Write rows to a hidden folder: brought together by partition or, ``as_arranged``, by the tasks that have them."""
+        hidden, declared = self.location / _DRAFTS / uuid.uuid4().hex, rows.select(*self.schema.names, *self.partition_keys)
+        writer = self._writer(declared if as_arranged else self.by_partition(declared))
+        writer.option("maxRecordsPerFile", rows_per_file).save(hidden.path)
+        any_file = _FILE_NAME.search(next(hidden.files(), ""))
+        if any_file is None:
+            return Draft(hidden.name, "", [])
+        levels = "/".join(f"{key}=*" for key in self.partition_keys)
+        return Draft(hidden.name, any_file[1], hidden.glob(levels) if levels else ["."])
+
+    def release(self, draft: Draft) -> list[str]:
+        """Move what is left of a draft into the zone, and return what ``deliver`` does.
+
+        A partition that the zone lacks moves as a whole, so a backfill takes one rename per folder.
+        """
+        own_files = f"part-*-{draft.write_id}*"
+        for folder in draft.folders:
+            source, target = self.location / _DRAFTS / draft.name / folder, self.location / folder
+            with _RELEASING:
+                if not target.exists() and source.exists():
+                    source.move_to(target)
+                else:
+                    source.move_files(own_files, target)
+            # If another process makes the partition in the same instant, the rename puts the folder inside it.
+            if self.partition_keys and (misplaced := target / target.name).exists():
+                misplaced.move_files(own_files, target)
+        return [f"{folder}/{own_files}" for folder in draft.folders]
+
+    def file_of_task(self, draft: Draft, task: Column) -> Column:
+        """A relative pattern for the file that a task of a draft wrote to the row's partition."""
+        return F.format_string(f"%s/part-%05d-{draft.write_id}*", self.folder(), task)
 
     def by_partition(self, rows: DataFrame) -> DataFrame:
         """Bring a partition's rows together for writing; Spark splits large partitions and packs small ones."""
@@ -155,8 +193,3 @@ class Zone:
             return reader.load([], schema=columns).withColumns(no_partition)
         schema = StructType([*columns, *(StructField(key, StringType()) for key in self.partition_keys)])
         return reader.load(sources, schema=schema, basePath=self.location.path)
-
-
-def _delivered_name(file: str) -> str:
-    """JSON lines pass through Spark's text writer, which would leave them with its own extension."""
-    return file.replace(".txt", ".json")

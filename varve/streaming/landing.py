@@ -1,9 +1,14 @@
 """Streams that fill and watch the landing zones. Each takes a streaming DataFrame and returns the started query."""
 
+import logging
+import time
+from collections.abc import Mapping
+from threading import Thread
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.plans.delivery import deliver_lines
+from varve.plans.buffers import LIMITS, Buffers, Limit
 from varve.plans.feed import land_feed
 from varve.plans.lake import Lake
 from varve.plans.monitoring import hourly_change_rates
@@ -12,16 +17,50 @@ from varve.plans.source_log import distinct_changes
 from varve.sources.tables import Table
 from varve.streaming.runner import start_stream
 
+log = logging.getLogger(__name__)
+
+_POLL_SECONDS = 1
+
 
 def start_landing(feed: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
     """Land change records in both zones. A batch that reached only one of them is completed, not doubled."""
     return start_stream(feed, lambda batch, name: land_feed(batch, lake, name), lake.progress("landing"), continuous)
 
 
-def start_delivery(lines: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
-    """Flush envelope lines to JSON files, Parquet files or the error folder, cutting files at ``FILE_BYTES``."""
-    progress = lake.progress("delivery")
-    return start_stream(lines, lambda batch, name: deliver_lines(batch, lake, name), progress, continuous)
+def start_delivery(
+    lines: DataFrame, lake: Lake, continuous: bool = False, limits: Mapping[str, Limit] = LIMITS
+) -> StreamingQuery:
+    """Store envelope lines in JSON files, Parquet files or the error folder.
+
+    A continuous stream buffers them up to the ``limits``. One that drains its input has nothing to wait for.
+    """
+    if continuous:
+        return start_buffering(lines, lake, continuous, limits)
+    return start_stream(lines, Buffers(lake, limits).pass_through, lake.progress("delivery"))
+
+
+def start_buffering(
+    lines: DataFrame, lake: Lake, continuous: bool = False, limits: Mapping[str, Limit] = LIMITS
+) -> StreamingQuery:
+    """Flush each sink's lines as soon as they reach its size or age, and log the flushes.
+
+    Lines that wait when the stream ends stay for its next start, or for ``Buffers.flush_until``. Spark runs no batch
+    without new lines, so beside a continuous stream a thread watches the time.
+    """
+    buffers = Buffers(lake, limits)
+    query = start_stream(lines, buffers.take, lake.progress("delivery"), continuous, interval=f"{_POLL_SECONDS} seconds")
+
+    def watch_the_time() -> None:
+        while query.isActive:
+            try:
+                buffers.flush_overdue()
+            except Exception:
+                log.exception("could not flush the overdue buffers; trying again")
+            time.sleep(_POLL_SECONDS)
+
+    if continuous:
+        Thread(target=watch_the_time, daemon=True).start()
+    return query
 
 
 def start_catalog_refresh(

@@ -15,12 +15,12 @@ from varve.execution import side_by_side
 from varve.functions.times import utc_now
 from varve.plans.activity import append_facts
 from varve.plans.dimensions import merge_scd1, merge_scd2
-from varve.plans.entity import RECORD_IDS
 from varve.plans.feed import land_feed
 from varve.plans.lake import Lake
 from varve.plans.landing import with_file_lineage
 from varve.plans.models import MODELS, StepListener, log_step
 from varve.plans.staging import checked_landing, merge_staging
+from varve.plans.wire_history import merge_record_batches
 from varve.streaming.runner import start_stream
 
 MERGES: Mapping[str, Callable[[DataFrame, Lake, datetime], None]] = {
@@ -61,16 +61,23 @@ def start_models_from_feed(
     feed: DataFrame, lake: Lake, continuous: bool = False, on_step: StepListener = log_step
 ) -> StreamingQuery:
     """Land each batch of change records, then merge the files that it made into staging and both dimensions."""
-    lake = lake.landed_from_feed()
+    lake = lake.landed_from_feed(feed)
 
     def carry_through(batch: DataFrame, name: str) -> None:
         on_step("landing")
         landed = land_feed(batch, lake, name)
-        merge_landing(with_file_lineage(lake.parquet_zone(*RECORD_IDS).read(landed.files)), lake, on_step=on_step)
+        rows = lake.parquet_zone(*lake.entity.arrival).read(landed.files)
+        merge_landing(with_file_lineage(rows), lake, on_step=on_step)
 
     return start_stream(feed, carry_through, lake.progress("models_from_feed"), continuous)
 
 
+def start_source_history(batches: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
+    """Keep history and current state in the source's own order, from batches in its wire format."""
+    progress = lake.progress("source_history")
+    return start_stream(batches, lambda batch, _: merge_record_batches(batch, lake), progress, continuous)
+
+
 def start_facts(activity: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
     """Append each activity to the fact table once, with the stored version that held when it happened."""
     return start_stream(activity, lambda batch, _: append_facts(batch, lake), lake.progress("facts"), continuous)

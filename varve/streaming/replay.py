@@ -14,10 +14,11 @@ from varve.sources.locations import Location
 _PARTS_PER_ARRIVAL = (2, 1)
 
 
-def arrivals(source: Input, rows: DataFrame, folder: Location) -> Iterator[DataFrame]:
+def arrivals(source: Input, rows: DataFrame, folder: Location, in_order: bool = False) -> Iterator[DataFrame]:
     """Cut the rows into equal parts by their time, and let the parts' files reach an inbox in turn.
 
-    Yields the stream over the inbox after each arrival, sized to take about one part per batch.
+    Yields the stream over the inbox after each arrival, sized to take about one part per batch. Spark takes files
+    by their times, so ``in_order`` lets each part arrive on its own.
     """
     part_count, seconds = sum(_PARTS_PER_ARRIVAL), epoch_seconds(F.col(source.time))
     cuts = rows.agg(F.percentile_approx(seconds, [n / part_count for n in range(1, part_count)], 100)).first()[0]
@@ -29,7 +30,7 @@ def arrivals(source: Input, rows: DataFrame, folder: Location) -> Iterator[DataF
         rows.withColumn("part", part).write.partitionBy("part").parquet(waiting.path)
 
     names = iter(f"part={number}" for number in range(part_count))
-    for parts in _PARTS_PER_ARRIVAL:
+    for parts in [1] * part_count if in_order else _PARTS_PER_ARRIVAL:
         arriving = [waiting / next(names) for _ in range(parts)]
         file_count = sum(1 for part_folder in arriving for _ in part_folder.files())
         for part_folder in filter(Location.exists, arriving):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +17,7 @@ def start_stream(
     progress: Location,
     continuous: bool = False,
     output_mode: str = "append",
+    interval: str = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and a name for it.
 
@@ -26,14 +28,33 @@ def start_stream(
         rows: A streaming DataFrame.
         handle: Stores one batch.
         progress: Where the stream saves how far it has come.
-        continuous: Keep running and flush every ``FLUSH_INTERVAL``, instead of ending once the input is drained.
+        continuous: Keep running, instead of ending once the input is drained.
         output_mode: ``update`` for a stream of running aggregates.
+        interval: How often a continuous stream takes what has arrived.
     """
 
     def handle_named(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number}")
 
-    trigger = {"processingTime": FLUSH_INTERVAL} if continuous else {"availableNow": True}
+    trigger = {"processingTime": interval} if continuous else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_named).trigger(**trigger)
     return writer.option("checkpointLocation", progress.path).start()
+
+
+def drain(rows: DataFrame, handle: Callable[[DataFrame, str], object], progress: Location) -> int:
+    """Handle what a stream has not had yet, and return the number of batches. A handler's failure is raised as it is."""
+    handled, failures = [], []
+
+    def handle_noted(batch: DataFrame, name: str) -> None:
+        try:
+            handled.append(handle(batch, name))
+        except Exception as failure:
+            failures.append(failure)
+            raise
+
+    try:
+        start_stream(rows, handle_noted, progress).awaitTermination()
+    except StreamingQueryException as wrapped:
+        raise next(iter(failures), wrapped) from None
+    return len(handled)
