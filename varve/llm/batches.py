@@ -1,9 +1,7 @@
 """How rows get from Spark to Python in blocks of bounded size, and how results get back."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from varve.execution import share_package
 from varve.sources.locations import Location, shared_folder
 
 BLOCK_BYTES = 3 * 1024**2
@@ -26,12 +25,10 @@ _BYTES_PER_ROW = 2048
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers find this package where the session found it, and keep Arrow batches small unless set."""
+    """Let Python workers find this package, and keep Arrow batches small unless the session says how large."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, 3 * BLOCK_BYTES)
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+    share_package(spark)
 
 
 def plain_text(text: Column | str = "text") -> Column:
