@@ -42,6 +42,7 @@ def test_base_spans_are_those_of_the_patterns(text):
         ("IBAN GB82 WEST 1234 5698 7654 32 is mine", "IBAN [IBAN] is mine"),
         ("Account no. 0012-3456, SSN: 000-12-3456", "Account no. [ACCOUNT], SSN: [ACCOUNT]"),
         ('TOKEN = "0f1e2d3c4b5a"', 'TOKEN = "[SECRET]"'),
+        ("use AKIA" + "EXAMPLE0" * 2 + ".", "use [SECRET]."),
     ],
 )
 def test_identifiers_are_redacted_to_their_boundaries(text, expected):

@@ -34,6 +34,7 @@ _ANCHORS = {
     parsers.iban: ("iban",),
     parsers.account: ("account", "acct", "ssn", "social security", "passport", "customer id"),
     parsers.secret: ("password", "passwd", "secret", "token", "api_key", "api key", "apikey"),
+    parsers.access_key: ("akia", "ghp_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_"),
 }
 
 

@@ -199,6 +199,15 @@ def secret(anchor: Anchor) -> Parsed:
     return _checked(Span("secret", start, end), len(value) >= 8 and mixed)
 
 
+def access_key(anchor: Anchor) -> Parsed:
+    """A word that starts with the published prefix of a kind of key, and goes on with 16 or more mixed characters."""
+    text = anchor.text
+    end = _forth(text, anchor.end, _one_of(_ALPHANUMERIC + "_-"))
+    rest = text[anchor.end : end]
+    is_random = len(rest) >= 16 and not (rest.isalpha() and rest.islower())
+    return _checked(Span("secret", anchor.start, end), is_random and not text[anchor.start - 1 : anchor.start].isalnum())
+
+
 def _checked(span: Span, valid: bool) -> Parsed:
     return span.end, [span] if valid else []
 
