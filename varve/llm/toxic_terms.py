@@ -26,6 +26,7 @@ _WORD_RULE = word_rule(ascii_except(string.ascii_letters + string.digits + _MASK
 _QUOTATION_MARKS = "[“”„«»「」]"
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _MIN_PRECISION = 0.8
+_VARIANTS_PER_TERM = 50
 
 
 class Spellings(NamedTuple):
@@ -98,6 +99,7 @@ def choose_terms(
 
     Documents that no term explains yet are the stronger evidence. Those that a candidate shares with its most
     frequent companion among the terms are none, or every word of a much-copied toxic text would qualify.
+    Variants of accepted terms are then tried again: there are few such words, so chance explains less.
 
     Args:
         candidates: The words to try, the most telling first.
@@ -111,22 +113,24 @@ def choose_terms(
             holders[number].append(doc)
     toxic_share = unexplained_share = sum(size for _, size in toxic_docs) / total_size
     terms_of: list[set[str]] = [set() for _ in toxic_docs]
-    terms = []
-    for number, (word, _, clean) in enumerate(candidates):
-        companions = Counter(term for doc in holders[number] for term in terms_of[doc])
-        companion = max(companions, key=lambda term: (companions[term], term), default=None)
-        own = [doc for doc in holders[number] if companion not in terms_of[doc]]
-        if len(own) < max(2, _MIN_PRECISION * (len(own) + clean)):
-            continue
-        chance = sum(math.log(toxic_share if terms_of[doc] else unexplained_share) for doc in own)
-        # By Zipf's law, about 1 / (n * (n - 1)) of the repeated words occur in exactly n documents.
-        held = len(own) + clean
-        if chance + math.log(repeated_words * math.comb(held, clean)) < math.log(held * (held - 1)):
-            terms.append(word)
-            unexplained_share -= sum(toxic_docs[doc][1] for doc in holders[number] if not terms_of[doc]) / total_size
-            for doc in holders[number]:
-                terms_of[doc].add(word)
-    return terms
+    terms: list[str] = []
+    on_trial, rivals = range(len(candidates)), repeated_words
+    while True:
+        known = len(terms)
+        for number in on_trial:
+            word, _, clean = candidates[number]
+            companions = Counter(term for doc in holders[number] for term in terms_of[doc])
+            companion = max(companions, key=lambda term: (companions[term], term), default=None)
+            own = (doc for doc in holders[number] if companion not in terms_of[doc])
+            if _is_beyond_chance([toxic_share if terms_of[doc] else unexplained_share for doc in own], clean, rivals):
+                terms.append(word)
+                unexplained_share -= sum(toxic_docs[doc][1] for doc in holders[number] if not terms_of[doc]) / total_size
+                for doc in holders[number]:
+                    terms_of[doc].add(word)
+        if len(terms) == known:
+            return terms
+        edits = Lexicon(terms).nearest(pa.array([candidate.word for candidate in candidates]))[0]
+        on_trial, rivals = np.flatnonzero((edits > 0) & (edits <= MAX_EDITS)), _VARIANTS_PER_TERM
 
 
 def learn_look_alikes(statistics: DataFrame, lexicon: Lexicon) -> list[str]:
@@ -135,3 +139,14 @@ def learn_look_alikes(statistics: DataFrame, lexicon: Lexicon) -> list[str]:
     edits = per_text("word", lambda words: {"edits": lexicon.nearest(words)[0]}, "edits bigint")["edits"]
     near = with_column_once(harmless, "edits", edits).where(F.col("edits").between(1, MAX_EDITS))
     return [row.word for row in near.orderBy(F.desc("clean"), "word").take(MAX_LOOK_ALIKES)]
+
+
+def _is_beyond_chance(chances: list[float], clean: int, rivals: int) -> bool:
+    """Whether less than one of so many harmless words would fall into toxic documents that have these chances.
+
+    By Zipf's law, about 1 / (n * (n - 1)) of the repeated words occur in exactly n documents.
+    """
+    held = len(chances) + clean
+    if len(chances) < max(2, _MIN_PRECISION * held):
+        return False
+    return sum(map(math.log, chances)) + math.log(rivals * math.comb(held, clean)) < math.log(held * (held - 1))
