@@ -80,8 +80,9 @@ def landed_wire_records(batches: list[dict]) -> Iterator[tuple]:
                 case {"eventName": str(event), "dynamodb": dict(inner)}:
                     digits, image = inner.get("SequenceNumber"), inner.get("NewImage")
                     number = str(int(digits)) if isinstance(digits, str) and re.fullmatch("[0-9]+", digits) else None
-                    images = {"new_image": None if image is None else json.dumps(image), "item_keys": json.dumps(inner.get("Keys"))}
-                    for _, _, *landed in landed_envelopes([batch | images | {"sequence_number": number, "event_name": event}]):
+                    row = batch | {"sequence_number": number, "event_name": event, "new_image": None}
+                    row["item_keys"] = json.dumps(inner.get("Keys") if image in (None, {}) else image)
+                    for _, _, *landed in landed_envelopes([row]):
                         yield batch["batch_id"], place, number, *landed
 
 
@@ -98,7 +99,8 @@ def wire_history(batches: list[dict]) -> Iterator[tuple]:
 def missing_records(lines: list[dict]) -> Iterator[tuple]:
     def by_value(sink: str) -> dict[str, list[tuple]]:
         found = defaultdict(list)
-        for _, *row in converted_lines([line | {"sink": "parquet"} for line in _storable(lines) if line["sink"] == sink]):
+        of_sink = [line | {"sink": "parquet"} for line in _storable(lines) if line["sink"] == sink]
+        for _, *row in converted_lines(of_sink):
             payload = json.loads(row[3] or "null", parse_int=Fraction, parse_float=Fraction)
             found[json.dumps([*row[:3], payload], sort_keys=True, default=repr)].append(row)
         return found

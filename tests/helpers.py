@@ -68,7 +68,7 @@ def feed(spark: SparkSession, *rows: tuple) -> DataFrame:
 
 def wire_body(*changes: tuple) -> str:
     """A batch in the wire format, of ``(sequence number, user, partner)`` changes."""
-    images = ((number, {"user_id": {"S": user}, "partner_id": {"S": str(partner)}}) for number, user, partner in changes)
+    images = ((number, {"user_id": {"S": user}, "partner_id": {"S": str(value)}}) for number, user, value in changes)
     inner = ({"SequenceNumber": str(number), "NewImage": image} for number, image in images)
     return json.dumps({"Records": [{"eventName": "MODIFY", "dynamodb": each} for each in inner]})
 

@@ -166,13 +166,15 @@ class OddRows(random.Random):
     def record(self) -> object:
         user, place = self.user(), self.choice([0, 9, 10**21, 10**39]) + self.randrange(60)
         item, keys = self.item(user), {"user_id": {"S": user}}
+        odd_numbers = [f"00{place}", f"{place}\n", "", "-1", "\u0661", place, None]
         usual = {
-            "SequenceNumber": self.mostly(str(place), [f"00{place}", f"{place}\n", "", "-1", "\u0661", place, None], 0.2),
+            "SequenceNumber": self.mostly(str(place), odd_numbers, 0.2),
             "Keys": self.mostly(keys, [None, {}]),
             "NewImage": self.mostly(item, [None, {}, [item], json.dumps(item), 17], 0.2),
         }
-        inner = self.mostly({name: value for name, value in usual.items() if self.random() < 0.95}, [None, [], "x"], 0.05)
-        record = {"eventName": self.mostly(self.choice(["INSERT", "MODIFY", "REMOVE"]), [None, "", 5]), "dynamodb": inner}
+        inner = {name: value for name, value in usual.items() if self.random() < 0.95}
+        event = self.mostly(self.choice(["INSERT", "MODIFY", "REMOVE"]), [None, "", 5])
+        record = {"eventName": event, "dynamodb": self.mostly(inner, [None, [], "x"], 0.05)}
         return self.mostly(record, [None, 17, [record], json.dumps(record)], 0.05)
 
     def batches(self, number: int) -> list[tuple]:

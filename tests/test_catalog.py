@@ -141,14 +141,16 @@ def test_json_schema_is_inferred_and_widens_with_new_files(spark, lake):
 def test_deep_document_is_typed_to_its_leaves(spark, lake):
     folder, table = lake.root / "files", f"{lake.prefix}landing.files"
     (folder / "1.json").publish_text('{"a": ' * 64 + "7" + "}" * 64)
-    assert list(crawlers.leaf_columns(crawlers.crawl_json(folder, table, lake.root / "state"))) == [("/a" * 64, "bigint")]
+    schema = crawlers.crawl_json(folder, table, lake.root / "state")
+    assert list(crawlers.leaf_columns(schema)) == [("/a" * 64, "bigint")]
     assert_same_rows(spark.table(table).select(".".join("a" * 64)), [(7,)])
 
 
 def test_object_whose_names_are_data_becomes_a_map_beside_typed_siblings(spark, lake):
     folder, table = lake.root / "files", f"{lake.prefix}landing.files"
     by_user = {f"user-{number}": {"visits": number} for number in range(crawlers.MAX_SCHEMA_PATHS + 1)}
-    (folder / "1.json").publish_text(json.dumps({"id": 10**20, "by_user": by_user, "alerts": {"email": True, "sms": False}}))
+    document = {"id": 10**20, "by_user": by_user, "alerts": {"email": True, "sms": False}}
+    (folder / "1.json").publish_text(json.dumps(document))
     assert dict(crawlers.leaf_columns(crawlers.crawl_json(folder, table, lake.root / "state"))) == {
         "/alerts/email": "boolean",
         "/alerts/sms": "boolean",

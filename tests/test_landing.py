@@ -69,7 +69,8 @@ def test_wire_format_gives_the_feed_and_keeps_what_it_cannot_read(spark):
         {"eventName": "INSERT"},
     ]
     bodies = [json.dumps({"Records": records}), '{"Records": [{', '{"Records": []}']
-    unpacked = unpack_record_batches(frame(spark, RECORD_BATCHES.schema, [(n, day(2), b) for n, b in enumerate(bodies)]))
+    batches = [(number, day(2), body) for number, body in enumerate(bodies)]
+    unpacked = unpack_record_batches(frame(spark, RECORD_BATCHES.schema, batches))
     key_text = '{"user_id":{"S":"a"}}'
     assert unpacked.dtypes == spark.createDataFrame([], WIRE_FEED.schema).dtypes
     assert tuples(unpacked) == [
@@ -95,7 +96,8 @@ def test_backfill_adds_each_missing_record_once_also_after_a_stop(spark, lake):
     present = [line("a", '{"n": 1E2, "m": [1.50, -0.0, 25e-6], "s": "1E2"}'), line("long", 10**45 + 1)]
     respelled = line("a", '{"s":"1\\u00452","m":[15e-1,0,0.000025],"n":100}')
     missing = [(3, line("b", "{}")), (2, line("b", "{ }")), (4, line("long", 10**45 + 2)), (4, "{"), (4, "{")]
-    rows = [*(("parquet", day(1), text) for text in present), *(("json", day(on), text) for on, text in [(1, respelled), *missing])]
+    rows = [("parquet", day(1), text) for text in present]
+    rows += [("json", day(on), text) for on, text in [(1, respelled), *missing]]
     delivery.deliver_lines(frame(spark, DELIVERY_LINES.schema, [(n, *row) for n, row in enumerate(rows)]), lake, "all")
     zone = lake.parquet_zone("line_id")
     before = data_files(zone.location)

@@ -163,7 +163,11 @@ EXPECTED = {
     ),
     staging.landing_file_lineage: (
         None,
-        [(ONE, 7, 1, 2, 4, 0, DEC_30, day(10.5)), (TWO, 3, 0, 0, 3, 2, DEC_30, day(20)), (THREE, 1, 0, 0, 1, 1, FEB_1, FEB_1)],
+        [
+            (ONE, 7, 1, 2, 4, 0, DEC_30, day(10.5)),
+            (TWO, 3, 0, 0, 3, 2, DEC_30, day(20)),
+            (THREE, 1, 0, 0, 1, 1, FEB_1, FEB_1),
+        ],
     ),
     staging.staging_duplicate_ids: (
         None,

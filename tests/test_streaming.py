@@ -129,7 +129,11 @@ def test_rekeying_corrects_facts_once_and_a_stop_changes_none(spark, lake):
     assert_same_rows(facts.read(), before)
 
     corrected = rekey_facts(lake, day(21)).select("activity_id", "old.match_status", "match_status", "partner_id")
-    expected = [(1, "matched", "matched", 1), (2, "unknown_user", "outside_history", None), (3, "matched", "matched", 2)]
+    expected = [
+        (1, "matched", "matched", 1),
+        (2, "unknown_user", "outside_history", None),
+        (3, "matched", "matched", 2),
+    ]
     assert_same_rows(corrected.toDF("id", "old", "new", "partner"), expected)
     assert rekey_facts(lake).isEmpty()
     assert facts.read().count() == 4
@@ -172,7 +176,8 @@ def test_full_buffer_is_stored_well_before_the_minute_ends(lake, arrive):
 
 def test_buffer_is_flushed_on_time_without_a_further_line(lake, arrive):
     assert {limit.max_age for limit in LIMITS.values()} == {timedelta(seconds=60)}
-    lines, limits = arrive(DELIVERY_LINES, [(1, "parquet", day(1), "{}")]), dict.fromkeys(LIMITS, Limit(99, timedelta(seconds=8)))
+    lines = arrive(DELIVERY_LINES, [(1, "parquet", day(1), "{}")])
+    limits = dict.fromkeys(LIMITS, Limit(99, timedelta(seconds=8)))
     flushes, seconds = flushes_within(55, landing_streams.start_delivery(lines, lake, True, limits), lake)
     assert_same_rows(flushes, [("time", 1)])
     assert seconds >= 8 and lake.parquet_zone().read().count() == 1

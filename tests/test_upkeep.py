@@ -93,7 +93,8 @@ def test_replay_moves_rows_from_the_quarantine_to_staging_once(spark, lake):
 
 def test_replayed_row_does_not_lose_to_a_late_row_that_was_never_staged(spark, lake):
     invalid = [landed(2, "a", 1, partner="n/a"), landed(3, "b", 1, partner="n/a"), landed(4, "c", 1, partner="n/a")]
-    early, late = [landed(1, "b", 1), *invalid, landed(5, "c", 1), landed(6, "d", 9)], [landed(7, "a", 1), landed(8, "b", 1)]
+    early = [landed(1, "b", 1), *invalid, landed(5, "c", 1), landed(6, "d", 9)]
+    late = [landed(7, "a", 1), landed(8, "b", 1)]
     for rows in (early, late):
         run_models(landing(spark, *rows), lake, models=["staging"])
     outcomes = corrections.replay_quarantine(lake, landing(spark, *early, *late), day(21))

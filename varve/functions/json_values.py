@@ -213,7 +213,7 @@ def subtree(path: Column, value: Column, depth: Column, *, number_positions: boo
 
 
 def _without_exponent(token: Column) -> Column:
-    """A double as a variant prints it, such as ``1.5E10`` or ``2.0``, spelled as it prints decimals; other text as is."""
+    """A variant's double, such as ``1.5E10`` or ``2.0``, spelled like its decimals; any other token as it is."""
     sign, digits, exponent = (F.regexp_extract(token, r"\A(-?)(\d\.\d*?)0*E(-?\d+)\z", part) for part in (1, 2, 3))
     digits, point = F.replace(digits, F.lit(".")), exponent.try_cast("int") + 1
     unsigned = (

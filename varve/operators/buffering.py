@@ -21,7 +21,7 @@ class _Buffer:
 def assign_buffers(rows: DataFrame) -> DataFrame:
     """The ``first_id`` of the buffer that takes each ``id``.
 
-    The rows have the integers ``lane``, ``time``, a unique ``id`` and a positive ``size``, and their lane's ``max_size``
+    The rows have the integers ``lane``, ``time``, a unique ``id``, a positive ``size``, and their lane's ``max_size``
     and ``max_age``. In a lane's order of time and id, a row opens a buffer, which takes the rows less than ``max_age``
     later, up to the one that brings it to ``max_size``.
 

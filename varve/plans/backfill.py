@@ -36,7 +36,8 @@ def backfill_parquet_zone(lake: Lake) -> DataFrame:
         errors.deliver(failed.exceptAll(errors.read()), delivery)
 
         first_copy = F.min(F.struct(*DATE_PARTS, *entity.envelope)).alias("record")
-        records = lines.where("reason is null").groupBy(_digest(entity)).agg(first_copy, F.count("*").alias("json_copies"))
+        copies = lines.where("reason is null").groupBy(_digest(entity))
+        records = copies.agg(first_copy, F.count("*").alias("json_copies"))
         missing = records.join(zone.read().select(_digest(entity)).distinct(), "digest", "left_anti")
         no_ids = (F.lit(None).cast("bigint").alias(name) for name in LINE_IDS)
         return zone.read(zone.deliver(missing.select("record.*", "json_copies", *no_ids), delivery))

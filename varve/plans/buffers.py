@@ -104,7 +104,8 @@ class Buffers:
         with cached(pending), cached(self._in_buffers(pending)) as lines, cached(self._summaries(lines)) as buffers:
             clock = max(clock, buffers.agg(F.max("last_arrival")).first()[0] or clock)
             is_due = (F.col("cause") == "size") | (F.col("flushed_at") <= instant(clock))
-            totals = buffers.groupBy("sink", is_due.alias("is_due")).agg(F.sum("byte_count"), F.min("flushed_at")).collect()
+            by_fate = buffers.groupBy("sink", is_due.alias("is_due"))
+            totals = by_fate.agg(F.sum("byte_count"), F.min("flushed_at")).collect()
             due_bytes = {sink: size for sink, due, size, _ in totals if due}
             deadline = min((flushed_at for _, due, _, flushed_at in totals if not due), default="")
 
@@ -144,7 +145,8 @@ class Buffers:
         self, pending: DataFrame, due_lines: DataFrame, flushes: DataFrame, due_bytes: Mapping[str, int]
     ) -> dict[str, Draft]:
         """Small flushes of one turn share a file, but none is split, so the log can say where each lies."""
-        tasks = {sink: min(-(-size // FILE_BYTES[sink]), shuffle_partitions(pending)) for sink, size in due_bytes.items()}
+        most_tasks = shuffle_partitions(pending)
+        tasks = {sink: min(-(-size // FILE_BYTES[sink]), most_tasks) for sink, size in due_bytes.items()}
 
         def task_of(sink: str) -> Column:
             return F.pmod(F.xxhash64("first_line_id"), tasks[sink]).cast("int")
@@ -158,7 +160,8 @@ class Buffers:
         def located(sink: str) -> DataFrame:
             file = self._zones[sink].file_of_task(drafts[sink], task_of(sink))
             in_file = Window.partitionBy("file").orderBy("first_line_id")
-            own = flushes.where(F.col("sink") == sink).withColumns(date_parts(F.col("opened_at"))).withColumn("file", file)
+            dated = flushes.where(F.col("sink") == sink).withColumns(date_parts(F.col("opened_at")))
+            own = dated.withColumn("file", file)
             return own.withColumn("first_row", F.sum("line_count").over(in_file) - F.col("line_count"))
 
         steps = {sink: partial(draft_lines, sink) for sink in tasks}

@@ -77,7 +77,7 @@ def crawl_json(folder: Location, table: str, state: Location) -> T.StructType:
 
     Each crawl reads only the files that are new, and adds the paths and types it finds to those kept under
     ``state``. So the schema only ever widens: integers to doubles, and types that conflict to a variant.
-    Lines that are no JSON object are left out. If even their top-level names are data, the view has one map, ``members``.
+    Lines that are no JSON object are left out. If even top-level names are data, the view has one map, ``members``.
 
     Returns:
         The view's schema; empty, and without a view, as long as no object has had a member.

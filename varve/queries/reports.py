@@ -57,7 +57,7 @@ def activity_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the facts against a history that lacks the last week's landings, catch both up, and return the corrections."""
+    """Load the facts against a history that lags by a week, catch both up, and return the corrected facts."""
     lake, landing = new_lake(spark), landing_rows(spark, data_dir)
     landed_early = F.col("landed_at") < instant(RUN_CUTOFFS[-1])
     merge_scd2(valid_changes(landing.where(landed_early)), lake, utc_now())

@@ -64,7 +64,8 @@ def stream_buffer_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def flushes(unit_bytes: int) -> DataFrame:
         lake, limits = new_lake(spark), {"json": Limit(unit_bytes), "parquet": Limit(64 * unit_bytes)}
-        for lines in arrivals(DELIVERY_LINES, DELIVERY_LINES.load(spark, data_dir), lake.root / "replay", in_order=True):
+        rows = DELIVERY_LINES.load(spark, data_dir)
+        for lines in arrivals(DELIVERY_LINES, rows, lake.root / "replay", in_order=True):
             landing.start_buffering(lines, lake, limits=limits).awaitTermination()
         Buffers(lake, limits).flush_until()
         log = flush_log(lake).read().drop("file", "first_row")

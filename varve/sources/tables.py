@@ -37,7 +37,7 @@ from varve.sources.catalog import (
 )
 from varve.sources.literals import no_rows
 from varve.sources.locations import Location
-from varve.sources.versions import Mask, Version, VersionLog
+from varve.sources.versions import Version, VersionLog
 from varve.sources.zones import Zone
 
 # Once frequent small writes have spread a week, or the masks, over more folders, the smaller half is gathered into one.
@@ -280,7 +280,8 @@ class Table:
 
     def _gathered(self, version: Version, folders: Collection[str]) -> Version:
         """Write the live rows of the folders anew, as one folder per week."""
-        return version.adding(self._write_rows(self._live(version, folders)), instead_of=folders) if folders else version
+        written = self._write_rows(self._live(version, folders)) if folders else {}
+        return version.adding(written, instead_of=folders)
 
     def _folded(self, version: Version) -> Version:
         if covered := _covered(version, version.folders):

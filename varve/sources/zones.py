@@ -84,8 +84,9 @@ class Zone:
         return self.release(Draft(*json.loads(receipt.read_text())))
 
     def draft(self, rows: DataFrame, rows_per_file: int = 0, as_arranged: bool = False) -> Draft:
-        """Write rows to a hidden folder: brought together by partition or, ``as_arranged``, by the tasks that have them."""
-        hidden, declared = self.location / _DRAFTS / uuid.uuid4().hex, rows.select(*self.schema.names, *self.partition_keys)
+        """Write rows to a hidden folder, gathered by partition or, ``as_arranged``, from the tasks that have them."""
+        hidden = self.location / _DRAFTS / uuid.uuid4().hex
+        declared = rows.select(*self.schema.names, *self.partition_keys)
         writer = self._writer(declared if as_arranged else self.by_partition(declared))
         writer.option("maxRecordsPerFile", rows_per_file).save(hidden.path)
         any_file = _FILE_NAME.search(next(hidden.files(), ""))

@@ -48,7 +48,7 @@ def start_buffering(
     without new lines, so beside a continuous stream a thread watches the time.
     """
     buffers = Buffers(lake, limits)
-    query = start_stream(lines, buffers.take, lake.progress("delivery"), continuous, interval=f"{_POLL_SECONDS} seconds")
+    query = start_stream(lines, buffers.take, lake.progress("delivery"), continuous, interval=f"{_POLL_SECONDS} second")
 
     def watch_the_time() -> None:
         while query.isActive:

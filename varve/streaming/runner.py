@@ -43,7 +43,7 @@ def start_stream(
 
 
 def drain(rows: DataFrame, handle: Callable[[DataFrame, str], object], progress: Location) -> int:
-    """Handle what a stream has not had yet, and return the number of batches. A handler's failure is raised as it is."""
+    """Handle what a stream has not had yet, and count the batches. A handler's failure is raised as it is."""
     handled, failures = [], []
 
     def handle_noted(batch: DataFrame, name: str) -> None:
