@@ -81,7 +81,8 @@ def unigram_scores(training: Iterable[str | None], texts: Iterable[str | None])
 def top_k(queries: Iterable[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     results = []
     for query, weights in queries:
-        scored = [(-sum(a * b for a, b in zip(weights, vector)), other) for other, vector in candidates if other != query]
+        others = (candidate for candidate in candidates if candidate[0] != query)
+        scored = [(-sum(a * b for a, b in zip(weights, vector)), other) for other, vector in others]
         results += [(query, rank, other, -lack) for rank, (lack, other) in enumerate(sorted(scored)[:k], 1)]
     return results
 

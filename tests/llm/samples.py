@@ -23,8 +23,10 @@ ODD_TEXTS = [
     *["w" * 40_000, "w" * 39_999 + "v", "ab " * 5000],
 ]
 # Names that the operators use for results and for their own work.
-CLASHING_NAMES = """score lang_pred ambiguous language label doc report earlier text_key node size digest copies row word
-    count component_id contaminated spans start length offset sequence_id ids group payload sha1 refers_to _salt""".split()
+CLASHING_NAMES = """
+    score lang_pred ambiguous language label doc report earlier text_key node size digest copies row word count
+    component_id contaminated spans start length offset sequence_id ids group payload sha1 refers_to _salt
+""".split()
 
 
 def prose(draw: random.Random, words: int, language: str = "aa") -> str:
@@ -57,7 +59,8 @@ def write_corpus(folder: Path, size: int) -> str:
     texts = [prose(draw, draw.randint(40, 120), language) for language in languages]
     if size:
         base = texts[0]
-        texts += [base, base.upper(), edited(draw, base, 1), f"{base} {items[0]}", "short ITEM whole", "a@b.org 1.2.3.4"]
+        texts += [base, base.upper(), edited(draw, base, 1)]
+        texts += [f"{base} {items[0]}", "short ITEM whole", "a@b.org 1.2.3.4"]
         texts += ODD_TEXTS
     languages += [None] * (len(texts) - size)
     rows = [(number, text, languages[number], None, None) for number, text in enumerate(texts)]
@@ -71,7 +74,8 @@ def write_corpus(folder: Path, size: int) -> str:
         "benchmark": arrow_table("item_id bigint, text string", [*enumerate(items, 9), (None, items[0])][:size]),
         "pages": arrow_table("page_id bigint, url string, html string", [(row[0], None, row[1]) for row in rows]),
         "embeddings": pa.table(
-            {"vec_id": pa.array(range(len(vectors)), pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+            [pa.array(range(len(vectors)), pa.int64()), pa.array(vectors, pa.list_(pa.float32()))],
+            names=["vec_id", "embedding"],
         ),
     }
     for name, table in tables.items():

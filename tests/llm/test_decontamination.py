@@ -23,7 +23,8 @@ def benchmark(spark, items):
 @given(st.lists(TOKENS, max_size=5), TOKENS, st.integers(1, 5))
 def test_automaton_finds_every_occurrence_of_every_window(items, tokens, window):
     automaton = SuffixAutomaton(enumerate(items), window)
-    found = [(start, end, item) for start, end, hit, _ in automaton.windows_in(tokens) for item in automaton.items_with([hit])]
+    hits = automaton.windows_in(tokens)
+    found = [(start, end, item) for start, end, hit, _ in hits for item in automaton.items_with([hit])]
     assert sorted(found) == sorted(
         {
             (start, start + size, number)
@@ -41,9 +42,11 @@ def test_report_matches_brute_force(spark, automaton_bytes):
     draw = random.Random(1)
 
     def text(words):
-        return "".join(draw.choice(["a", "B", "é", "7", "dd"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(words))
+        chosen = draw.choices(["a", "B", "é", "7", "dd"], k=words)
+        return "".join(word + draw.choice([" ", ", ", "_", "\n"]) for word in chosen)
 
-    items = [(number, text(draw.randint(2, 9))) for number in range(5, 14)] + [(5, text(6)), (None, "x"), (1, None), (2, "?")]
+    items = [(number, text(draw.randint(2, 9))) for number in range(5, 14)]
+    items += [(5, text(6)), (None, "x"), (1, None), (2, "?")]
     texts = [text(draw.randrange(40)) for _ in range(60)] + ODD_TEXTS
     docs = documents(spark, texts)
     report = find_contamination(docs.union(docs), benchmark(spark, items), Limits(4, automaton_bytes=automaton_bytes))

@@ -37,7 +37,8 @@ def test_tree_loses_no_link_and_verifies_exactly(texts):
     first, second = candidate_pairs(sets, None, 80)
     candidates = set(map(frozenset, zip(first, second)))
     assert len(candidates) == len(first)
-    assert candidates >= {frozenset((a, b)) for a, b in combinations(range(len(texts)), 2) if brute_force.linked(exact[a], exact[b])}
+    pairs = combinations(range(len(texts)), 2)
+    assert candidates >= {frozenset((a, b)) for a, b in pairs if brute_force.linked(exact[a], exact[b])}
     assert overlaps(sets, first, second).tolist() == [len(exact[a] & exact[b]) for a, b in zip(first, second)]
 
     across = set(zip(*candidate_pairs(sets.take(np.arange(5)), sets, 80)))

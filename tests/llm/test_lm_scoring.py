@@ -64,9 +64,11 @@ def test_counts_are_exact_and_word_order_is_learned(spark, head_words):
 def test_untrained_model_is_a_distribution_over_all_words(spark, monkeypatch):
     monkeypatch.setattr("varve.llm.lm_scoring._LEARNING_RATE", 0.0)
     model = CorpusModel.fit(documents(spark, ["a a a a xé xé xé yé yé b", ""]), Settings(model_words=1, head_words=2))
-    end, *words = (score for (score,) in tuples(model.score(documents(spark, ["", "a", "xé", "yé", "b", "new"])).orderBy("doc_id").select("score")))
+    scored = model.score(documents(spark, ["", "a", "xé", "yé", "b", "new"]))
+    end, *words = (row.score for row in scored.orderBy("doc_id").collect())
     total = model.vocabulary.value.symbol_counts.sum()
-    assert [total * 10**end, *(total * 10 ** (score - end) for score in words)] == pytest.approx([3, 5, 4, 3, 2, 1], rel=1e-4)
+    shares = [10**end, *(10 ** (score - end) for score in words)]
+    assert total * np.array(shares) == pytest.approx([3, 5, 4, 3, 2, 1], rel=1e-4)
 
 
 def test_nothing_is_known_without_training_texts(spark):

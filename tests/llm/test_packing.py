@@ -24,7 +24,8 @@ def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_are_the_librarys_also_once_the_word_cache_is_full(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 8000)
-    ours, theirs, draw = tokenizing.BlockTokenizer(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name)), random.Random(1)
+    path, draw = tokenizer_path(name), random.Random(1)
+    ours, theirs = tokenizing.BlockTokenizer(path), Tokenizer.from_file(path)
     letters = [*"aZ'sé1.Σ́ \n\t\x0b\x1c\x85\xa0　", "<|endoftext|>", "'ll"]
     blocks = [["".join(draw.choices(letters, k=draw.randrange(30))) for _ in range(100)] for _ in range(6)]
     for texts in [[""], *blocks, [text or "" for text in ODD_TEXTS], blocks[0]]:
@@ -60,9 +61,11 @@ def test_sequences_unpack_to_the_documents(spark):
     for piece in packed.orderBy("start").collect():
         unpacked[piece.doc_id] += sequences[piece.sequence_id].input_ids[piece.offset : piece.offset + piece.length]
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    assert unpacked == {doc: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for doc, text in enumerate(texts)}
+    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert unpacked == {doc: [*encoding.ids, 1] for doc, encoding in enumerate(encoded)}
     total = sum(map(len, unpacked.values()))
-    assert total == sum(token != -1 for row in sequences.values() for token in row.input_ids) > 0.98 * 64 * len(sequences)
+    assert total == sum(token != -1 for row in sequences.values() for token in row.input_ids)
+    assert total > 0.98 * 64 * len(sequences)
 
 
 @pytest.mark.parametrize(("copies", "ids"), [(3, [1, 1, 1, 0, 0, 0, 0, 0]), (4, [1, 1, 1, 1])])

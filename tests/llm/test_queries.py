@@ -73,7 +73,8 @@ def test_query_returns_what_its_sql_states(query, result_of, corpus):
 @pytest.mark.parametrize("query", CLASSIFIERS, ids=lambda query: query.__name__)
 def test_classifier_scores_every_document_and_is_right_on_held_out_ones(query, result_of, corpus, texts, kind):
     folds, held_out, prediction, table, label, accuracy = CLASSIFIERS[query]
-    assert_same_rows(result_of(query).select(["doc_id", "held_out"]), [(doc, fold(doc, folds) == held_out) for doc in texts])
+    expected = [(doc, fold(doc, folds) == held_out) for doc in texts]
+    assert_same_rows(result_of(query).select(["doc_id", "held_out"]), expected)
     rows, truth = result_of(query).to_pylist(), {row["doc_id"]: row[label] for row in records(corpus, table)}
     assert all(0 <= row["score"] <= 1 for row in rows)
     right = [row[prediction] == truth[row["doc_id"]] for row in rows if row["held_out"] and row["doc_id"] in truth]
@@ -138,7 +139,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     folder, draw = write_corpus(tmp_path, size=1), random.Random(1)
     clean = [(number, prose(draw, 100, language), language) for number, language in enumerate([*SYLLABLES] * 3)]
     # The address is made up for the test.
-    personal, leaked = f"{prose(draw, 50)} ann@example.org", f"{prose(draw, 50)} {records(folder, 'benchmark')[0]['text']}"
+    personal = f"{prose(draw, 50)} ann@example.org"
+    leaked = f"{prose(draw, 50)} {records(folder, 'benchmark')[0]['text']}"
     others = [(20, None, "aa"), (21, "123", None), (22, edited(draw, clean[0][1], 1), None), (23, leaked, "aa")]
     rows = [(*row, -1) for row in [*clean, clean[1], *others, (24, personal, "aa")]]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string, lang string, n_chars bigint", rows))
@@ -147,7 +149,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stored(stage(spark, docs, folder))
         assert result.dtypes == docs.dtypes
-        lost[name] = sorted(row.doc_id for row in docs.drop("text", "n_chars").exceptAll(result.drop("text", "n_chars")).collect())
+        gone = docs.drop("text", "n_chars").exceptAll(result.drop("text", "n_chars"))
+        lost[name] = sorted(row.doc_id for row in gone.collect())
         docs = result
     assert lost == {"language_id": [20, 21], "near_duplicates": [1, 22], "decontamination": [23], "pii": []}
     expected = [*clean, (24, personal.replace("ann@example.org", "[EMAIL]"), "aa")]

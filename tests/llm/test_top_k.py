@@ -35,9 +35,11 @@ def test_search_stops_once_the_threshold_cannot_beat_the_last_result():
 def test_shards_and_blocks_give_the_whole_result(spark):
     draw = random.Random(1)
     rows = [(number, [draw.randint(-3, 3) for _ in range(draw.choice([0, 2, 4, 4, 4]))]) for number in range(150)]
-    rows += [rows[77], (200, [2**30 + 1] * 4), (201, [2**30 + 3] * 4), *((number, [1, 1, 1, 1]) for number in range(300, 370))]
+    rows += [rows[77], (200, [2**30 + 1] * 4), (201, [2**30 + 3] * 4)]
+    rows += [(number, [1, 1, 1, 1]) for number in range(300, 370)]
     asking, unusable = rows[:20] + rows[151:155], [(None, [9]), (500, None), (501, [9, None])]
-    found = top_k_search(vectors(spark, asking + unusable), vectors(spark, rows + unusable), 5, shard_rows=40, block_rows=10)
+    queries, candidates = vectors(spark, asking + unusable), vectors(spark, rows + unusable)
+    found = top_k_search(queries, candidates, 5, shard_rows=40, block_rows=10)
     assert_same_rows(found, brute_force.top_k(asking, rows, 5))
 
 

@@ -18,6 +18,7 @@ HTML = {
     **{number: f"<p>page {number % 7} é</p>" for number in range(20)},
     **{30: None, 31: "", 32: "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", 33: "<b>long</b>" * 400_000},
 }
+PAYLOADS = {page: (html or "").encode() for page, html in HTML.items()}
 
 
 def pages(spark, rows):
@@ -36,7 +37,7 @@ def test_pages_come_back_from_several_files(spark, archive, revisit_bytes, broad
         archive.write(rows, revisit_bytes, file_bytes=1500)
     assert archive.index().select("file").distinct().count() > 3
     expected = [
-        (page, f"https://example.org/{page}", kind, digest, original, None if original is not None else (HTML[page] or "").encode())
+        (page, f"https://example.org/{page}", kind, digest, original, None if kind == "revisit" else PAYLOADS[page])
         for page, _, digest, kind, original in brute_force.archived(HTML, revisit_bytes)
     ]
     assert_same_rows(archive.read(archive.index()), expected)
@@ -45,7 +46,8 @@ def test_pages_come_back_from_several_files(spark, archive, revisit_bytes, broad
 
 
 def test_files_are_plain_warc_whose_revisits_name_their_response(spark, archive):
-    archive.write(pages(spark, [(1, "a b\r\nX: é", "same"), (1, None, "same"), (2, "", "same"), (None, "u", "same")]).coalesce(1))
+    rows = [(1, "a b\r\nX: é", "same"), (1, None, "same"), (2, "", "same"), (None, "u", "same")]
+    archive.write(pages(spark, rows).coalesce(1))
     (file,) = Path(archive.folder.path).glob("records/*.warc.gz")
     rest, records = gzip.decompress(file.read_bytes()), []
     while rest:
@@ -72,7 +74,8 @@ def test_tasks_that_run_twice_leave_each_record_once(spark, archive, monkeypatch
 
 def test_near_ranges_are_read_together_up_to_a_size():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 200), (200, 210)]
-    assert list(coalesce_ranges(ranges, gap_bytes=5, read_bytes=100)) == [ranges[:3], ranges[3:4], ranges[4:5], ranges[5:]]
+    reads = coalesce_ranges(ranges, gap_bytes=5, read_bytes=100)
+    assert list(reads) == [ranges[:3], ranges[3:4], ranges[4:5], ranges[5:]]
 
 
 def test_damaged_records_are_refused():

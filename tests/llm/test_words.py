@@ -48,14 +48,15 @@ def test_text_longer_than_a_batch_and_broken_utf8_are_read_whole(spark):
 
 
 def test_sample_is_bounded_repeatable_and_can_be_balanced(spark):
-    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), (F.col("id") < 40).alias("label"))
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'x' AS text", "id < 40 AS label")
     plain = labelled_sample(docs, docs, 100)
     assert 70 < plain.count() <= 100
     assert_same_rows(plain, labelled_sample(docs.repartition(5), docs.repartition(3), 100))
-    rare, frequent = tuples(labelled_sample(docs, docs, 100, balanced=True).groupBy("label").count().orderBy(~F.col("label")))
+    frequent, rare = sorted(tuples(labelled_sample(docs, docs, 100, balanced=True).groupBy("label").count()))
     assert rare == (True, 40) and 30 < frequent[1] <= 60
 
 
 def test_sample_counts_a_repeated_id_once_and_skips_nulls(spark):
-    docs = frame(spark, "doc_id bigint, text string, label bigint", [(1, "a", 0), (1, "b", 1), (2, "c", None), (None, "d", 1)])
+    rows = [(1, "a", 0), (1, "b", 1), (2, "c", None), (None, "d", 1)]
+    docs = frame(spark, "doc_id bigint, text string, label bigint", rows)
     assert tuples(labelled_sample(docs, docs, 100)) == [(1, "b", 1)]

@@ -31,7 +31,7 @@ class _Level(NamedTuple):
 
 
 class CountTree:
-    """A bulk-loaded R-tree. Level 0 is the points in ``order``, and node ``i`` covers the ith run of the level below."""
+    """A bulk-loaded R-tree. Level 0 is the points in ``order``; node ``i`` covers the ith run of the level below."""
 
     def __init__(self, sets: Ragged, groups: int, height: int) -> None:
         points = bucket_counts(owners_of(sets.bounds), (sets.values >> 16) % groups, len(sets.sizes), groups)
@@ -44,7 +44,7 @@ class CountTree:
 
 
 def candidate_pairs(left: Ragged, right: Ragged | None, percent: int) -> Pairs:
-    """Row numbers of all pairs that the bound cannot rule out. Without ``right``, each pair of rows of ``left`` once."""
+    """Row numbers of all pairs that the bound cannot rule out. Without ``right``, each pair within ``left`` once."""
     sizes = left.sizes if right is None else np.append(left.sizes, right.sizes)
     groups = int(np.clip(np.median(sizes) // _TOKENS_PER_GROUP, *_GROUPS))
     height = next(levels for levels in range(1, 64) if _FANOUT**levels >= len(sizes))

@@ -21,11 +21,12 @@ from varve.llm.suffix_automaton import SuffixAutomaton
 from varve.llm.words import ALPHANUMERIC, Words, positions_in
 from varve.operators.joins import lookup_join
 
+_SPANS = "array<struct<start: bigint, end: bigint>>"
 _REPORT = (
     "n_words bigint, n_hit bigint, longest_match bigint, items array<string>, "
-    "spans array<struct<start: bigint, end: bigint>>, contaminated boolean, cleaned_text string"
+    f"spans {_SPANS}, contaminated boolean, cleaned_text string"
 )
-_NO_FINDINGS = "array<struct<spans: array<struct<start: bigint, end: bigint>>, items: array<string>, longest_match: bigint>>"
+_FINDINGS = f"array<struct<spans: {_SPANS}, items: array<string>, longest_match: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def _reports(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame
     *others, last = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count))
 
     rows = docs.select(F.struct("*").alias("doc"), F.sha2("text", 256).alias("text_key"))
-    earlier = nothing = F.array().cast(_NO_FINDINGS)
+    earlier = nothing = F.array().cast(_FINDINGS)
     if others:
         found = reduce(DataFrame.union, (stored(_findings(rows, part, limits)) for part in others))
         by_text = stored(found.groupBy("text_key").agg(F.collect_set("finding").alias("earlier")))
@@ -85,7 +86,7 @@ def _reports(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame
 
 
 def _findings(rows: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
-    hit = with_column_once(rows, "report", _report(items, limits, F.array().cast(_NO_FINDINGS))).where("report.n_hit > 0")
+    hit = with_column_once(rows, "report", _report(items, limits, F.array().cast(_FINDINGS))).where("report.n_hit > 0")
     return hit.select("text_key", F.struct("report.spans", "report.items", "report.longest_match").alias("finding"))
 
 

@@ -77,8 +77,9 @@ class Lexicon:
         return accepted
 
     def _letter_places(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
-        """Per word and letter of the alphabet, a mask in which bit ``i`` is set if the word's ith letter is that one."""
-        points = words.to_numpy(zero_copy_only=False).astype(f"U{lengths.max()}").view(np.uint32).reshape(len(words), -1)
+        """Per word and letter of the alphabet, a mask with bit ``i`` set if that is the word's ith letter."""
+        fixed_width = words.to_numpy(zero_copy_only=False).astype(f"U{lengths.max()}")
+        points = fixed_width.view(np.uint32).reshape(len(words), -1)
         letter_of = np.full(self._alphabet[-1] + 2, len(self._alphabet))
         letter_of[self._alphabet] = np.arange(len(self._alphabet))
         places = np.zeros((len(words), len(self._alphabet) + 1), np.uint32)

@@ -46,7 +46,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, max_rows: int = 4000) -> LanguageModel:
-        """Learn from the ``text`` and non-null ``lang`` of at most ``max_rows`` documents, shared evenly by language."""
+        """Learn from the ``text`` and non-null ``lang`` of at most ``max_rows`` documents, as many of each language."""
         sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), max_rows, balanced=True)
         return cls.from_ngrams(*collect_features(sample, ngram_weights, _BUCKETS))
 
@@ -96,7 +96,7 @@ class LanguageModel:
 
 
 def make_codewords(languages: int) -> np.ndarray:
-    """Codewords that differ in over half their bits: one bit per split of a few languages, else rows of a Hadamard code."""
+    """Codewords that differ in over half their bits: a bit per split of a few languages, else a Hadamard code."""
     if languages <= _MOST_LANGUAGES_FOR_ALL_SPLITS:
         rows, size = (1 << np.arange(languages)) >> 1, 1 << max(languages - 1, 1)
     else:

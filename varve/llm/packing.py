@@ -119,7 +119,8 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
                 "input_ids": Ragged(ids, bounds).to_arrow(),
             }
 
-    gathered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    gathered = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     joined = gathered.select(
         "sequence_id",
         F.col("pieces.offset").alias("piece_offsets"),

@@ -20,7 +20,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 FURTHER_KINDS = ("other_email", "other_card", "other_phone", "ipv6", "mac", "login", "iban", "account", "secret")
 KINDS = BASE_KINDS + FURTHER_KINDS
 
-# What calls each parser. Cues are also found in capitals and with capital initials.
+_CASES = (str.lower, str.upper, str.title, str.capitalize)
+# What calls each parser, in any of those cases.
 _ANCHORS = {
     parsers.email: ("@",),
     parsers.international_email: ("@",),
@@ -87,7 +88,7 @@ def redact(text: str, spans: list[Span]) -> str:
 def _anchor_automaton() -> ahocorasick.Automaton:
     called = defaultdict(list)
     for parse, anchors in _ANCHORS.items():
-        for spelling in {case(anchor) for anchor in anchors for case in (str.lower, str.upper, str.title, str.capitalize)}:
+        for spelling in {case(anchor) for anchor in anchors for case in _CASES}:
             called[spelling].append(parse)
     automaton = ahocorasick.Automaton()
     for spelling, its_parsers in called.items():

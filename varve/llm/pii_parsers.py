@@ -205,7 +205,8 @@ def access_key(anchor: Anchor) -> Parsed:
     end = _forth(text, anchor.end, _one_of(_ALPHANUMERIC + "_-"))
     rest = text[anchor.end : end]
     is_random = len(rest) >= 16 and not (rest.isalpha() and rest.islower())
-    return _checked(Span("secret", anchor.start, end), is_random and not text[anchor.start - 1 : anchor.start].isalnum())
+    starts_word = not text[anchor.start - 1 : anchor.start].isalnum()
+    return _checked(Span("secret", anchor.start, end), is_random and starts_word)
 
 
 def _checked(span: Span, valid: bool) -> Parsed:

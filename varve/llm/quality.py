@@ -47,7 +47,8 @@ class QualityModel:
         The model takes about ``4 * dimensions * max_rows`` bytes, whatever the size of the corpus.
         """
         sample = labelled_sample(docs, labels, max_rows)
-        return cls.from_terms(*collect_features(sample, term_weights, _WORD_BUCKETS + _SHAPE_BUCKETS), dimensions, neighbours)
+        terms, marks = collect_features(sample, term_weights, _WORD_BUCKETS + _SHAPE_BUCKETS)
+        return cls.from_terms(terms, marks, dimensions, neighbours)
 
     @classmethod
     def from_terms(cls, terms: np.ndarray, labels: list[int], dimensions: int, neighbours: int) -> QualityModel:
@@ -81,7 +82,8 @@ class QualityModel:
         docs, voters = np.divmod(np.flatnonzero(cosines >= np.maximum(least, 1e-6)), len(self.labels))
         # The fourth power lets a few close neighbours outvote more that are only vaguely alike.
         weights = cosines[docs, voters].astype(np.float64) ** 4
-        in_favour, total = (np.bincount(docs, votes, len(cosines)) for votes in (weights * self.labels[voters], weights))
+        in_favour = np.bincount(docs, weights * self.labels[voters], len(cosines))
+        total = np.bincount(docs, weights, len(cosines))
         return (in_favour + _WEIGHT_OF_PRIOR * self.labels.mean()) / (total + _WEIGHT_OF_PRIOR)
 
 

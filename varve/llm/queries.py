@@ -60,7 +60,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = CorpusModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
     scored = model.score(spread(docs))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = ["n_tokens", "n_known", train_tokens]
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +142,5 @@ def _of_kinds(spans: str, *kinds: str) -> Column:
 
 
 def _listed(spans: Column | str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")

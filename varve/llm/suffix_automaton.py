@@ -78,7 +78,7 @@ class SuffixAutomaton:
         return added
 
     def _successor(self, state: int, token: int) -> int:
-        """The state whose longest run is that of ``state`` plus the token; split off if it shares one with longer runs."""
+        """The state whose longest run is that of ``state`` plus the token; split off from longer runs if need be."""
         shared = self._edges[state][token]
         if self._length[shared] == self._length[state] + 1:
             return shared

@@ -66,10 +66,12 @@ def word_statistics(sample: DataFrame) -> DataFrame:
             spelled = spellings(block["text"])
             held = spelled.per_text()
             in_toxic = np.repeat(block["label"].to_numpy() > 0, held.sizes)
-            toxic, clean = (np.bincount(held.values[kind], minlength=len(spelled.distinct)) for kind in (in_toxic, ~in_toxic))
+            toxic = np.bincount(held.values[in_toxic], minlength=len(spelled.distinct))
+            clean = np.bincount(held.values[~in_toxic], minlength=len(spelled.distinct))
             yield {"word": spelled.distinct, "toxic": toxic, "clean": clean}
 
-    partial = per_partition(sample.select(plain_text().alias("text"), "label"), count, "word string, toxic bigint, clean bigint")
+    texts = sample.select(plain_text().alias("text"), "label")
+    partial = per_partition(texts, count, "word string, toxic bigint, clean bigint")
     return partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
@@ -77,7 +79,8 @@ def learn_terms(sample: DataFrame, statistics: DataFrame) -> list[str]:
     """The words that ``choose_terms`` accepts, among the ``MAX_CANDIDATES`` that most toxic documents hold."""
     toxic, clean = F.col("toxic"), F.col("clean")
     telling = (toxic >= 2) & (toxic >= _MIN_PRECISION * (toxic + clean)) & F.length("word").between(1, MAX_TERM_LENGTH)
-    candidates = [Candidate(*row) for row in statistics.where(telling).orderBy(clean - toxic, "word").take(MAX_CANDIDATES)]
+    best_first = statistics.where(telling).orderBy(clean - toxic, "word")
+    candidates = [Candidate(*row) for row in best_first.take(MAX_CANDIDATES)]
     vocabulary = pa.array([candidate.word for candidate in candidates], pa.string())
 
     def find(texts: pa.Array) -> Columns:

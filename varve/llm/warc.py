@@ -127,7 +127,8 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str, date: str, file_by
 
 def _record(page_id: int | None, url: str | None, sha1: str, refers_to: int | None, payload: bytes | None) -> Record:
     kind = "response" if refers_to is None else "revisit"
-    return Record(page_id, warc_records.target_uri(url), kind, warc_records.base32(bytes.fromhex(sha1)), refers_to, payload)
+    digest = warc_records.base32(bytes.fromhex(sha1))
+    return Record(page_id, warc_records.target_uri(url), kind, digest, refers_to, payload)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], uri: str, gap_bytes: int, read_bytes: int) -> Iterator[Columns]:

@@ -59,7 +59,8 @@ def encode(record: Record, date: str) -> bytes:
     }
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
     if record.payload is not None:
-        return _member(headers, b"%b\r\nContent-Length: %d%b%b" % (http, len(record.payload), _BLANK_LINE, record.payload))
+        http += b"\r\nContent-Length: %d" % len(record.payload)
+        return _member(headers, http + _BLANK_LINE + record.payload)
     headers["WARC-Profile"] = _REVISIT_PROFILE
     headers["WARC-Refers-To"] = _record_id(date, record.refers_to, record.payload_digest)
     headers["Varve-Refers-To-Page-ID"] = record.refers_to

@@ -41,7 +41,7 @@ def padded_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``folded[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``.
+    """Word ``i`` is ``folded[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``.
 
     ``raw`` and ``text_bounds`` are the ``padded_bytes`` of the texts; ``folded`` is ``raw`` under the word rule.
     """
