@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given, whatever these are called, and an empty input gives an empty result.
 Results pass from stage to stage as Parquet in ``spark.checkpoint.dir``.
+
+As a program, this writes the padded sequences: ``spark-submit corpus_pipeline.py --source TABLES --target OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,11 @@ from varve.llm.batches import stored
 from varve.llm.decontamination import decontaminate
 from varve.llm.jaccard import drop_near_duplicates
 from varve.llm.language import LanguageModel
+from varve.llm.packing import assemble_sequences
 from varve.llm.pii import redacted
 from varve.llm.queries import load, packing_manifest
+from varve.session import build_session
+from varve.sources.locations import shared_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +62,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, and return the packed pieces."""
+    """Apply the stages to the table ``documents``, and return the packed pieces. Only these stay stored."""
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with shared_folder(spark).scratch_folder() as scratch:
+        for _, stage in filters:
+            docs = stored(stage(spark, docs, sf_dir), scratch)
+        return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--source", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--target", required=True, help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0)
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.source), options.pad_id).write.parquet(options.target)
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
