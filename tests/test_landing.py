@@ -95,7 +95,7 @@ def test_backfill_adds_each_missing_record_once_also_after_a_stop(spark, lake):
 
     present = [line("a", '{"n": 1E2, "m": [1.50, -0.0, 25e-6], "s": "1E2"}'), line("long", 10**45 + 1)]
     respelled = line("a", '{"s":"1\\u00452","m":[15e-1,0,0.000025],"n":100}')
-    missing = [(3, line("b", "{}")), (2, line("b", "{ }")), (4, line("long", 10**45 + 2)), (4, "{"), (4, "{")]
+    missing = [(3, line("b", "{}")), (2, line("b", "{ }")), (4, line("long", 10**45 + 2)), *[(5, "\ufeff{}")] * 2]
     rows = [("parquet", day(1), text) for text in present]
     rows += [("json", day(on), text) for on, text in [(1, respelled), *missing]]
     delivery.deliver_lines(frame(spark, DELIVERY_LINES.schema, [(n, *row) for n, row in enumerate(rows)]), lake, "all")
@@ -108,4 +108,4 @@ def test_backfill_adds_each_missing_record_once_also_after_a_stop(spark, lake):
     assert backfill_parquet_zone(lake).isEmpty()
     assert_same_rows(zone.read().where("line_id is null").select("user_id", "day"), [("b", "02"), ("long", "04")])
     assert before < data_files(zone.location)
-    assert_same_rows(unconvertible_lines(lake).read().select("line_text", "reason"), [("{", "malformed")] * 2)
+    assert_same_rows(unconvertible_lines(lake).read().select("line_text", "reason"), [("\ufeff{}", "malformed")] * 2)

@@ -30,7 +30,7 @@ def backfill_parquet_zone(lake: Lake) -> DataFrame:
     """
     entity, delivery = lake.entity, f"backfill-{uuid.uuid4().hex}"
     zone, errors = lake.parquet_zone(*LINE_IDS, "json_copies"), unconvertible_lines(lake)
-    routed = route_lines(lake.json_zone.read().withColumn("sink", F.lit("parquet")), entity)
+    routed = route_lines(lake.json_zone.read_exact_lines().withColumn("sink", F.lit("parquet")), entity)
     with cached(routed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))) as lines:
         failed = lines.where("reason is not null").select("line_text", "reason", zone.folder().alias("folder"))
         errors.deliver(failed.exceptAll(errors.read()), delivery)

@@ -57,6 +57,12 @@ class Zone:
         """The rows of the whole zone, or of the files and folders at the given relative paths or patterns."""
         return self._read(self.schema, paths)
 
+    def read_exact_lines(self) -> DataFrame:
+        """Like ``read`` for small text files, each taken whole. By line, Spark drops a leading byte order mark."""
+        (line,) = self.schema.names
+        lines = F.split(F.left(line, F.length(line) - 1), "\n")
+        return self._read(self.schema, None, wholetext=True).withColumn(line, F.explode(lines))
+
     def file_sizes(self) -> DataFrame:
         """One row per file, with its ``path``, its ``length`` in bytes and its partition; no file is opened."""
         return replace(self, columns=FILE_LISTING, file_format="binaryFile").read().drop("modificationTime", "content")
@@ -186,8 +192,8 @@ class Zone:
         reader = self.location.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         return self._read(reader.parquet(*((self.location / path).path for path in paths)).schema, paths)
 
-    def _read(self, columns: StructType, paths: Iterable[str] | None) -> DataFrame:
-        reader = self.location.spark.read.format(self.file_format)
+    def _read(self, columns: StructType, paths: Iterable[str] | None, **options: bool) -> DataFrame:
+        reader = self.location.spark.read.format(self.file_format).options(**options)
         sources = [self.location.path] if paths is None else [(self.location / path).path for path in paths]
         if not sources or next(self.location.files(), None) is None:
             no_partition = dict.fromkeys(self.partition_keys, F.lit(None).cast("string"))
