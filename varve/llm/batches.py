@@ -1,5 +1,7 @@
 """How rows get from Spark to Python in blocks of bounded size, and how results get back."""
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
@@ -54,6 +56,7 @@ def per_text(text: Column | str, compute: Callable[..., Columns], fields: str, *
     def run(*columns: pa.Array) -> pa.Array:
         results = (compute(*(column[block] for column in columns)) for block in block_slices(columns[0]))
         structs = [as_batch(result, layout).to_struct_array() for result in results]
+        _return_free_memory()
         return pa.chunked_array(structs, pa.struct(layout)).combine_chunks()
 
     prepare_workers(SparkSession.active())
@@ -82,7 +85,9 @@ def per_group(rows: DataFrame, keys: Iterable[str], compute: Callable[[pa.Table]
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in blocks, measured by their column ``text``."""
-    return (batch[block] for batch in batches for block in block_slices(batch["text"]))
+    for batch in batches:
+        yield from (batch[block] for block in block_slices(batch["text"]))
+        _return_free_memory()
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -101,3 +106,10 @@ def stored(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     table = (folder or shared_folder(spark)) / f"varve_{uuid.uuid4().hex[:16]}"
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and Arrow's and glibc's allocators would each hold on to the most they ever had."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

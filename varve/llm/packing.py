@@ -67,8 +67,9 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048, seed: int
     placed = dealt.select("piece", *(F.lit(None).cast("bigint").alias(name) for name in ("sequence_id", "offset")))
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("draw", "ascending")])
-        bins, offsets = np.array(first_fit(group["length"].to_numpy().tolist(), capacity)).T
+        lengths = group["length"].to_numpy()
+        longest_first = np.lexsort((group["draw"].to_numpy(), -lengths))
+        bins, offsets = np.array(first_fit(lengths[longest_first].tolist(), capacity))[np.argsort(longest_first)].T
         sequences = group["group"].to_numpy() * _SEQUENCES_PER_GROUP + bins
         return pa.table({"piece": group["piece"], "sequence_id": sequences, "offset": offsets})
 
