@@ -6,7 +6,6 @@ import random
 import numpy as np
 import pytest
 
-from tests.helpers import tuples
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from varve.llm.lm_scoring import CorpusModel, Settings
