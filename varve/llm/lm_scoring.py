@@ -34,7 +34,7 @@ _ENDINGS = 509
 _MAX_HEAD_WORD_BYTES = 64
 _LEARNING_RATE = 0.1
 _STEPS_PER_TASK = 200
-_BATCH_TOKENS = (256, 8192)
+_BATCH_TOKENS = (256, 4096)
 _VALUES_PER_CHUNK = 1024
 
 
@@ -45,7 +45,7 @@ class Settings:
     Attributes:
         model_words: So many of the most frequent words are symbols of their own.
         context: How many preceding tokens predict the next.
-        dimensions: The length of the symbols' vectors.
+        dimensions: The length of the symbols' vectors, an even number.
         head_words: At most so many counts are broadcast; the rest are joined. It must exceed ``model_words``.
         rounds: The documents are dealt into rounds in these proportions. In each, all tasks train from the same
             parameters and their results are averaged. Short first rounds let them agree on a space early.

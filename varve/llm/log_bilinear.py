@@ -6,8 +6,6 @@ in groups, and the model predicts first the group and then the member (Baltescu
 normalisation takes two small softmaxes instead of one over the whole vocabulary.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from varve.llm.ragged import Ragged, bounds_of, ranges
@@ -16,7 +14,8 @@ from varve.llm.training import sigmoid
 _GROUP_SIZE = 128
 _NOISE_SAMPLES = 8
 _TOKENS_SHARING_NOISE = 32
-_TOKENS_PER_PRODUCT = 16384
+# Few enough for their scores to stay in the processor's cache.
+_TOKENS_PER_PRODUCT = 768
 
 
 class LogBilinear:
@@ -46,12 +45,15 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's normalised probability after its context."""
-        logs = np.empty(len(symbols))
-        for first in range(0, len(symbols), _TOKENS_PER_PRODUCT):
-            batch = slice(first, first + _TOKENS_PER_PRODUCT)
-            predicted = self._predict(contexts[batch])[1]
-            logs[batch] = self._groups.log_probabilities(self.parameters, predicted, symbols[batch] // _GROUP_SIZE)
-            logs[batch] += self._members.log_probabilities(self.parameters, predicted, symbols[batch])
+        logs, groups = np.empty(len(symbols)), (symbols // _GROUP_SIZE).astype(np.int16)
+        by_group = Ragged(np.argsort(groups, kind="stable"), bounds_of(np.bincount(groups)))
+        of_groups, of_members = self._groups.scorers(self.parameters), self._members.scorers(self.parameters)
+        for group in np.flatnonzero(by_group.sizes):
+            tokens, members = by_group.row(group), of_members[group * _GROUP_SIZE : (group + 1) * _GROUP_SIZE]
+            for batch in np.array_split(tokens, -(-len(tokens) // _TOKENS_PER_PRODUCT)):
+                predicted = self._predict(contexts.take(batch, axis=0))[1].T
+                of_member = _log_softmax_at(members @ predicted, symbols[batch] % _GROUP_SIZE)
+                logs[batch] = _log_softmax_at(of_groups @ predicted, group) + of_member
         return logs
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -91,20 +93,15 @@ class _Choice:
     def __init__(self, counts: np.ndarray, family_of: np.ndarray, first_row: int) -> None:
         self.rows = slice(first_row, first_row + len(counts))
         self._family_of = family_of.astype(np.int16)
-        self._bounds = bounds_of(np.bincount(family_of))
         shares = counts / np.bincount(family_of, counts)[family_of]
         self._log_shares = np.log(shares).astype(np.float32)
         self._cumulative_shares = np.cumsum(shares)
 
-    def log_probabilities(self, parameters: np.ndarray, predicted: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        logs = np.empty(len(outcomes))
-        for rivals, tokens in self._by_family(outcomes):
-            scores = parameters[self.rows][rivals] @ predicted.take(tokens, axis=0).T
-            scores += self._log_shares[rivals, None]
-            scores -= scores.max(axis=0)
-            own = scores[outcomes[tokens] - rivals.start, np.arange(len(tokens))]
-            logs[tokens] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return logs
+    def scorers(self, parameters: np.ndarray) -> np.ndarray:
+        """The outcomes' vectors, with the logarithms of their shares added to the biases."""
+        vectors = parameters[self.rows].copy()
+        vectors[:, -1] += self._log_shares
+        return vectors
 
     def contrast(
         self,
@@ -138,14 +135,20 @@ class _Choice:
         _add_rows(slope[self.rows], noise, -(mistaken.mT @ seated))
         return missed * true_vectors - (mistaken @ noise_vectors).reshape(-1, predicted.shape[1]).take(seats, axis=0)
 
-    def _by_family(self, outcomes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        families = self._family_of[outcomes]
-        tokens = Ragged(np.argsort(families, kind="stable"), bounds_of(np.bincount(families)))
-        for family in np.flatnonzero(tokens.sizes):
-            yield slice(*self._bounds[family : family + 2]), tokens.row(family)
+
+def _log_softmax_at(scores: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
+    """For each column, the log probability of one row. This overwrites the scores."""
+    scores -= scores.max(axis=0)
+    own = scores[rows, np.arange(scores.shape[1])]
+    return own - np.log(np.ones(len(scores), np.float32) @ np.exp(scores, out=scores))
 
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``total[rows] += values``, counting a row as often as it is named."""
-    width = total.shape[1]
-    np.add.at(total.reshape(-1), (rows.reshape(-1, 1) * width + np.arange(width)).reshape(-1), values.reshape(-1))
+    """``total[rows] += values``, counting a row as often as it is named.
+
+    Pairs of floats are added as complex numbers, which halves the work. The views also give numpy its built-in type:
+    on the equal one of an unpickled array, ``add.at`` is twenty times slower.
+    """
+    pairs = total.view(np.complex64)
+    for column, addends in zip(pairs.T, values.view(np.complex64).reshape(rows.size, -1).T):
+        np.add.at(column, rows.reshape(-1), addends)
