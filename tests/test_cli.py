@@ -58,7 +58,7 @@ def test_failed_checks_give_exit_status_1(varve, lake, source, capsys):
     rows = [landed(1, "a", 1), landed(2, "b", 1, partner="n/a")]
     pq.write_table(arrow_table(USER_LANDING.schema, rows), source / "rows.parquet")
     assert varve("models", "--source", source, "--strict") == 1
-    assert varve("models", "--source", source) == 0
+    assert varve("models", "--source", source) == varve("models", "--source", source / "rows.parquet") == 0
     assert_same_rows(lake.staging.read().select("file_path"), [("file-1",)])
     assert varve("replay", "--source", source) == 0
     assert lake.staging.read().count() == 2

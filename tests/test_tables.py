@@ -44,6 +44,7 @@ def test_upsert_writes_only_the_incoming_rows(spark, table, rows):
     table.upsert(rows(moved, undated))
     assert_same_rows(table.read(), [moved, B, C, undated])
     assert_same_rows(spark.table(table.name), table.read())
+    assert "hashpartitioning" not in plan_of(spark.table(table.name)) + plan_of(table.read())
     assert rows_on_disk(table.location) == 5
     assert_same_rows(before, [A, B, C])
 

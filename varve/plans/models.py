@@ -140,6 +140,9 @@ def model_summary(rows: DataFrame, entity: Entity = USERS, by: Sequence[str] = (
 
 def _with_new_files(landing: Landing, lake: Lake, stage: Callable[[DataFrame], None], always: bool) -> None:
     """Stage the files that are not in Spark's log of finished ones. They enter that log only after ``stage`` ends."""
+    if not landing.location.is_folder():
+        stage(landing.read())
+        return
     batches = drain(landing.read(new_files(lake.spark)), lambda rows, _: stage(rows), lake.progress("staged_files"))
     if not batches and (always or not lake.staging.exists()):
         stage(landing.read())

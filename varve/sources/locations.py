@@ -49,6 +49,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder rather than a file."""
+        return self._files.getFileStatus(self._handle).isDirectory()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._handle)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from varve.execution import cached, shuffle_partitions
 from varve.functions.times import OPEN_END, instant, week_start
-from varve.operators.joins import broadcast_limit
+from varve.operators.joins import broadcast_limit, total_bytes
 from varve.operators.quality import require_schema
 from varve.sources.catalog import (
     declare_table,
@@ -46,6 +46,8 @@ MAX_MASK_FOLDERS = 64
 # Masks too large to broadcast are folded once they take this share of the bytes that they cover.
 FOLD_SHARE = 0.25
 
+# About how much larger rows are in memory than in Parquet.
+_EXPANSION = 4
 _WRITE, _WEEK = "write_id", "stored_week"
 # Spark skips row groups by a date but not by a zoneless time, so the files also hold each row's day.
 _DAY = "stored_day"
@@ -192,7 +194,10 @@ class Table:
         rows = scan(version.folders.keys() - covered)
         if covered:
             unhidden = f"{scan(covered)} AS stored ANTI JOIN {scan(version.masks)} AS mask ON {self._is_hidden}"
-            rows = f"({rows} UNION ALL SELECT * FROM {unhidden})"
+            # The catalog knows no sizes, so Spark could not see for itself that the masks are small.
+            in_memory = _EXPANSION * sum(mask.size for mask in version.masks.values())
+            hint = "/*+ BROADCAST(mask) */" if in_memory <= broadcast_limit(spark) else ""
+            rows = f"({rows} UNION ALL SELECT {hint} * FROM {unhidden})"
         columns = ", ".join(map(identifier, version.schema.names))
         declare_view(spark, self.name, f"SELECT {columns} FROM {rows} WHERE {self.shown}")
 
@@ -250,16 +255,21 @@ class Table:
         return self._write_rows(rows.select(*base.schema.names, self._day().alias(_DAY), _next_number(base)))
 
     def _write_winners(self, rows: DataFrame, base: Version, newest_by: Sequence[str]) -> dict[str, int]:
-        """Write the rows that have no stored rival, or only a lesser one. Only keys and ranks are read."""
+        """Write the rows that have no stored rival, or only a lesser one.
+
+        Of the stored rows, only keys and ranks are read. If the incoming keys prove few, these are not shuffled.
+        """
         if not base.folders:
             return self._write_new(rows, base)
-        rank = F.struct(*newest_by) if newest_by else F.lit(0)
+        key, rank = list(self.key), F.struct(*newest_by) if newest_by else F.lit(0)
         with cached(rows):
-            rivals = _in_weeks(base.folders, self.weeks_of(rows)) if self.key_fixes_time else base.folders
-            offers = rows.select(*self.key, rank.alias("_rank"))
-            stored = self._live(base, rivals).select(*self.key, rank.alias("_stored_rank"))
-            beaten = stored.join(offers, list(self.key)).where("_stored_rank >= _rank")
-            return self._write_new(rows.join(beaten, list(self.key), "left_anti"), base)
+            weeks, size = rows.agg(F.collect_set(self._week()), total_bytes(rows.select(*key, *newest_by))).first()
+            if not weeks:
+                return {}
+            side = F.broadcast if size <= broadcast_limit(rows.sparkSession) else lambda keys: keys
+            stored = self._live(base, _in_weeks(base.folders, weeks) if self.key_fixes_time else base.folders)
+            beaten = stored.join(side(rows.select(*key, rank.alias("_offer"))), key).where(rank >= F.col("_offer"))
+            return self._write_new(rows.join(side(beaten.select(key)), key, "left_anti"), base)
 
     def _write_rows(self, rows: DataFrame) -> dict[str, int]:
         """Rows of a week go to the same tasks, except that those without an end or a time are spread by their key."""
