@@ -6,20 +6,22 @@ its upper boxes overlap too much to prune. So Spark first deals the sets into ce
 1. Documents with equal sets form a class, for which the least id stands.
 2. A set with too many shingles that no other class has can link with nothing, and goes into no cell.
 3. Linked sets share one of their rarest shingles, their prefix. Each such shingle has an anchor, the least set that
-   has it there, and a set goes into the cells of its anchors. Near copies thus meet in one cell or a few.
+   has it there, and a set goes into the cells of its anchors. It skips those where it would meet nobody new.
 4. A cell is cut into tiles of bounded size, and a task joins the trees of two tiles. It returns a spanning forest
    and counts, never the pairs.
 
 Every step is a table in the shared folder, so a lost executor costs only its running tasks.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.execution import shuffle_partitions
 from varve.llm.batches import Columns, per_group, stored
 from varve.llm.components import connected_components
 from varve.llm.count_tree import candidate_pairs, overlaps, reaches
@@ -32,6 +34,7 @@ from varve.sources.locations import Location, shared_folder
 _COMMON_HOLDERS = 16
 # Step 2 counts this many times the share of shingles that a set may lack. Any share gives the same links.
 _CENSUS_MARGIN = 1.5
+_SMALLEST_TILE = 96
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), coun
         sociable = stored(_sociable_classes(texts, classes, similarity), scratch)
         with_text = lookup_join(texts.withColumnRenamed("doc_id", "node"), sociable, ["node"], "inner")
         sets = stored(with_text.select("node", "copies", shingles("text", similarity.width).alias("shingles")), scratch)
-        members = _cell_members(sets, similarity, scratch)
-        links = (_all_links if count_links else _connecting_links)(members, sets, similarity, scratch)
+        members = _needed_members(_anchor_cells(sets, similarity, scratch), similarity, scratch)
+        find_links = _all_links if count_links else _connecting_links
+        links = find_links(members, sets, _shared_out(similarity, members), scratch)
 
         rows = lookup_join(summaries, classes.where(F.col("copies") > 1).drop("size"), ["digest"], "left")
         rows = rows.withColumn("node", F.coalesce("node", "doc_id"))
@@ -126,7 +130,7 @@ def _sociable_classes(texts: DataFrame, classes: DataFrame, similarity: Similari
     return rows.where(F.coalesce("own", F.lit(0)) <= similarity.may_lack(F.col("size"))).select("node", "copies")
 
 
-def _cell_members(sets: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
+def _anchor_cells(sets: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
     """One row per ``node`` and ``cell``, with the set's ``size`` and all its ``cells`` up to that one."""
     held = sets.select("node", F.explode("shingles").alias("shingle"))
     common = stored(held.groupBy("shingle").count().where(F.col("count") > _COMMON_HOLDERS), scratch)
@@ -146,6 +150,25 @@ def _cell_members(sets: DataFrame, similarity: Similarity, scratch: Location) ->
     return members.select("node", "size", "cell", F.slice("cells", 1, F.col("place") + 1).alias("cells"))
 
 
+def _needed_members(members: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
+    """Take a set out of a later cell if all members of like size there share its first cell, where they have met.
+
+    Sizes fall into bands so wide that linked sets are at most one band apart.
+    """
+    first, band = F.col("cells")[0], F.floor(F.log(101 / similarity.percent, "size"))
+    nearby = members.select("cell", first.alias("first"), F.explode(F.sequence(band - 1, band + 1)).alias("band"))
+    mixed = nearby.groupBy("cell", "band").agg((F.min("first") < F.max("first")).alias("mixed")).where("mixed")
+    marked = lookup_join(members.withColumn("band", band), stored(mixed, scratch), ["cell", "band"], "left")
+    return stored(marked.where((first == F.col("cell")) | F.col("mixed")).select(members.columns), scratch)
+
+
+def _shared_out(similarity: Similarity, members: DataFrame) -> Similarity:
+    """Smaller tiles, if the pairs in all cells would otherwise keep only a few tasks busy."""
+    pairs = members.groupBy("cell").count().agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0
+    fair_side = round(math.sqrt(pairs / (2 * shuffle_partitions(members))))
+    return replace(similarity, tile_sets=min(similarity.tile_sets, max(fair_side, _SMALLEST_TILE)))
+
+
 def _all_links(members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
     tiled = _tiled(members, similarity, scratch)
     return stored(_join_tiles(tiled.withColumn("leading", F.col("tiles")), sets, similarity, each_pair_once=True), scratch)
@@ -163,7 +186,8 @@ def _connecting_links(members: DataFrame, sets: DataFrame, similarity: Similarit
     if crowded.isEmpty():
         return links
 
-    placed = lookup_join(crowded, _components(links, scratch), ["node"], "left")
+    so_far = _components(links, scratch)
+    placed = lookup_join(crowded, so_far, ["node"], "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "node")), scratch)
     loads = placed.groupBy("cell", "component").agg(_load(similarity).alias("load"))
     layouts = loads.groupBy("cell").agg(
@@ -175,7 +199,8 @@ def _connecting_links(members: DataFrame, sets: DataFrame, similarity: Similarit
     tile = F.when(F.col("component") == F.col("largest"), leading + _tile(trailing)).otherwise(_tile(leading))
     unsettled = lookup_join(placed, stored(layouts.where(leading > 0), scratch), ["cell"], "inner")
     retiled = unsettled.withColumns({"tile": tile, "tiles": leading + trailing})
-    return links.union(stored(_join_tiles(retiled, sets, similarity, each_pair_once=False), scratch))
+    more = stored(_join_tiles(retiled, sets, similarity, each_pair_once=False), scratch)
+    return more.select("node", "least").union(so_far)
 
 
 def _load(similarity: Similarity) -> Column:
