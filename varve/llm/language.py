@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 
 _LETTERS = word_rule(ascii_except(string.ascii_letters))
 _LONGEST_NGRAM = 3
+_BYTES_AT_A_TIME = 2**16
 _BUCKET_BITS = 12
 _BUCKETS = 2**_BUCKET_BITS
 _MOST_LANGUAGES_FOR_ALL_SPLITS = 6
@@ -107,20 +108,28 @@ def make_codewords(languages: int) -> np.ndarray:
 def ngram_weights(texts: pa.Array) -> np.ndarray:
     """Per text, a unit vector of the square roots of the hashed counts of its lower-cased letters' byte n-grams."""
     padded, bounds = padded_bytes(pc.utf8_lower(texts))
-    data = np.frombuffer(padded.translate(_LETTERS), np.uint8).astype(np.uint32)
-    owners, blank = owners_of(bounds), data == ord(" ")
+    letters = np.frombuffer(padded.translate(_LETTERS) + b" " * _LONGEST_NGRAM, np.uint8)
+    counts = np.zeros((len(texts), _BUCKETS), np.float32)
+    for start in range(0, len(padded), _BYTES_AT_A_TIME):
+        owners = owners_of(np.clip(bounds, start, start + _BYTES_AT_A_TIME))
+        stretch = letters[start : start + len(owners) + _LONGEST_NGRAM]
+        counts[owners[0] : owners[-1] + 1] += _ngram_counts(stretch, owners - owners[0])
+    return unit_rows(np.sqrt(counts))
+
+
+def _ngram_counts(letters: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Per owner, the hashed counts of the n-grams that start at its positions."""
+    blank = letters == ord(" ")
     # Two blanks in a row carry no language, and every n-gram that would span two texts holds them.
     gap = blank[1:] & blank[:-1]
-    counts = np.zeros((len(texts), _BUCKETS), np.float32)
-    ngrams, void = data, blank
-    for size in range(1, _LONGEST_NGRAM + 1):
-        if size > 1:
-            ngrams = (ngrams[:-1] << 8) | data[size - 1 :]
-            void = gap if size == 2 else void[:-1] | gap[size - 2 :]
+    ngrams, has_gap, counts = np.zeros(len(owners), np.uint32), np.zeros(len(owners), bool), 0
+    for last in range(_LONGEST_NGRAM):
+        ngrams = (ngrams << 8) | letters[last : last + len(owners)]
         buckets = (ngrams * np.uint32(0x9E3779B1)) >> (32 - _BUCKET_BITS)
-        buckets[void] = _BUCKETS
-        counts += bucket_counts(owners[size - 1 :], buckets, len(texts), _BUCKETS + 1)[:, :_BUCKETS]
-    return unit_rows(np.sqrt(counts))
+        buckets[has_gap if last else blank[: len(owners)]] = _BUCKETS
+        counts += bucket_counts(owners, buckets, owners[-1] + 1, _BUCKETS + 1)
+        has_gap |= gap[last : last + len(owners)]
+    return counts[:, :_BUCKETS]
 
 
 def _ridge_regression(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
