@@ -2,8 +2,10 @@
 
 import ctypes
 import sys
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -22,6 +24,9 @@ BLOCK_BYTES = 3 * 1024**2
 Columns = Mapping[str, Any]
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The JVM rounds a batch up to a power of two, several times over and outside its heap, and keeps much of it.
+_ARROW_BATCH_BYTES = 3 * 2**19
+_SECONDS_PER_RELEASE = 2
 # Counted on top of each text, so that a block's rows are bounded too.
 _BYTES_PER_ROW = 2048
 
@@ -29,7 +34,7 @@ _BYTES_PER_ROW = 2048
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers find this package, and keep Arrow batches small unless the session says how large."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, 3 * BLOCK_BYTES)
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     share_package(spark)
 
 
@@ -109,7 +114,15 @@ def stored(rows: DataFrame, folder: Location | None = None) -> DataFrame:
 
 
 def _return_free_memory() -> None:
-    """Workers outlive their tasks, and Arrow's and glibc's allocators would each hold on to the most they ever had."""
+    """Workers outlive their tasks, and Arrow's and glibc's allocators would each hold on to the most they ever had.
+
+    Getting the memory back costs page faults, so this acts only once in a while.
+    """
+    _release_once_in(time.monotonic() // _SECONDS_PER_RELEASE)
+
+
+@lru_cache(maxsize=1)
+def _release_once_in(period: float) -> None:
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)

@@ -47,7 +47,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     return per_partition(texts, cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
-def count_groups(docs: DataFrame, capacity: int = 2048, group_pieces: int = 8192) -> int:
+def count_groups(docs: DataFrame, capacity: int = 2048, group_pieces: int = 2048) -> int:
     """How many groups keep each below about ``group_pieces`` pieces, even if every byte is a token."""
     pieces = docs.agg(F.sum(1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity))).first()[0]
     return 1 + (pieces or 0) // group_pieces

@@ -2,19 +2,21 @@
 
 import os
 import string
+from array import array
 from functools import lru_cache
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from varve.llm.ragged import Ragged, bounds_of
-from varve.llm.words import Words, positions_in
+from varve.llm.words import Words
 
 _KEEPING_CASE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _REMEMBERED_BYTES = 8 * 1024**2
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
+_WORDS_AT_A_TIME = 2**16
 _PROBE = " It's 42,\ta \n\nRésumé\r(two)\x0bb\x0cc  . ! "
 
 
@@ -31,36 +33,42 @@ class BlockTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._tokenize([_PROBE]).values, self._tokenize(_PROBE.split()).values)
-        self._words, self._word_ids = pa.array([], pa.string()), self._tokenize([])
+        whole, by_word = (self._tokenize(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
+        self._by_word = np.array_equal(whole, by_word)
+        self._words = pa.array([], pa.string())
+        self._word_ids = self._tokenize(self._words)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if not self._by_word:
-            return self._tokenize(texts.to_pylist())
+            return self._tokenize(texts)
         words = Words.of(texts, _KEEPING_CASE)
         encoded = words.strings().dictionary_encode()
-        ids = self._look_up(encoded.dictionary).take(encoded.indices.to_numpy())
-        return Ragged(ids.values, ids.bounds[words.bounds])
+        word_ids, row_of_word = self._look_up(encoded.dictionary)
+        rows = row_of_word[encoded.indices.to_numpy()]
+        parts = [word_ids.take(part).values for part in np.array_split(rows, 1 + len(rows) // _WORDS_AT_A_TIME)]
+        return Ragged(np.concatenate(parts), bounds_of(word_ids.sizes[rows])[words.bounds])
 
-    def _look_up(self, distinct: pa.Array) -> Ragged:
-        in_block = positions_in(self._words, distinct)
-        rows = np.full(len(distinct), -1)
-        rows[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
-        unknown = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(unknown))
-        word_ids = self._word_ids.extended(self._tokenize(unknown.to_numpy(zero_copy_only=False).tolist()))
-        if self._words.nbytes + unknown.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids
-        return word_ids.take(rows)
+    def _look_up(self, distinct: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The ids of distinct words, remembered ones first, and each word's row among them."""
+        in_block = pc.index_in(self._words, value_set=distinct)
+        remembered = in_block.drop_null().to_numpy()
+        others = np.setdiff1d(np.arange(len(distinct)), remembered, assume_unique=True)
+        new_words = distinct.take(others)
+        new_ids = self._tokenize(new_words)
+        found = self._word_ids.take(np.flatnonzero(in_block.is_valid())).extended(new_ids)
+        if self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), self._word_ids.extended(new_ids)
+        return found, np.argsort(np.append(remembered, others))
 
-    def _tokenize(self, texts: list[str]) -> Ragged:
-        ids = [
-            encoding.ids
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-        return Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(np.fromiter(map(len, ids), np.int64)))
+    def _tokenize(self, texts: pa.Array) -> Ragged:
+        ids, bounds = array("I"), array("q", [0])
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                bounds.append(len(ids))
+        return Ragged(np.array(ids, "<u4"), np.array(bounds))
 
 
 @lru_cache(maxsize=1)
