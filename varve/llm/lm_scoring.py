@@ -14,6 +14,7 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from varve.llm.words import BETWEEN_BLANKS, Words, positions_in
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 
+_BLOCKS_PER_COUNT = 12
 _ENDINGS = 509
 _MAX_HEAD_WORD_BYTES = 64
 _LEARNING_RATE = 0.1
@@ -159,10 +161,10 @@ def token_counts(docs: DataFrame) -> DataFrame:
     """The ``count`` of every ``word`` and of ``END``. Blocks and tasks add up their own before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in text_blocks(batches):
-            words, counts = pc.value_counts(Words.of(block["text"], BETWEEN_BLANKS).strings()).flatten()
-            yield {"word": words, "count": counts}
-            yield {"word": [END], "count": [len(block)]}
+        for blocks in batched(text_blocks(batches), _BLOCKS_PER_COUNT):
+            strings = pa.chunked_array([Words.of(block["text"], BETWEEN_BLANKS).strings() for block in blocks])
+            yield dict(zip(["word", "count"], pc.value_counts(strings).flatten()))
+            yield {"word": [END], "count": [sum(map(len, blocks))]}
 
     partial = per_partition(docs.select(plain_text().alias("text")), count, "word string, count bigint")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))

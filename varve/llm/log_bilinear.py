@@ -14,6 +14,7 @@ from varve.llm.training import sigmoid
 _GROUP_SIZE = 128
 _NOISE_SAMPLES = 8
 _TOKENS_SHARING_NOISE = 32
+_SAFE_EXPONENT = 60
 # Few enough for their scores to stay in the processor's cache.
 _TOKENS_PER_PRODUCT = 768
 
@@ -82,9 +83,10 @@ class Adagrad:
         self._rate = rate
 
     def step(self, parameters: np.ndarray, slope: np.ndarray) -> None:
-        """Move the parameters up the slope, in place."""
+        """Move the parameters up the slope. This overwrites both."""
         self.squares += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-        parameters += slope * (self._rate / np.sqrt(self.squares))[:, None]
+        slope *= (self._rate / np.sqrt(self.squares))[:, None]
+        parameters += slope
 
 
 class _Choice:
@@ -138,7 +140,8 @@ class _Choice:
 
 def _log_softmax_at(scores: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
     """For each column, the log probability of one row. This overwrites the scores."""
-    scores -= scores.max(axis=0)
+    if max(scores.max(), -scores.min()) > _SAFE_EXPONENT:
+        scores -= scores.max(axis=0)
     own = scores[rows, np.arange(scores.shape[1])]
     return own - np.log(np.ones(len(scores), np.float32) @ np.exp(scores, out=scores))
 

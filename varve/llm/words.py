@@ -97,5 +97,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def positions_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """Where each word stands in the vocabulary, or -1."""
-    return pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+    """Where each word stands in the vocabulary, or -1. The smaller side is hashed, as that is done on every call."""
+    if 4 * len(vocabulary) <= len(words):
+        return pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+    encoded = words.dictionary_encode()
+    among_words = pc.index_in(vocabulary, value_set=encoded.dictionary)
+    positions = np.full(len(encoded.dictionary), -1)
+    positions[among_words.drop_null().to_numpy()] = np.flatnonzero(among_words.is_valid())
+    return positions[encoded.indices.to_numpy()]
