@@ -6,7 +6,7 @@ its upper boxes overlap too much to prune. So Spark first deals the sets into ce
 1. Documents with equal sets form a class, for which the least id stands.
 2. A set with too many shingles that no other class has can link with nothing, and goes into no cell.
 3. Linked sets share one of their rarest shingles, their prefix. Each such shingle has an anchor, the least set that
-   has it there, and a set goes into the cells of its anchors. It skips those where it would meet nobody new.
+   has it there. A set goes into the cells of its anchors, except those where it would meet nobody new.
 4. A cell is cut into tiles of bounded size, and a task joins the trees of two tiles. It returns a spanning forest
    and counts, never the pairs.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from varve.execution import shuffle_partitions
 from varve.llm.batches import Columns, per_group, stored
 from varve.llm.components import connected_components
-from varve.llm.count_tree import candidate_pairs, overlaps, reaches
+from varve.llm.count_tree import Pairs, candidate_pairs, overlaps, reaches
 from varve.llm.ragged import Ragged
 from varve.llm.shingles import shingle_summary, shingles
 from varve.operators.joins import lookup_join
@@ -170,8 +170,8 @@ def _shared_out(similarity: Similarity, members: DataFrame) -> Similarity:
 
 
 def _all_links(members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
-    tiled = _tiled(members, similarity, scratch)
-    return stored(_join_tiles(tiled.withColumn("leading", F.col("tiles")), sets, similarity, each_pair_once=True), scratch)
+    tiled = _tiled(members, similarity, scratch).withColumn("leading", F.col("tiles"))
+    return stored(_join_tiles(tiled, sets, similarity, each_pair_once=True), scratch)
 
 
 def _connecting_links(members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
@@ -205,7 +205,8 @@ def _connecting_links(members: DataFrame, sets: DataFrame, similarity: Similarit
 
 def _load(similarity: Similarity) -> Column:
     """An aggregate over members: how many tiles they fill."""
-    return F.sum(F.least(F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_sets)), F.lit(1)))
+    share_of_tile = F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_sets))
+    return F.sum(F.least(share_of_tile, F.lit(1)))
 
 
 def _tile(tiles: Column) -> Column:
@@ -216,7 +217,8 @@ def _tiled(members: DataFrame, similarity: Similarity, scratch: Location) -> Dat
     """The members with their ``tile``, and their cell's number of ``tiles``."""
     crowded = members.groupBy("cell").agg(F.ceil(_load(similarity)).alias("tiles")).where(F.col("tiles") > 1)
     tiles = F.coalesce("tiles", F.lit(1))
-    return lookup_join(members, stored(crowded, scratch), ["cell"], "left").withColumns({"tiles": tiles, "tile": _tile(tiles)})
+    counted = lookup_join(members, stored(crowded, scratch), ["cell"], "left")
+    return counted.withColumns({"tiles": tiles, "tile": _tile(tiles)})
 
 
 def _join_tiles(tiled: DataFrame, sets: DataFrame, similarity: Similarity, each_pair_once: bool) -> DataFrame:
@@ -244,10 +246,11 @@ def _join_tiles(tiled: DataFrame, sets: DataFrame, similarity: Similarity, each_
         F.greatest("tile", "other").alias("second_tile"),
         *("tile", "node", "copies", "cells", "shingles"),
     )
-    return per_group(meetings, ["cell", "first_tile", "second_tile"], join, "node bigint, least bigint, partners bigint")
+    fields = "node bigint, least bigint, partners bigint"
+    return per_group(meetings, ["cell", "first_tile", "second_tile"], join, fields)
 
 
-def _linked_rows(meeting: pa.Table, tiles: np.ndarray, percent: int, each_pair_once: bool) -> tuple[np.ndarray, np.ndarray]:
+def _linked_rows(meeting: pa.Table, tiles: np.ndarray, percent: int, each_pair_once: bool) -> Pairs:
     sets = Ragged.of(meeting["shingles"])
     left, right = (np.flatnonzero(tiles == meeting[side][0].as_py()) for side in ("first_tile", "second_tile"))
     if not (left.size and right.size):
@@ -276,5 +279,5 @@ def _least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
 
 
 def _components(links: DataFrame, scratch: Location) -> DataFrame:
-    edges = links.where(F.col("node") != F.col("least")).select(F.col("node").alias("high"), F.col("least").alias("low"))
+    edges = links.where(F.col("node") != F.col("least")).select("node", "least").toDF("high", "low")
     return connected_components(edges, scratch)

@@ -79,7 +79,8 @@ class Vocabulary:
     def of(cls, counts: DataFrame, least_head_count: int, model_words: int) -> Vocabulary:
         """Collect the head. An ending's total gives each of its words one more than its count, and unseen words 1."""
         words = counts.where(F.col("word") != END)
-        head = words.where(_in_head(least_head_count)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        head = words.where(_in_head(least_head_count)).toArrow()
+        head = head.sort_by([("count", "descending"), ("word", "ascending")])
         head_words, head_counts = head["word"].combine_chunks(), head["count"].to_numpy()
         model_words = min(model_words, len(head))
 
@@ -195,7 +196,8 @@ def _score_by_head(texts: pa.Array, vocabulary: Vocabulary, network: LogBilinear
     strings, owners = words.strings(), words.owners
     places = positions_in(strings, vocabulary.words)
     log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)[places]
-    within_ending = np.where(vocabulary.is_symbol(places), 0, log_counts - np.log10(vocabulary.ending_totals)[_endings(words)])
+    log_totals = np.log10(vocabulary.ending_totals)[_endings(words)]
+    within_ending = np.where(vocabulary.is_symbol(places), 0, log_counts - log_totals)
     symbols = vocabulary.encode(words, places)
     of_symbols = network.log_probabilities(network.contexts(symbols), symbols.values) / math.log(10)
     tail = Ragged(np.arange(len(places)), words.bounds).where(places < 0)

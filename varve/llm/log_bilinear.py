@@ -42,7 +42,8 @@ class LogBilinear:
         """For each symbol those before it, nearest first, with the start marker where its sequence has none."""
         places = ranges(0, sequences.sizes)
         backs = range(1, self.context + 1)
-        return np.column_stack([np.where(places >= back, np.roll(sequences.values, back), self._start) for back in backs])
+        earlier = [np.where(places >= back, np.roll(sequences.values, back), self._start) for back in backs]
+        return np.column_stack(earlier)
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's normalised probability after its context."""

@@ -127,8 +127,8 @@ def choose_terms(
             own = (doc for doc in holders[number] if companion not in terms_of[doc])
             if _is_beyond_chance([toxic_share if terms_of[doc] else unexplained_share for doc in own], clean, rivals):
                 terms.append(word)
-                unexplained_share -= sum(toxic_docs[doc][1] for doc in holders[number] if not terms_of[doc]) / total_size
                 for doc in holders[number]:
+                    unexplained_share -= 0 if terms_of[doc] else toxic_docs[doc][1] / total_size
                     terms_of[doc].add(word)
         if len(terms) == known:
             return terms
