@@ -28,7 +28,7 @@ def test_ids_are_the_librarys_also_once_the_word_cache_is_full(name, monkeypatch
     ours, theirs = tokenizing.BlockTokenizer(path), Tokenizer.from_file(path)
     letters = [*"aZ'sé1.Σ́ \n\t\x0b\x1c\x85\xa0　", "<|endoftext|>", "'ll"]
     blocks = [["".join(draw.choices(letters, k=draw.randrange(30))) for _ in range(100)] for _ in range(6)]
-    for texts in [[""], *blocks, [text or "" for text in ODD_TEXTS], blocks[0]]:
+    for texts in [[""], ["a \x01 x\x01"], *blocks, [text or "" for text in ODD_TEXTS], blocks[0]]:
         expected = [encoding.ids for encoding in theirs.encode_batch(texts, add_special_tokens=False)]
         assert ours.encode(pa.array(texts)).to_arrow().to_pylist() == expected
 

@@ -17,6 +17,8 @@ _KEEPING_CASE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.wh
 _REMEMBERED_BYTES = 8 * 1024**2
 _TEXTS_PER_CALL = 256
 _WORDS_AT_A_TIME = 2**16
+_WORDS_PER_TEXT = 32
+_MARKER = "\x01"
 _PROBE = " It's 42,\ta \n\nRésumé\r(two)\x0bb\x0cc  . ! "
 
 
@@ -35,6 +37,7 @@ class BlockTokenizer:
         self._tokenizer.no_padding()
         whole, by_word = (self._tokenize(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
         self._by_word = np.array_equal(whole, by_word)
+        self._marker_ids = self._tokenize(pa.array([_MARKER])).values
         self._words = pa.array([], pa.string())
         self._word_ids = self._tokenize(self._words)
 
@@ -55,12 +58,22 @@ class BlockTokenizer:
         remembered = in_block.drop_null().to_numpy()
         others = np.setdiff1d(np.arange(len(distinct)), remembered, assume_unique=True)
         new_words = distinct.take(others)
-        new_ids = self._tokenize(new_words)
+        new_ids = self._tokenize_words(new_words)
         found = self._word_ids.take(np.flatnonzero(in_block.is_valid())).extended(new_ids)
         if self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), self._word_ids.extended(new_ids)
         return found, np.argsort(np.append(remembered, others))
 
+    def _tokenize_words(self, words: pa.Array) -> Ragged:
+        """Each text costs the library time, so words go in runs, with a marker after each unless one holds it."""
+        runs = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)).astype(np.int32)
+        marked = pc.binary_join_element_wise(words, _MARKER, " ")
+        ids = self._tokenize(pc.binary_join(pa.ListArray.from_arrays(runs, marked), " ")).values
+        is_marker = np.isin(ids, self._marker_ids)
+        if len(self._marker_ids) != 1 or is_marker.sum() != len(words):
+            return self._tokenize(words)
+        return Ragged(ids, np.append(0, np.flatnonzero(is_marker) + 1)).where(~is_marker)
+
     def _tokenize(self, texts: pa.Array) -> Ragged:
         ids, bounds = array("I"), array("q", [0])
         for first in range(0, len(texts), _TEXTS_PER_CALL):
