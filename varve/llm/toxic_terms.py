@@ -3,7 +3,7 @@
 import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ from varve.execution import with_column_once
 from varve.llm.batches import Columns, per_partition, per_text, plain_text, text_blocks
 from varve.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, Lexicon
 from varve.llm.ragged import Ragged
+from varve.llm.shingles import shingles
 from varve.llm.words import Words, ascii_except, positions_in, word_rule
 
 MAX_CANDIDATES = 5000
@@ -27,6 +28,11 @@ _QUOTATION_MARKS = "[“”„«»「」]"
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _MIN_PRECISION = 0.8
 _VARIANTS_PER_TERM = 50
+# A word that is seen only beside known terms must be this many times less likely by chance than another.
+_CAUTION = 1000
+_SKETCH_WIDTH = 3
+_SKETCH_SIZE = 16
+_SHARE_OF_COPY = 0.25
 
 
 class Spellings(NamedTuple):
@@ -90,18 +96,38 @@ def learn_terms(sample: DataFrame, statistics: DataFrame) -> list[str]:
         return {"candidates": Ragged(numbers, held.bounds).where(numbers >= 0).to_arrow(), "size": held.sizes}
 
     found = per_text("text", find, "candidates array<bigint>, size bigint").alias("found")
-    toxic_docs = sample.where(F.col("label") > 0).select(found).select("found.*").collect()
+    sketch = F.slice(shingles("text", _SKETCH_WIDTH), 1, _SKETCH_SIZE).alias("sketch")
+    rows = sorted(sample.where(F.col("label") > 0).select("doc_id", found, sketch).collect())
+    toxic_docs, origins = [row.found for row in rows], common_origins(row.sketch for row in rows)
     repeated_words, total_size = statistics.agg(F.count_if(toxic + clean >= 2), F.sum(toxic + clean)).first()
-    return choose_terms(candidates, toxic_docs, repeated_words, total_size) if candidates else []
+    return choose_terms(candidates, toxic_docs, repeated_words, total_size, origins) if candidates else []
+
+
+def common_origins(sketches: Iterable[Sequence[int]]) -> list[int]:
+    """A number per document that near copies share, judged by the smallest hashes of their shingles."""
+    origin_of_hash: dict[int, int] = {}
+    origins = []
+    for doc, sketch in enumerate(sketches):
+        votes = Counter(origin_of_hash[value] for value in sketch if value in origin_of_hash)
+        origin, shared = votes.most_common(1)[0] if votes else (doc, 0)
+        origins.append(origin if shared >= _SHARE_OF_COPY * len(sketch) else doc)
+        for value in sketch:
+            origin_of_hash.setdefault(value, origins[-1])
+    return origins
 
 
 def choose_terms(
-    candidates: Sequence[Candidate], toxic_docs: Sequence[tuple[list[int], int]], repeated_words: int, total_size: int
+    candidates: Sequence[Candidate],
+    toxic_docs: Sequence[tuple[list[int], int]],
+    repeated_words: int,
+    total_size: int,
+    origins: Sequence[int] = (),
 ) -> list[str]:
     """Accept the candidates, in order, whose toxic documents are more than chance would give any word of the corpus.
 
     Documents that no term explains yet are the stronger evidence. Those that a candidate shares with its most
-    frequent companion among the terms are none, or every word of a much-copied toxic text would qualify.
+    frequent companion among the terms are none, or every word of a much-copied toxic text would qualify. Insults do
+    come together, though, so a word is also accepted if it is in very many toxic documents of different origins.
     Variants of accepted terms are then tried again: there are few such words, so chance explains less.
 
     Args:
@@ -109,7 +135,9 @@ def choose_terms(
         toxic_docs: Per toxic document, the numbers of its candidates and its size in distinct words.
         repeated_words: How many words occur in more than one document.
         total_size: The sizes of all documents together.
+        origins: The ``common_origins`` of the toxic documents. Without them, none is a copy.
     """
+    origins = origins or range(len(toxic_docs))
     holders = defaultdict(list)
     for doc, (numbers, _) in enumerate(toxic_docs):
         for number in numbers:
@@ -125,7 +153,9 @@ def choose_terms(
             companions = Counter(term for doc in holders[number] for term in terms_of[doc])
             companion = max(companions, key=lambda term: (companions[term], term), default=None)
             own = (doc for doc in holders[number] if companion not in terms_of[doc])
-            if _is_beyond_chance([toxic_share if terms_of[doc] else unexplained_share for doc in own], clean, rivals):
+            alone = [toxic_share if terms_of[doc] else unexplained_share for doc in own]
+            anywhere = [toxic_share] * len({origins[doc] for doc in holders[number]})
+            if _is_beyond_chance(alone, clean, rivals) or _is_beyond_chance(anywhere, clean, _CAUTION * rivals):
                 terms.append(word)
                 for doc in holders[number]:
                     unexplained_share -= 0 if terms_of[doc] else toxic_docs[doc][1] / total_size
