@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,8 +12,10 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from varve.llm.decontamination import Limits, decontaminate, find_contamination
 from varve.llm.suffix_automaton import SuffixAutomaton
+from varve.llm.window_filter import WindowFilter
 
 TOKENS = st.lists(st.integers(0, 2), max_size=12)
+TEXTS = st.lists(st.sampled_from(["a", "A,", "é", "7"]), max_size=9).map(" ".join)
 
 
 def benchmark(spark, items):
@@ -37,6 +40,36 @@ def test_automaton_finds_every_occurrence_of_every_window(items, tokens, window)
     )
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(TEXTS, max_size=4), st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 5))
+def test_filter_passes_exactly_the_texts_with_a_window_and_more_when_full(items, texts, window):
+    roomy, full = WindowFilter(window, 4096), WindowFilter(window, 1)
+    for windows in (roomy, full):
+        windows.add(pa.array(items[:2], pa.string()))
+        windows.add(pa.array(items[2:], pa.string()))
+    hit = [brute_force.contamination(text, list(enumerate(items)), window)[1] > 0 for text in texts]
+    assert roomy.may_hold_window(pa.array(texts)).tolist() == hit
+    assert full.may_hold_window(pa.array(texts))[hit].all()
+
+
+def test_corpus_is_read_twice_however_many_automata_there_are(spark):
+    draw, reads = random.Random(3), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [(number, prose(draw, 20, "cc")) for number in range(8)]
+    texts = [prose(draw, 50) for _ in range(30)] + [f"{prose(draw, 9)} {text}" for _, text in items]
+    docs = documents(spark, texts)
+    limits = Limits(automaton_bytes=400)
+    report = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark(spark, items), limits)
+    expected = [(doc, *brute_force.contamination(text, items, 13)) for doc, text in enumerate(texts)]
+    assert_same_rows(report.select("doc_id", "n_words", "n_hit", "items"), expected)
+    assert reads.value == 2 * len(texts)
+
+
 @pytest.mark.parametrize("automaton_bytes", [10**6, 80], ids=["one automaton", "several"])
 def test_report_matches_brute_force(spark, automaton_bytes):
     draw = random.Random(1)

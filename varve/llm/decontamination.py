@@ -1,11 +1,12 @@
 """Finding passages of a benchmark in training documents, and cutting them out.
 
 The benchmark's items become a suffix automaton, which is broadcast, and every document's words stream through it.
+A benchmark too large for one automaton is split, and a Bloom filter picks the few documents that all parts must see.
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -18,8 +19,10 @@ from varve.execution import with_column_once
 from varve.llm.batches import Columns, per_text, plain_text, stored
 from varve.llm.ragged import Ragged
 from varve.llm.suffix_automaton import SuffixAutomaton
+from varve.llm.window_filter import WindowFilter
 from varve.llm.words import ALPHANUMERIC, Words, positions_in
 from varve.operators.joins import lookup_join
+from varve.sources.locations import shared_folder
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _REPORT = (
@@ -38,13 +41,15 @@ class Limits:
         coverage_percent: A document is contaminated, and loses all spans, if at least this share of its words is hit.
         span_words: A span of more hit words than this is removed from any document.
         automaton_bytes: About so much item text goes into one automaton. A larger benchmark is split over several,
-            each with a pass of its own over the documents, and gives the same result.
+            and gives the same result. However many they are, the whole corpus is then read twice.
+        filter_bytes: The most memory for the filter of such a benchmark. Too little costs time, and changes no result.
     """
 
     window: int = 13
     coverage_percent: int = 5
     span_words: int = 50
     automaton_bytes: int = 1024**2
+    filter_bytes: int = 64 * 1024**2
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -79,12 +84,26 @@ def _reports(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame
     rows = docs.select(F.struct("*").alias("doc"), F.sha2("text", 256).alias("text_key"))
     earlier = nothing = F.array().cast(_FINDINGS)
     if others:
-        found = reduce(DataFrame.union, (stored(_findings(rows, part, limits)) for part in others))
-        by_text = stored(found.groupBy("text_key").agg(F.collect_set("finding").alias("earlier")))
+        by_text = _findings_by_text(rows, others, limits)
         rows, earlier = lookup_join(rows, by_text, ["text_key"], "left"), F.coalesce("earlier", nothing)
     return with_column_once(rows, "report", _report(last, limits, earlier))
 
 
+def _findings_by_text(rows: DataFrame, parts: Sequence[DataFrame], limits: Limits) -> DataFrame:
+    """What the parts' automata find, per ``text_key``. They read only the texts that pass the filter, each once."""
+    spark = rows.sparkSession
+    windows = WindowFilter(limits.window, min(len(parts) * limits.automaton_bytes, limits.filter_bytes))
+    for part in parts:
+        windows.add(part.toArrow()["text"].combine_chunks())
+    shared = spark.sparkContext.broadcast(windows)
+    verdict = per_text("doc.text", lambda texts: {"passed": shared.value.may_hold_window(texts)}, "passed boolean")
+    passed = with_column_once(rows, "passed", verdict["passed"]).where("passed")
+    with shared_folder(spark).scratch_folder() as scratch:
+        suspects = stored(passed.select("text_key", F.struct("doc.text").alias("doc")).distinct(), scratch)
+        found = reduce(DataFrame.union, (stored(_findings(suspects, part, limits), scratch) for part in parts))
+        return stored(found.groupBy("text_key").agg(F.collect_set("finding").alias("earlier")))
+
+
 def _findings(rows: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
     hit = with_column_once(rows, "report", _report(items, limits, F.array().cast(_FINDINGS))).where("report.n_hit > 0")
     return hit.select("text_key", F.struct("report.spans", "report.items", "report.longest_match").alias("finding"))
