@@ -1,10 +1,13 @@
 """Web archives. The pages are made up for the tests."""
 
 import gzip
+import random
 import re
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
 
 from tests.helpers import assert_same_rows, frame, setting
@@ -72,6 +75,39 @@ def test_tasks_that_run_twice_leave_each_record_once(spark, archive, monkeypatch
     assert_same_rows(archive.read(archive.index()).select("page_id", "payload"), [(1, b"a"), (2, b"b")])
 
 
+def test_index_built_from_the_files_equals_the_written_one(spark, folder, archive):
+    archive.write(pages(spark, [(page, f"u{page}", html) for page, html in HTML.items()]), file_bytes=1500)
+    copy = Archive(folder / "a copy")
+    shutil.copytree((archive.folder / "records").path, (copy.folder / "records").path)
+    copy.build_index()
+    assert_same_rows(copy.index(), archive.index())
+
+
+def crawled_file(archive, records, cut=None):
+    """A file as another program would write it: WARC 1.0, with lower-case headers and without digests."""
+    layout = b"WARC/1.0\r\nwarc-type: %s\r\nwarc-target-uri:%s\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n"
+    members = (gzip.compress(layout % (kind, url, len(block), block)) for kind, url, block in records)
+    (archive.folder / "records").make_folder()
+    Path(archive.folder.path, "records", "crawl 1.warc.gz").write_bytes(b"".join(members)[:cut])
+
+
+def test_pages_of_another_crawler_are_indexed_and_read(archive):
+    large, http = random.Random(1).randbytes(200_000), b"HTTP/1.1 200 OK\r\n\r\n"
+    records = [(b"warcinfo", b"", b""), (b"response", b"a", http + large), (b"request", b"b", b"GET /")]
+    crawled_file(archive, [*records, (b"response", b"b", http), (b"revisit", b"c", http)])
+    archive.build_index()
+    found = archive.read(archive.index()).select("page_id", "url", "record_type", "payload")
+    expected = [("a", "response", large), ("b", "response", b""), ("c", "revisit", None)]
+    assert_same_rows(found, [(None, *page) for page in expected])
+
+
+def test_file_that_is_cut_off_fails_the_index_by_name(archive):
+    # The file is cut short for the test.
+    crawled_file(archive, [(b"response", b"a", b"x")], cut=-5)
+    with pytest.raises(PythonException, match="crawl 1.warc.gz: damaged"):
+        archive.build_index()
+
+
 def test_near_ranges_are_read_together_up_to_a_size():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 200), (200, 210)]
     reads = coalesce_ranges(ranges, gap_bytes=5, read_bytes=100)

@@ -1,16 +1,17 @@
 """Web archives that are read through their index.
 
-Writing records each record's file, offset, length, URL and digest in a Parquet index. A reader selects from the
-index with any Spark filter, and fetches only those byte ranges, with neighbouring ones joined into one read.
+Writing records each record's file, offset, length, URL and digest in a Parquet index; files from a crawler get theirs
+in one pass. A reader selects from the index with any Spark filter, and fetches only those byte ranges, with
+neighbouring ones joined into one read.
 Executors reach the files through Arrow's file systems, so the folder must be one that they all share.
 """
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -73,6 +74,18 @@ class Archive:
             entries = per_partition(planned, lambda batches: _write_files(batches, uri, stamp, file_bytes), _INDEX)
             entries.write.parquet((self.folder / "index").path)
 
+    def build_index(self) -> None:
+        """Index the files that another program has put into ``records/``, with one gzip member per record.
+
+        Tasks stream the files a record at a time. Responses and revisits get an entry, whose ``page_id`` and
+        ``refers_to`` are null unless this library wrote the record. A damaged file fails the job and is named.
+        """
+        uri = (self.folder / "records").absolute().path
+        listing = self.folder.spark.read.load(uri, "binaryFile", pathGlobFilter="*.warc.gz")
+        names = listing.select(F.substring_index("path", "/", -1).alias("file"))
+        entries = per_partition(names, lambda batches: _index_files(batches, uri), _INDEX)
+        entries.write.parquet((self.folder / "index").path)
+
     def index(self) -> DataFrame:
         """Per record ``page_id``, ``url``, ``record_type``, ``payload_digest``, ``refers_to`` and where it lies."""
         return self.folder.spark.read.schema(_INDEX).parquet((self.folder / "index").path)
@@ -122,7 +135,22 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str, date: str, file_by
                     break
         name = f"{content.hexdigest()}.warc.gz"
         files.move(draft, f"{folder}/{name}")
-        yield dict(zip([*Record._fields, "offset", "length"], zip(*entries)), file=[name] * len(entries))
+        yield _index_columns(name, entries)
+
+
+def _index_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[Columns]:
+    files, folder = _file_system(uri)
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
+        with files.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=1024**2) as file:
+            entries = ((*record._replace(payload=None), *place) for record, *place in warc_records.scan(file))
+            try:
+                yield from (_index_columns(name, some) for some in batched(entries, _RECORDS_PER_FILE))
+            except ValueError as error:
+                raise ValueError(f"{name}: {error}") from error
+
+
+def _index_columns(file: str, entries: Sequence[tuple]) -> Columns:
+    return dict(zip([*Record._fields, "offset", "length"], zip(*entries)), file=[file] * len(entries))
 
 
 def _record(page_id: int | None, url: str | None, sha1: str, refers_to: int | None, payload: bytes | None) -> Record:

@@ -5,11 +5,14 @@ import hashlib
 import string
 import uuid
 import zlib
-from typing import NamedTuple
+from collections.abc import Iterator
+from io import BytesIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 _GZIP = 31
 _COMPRESSION_LEVEL = 3
+_BYTES_AT_A_TIME = 64 * 1024
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -69,22 +72,54 @@ def encode(record: Record, date: str) -> bytes:
 
 def decode(member: bytes | memoryview) -> Record:
     """The page in a gzip member. Raises ``ValueError`` if the member, its length or its digest is wrong."""
+    ((record, _, _),) = scan(BytesIO(member))
+    return record
+
+
+def scan(file: BinaryIO) -> Iterator[tuple[Record, int, int]]:
+    """Stream a file's responses and revisits, each with its offset and length. Damage raises ``ValueError``."""
+    offset = 0
     try:
-        head, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    except zlib.error as error:
-        raise ValueError(f"damaged WARC record: {error}") from error
+        for length, content in _members(file):
+            if record := _parse(content):
+                yield record, offset, length
+            offset += length
+    except (zlib.error, KeyError, ValueError) as error:
+        raise ValueError(f"damaged WARC record at byte {offset}: {error!r}") from error
+
+
+def _members(file: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """The compressed length and the content of each gzip member."""
+    data = b""
+    while data := data or file.read(_BYTES_AT_A_TIME):
+        inflater, length, parts = zlib.decompressobj(_GZIP), 0, []
+        while not inflater.eof:
+            if not (data := data or file.read(_BYTES_AT_A_TIME)):
+                raise ValueError("it is cut off")
+            parts.append(inflater.decompress(data))
+            length, data = length + len(data) - len(inflater.unused_data), inflater.unused_data
+        yield length, b"".join(parts)
+
+
+def _parse(content: bytes) -> Record | None:
+    """None for a record that is no page. A response that states no SHA-1 digest gets one."""
+    head, _, rest = content.partition(_BLANK_LINE)
     version, *lines = head.decode().split("\r\n")
-    headers = dict(line.split(": ", 1) for line in lines)
-    block, trailer = rest[: int(headers["Content-Length"])], rest[int(headers["Content-Length"]) :]
-    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    payload = block.partition(_BLANK_LINE)[2] if headers["WARC-Type"] == "response" else None
-    intact = payload is None or base32(hashlib.sha1(payload).digest()) == digest
-    if not (version.startswith("WARC/") and trailer == _BLANK_LINE and intact):
-        raise ValueError(f"damaged WARC record {headers['WARC-Record-ID']}")
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    size, kind = int(headers["content-length"]), headers["warc-type"]
+    if not version.startswith("WARC/") or rest[size:] != _BLANK_LINE:
+        raise ValueError("its gzip member is not exactly one record")
+    if kind not in ("response", "revisit"):
+        return None
+    algorithm, _, stated = headers.get("warc-payload-digest", "").upper().partition(":")
+    payload = rest[:size].partition(_BLANK_LINE)[2] if kind == "response" else None
+    digest = stated if payload is None else base32(hashlib.sha1(payload).digest())
+    if algorithm == "SHA1" and stated != digest:
+        raise ValueError("its payload does not match its digest")
     page_id, refers_to = (
-        int(headers[name]) if name in headers else None for name in ("Varve-Page-ID", "Varve-Refers-To-Page-ID")
+        int(headers[name]) if name in headers else None for name in ("varve-page-id", "varve-refers-to-page-id")
     )
-    return Record(page_id, headers["WARC-Target-URI"], headers["WARC-Type"], digest, refers_to, payload)
+    return Record(page_id, headers["warc-target-uri"], kind, digest, refers_to, payload)
 
 
 def _record_id(*parts: object) -> str:
