@@ -73,3 +73,13 @@ def test_repeated_rows_are_all_packed_and_a_power_of_two_is_not_padded(spark, co
     docs = spark.createDataFrame([(None, None)] * copies, "doc_id bigint, text string")
     packed = packing.pack_pieces(packing.cut_pieces(docs, tokenizer_path(), 1, 8), packing.count_groups(docs, 8), 8)
     assert tuples(packing.assemble_sequences(packed, 0, 8)) == [(0, list(range(copies)), copies, ids)]
+
+
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_rows_of_one_frequent_id_are_packed_in_several_groups(spark, hot_id):
+    doc_id = f"if(id % 3 = 0, {hot_id}, 100 + id) AS doc_id"
+    pieces = spark.range(900, numPartitions=6).selectExpr(doc_id, "0L AS start", "3L AS length")
+    frequent = packing.frequent_ids(pieces, group_pieces=50)
+    packed = packing.pack_pieces(pieces, groups=20, capacity=10**4, frequent=frequent).collect()
+    assert len(frequent) == 1 and len({(row.sequence_id, row.offset) for row in packed}) == len(packed) == 900
+    assert max(row.offset for row in packed) < 3 * 200

@@ -3,7 +3,7 @@
 ``cut_pieces`` tokenizes, ``pack_pieces`` finds each piece a place, and ``assemble_sequences`` lays out the ids.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from varve.llm.ragged import Ragged, bounds_of, ranges
 from varve.llm.tokenizing import block_tokenizer
 
 _SEQUENCES_PER_GROUP = 2**32
+_FREQUENT_IDS = 1000
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -53,14 +54,26 @@ def count_groups(docs: DataFrame, capacity: int = 2048, group_pieces: int = 2048
     return 1 + (pieces or 0) // group_pieces
 
 
-def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048, seed: int = 0) -> DataFrame:
+def frequent_ids(docs: DataFrame, group_pieces: int = 2048) -> list[int]:
+    """Hashes of the most repeated ids, null included, whose rows would fill a group. A fixed-size sketch finds them."""
+    sketch = F.call_function("approx_top_k", F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(_FREQUENT_IDS))
+    return [id_hash for id_hash, rows in docs.agg(sketch).first()[0] if rows >= group_pieces]
+
+
+def pack_pieces(
+    pieces: DataFrame, groups: int, capacity: int = 2048, seed: int = 0, frequent: Sequence[int] = ()
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, in place of any such columns; other columns are carried along.
 
     A seeded hash deals the pieces into groups, which are packed independently. Neither a large source nor a long
     document therefore crowds a group, and a repeated task finds the same places. Pieces of equal length are taken
     in the order of their hashes. Sequence ids are unique but not consecutive.
+
+    Equal pieces of one id hash alike. Those of the ``frequent_ids`` are therefore dealt by their input partition too.
     """
     draw = F.xxhash64("doc_id", "start", "length", F.lit(seed))
+    if frequent:
+        draw = F.when(F.xxhash64("doc_id").isin(*frequent), F.xxhash64(draw, F.spark_partition_id())).otherwise(draw)
     unplaced = pieces.drop("sequence_id", "offset")
     dealt = unplaced.select(F.struct("*").alias("piece"), "length", draw.alias("draw"))
     dealt = dealt.withColumn("group", F.pmod("draw", F.lit(groups)))

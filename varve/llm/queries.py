@@ -79,7 +79,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None, with_ids
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_pieces(spread(docs), tokenizer_file, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
     piece, ids = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] if with_ids else []
-    packed = packing.pack_pieces(pieces.select(*piece, *ids), packing.count_groups(docs))
+    groups, frequent = packing.count_groups(docs), packing.frequent_ids(docs)
+    packed = packing.pack_pieces(pieces.select(*piece, *ids), groups, frequent=frequent)
     return packed.select(*piece, "sequence_id", "offset", *ids)
 
 

@@ -62,12 +62,15 @@ def top_k_search(
 
 
 def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """The usable rows, each in one part of its own side and once for every part of the other."""
+    """The usable rows, each in one part of its own side and once for every part of the other.
+
+    The input partition takes part in the hash, so that the rows of a much-repeated id do not crowd one part.
+    """
     usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return usable.select(
         F.col("vec_id").cast("bigint"),
         F.col("vector").cast("array<bigint>"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own),
+        F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), F.lit(own_count)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
     )
 
