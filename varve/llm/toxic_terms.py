@@ -2,8 +2,9 @@
 
 import math
 import string
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,8 @@ from varve.llm.batches import Columns, per_partition, per_text, plain_text, text
 from varve.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, Lexicon
 from varve.llm.ragged import Ragged
 from varve.llm.shingles import shingles
-from varve.llm.words import Words, ascii_except, positions_in, word_rule
+from varve.llm.words import Words, ascii_except, word_rule
 
-MAX_CANDIDATES = 5000
 MAX_LOOK_ALIKES = 100_000
 
 _MASKS = "@$*"
@@ -33,6 +33,7 @@ _CAUTION = 1000
 _SKETCH_WIDTH = 3
 _SKETCH_SIZE = 16
 _SHARE_OF_COPY = 0.25
+_CANDIDATES_AT_A_TIME = 256
 
 
 class Spellings(NamedTuple):
@@ -49,10 +50,10 @@ class Spellings(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """A word, and how many toxic and clean documents hold it."""
+    """A word, the numbers of the toxic documents that hold it, and how many clean ones do."""
 
     word: str
-    toxic: int
+    holders: Sequence[int]
     clean: int
 
 
@@ -82,25 +83,41 @@ def word_statistics(sample: DataFrame) -> DataFrame:
 
 
 def learn_terms(sample: DataFrame, statistics: DataFrame) -> list[str]:
-    """The words that ``choose_terms`` accepts, among the ``MAX_CANDIDATES`` that most toxic documents hold."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    telling = (toxic >= 2) & (toxic >= _MIN_PRECISION * (toxic + clean)) & F.length("word").between(1, MAX_TERM_LENGTH)
-    best_first = statistics.where(telling).orderBy(clean - toxic, "word")
-    candidates = [Candidate(*row) for row in best_first.take(MAX_CANDIDATES)]
-    vocabulary = pa.array([candidate.word for candidate in candidates], pa.string())
-
-    def find(texts: pa.Array) -> Columns:
+    """The words that ``choose_terms`` accepts, among all that mostly toxic documents hold."""
+    toxic_docs = sample.where(F.col("label") > 0)
+    size = per_text("text", lambda texts: {"size": spellings(texts).per_text().sizes}, "size bigint")["size"]
+    sketch = F.slice(shingles("text", _SKETCH_WIDTH), 1, _SKETCH_SIZE)
+    rows = sorted(toxic_docs.select("doc_id", size, sketch).collect())
+    if not rows:
+        return []
+    doc_ids, sizes, sketches = zip(*rows)
+    origins = common_origins(sketches)
+    held = F.col("toxic") + F.col("clean")
+    repeated_words, total_size = statistics.agg(F.count_if(held >= 2), F.sum(held)).first()
+    ranked = _ranked_candidates(toxic_docs, statistics, doc_ids, origins)
+    return choose_terms(ranked.toLocalIterator, sizes, repeated_words, total_size, origins) if repeated_words else []
+
+
+def _ranked_candidates(
+    toxic_docs: DataFrame, statistics: DataFrame, doc_ids: Sequence, origins: Sequence[int]
+) -> DataFrame:
+    """The fields of every ``Candidate``, the most telling first. Copies of a toxic text count once for the order."""
+
+    def list_words(texts: pa.Array) -> Columns:
         spelled = spellings(texts)
-        held = spelled.per_text()
-        numbers = positions_in(spelled.distinct, vocabulary)[held.values]
-        return {"candidates": Ragged(numbers, held.bounds).where(numbers >= 0).to_arrow(), "size": held.sizes}
+        held = spelled.per_text().to_arrow()
+        return {"words": pa.ListArray.from_arrays(held.offsets, spelled.distinct.take(held.values))}
 
-    found = per_text("text", find, "candidates array<bigint>, size bigint").alias("found")
-    sketch = F.slice(shingles("text", _SKETCH_WIDTH), 1, _SKETCH_SIZE).alias("sketch")
-    rows = sorted(sample.where(F.col("label") > 0).select("doc_id", found, sketch).collect())
-    toxic_docs, origins = [row.found for row in rows], common_origins(row.sketch for row in rows)
-    repeated_words, total_size = statistics.agg(F.count_if(toxic + clean >= 2), F.sum(toxic + clean)).first()
-    return choose_terms(candidates, toxic_docs, repeated_words, total_size, origins) if candidates else []
+    numbers = pa.table({"doc_id": pa.array(doc_ids), "doc": np.arange(len(doc_ids)), "origin": origins})
+    numbered = toxic_docs.join(F.broadcast(toxic_docs.sparkSession.createDataFrame(numbers)), "doc_id")
+    word = F.explode(per_text("text", list_words, "words array<string>")["words"]).alias("word")
+    toxic, clean = F.col("toxic"), F.col("clean")
+    telling = (toxic >= 2) & (toxic >= _MIN_PRECISION * (toxic + clean)) & F.length("word").between(1, MAX_TERM_LENGTH)
+    holdings = numbered.select("doc", "origin", word).join(statistics.where(telling), "word")
+    candidates = holdings.groupBy("word", "clean").agg(
+        F.sort_array(F.collect_list("doc")).alias("holders"), F.size(F.collect_set("origin")).alias("origins")
+    )
+    return candidates.orderBy(clean - F.col("origins"), "word").select(*Candidate._fields)
 
 
 def common_origins(sketches: Iterable[Sequence[int]]) -> list[int]:
@@ -117,8 +134,8 @@ def common_origins(sketches: Iterable[Sequence[int]]) -> list[int]:
 
 
 def choose_terms(
-    candidates: Sequence[Candidate],
-    toxic_docs: Sequence[tuple[list[int], int]],
+    candidates: Callable[[], Iterable[Candidate]],
+    sizes: Sequence[int],
     repeated_words: int,
     total_size: int,
     origins: Sequence[int] = (),
@@ -131,39 +148,49 @@ def choose_terms(
     Variants of accepted terms are then tried again: there are few such words, so chance explains less.
 
     Args:
-        candidates: The words to try, the most telling first.
-        toxic_docs: Per toxic document, the numbers of its candidates and its size in distinct words.
+        candidates: Starts a pass over the words to try, the most telling first. They need not fit in memory.
+        sizes: Per toxic document, its size in distinct words.
         repeated_words: How many words occur in more than one document.
         total_size: The sizes of all documents together.
         origins: The ``common_origins`` of the toxic documents. Without them, none is a copy.
     """
-    origins = origins or range(len(toxic_docs))
-    holders = defaultdict(list)
-    for doc, (numbers, _) in enumerate(toxic_docs):
-        for number in numbers:
-            holders[number].append(doc)
-    toxic_share = unexplained_share = sum(size for _, size in toxic_docs) / total_size
-    terms_of: list[set[str]] = [set() for _ in toxic_docs]
+    origins = origins or range(len(sizes))
+    shares = _shares(sizes, total_size, origins)
+    toxic_share = unexplained_share = sum(shares)
+    terms_of: list[set[str]] = [set() for _ in sizes]
     terms: list[str] = []
-    on_trial, rivals = range(len(candidates)), repeated_words
+    on_trial, rivals = candidates(), repeated_words
     while True:
         known = len(terms)
-        for number in on_trial:
-            word, _, clean = candidates[number]
-            companions = Counter(term for doc in holders[number] for term in terms_of[doc])
+        for word, holders, clean in on_trial:
+            companions = Counter(term for doc in holders for term in terms_of[doc])
             companion = max(companions, key=lambda term: (companions[term], term), default=None)
-            own = (doc for doc in holders[number] if companion not in terms_of[doc])
+            own = (doc for doc in holders if companion not in terms_of[doc])
             alone = [toxic_share if terms_of[doc] else unexplained_share for doc in own]
-            anywhere = [toxic_share] * len({origins[doc] for doc in holders[number]})
+            anywhere = [toxic_share] * len({origins[doc] for doc in holders})
             if _is_beyond_chance(alone, clean, rivals) or _is_beyond_chance(anywhere, clean, _CAUTION * rivals):
                 terms.append(word)
-                for doc in holders[number]:
-                    unexplained_share -= 0 if terms_of[doc] else toxic_docs[doc][1] / total_size
+                for doc in holders:
+                    unexplained_share -= 0 if terms_of[doc] else shares[doc]
                     terms_of[doc].add(word)
         if len(terms) == known:
             return terms
-        edits = Lexicon(terms).nearest(pa.array([candidate.word for candidate in candidates]))[0]
-        on_trial, rivals = np.flatnonzero((edits > 0) & (edits <= MAX_EDITS)), _VARIANTS_PER_TERM
+        on_trial, rivals = _variants(candidates(), Lexicon(terms)), _VARIANTS_PER_TERM
+
+
+def _shares(sizes: Sequence[int], total_size: int, origins: Sequence[int]) -> list[float]:
+    """Each toxic document's share of the corpus, in which the copies of a toxic text together weigh as one."""
+    copies = Counter(origins)
+    weights = [size / copies[origin] for size, origin in zip(sizes, origins)]
+    total_weight = total_size - sum(sizes) + sum(weights)
+    return [weight / total_weight for weight in weights]
+
+
+def _variants(candidates: Iterable[Candidate], lexicon: Lexicon) -> Iterator[Candidate]:
+    """The candidates that are near a term without being one."""
+    for page in batched(candidates, _CANDIDATES_AT_A_TIME):
+        edits = lexicon.nearest(pa.array([candidate.word for candidate in page]))[0]
+        yield from compress(page, (edits > 0) & (edits <= MAX_EDITS))
 
 
 def learn_look_alikes(statistics: DataFrame, lexicon: Lexicon) -> list[str]:
