@@ -3,6 +3,8 @@
 The automata are bit-parallel (Wu and Manber, 1992). Bit ``i`` of row ``e`` of a state says that the letters read
 so far are within ``e`` edits of the word's first ``i``. All words of a block walk the trie together, level by level,
 and a branch is left as soon as an automaton has no live bit.
+
+An edit adds, drops or replaces a letter, or swaps two neighbours. Each of the ``MASKS`` in a word matches any letter.
 """
 
 from collections.abc import Sequence
@@ -12,18 +14,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from varve.llm.ragged import Ragged, bounds_of
+from varve.llm.words import positions_in
 
 MAX_EDITS = 2
 MAX_TERM_LENGTH = 28
 NO_MATCH = MAX_EDITS + 1
+MASKS = "@$*"
 
-# A word may have one edit from the first of these lengths on, and two from the second.
+# One edit is allowed from the first of these lengths on, and two from the second.
 _LENGTHS_FOR_EDITS = (5, 7)
 _WALKERS = 2**18
 
 
 def allowed_edits(lengths: np.ndarray) -> np.ndarray:
-    """How many edits words of these lengths may be from a term. Short words are too close to one another for any."""
+    """The edits allowed between a word and a term, by the longer one's length. Short words are too alike for any."""
     return np.searchsorted(_LENGTHS_FOR_EDITS, lengths, side="right")
 
 
@@ -42,9 +46,18 @@ class Lexicon:
         self._letter = np.append(0, letters)
         self._term = np.full(len(prefixes), -1)
         self._term[[node_of[term] for term in self.terms]] = np.arange(len(self.terms))
+        # Per node, the edits allowed by its own length, and by that of the longest term below it.
+        self._budget = allowed_edits(np.array([len(prefix) for prefix in prefixes]))
+        self._budget_below = self._budget.copy()
+        for node in range(len(prefixes) - 1, 0, -1):
+            parent = parents[node - 1]
+            self._budget_below[parent] = max(self._budget_below[parent], self._budget_below[node])
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the edits to its nearest term, or ``NO_MATCH``, and that term's number; the first if tied."""
+        """For each word, the edits to its nearest term, or ``NO_MATCH``, and that term's number; the first if tied.
+
+        Masks use up no allowed edit, but only a term itself is said to have none: a masked one is a variant.
+        """
         best = np.full(len(words), NO_MATCH * (len(self.terms) + 1))
         lengths = pc.utf8_length(words).to_numpy()
         within_reach = np.flatnonzero((lengths > 0) & (lengths <= max(map(len, self.terms), default=-2) + MAX_EDITS))
@@ -53,8 +66,9 @@ class Lexicon:
         for first in range(0, len(within_reach), at_a_time):
             rows = within_reach[first : first + at_a_time]
             for found, edits, terms in self._walk(words.take(rows), lengths[rows]):
-                np.minimum.at(best, rows[found], edits * (len(self.terms) + 1) + terms)
-        return np.divmod(best, len(self.terms) + 1)
+                np.minimum.at(best, rows[found], np.maximum(edits, 1) * (len(self.terms) + 1) + terms)
+        exact = positions_in(words, pa.array(self.terms, pa.string()))
+        return np.divmod(np.where(exact >= 0, exact, best), len(self.terms) + 1)
 
     def _walk(self, words: pa.Array, lengths: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per level of the trie, the ``(words, edits, terms)`` of the automata that accept there."""
@@ -62,36 +76,47 @@ class Lexicon:
         budget, accepting = allowed_edits(lengths), np.uint32(1) << lengths.astype(np.uint32)
         word, node = np.arange(len(words)), np.zeros(len(words), np.int64)
         state = [np.full(len(words), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
+        swapping = [np.zeros(len(words), np.uint32)] * MAX_EDITS
         accepted = []
         while word.size:
             children = self._children.take(node)
             node, word = children.values, np.repeat(word, children.sizes)
-            state = _step([np.repeat(row, children.sizes) for row in state], places[word, self._letter[node]])
-            alive = np.flatnonzero(np.choose(budget[word], state) & (2 * accepting[word] - 1))
-            word, node, state = word[alive], node[alive], [row[alive] for row in state]
+            state, swapping = ([np.repeat(row, children.sizes) for row in rows] for rows in (state, swapping))
+            state, swapping = _step(state, swapping, places[word, self._letter[node]])
+            most_edits = np.maximum(budget[word], self._budget_below[node])
+            alive = np.flatnonzero(np.choose(most_edits, state) & (2 * accepting[word] - 1))
+            word, node = word[alive], node[alive]
+            state, swapping = ([row[alive] for row in rows] for rows in (state, swapping))
 
             ends = np.flatnonzero(self._term[node] >= 0)
             edits = sum((row[ends] & accepting[word[ends]]) == 0 for row in state)
-            close = edits <= budget[word[ends]]
+            close = edits <= np.maximum(budget[word[ends]], self._budget[node[ends]])
             accepted.append((word[ends[close]], edits[close], self._term[node[ends[close]]]))
         return accepted
 
     def _letter_places(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
-        """Per word and letter of the alphabet, a mask with bit ``i`` set if that is the word's ith letter."""
+        """Per word and letter of the alphabet, bits of which ``i`` is set if that may be the word's ith letter."""
         fixed_width = words.to_numpy(zero_copy_only=False).astype(f"U{lengths.max()}")
         points = fixed_width.view(np.uint32).reshape(len(words), -1)
         letter_of = np.full(self._alphabet[-1] + 2, len(self._alphabet))
         letter_of[self._alphabet] = np.arange(len(self._alphabet))
         places = np.zeros((len(words), len(self._alphabet) + 1), np.uint32)
+        is_mask = np.isin(points, [*map(ord, MASKS)])
         for place in range(points.shape[1]):
             rows = np.flatnonzero(lengths > place)
             places[rows, letter_of.take(points[rows, place], mode="clip")] |= np.uint32(2 << place)
+            places[is_mask[:, place]] |= np.uint32(2 << place)
         return places
 
 
-def _step(state: list[np.ndarray], matches: np.ndarray) -> list[np.ndarray]:
-    """Read one letter: a bit advances for free where it matches, and into the next row by any edit."""
+def _step(
+    state: list[np.ndarray], swapping: list[np.ndarray], matches: np.ndarray
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Read one letter: a bit advances for free where it matches, and into the next row by any edit.
+
+    The bits in ``swapping`` skipped a letter of the word to match the last one read. They live on if this is it.
+    """
     stepped = [(state[0] << 1) & matches]
-    for fewer, row in zip(state, state[1:]):
-        stepped.append(((row << 1) & matches) | fewer | ((fewer | stepped[-1]) << 1))
-    return stepped
+    for fewer, row, skipped in zip(state, state[1:], swapping):
+        stepped.append(((row << 1) & matches) | fewer | ((fewer | stepped[-1]) << 1) | (skipped & (matches << 1)))
+    return stepped, [(row << 2) & matches for row in state[:-1]]

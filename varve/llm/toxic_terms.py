@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 from varve.execution import with_column_once
 from varve.llm.batches import Columns, per_partition, per_text, plain_text, text_blocks
-from varve.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, Lexicon
+from varve.llm.fuzzy_lexicon import MASKS, MAX_EDITS, MAX_TERM_LENGTH, Lexicon
 from varve.llm.ragged import Ragged
 from varve.llm.shingles import shingles
 from varve.llm.words import Words, ascii_except, word_rule
 
 MAX_LOOK_ALIKES = 100_000
 
-_MASKS = "@$*"
-_WORD_RULE = word_rule(ascii_except(string.ascii_letters + string.digits + _MASKS))
+_WORD_RULE = word_rule(ascii_except(string.ascii_letters + string.digits + MASKS))
 _QUOTATION_MARKS = "[“”„«»「」]"
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _MIN_PRECISION = 0.8
@@ -61,7 +60,7 @@ def spellings(texts: pa.Array) -> Spellings:
     """Lower-cased words of letters and digits. Inside a word, symbols that often mask a letter belong to it."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _QUOTATION_MARKS, '"')
     words = Words.of(pc.replace_substring_regex(plain, _WIDE_PUNCTUATION, " "), _WORD_RULE)
-    encoded = pc.ascii_trim(words.strings(), _MASKS).dictionary_encode()
+    encoded = pc.ascii_trim(words.strings(), MASKS).dictionary_encode()
     return Spellings(words, encoded.dictionary, encoded.indices.to_numpy())
 
 
