@@ -1,23 +1,47 @@
 """Dealing a timeline of rows into buffers that close when they are full or too old."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varve.execution import share_package
+from varve.operators.joins import lookup_join
+from varve.operators.slices import slice_hot_keys
+from varve.sources.locations import Location, shared_folder
+
+# While no lane is longer than this, slicing would cost more than it saves.
+SHORT_LANE_ROWS = 10_000
+
+# A buffer that takes the last row of the slice where it opened. It is full once its lane's sizes add up to
+# ``full_at``, and the next buffer opens in ``next_slice``.
+_CROSSING = "lane bigint, first_id bigint, deadline bigint, full_at bigint, slice bigint, next_slice bigint"
+_BEYOND_LANE = 2**31
 
 
 @dataclass
 class _Buffer:
-    lane: int
     first_id: int
     deadline: int
     room: int
 
 
+class _Outline(NamedTuple):
+    """A lane's slices in order: their numbers, the size before each, and the time of and size before its last row."""
+
+    slices: np.ndarray
+    size_before: np.ndarray
+    last_time: np.ndarray
+    size_before_last: np.ndarray
+
+
 def assign_buffers(rows: DataFrame) -> DataFrame:
     """The ``first_id`` of the buffer that takes each ``id``.
 
@@ -25,27 +49,140 @@ def assign_buffers(rows: DataFrame) -> DataFrame:
     and ``max_age``. In a lane's order of time and id, a row opens a buffer, which takes the rows less than ``max_age``
     later, up to the one that brings it to ``max_size``.
 
-    Each buffer starts where the one before ended, which no window can express. So one task streams through a lane, on
-    these few numbers alone and with one binary search per buffer. Pass it a micro-batch, not a whole history.
+    Each buffer starts where the one before ended, which no window can express. So a busy lane is cut into slices,
+    each slice is told which buffer is open at its start, and a task streams through it with one binary search per
+    buffer. The rows are read several times, so they should be stored or cached.
     """
     share_package(rows.sparkSession)
-    numbers = rows.select("lane", "time", "id", "size", "max_size", "max_age")
-    in_order = numbers.repartition("lane").sortWithinPartitions("lane", "time", "id")
-    return in_order.mapInArrow(_assign, "id bigint, first_id bigint")
+    names = ("lane", "time", "id", "size", "max_size", "max_age")
+    numbers = rows.select(*(F.col(name).cast("bigint") for name in names))
+    slices = slice_hot_keys(numbers, ["lane"], ["time", "id"])
+    long_lanes = numbers.groupBy("lane").count().where(F.col("count") > SHORT_LANE_ROWS)
+    if slices.cut_count and not long_lanes.isEmpty():
+        sliced = numbers.withColumn("slice", slices.opened_by_cuts().cast("bigint"))
+        handed_on = _handed_on(sliced.where(slices.is_hot()))
+    else:
+        sliced, handed_on = numbers.withColumn("slice", F.lit(0)), {}
+    in_order = sliced.repartition("lane", "slice").sortWithinPartitions("lane", "time", "id")
+    return in_order.mapInArrow(partial(_assign, handed_on), "id bigint, first_id bigint")
+
+
+def _handed_on(sliced: DataFrame) -> dict[tuple[int, int], _Buffer]:
+    """Per lane and slice, the buffer that took the row before it. That is at most one per cut."""
+    outlines, handed_on = _outlines(sliced), {}
+    longest_chain = max(len(outline.slices) for outline in outlines.values()) - 1
+    for lane, first_id, deadline, full_at, opened_in, next_slice in _follow(_links(sliced, outlines), longest_chain):
+        outline = outlines[lane]
+        for place in range(*np.searchsorted(outline.slices, [opened_in, next_slice], side="right")):
+            handed_on[lane, outline.slices[place]] = _Buffer(first_id, deadline, full_at - outline.size_before[place])
+    return handed_on
+
+
+def _outlines(sliced: DataFrame) -> dict[int, _Outline]:
+    totals = sliced.groupBy("lane", "slice").agg(F.sum("size"), F.max(F.struct("time", "id", "size")))
+    entries, size_before = defaultdict(list), defaultdict(int)
+    for lane, number, size, (last_time, _, last_size) in sorted(totals.collect()):
+        entries[lane].append((number, size_before[lane], last_time, size_before[lane] + size - last_size))
+        size_before[lane] += size
+    return {lane: _Outline(*map(np.array, zip(*of_lane))) for lane, of_lane in entries.items()}
+
+
+def _links(sliced: DataFrame, outlines: Mapping[int, _Outline]) -> DataFrame:
+    """For every crossing that could be, the one that comes ``after`` it. A lane's first comes after null."""
+
+    def possible(rows: pa.Table) -> pa.Table:
+        own = _Slice(rows, outlines)
+        return own.crossings(np.unique(own.last_openers()))
+
+    def following(rows: pa.Table, arriving: pa.Table) -> pa.Table:
+        own = _Slice(rows, outlines)
+        if own.number == own.outline.slices[0]:
+            openers, after = [0], pa.nulls(1, pa.int64())
+        else:
+            openers = own.first_refused(arriving["deadline"].to_numpy(), arriving["full_at"].to_numpy())
+            after = arriving["first_id"]
+        return own.crossings(own.last_openers()[openers]).append_column("after", after)
+
+    by_slice = sliced.groupBy("lane", "slice")
+    crossings = by_slice.applyInArrow(possible, _CROSSING).where(F.col("next_slice") != _BEYOND_LANE)
+    met = by_slice.cogroup(crossings.groupBy("lane", "next_slice"))
+    return met.applyInArrow(following, f"{_CROSSING}, after bigint")
+
+
+def _follow(links: DataFrame, longest_chain: int) -> list[tuple]:
+    """The crossings that are reached from each lane's first. Every step doubles how many those are."""
+    is_reached = F.isnull("after")
+    with shared_folder(links.sparkSession).scratch_folder() as scratch:
+        for step in range(max(longest_chain - 1, 0).bit_length()):
+            links = _stored(links, scratch / str(step))
+            behind = links.select("lane", F.col("after").alias("start"), F.col("first_id").alias("after"))
+            doubled = lookup_join(behind, links, ["lane", "after"], "inner").withColumn("after", F.col("start"))
+            links = links.where(is_reached).unionByName(doubled.drop("start"))
+        return links.where(is_reached).drop("after").collect()
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+class _Slice:
+    """The rows of a slice, each seen as if it opened a buffer."""
+
+    def __init__(self, rows: pa.Table, outlines: Mapping[int, _Outline]) -> None:
+        in_order = rows.sort_by([("time", "ascending"), ("id", "ascending")])
+        lanes, self.times, self.ids, sizes, max_sizes, max_ages, slices = (part.to_numpy() for part in in_order.columns)
+        self.lane, self.number, self.outline = lanes[0], slices[0], outlines[lanes[0]]
+        offset = self.outline.size_before[np.searchsorted(self.outline.slices, self.number)]
+        self.size_before = offset + np.cumsum(sizes) - sizes
+        self.deadlines, self.full_at = self.times + max_ages, self.size_before + max_sizes
+
+    def first_refused(self, deadlines: np.ndarray, full_at: np.ndarray) -> np.ndarray:
+        """Per buffer, the position of the first row that it does not take."""
+        return np.minimum(np.searchsorted(self.times, deadlines), np.searchsorted(self.size_before, full_at))
+
+    def last_openers(self) -> np.ndarray:
+        """Per row, the position of the last row of the slice that would open a buffer if this one did."""
+        following = self.first_refused(self.deadlines, self.full_at)
+        last = np.where(following < len(self.ids), following, np.arange(len(self.ids)))
+        while not np.array_equal(further := last[last], last):
+            last = further
+        return last
+
+    def crossings(self, openers: np.ndarray) -> pa.Table:
+        """The crossings that the rows at these positions open."""
+        outline, deadlines, full_at = self.outline, self.deadlines[openers], self.full_at[openers]
+        ends = np.minimum(outline.last_time.searchsorted(deadlines), outline.size_before_last.searchsorted(full_at))
+        return pa.table(
+            {
+                "lane": np.full(len(openers), self.lane),
+                "first_id": self.ids[openers],
+                "deadline": deadlines,
+                "full_at": full_at,
+                "slice": np.full(len(openers), self.number),
+                "next_slice": np.append(outline.slices, _BEYOND_LANE)[ends],
+            }
+        )
 
 
-def _assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buffer = None
+def _assign(
+    handed_on: Mapping[tuple[int, int], _Buffer], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    current = buffer = None
     for batch in batches:
-        lanes, times, ids, sizes, max_sizes, max_ages = (column.to_numpy() for column in batch.columns)
-        size_before, first_ids, at = np.append(0, np.cumsum(sizes)), np.empty_like(ids), 0
-        while at < len(ids):
-            if buffer is None or buffer.lane != lanes[at] or buffer.deadline <= times[at] or buffer.room <= 0:
-                buffer = _Buffer(lanes[at], ids[at], times[at] + max_ages[at], max_sizes[at])
-            lane_end = np.searchsorted(lanes, buffer.lane, side="right")
-            in_time = at + np.searchsorted(times[at:lane_end], buffer.deadline)
-            end = min(in_time, np.searchsorted(size_before, size_before[at] + buffer.room))
-            first_ids[at:end] = buffer.first_id
-            buffer.room -= size_before[end] - size_before[at]
-            at = end
+        lanes, times, ids, sizes, max_sizes, max_ages, slices = (column.to_numpy() for column in batch.columns)
+        size_before, first_ids = np.append(0, np.cumsum(sizes)), np.empty_like(ids)
+        starts = np.flatnonzero(np.diff(lanes, prepend=0) | np.diff(slices, prepend=-1))
+        for at, slice_end in pairwise([*starts, len(ids)]):
+            if current != (lanes[at], slices[at]):
+                current = lanes[at], slices[at]
+                buffer = replace(handed_on[current]) if current in handed_on else None
+            while at < slice_end:
+                if buffer is None or buffer.deadline <= times[at] or buffer.room <= 0:
+                    buffer = _Buffer(ids[at], times[at] + max_ages[at], max_sizes[at])
+                in_time = at + np.searchsorted(times[at:slice_end], buffer.deadline)
+                end = min(in_time, np.searchsorted(size_before, size_before[at] + buffer.room))
+                first_ids[at:end] = buffer.first_id
+                buffer.room -= size_before[end] - size_before[at]
+                at = end
         yield pa.record_batch({"id": ids, "first_id": first_ids})
