@@ -72,6 +72,13 @@ def test_masks_are_folded_once_they_are_large_beside_what_they_cover(spark, tabl
             assert_same_rows(table.read().groupBy("rank").count(), [(1, 20_000 - count), (2, count)])
 
 
+def test_masks_over_the_limit_are_not_broadcast_whatever_spark_estimates(spark, table, rows):
+    table.upsert(rows(("a", day(1), 2)))
+    with setting(spark, BROADCAST_SETTING, 100):
+        assert "Broadcast" not in plan_of(table.read())
+        assert_same_rows(table.read(), [("a", day(1), 2), B, C])
+
+
 def test_weeks_before_a_promised_time_are_read_without_masks(table, rows):
     table.upsert(rows(("c", day(1), 2)), since=day(15))
     assert "Join" not in plan_of(table.read_weeks(table.weeks()[:2]))

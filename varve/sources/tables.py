@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from functools import partial
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from varve.execution import cached, shuffle_partitions
 from varve.functions.times import OPEN_END, instant, week_start
-from varve.operators.joins import broadcast_limit, total_bytes
+from varve.operators.joins import broadcast_limit, join_side, total_bytes
 from varve.operators.quality import require_schema
 from varve.sources.catalog import (
     declare_table,
@@ -195,8 +196,7 @@ class Table:
         if covered:
             unhidden = f"{scan(covered)} AS stored ANTI JOIN {scan(version.masks)} AS mask ON {self._is_hidden}"
             # The catalog knows no sizes, so Spark could not see for itself that the masks are small.
-            in_memory = _EXPANSION * sum(mask.size for mask in version.masks.values())
-            hint = "/*+ BROADCAST(mask) */" if in_memory <= broadcast_limit(spark) else ""
+            hint = "/*+ BROADCAST(mask) */" if _masks_in_memory(version) <= broadcast_limit(spark) else ""
             rows = f"({rows} UNION ALL SELECT {hint} * FROM {unhidden})"
         columns = ", ".join(map(identifier, version.schema.names))
         declare_view(spark, self.name, f"SELECT {columns} FROM {rows} WHERE {self.shown}")
@@ -239,8 +239,8 @@ class Table:
         return spark.read.load(sources, "parquet", _file_schema(version), recursiveFileLookup=True)
 
     def _against_masks(self, rows: DataFrame, version: Version, how: str) -> DataFrame:
-        masks = self._scan(version, version.masks).select(*self.key, _VERSION)
-        return rows.alias("stored").join(masks.alias("mask"), F.expr(self._is_hidden), how)
+        masks = self._scan(version, version.masks).alias("mask")
+        return rows.alias("stored").join(join_side(masks, _masks_in_memory(version)), F.expr(self._is_hidden), how)
 
     def _live(self, version: Version, folders: Collection[str]) -> DataFrame:
         """The rows of some folders that no mask hides. Weeks that no mask covers take no part in the join."""
@@ -266,7 +266,7 @@ class Table:
             weeks, size = rows.agg(F.collect_set(self._week()), total_bytes(rows.select(*key, *newest_by))).first()
             if not weeks:
                 return {}
-            side = F.broadcast if size <= broadcast_limit(rows.sparkSession) else lambda keys: keys
+            side = partial(join_side, size=size)
             stored = self._live(base, _in_weeks(base.folders, weeks) if self.key_fixes_time else base.folders)
             beaten = stored.join(side(rows.select(*key, rank.alias("_offer"))), key).where(rank >= F.col("_offer"))
             return self._write_new(rows.join(side(beaten.select(key)), key, "left_anti"), base)
@@ -330,6 +330,10 @@ def _next_number(base: Version) -> Column:
     return F.lit(base.number + 1).cast("bigint").alias(_VERSION)
 
 
+def _masks_in_memory(version: Version) -> int:
+    return _EXPANSION * sum(mask.size for mask in version.masks.values())
+
+
 def _covered(version: Version, folders: Iterable[str]) -> set[str]:
     """The folders in which a mask may hide rows."""
     first_week = min((mask.first_week for mask in version.masks.values()), default=None)
