@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, setting, tuples
+from varve.operators import buffering
 from varve.operators.buffering import assign_buffers
 
 ROWS = 20_000
@@ -40,3 +41,11 @@ def test_busy_lane_without_a_pause_is_shared_among_tasks(spark, max_size, max_ag
         found = tuples(assigned.withColumn("task", F.spark_partition_id()))
     assert sorted(row[:2] for row in found) == sorted(row_by_row(rows))
     assert max(Counter(task for *_, task in found).values()) < ROWS / 3
+
+
+def test_long_lanes_are_not_sliced_if_there_are_enough_for_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(buffering, "SHORT_LANE_ROWS", 10)
+    monkeypatch.setattr(buffering, "slice_hot_keys", lambda *_: pytest.fail("even lanes were sliced"))
+    lanes = 5 * spark.sparkContext.defaultParallelism
+    rows = [(row % lanes, row // lanes, row, 1 + row % 7, 20, 5) for row in range(50 * lanes)]
+    assert sorted(tuples(assign_buffers(frame(spark, TIMELINE, rows)))) == sorted(row_by_row(rows))

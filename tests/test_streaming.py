@@ -1,6 +1,7 @@
 """Streams give the batch results, whatever the batches, their order, or the point at which they fail."""
 
 import time
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -202,3 +203,18 @@ def test_lines_survive_a_stop_on_either_side_of_the_commit_and_are_traced_to_the
         traced.append("".join(file.read_text().split()[flush.first_row :][: flush.line_count]))
     assert traced == ["ab", "cd", "ef", "g"]
     assert lake.json_zone.read().count() == len(texts)
+
+
+def test_each_day_of_a_backlog_gets_only_the_files_that_it_fills(spark, lake):
+    days = [1] * 2500 + list(range(2, 8)) * 50
+    rows = [(number, "json", day(on), f"{number:01023d}") for number, on in enumerate(days)]
+    Buffers(lake, dict.fromkeys(LIMITS, Limit(1024))).take(frame(spark, DELIVERY_LINES.schema, rows), "backlog")
+    zone = Path(lake.json_zone.location.path)
+    lines = {zone / file: (zone / file).read_text().split() for file in lake.json_zone.location.files()}
+    assert sorted(Counter(file.parent for file in lines).values()) == [1] * 6 + [3]
+
+    flushes = flush_log(lake).read().collect()
+    assert len(flushes) == len(rows)
+    for flush in flushes:
+        (file,) = zone.glob(flush.file)
+        assert int(lines[file][flush.first_row]) == flush.first_line_id

@@ -19,6 +19,8 @@ from varve.sources.locations import Location, shared_folder
 
 # While no lane is longer than this, slicing would cost more than it saves.
 SHORT_LANE_ROWS = 10_000
+# However few the cores, a lane with more than this share of the rows is not left to one task.
+_MAX_LANE_SHARE = 0.25
 
 # A buffer that takes the last row of the slice where it opened. It is full once its lane's sizes add up to
 # ``full_at``, and the next buffer opens in ``next_slice``.
@@ -56,9 +58,7 @@ def assign_buffers(rows: DataFrame) -> DataFrame:
     share_package(rows.sparkSession)
     names = ("lane", "time", "id", "size", "max_size", "max_age")
     numbers = rows.select(*(F.col(name).cast("bigint") for name in names))
-    slices = slice_hot_keys(numbers, ["lane"], ["time", "id"])
-    long_lanes = numbers.groupBy("lane").count().where(F.col("count") > SHORT_LANE_ROWS)
-    if slices.cut_count and not long_lanes.isEmpty():
+    if _has_busy_lane(numbers) and (slices := slice_hot_keys(numbers, ["lane"], ["time", "id"])).cut_count:
         sliced = numbers.withColumn("slice", slices.opened_by_cuts().cast("bigint"))
         handed_on = _handed_on(sliced.where(slices.is_hot()))
     else:
@@ -67,6 +67,13 @@ def assign_buffers(rows: DataFrame) -> DataFrame:
     return in_order.mapInArrow(partial(_assign, handed_on), "id bigint, first_id bigint")
 
 
+def _has_busy_lane(rows: DataFrame) -> bool:
+    """Whether a long lane holds more than a core's share of the rows. If none does, whole lanes fill all cores."""
+    longest, total = rows.groupBy("lane").count().agg(F.max("count"), F.sum("count")).first()
+    share = min(1 / rows.sparkSession.sparkContext.defaultParallelism, _MAX_LANE_SHARE)
+    return longest is not None and longest > max(SHORT_LANE_ROWS, share * total)
+
+
 def _handed_on(sliced: DataFrame) -> dict[tuple[int, int], _Buffer]:
     """Per lane and slice, the buffer that took the row before it. That is at most one per cut."""
     outlines, handed_on = _outlines(sliced), {}

@@ -7,7 +7,8 @@ that stopped before its commit never happened, and one that stopped after it is
 
 import json
 import time
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -104,10 +105,10 @@ class Buffers:
         with cached(pending), cached(self._in_buffers(pending)) as lines, cached(self._summaries(lines)) as buffers:
             clock = max(clock, buffers.agg(F.max("last_arrival")).first()[0] or clock)
             is_due = (F.col("cause") == "size") | (F.col("flushed_at") <= instant(clock))
-            by_fate = buffers.groupBy("sink", is_due.alias("is_due"))
+            by_fate = buffers.groupBy("sink", _day_of("opened_at"), is_due.alias("is_due"))
             totals = by_fate.agg(F.sum("byte_count"), F.min("flushed_at")).collect()
-            due_bytes = {sink: size for sink, due, size, _ in totals if due}
-            deadline = min((flushed_at for _, due, _, flushed_at in totals if not due), default="")
+            due_bytes = {(sink, day): size for sink, day, due, size, _ in totals if due}
+            deadline = min((flushed_at for *_, due, _, flushed_at in totals if not due), default="")
 
             unflushed = buffers.where(~is_due).select("first_line_id", F.lit(True).alias("waits"))
             marked = lookup_join(lines, unflushed, ["first_line_id"], "left")
@@ -119,7 +120,7 @@ class Buffers:
         """The storable lines, each with the ``first_line_id`` of its buffer."""
         lines = pending.where(F.col("destination") != "error")
         timeline = lines.select(
-            (2 * F.unix_date(F.col("arrived_at").cast("date")) + (F.col("sink") == "json").cast("int")).alias("lane"),
+            (2 * _day_of("arrived_at") + (F.col("sink") == "json").cast("int")).alias("lane"),
             epoch_micros(F.col("arrived_at")).alias("time"),
             F.col("line_id").alias("id"),
             F.col("line_bytes").alias("size"),
@@ -142,23 +143,29 @@ class Buffers:
         )
 
     def _draft(
-        self, pending: DataFrame, due_lines: DataFrame, flushes: DataFrame, due_bytes: Mapping[str, int]
+        self, pending: DataFrame, due_lines: DataFrame, flushes: DataFrame, due_bytes: Mapping[tuple[str, int], int]
     ) -> dict[str, Draft]:
-        """Small flushes of one turn share a file, but none is split, so the log can say where each lies."""
-        most_tasks = shuffle_partitions(pending)
-        tasks = {sink: min(-(-size // FILE_BYTES[sink]), most_tasks) for sink, size in due_bytes.items()}
+        """Small flushes of one turn share a file, but none is split, so the log can say where each lies.
 
-        def task_of(sink: str) -> Column:
-            return F.pmod(F.xxhash64("first_line_id"), tasks[sink]).cast("int")
+        A task writes one file for each day that it has lines of, so a day goes only to as many tasks as it can fill.
+        """
+        most_tasks, files = shuffle_partitions(pending), defaultdict(dict)
+        for (sink, day), size in due_bytes.items():
+            files[sink][day] = -(-size // FILE_BYTES[sink])
+        tasks = {sink: min(sum(by_day.values()), most_tasks) for sink, by_day in files.items()}
+
+        def task_of(sink: str, arrival: str) -> Column:
+            day, by_day = _day_of(arrival), F.map_from_arrays(_numbers(files[sink]), _numbers(files[sink].values()))
+            return F.pmod(F.hash(day) + F.pmod(F.xxhash64("first_line_id"), by_day[day]), tasks[sink]).cast("int")
 
         def draft_lines(sink: str) -> Draft:
-            dealt = due_lines.where(F.col("sink") == sink).repartitionById(tasks[sink], task_of(sink))
+            dealt = due_lines.where(F.col("sink") == sink).repartitionById(tasks[sink], task_of(sink, "arrived_at"))
             dated = dealt.withColumns(date_parts(F.col("arrived_at")))
             in_order = dated.sortWithinPartitions(*DATE_PARTS, "first_line_id", "arrived_at", "line_id")
             return self._zones[sink].draft(in_order, as_arranged=True)
 
         def located(sink: str) -> DataFrame:
-            file = self._zones[sink].file_of_task(drafts[sink], task_of(sink))
+            file = self._zones[sink].file_of_task(drafts[sink], task_of(sink, "opened_at"))
             in_file = Window.partitionBy("file").orderBy("first_line_id")
             dated = flushes.where(F.col("sink") == sink).withColumns(date_parts(F.col("opened_at")))
             own = dated.withColumn("file", file)
@@ -187,3 +194,12 @@ class Buffers:
     def _of_sink(self, value: Callable[[Limit], float]) -> Column:
         json_value, parquet_value = (value(self._limits[sink]) for sink in ("json", "parquet"))
         return F.when(F.col("sink") == "json", json_value).otherwise(parquet_value)
+
+
+def _day_of(arrival: str) -> Column:
+    return F.unix_date(F.col(arrival).cast("date"))
+
+
+def _numbers(values: Iterable[int]) -> Column:
+    """An array that is a single literal in the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<int>")
