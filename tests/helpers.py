@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -14,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from varve.sources.inputs import CHANGE_FEED, USER_LANDING
 from varve.sources.locations import Location
@@ -114,6 +115,20 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def shuffles_of_writes(folder: Location, method: str = "parquet") -> Iterator[list[int]]:
+    """For each write of the block to the folder or below it, the shuffles in its plan."""
+    counts, write = [], getattr(DataFrameWriter, method)
+
+    def counting(writer, path):
+        if f"{path}/".startswith(f"{folder.path}/"):
+            counts.append(len(re.findall(r"^\(\d+\) Exchange", plan_of(writer._df), re.MULTILINE)))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, method, counting):
+        yield counts
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:

@@ -22,6 +22,7 @@ from tests.helpers import (
     landing,
     plan_of,
     rows_on_disk,
+    shuffles_of_writes,
     tuples,
 )
 from varve.functions.times import OPEN_END
@@ -175,6 +176,15 @@ def test_full_refresh_settles_ties_within_its_one_shuffle(spark, build):
     assert plan_of(rows).count(") Exchange") == 1
 
 
+@pytest.mark.parametrize(("weeks", "full_refresh", "shuffles"), [(3, False, 1), (3, True, 1), (40, True, 2)])
+def test_models_are_shuffled_again_by_week_only_if_they_span_many(spark, lake, weeks, full_refresh, shuffles):
+    rows = landing(spark, *(landed(week, "a", 7 * week) for week in range(weeks)))
+    with shuffles_of_writes(lake.staging.location) as staged, shuffles_of_writes(lake.root / "curated") as curated:
+        run_models(rows, lake, full_refresh=full_refresh)
+    assert staged + curated == [shuffles] * 3
+    assert [table.read().count() for table in lake.model_tables] == [weeks, 0, 1, weeks]
+
+
 def test_strict_load_fails_before_it_writes(spark, lake):
     with pytest.raises(staging.InvalidRows, match="1 of 4"):
         run_models(landing(spark, *FIRST), lake, strict=True)

@@ -165,3 +165,9 @@ def test_schema_check_names_every_problem_and_ignores_order():
     with pytest.raises(quality.SchemaMismatch) as refusal:
         quality.require_schema(StructType.fromDDL("a bigint, B string, c date, d int"), declared, "table")
     assert refusal.value.columns == ["B", "a", "b", "d"]
+
+
+def test_different_texts_with_equal_hashes_pass_the_uniqueness_test(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    contract = [quality.ColumnSpec("id", "string", unique=True)]
+    quality.require_tests_pass(frame(spark, "id string", [("a",), ("b",), (None,), (None,)]), contract)

@@ -65,7 +65,14 @@ def column_tests(rows: DataFrame, contract: Sequence[ColumnSpec]) -> DataFrame:
 
 
 def require_tests_pass(rows: DataFrame, contract: Sequence[ColumnSpec]) -> None:
-    """Run every declared test, and raise ``FailedTests`` naming all that fail."""
+    """Run every declared test, and raise ``FailedTests`` naming all that fail.
+
+    Texts whose hashes differ are different too, so the texts themselves are shuffled only if their hashes fail.
+    """
+    texts = [column.name for column in contract if column.unique and column.type == "string"]
+    hashed = rows.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in texts})
+    if column_tests(hashed, contract).where("not passed").isEmpty():
+        return
     failed = column_tests(rows, contract).where("not passed").collect()
     if failed:
         raise FailedTests("; ".join(sorted(f"{t.test_name}({t.column_name}): {t.failures}" for t in failed)))

@@ -81,19 +81,26 @@ def is_live() -> Column:
     return F.col("event_type") != DELETE
 
 
-def refresh_scd1(staged: DataFrame, lake: Lake, loaded_at: datetime, tie_breakers: Sequence[str] = ()) -> None:
+def refresh_scd1(
+    staged: DataFrame, lake: Lake, loaded_at: datetime, tie_breakers: Sequence[str] = (), week_count: int | None = None
+) -> None:
     """Replace the type 1 table with the latest of the staged rows, or of valid changes and their tie-breakers."""
-    lake.scd1.replace(_loaded(type1_rows(staged, lake.entity, tie_breakers).drop(*tie_breakers), loaded_at))
+    rows = type1_rows(staged, lake.entity, tie_breakers).drop(*tie_breakers)
+    lake.scd1.replace(_loaded(rows, loaded_at), week_count=week_count)
 
 
-def refresh_scd2(staged: DataFrame, lake: Lake, loaded_at: datetime, tie_breakers: Sequence[str] = ()) -> None:
+def refresh_scd2(
+    staged: DataFrame, lake: Lake, loaded_at: datetime, tie_breakers: Sequence[str] = (), week_count: int | None = None
+) -> None:
     """Replace the type 2 table with the history of the staged rows, or of valid changes and their tie-breakers."""
-    lake.scd2.replace(_loaded(type2_rows(staged, lake.entity, tie_breakers).drop(*tie_breakers), loaded_at))
+    rows = type2_rows(staged, lake.entity, tie_breakers).drop(*tie_breakers)
+    lake.scd2.replace(_loaded(rows, loaded_at), week_count=week_count)
 
 
 def extend_scd1(lake: Lake, loaded_at: datetime) -> None:
     """Upsert each key's latest staged row among those newer than the type 1 table's mark."""
-    lake.scd1.upsert(_loaded(type1_rows(_not_yet_in(lake.scd1, lake), lake.entity), loaded_at))
+    changes, week_count = _not_yet_in(lake.scd1, lake)
+    lake.scd1.upsert(_loaded(type1_rows(changes, lake.entity), loaded_at), week_count=week_count)
 
 
 def extend_scd2(lake: Lake, loaded_at: datetime, strategy: Strategy = Strategy.UPSERT) -> None:
@@ -103,17 +110,17 @@ def extend_scd2(lake: Lake, loaded_at: datetime, strategy: Strategy = Strategy.U
     ``Strategy.APPEND`` replaces nothing, so it leaves each superseded row, still current, beside its closed copy.
     """
     entity, table = lake.entity, lake.scd2
-    changes = _not_yet_in(table, lake)
+    changes, week_count = _not_yet_in(table, lake)
     if not table.exists():
-        refresh_scd2(changes, lake, loaded_at)
+        refresh_scd2(changes, lake, loaded_at, week_count=week_count)
         return
     open_versions = table.read(since=OPEN_END).where("is_current").select(entity.change_columns)
     superseded = open_versions.join(changes.select(entity.key).distinct(), entity.key, "left_semi")
     emitted = _loaded(type2_rows(changes.unionByName(superseded), entity, draw_from=changes), loaded_at)
     if strategy is Strategy.APPEND:
-        table.append(emitted)
+        table.append(emitted, week_count)
     else:
-        table.upsert(emitted, since=OPEN_END)
+        table.upsert(emitted, since=OPEN_END, week_count=week_count)
 
 
 def merge_scd1(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
@@ -166,9 +173,11 @@ def _loaded(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     return rows.withColumn("loaded_at", instant(loaded_at))
 
 
-def _not_yet_in(dimension: Table, lake: Lake) -> DataFrame:
+def _not_yet_in(dimension: Table, lake: Lake) -> tuple[DataFrame, int]:
+    """The staged rows after the dimension's mark, and the number of weeks that they are from."""
     mark = high_water_mark(dimension)
-    return newer_than(lake.staging.read(since=mark), mark).select(lake.entity.change_columns)
+    changes = newer_than(lake.staging.read(since=mark), mark).select(lake.entity.change_columns)
+    return changes, len(lake.staging.weeks(since=mark))
 
 
 def _merge_latest(changes: DataFrame, table: Table, entity: Entity, loaded_at: datetime) -> None:

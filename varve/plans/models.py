@@ -73,14 +73,14 @@ def run_models(
     def build_scd1() -> None:
         on_step("scd1")
         if full_refresh:
-            refresh_scd1(lake.staging.read(), lake, loaded_at)
+            refresh_scd1(lake.staging.read(), lake, loaded_at, week_count=len(lake.staging.weeks()))
         else:
             extend_scd1(lake, loaded_at)
 
     def build_scd2() -> None:
         on_step("scd2")
         if full_refresh:
-            refresh_scd2(lake.staging.read(), lake, loaded_at)
+            refresh_scd2(lake.staging.read(), lake, loaded_at, week_count=len(lake.staging.weeks()))
         else:
             extend_scd2(lake, loaded_at, strategy)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from varve.execution import cached, side_by_side, with_column_once
 from varve.functions.json_values import member_texts
 from varve.functions.keys import hash_key
-from varve.functions.times import format_stamp, instant, parse_stamp
+from varve.functions.times import format_stamp, instant, parse_stamp, week_start
 from varve.operators.quality import ColumnSpec, contract_schema, require_schema, require_tests_pass
 from varve.operators.scd import latest_per_key
 from varve.plans.entity import USERS, Entity, id_type
@@ -37,10 +37,11 @@ class InvalidRows(ValueError):
 
 @dataclass(frozen=True)
 class CheckedLanding:
-    """Landing rows that have been typed once and are held for several writes."""
+    """Landing rows that have been typed once and are held for several writes, and how many weeks they are from."""
 
     changes: DataFrame
     rejects: DataFrame
+    week_count: int
 
 
 def with_attributes(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -118,11 +119,12 @@ def checked_landing(landing: DataFrame, entity: Entity, strict: bool = False) ->
         {name: F.when(F.isnotnull("failed_column"), F.col(name)) for name in (entity.payload, "processing_timestamp")}
     )
     with cached(checked):
-        total, invalid = checked.agg(F.count("*"), F.count("failed_column")).first()
+        weeks = F.approx_count_distinct(week_start(F.col("updated_at")))
+        total, invalid, week_count = checked.agg(F.count("*"), F.count("failed_column"), weeks).first()
         log.info("checked %d landing rows, %d invalid", total, invalid)
         if strict and invalid:
             raise InvalidRows(f"{invalid} of {total} landing rows cannot be typed")
-        yield CheckedLanding(_valid(checked, entity), _rejected(checked, entity))
+        yield CheckedLanding(_valid(checked, entity), _rejected(checked, entity), week_count)
 
 
 def quarantine_rejects(landing: DataFrame, lake: Lake, strict: bool = False) -> None:
@@ -139,7 +141,7 @@ def refresh_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict:
         rows = staging_rows(settle_ties(checked.changes, lake.entity), lake.entity, loaded_at)
         side_by_side(
             lake.spark,
-            lambda: lake.staging.replace(rows),
+            lambda: lake.staging.replace(rows, week_count=checked.week_count),
             lambda: lake.quarantine.replace(checked.rejects),
         )
 
@@ -154,7 +156,11 @@ def extend_staging(landing: DataFrame, lake: Lake, loaded_at: datetime, strict:
         rows = staging_rows(settle_ties(newer_than(checked.changes, mark), lake.entity), lake.entity, loaded_at)
         lake.staging.require_columns(rows)
         # An id holds its time, so no stored row has one of these, and their upsert has only rows to add.
-        side_by_side(lake.spark, lambda: lake.staging.append(rows), lambda: lake.quarantine.insert_new(checked.rejects))
+        side_by_side(
+            lake.spark,
+            lambda: lake.staging.append(rows, checked.week_count),
+            lambda: lake.quarantine.insert_new(checked.rejects),
+        )
 
 
 def merge_staging(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:

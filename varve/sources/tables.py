@@ -46,6 +46,8 @@ MAX_FOLDERS_PER_WEEK = 24
 MAX_MASK_FOLDERS = 64
 # Masks too large to broadcast are folded once they take this share of the bytes that they cover.
 FOLD_SHARE = 0.25
+# A task writes a file for each week that it has rows of. Beyond this many, the files would be too small.
+MAX_WEEKS_PER_TASK = 26
 
 # About how much larger rows are in memory than in Parquet.
 _EXPANSION = 4
@@ -61,6 +63,9 @@ _OWN_FOLDER = f"concat('{_WRITE}=', {_WRITE}, '/{_WEEK}=', {_WEEK})"
 class Table:
     """A stored table.
 
+    A write first shuffles its rows by week. Rows that come straight from another shuffle are spared that if the
+    caller gives a ``week_count``, about how many weeks they are filed in, and it is small.
+
     Attributes:
         location: The table's folder.
         key: The non-null columns that identify a row in a merge.
@@ -95,9 +100,10 @@ class Table:
         version = self._stored()
         return self._live(version, _in_weeks(version.folders, weeks)).drop(_DAY, _VERSION)
 
-    def weeks(self) -> list[str]:
-        """The weeks in which rows have been filed, in order."""
-        return sorted(_weeks_of(self._stored().folders)) if self.exists() else []
+    def weeks(self, since: datetime | None = None) -> list[str]:
+        """The weeks in which rows have been filed, in order; with ``since``, from that time's week on."""
+        filed = _weeks_of(self._stored().folders) if self.exists() else ()
+        return sorted(week for week in filed if week >= _monday(since))
 
     def weeks_of(self, rows: DataFrame) -> list[str]:
         """The weeks in which the given rows would be filed."""
@@ -111,16 +117,16 @@ class Table:
         """Raise ``SchemaMismatch`` unless the rows have exactly the stored columns, as every merge does."""
         self._base_for(rows)
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
+    def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None, week_count: int | None = None) -> None:
         """Make ``rows`` the whole table. This is the only write that may change the columns."""
         base = self._log.latest() or Version(0, rows.schema)
         emptied = Version(base.number, rows.schema, notes=notes or {})
-        self._commit(base, emptied.adding(self._write_new(rows, emptied)))
+        self._commit(base, emptied.adding(self._write_new(rows, emptied, week_count)))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, week_count: int | None = None) -> None:
         """Add the rows without looking at their keys."""
         base = self._base_for(rows)
-        self._commit(base, base.adding(self._write_new(rows, base)))
+        self._commit(base, base.adding(self._write_new(rows, base, week_count)))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
@@ -134,6 +140,7 @@ class Table:
         newest_by: Sequence[str] = (),
         since: datetime | None = None,
         delete: DataFrame | None = None,
+        week_count: int | None = None,
     ) -> None:
         """Replace stored rows by the incoming ones with the same key, and add the others.
 
@@ -143,9 +150,10 @@ class Table:
                 order and repetition of upserts do not matter. Without them, no stored row is even read.
             since: A promise that every row to be replaced or deleted has a time at or after this one.
             delete: The keys of stored rows to remove in the same change.
+            week_count: About how many weeks the rows are filed in. Not used with ``newest_by``.
         """
         base = self._base_for(rows)
-        added = self._write_winners(rows, base, newest_by) if newest_by else self._write_new(rows, base)
+        added = self._write_winners(rows, base, newest_by) if newest_by else self._write_new(rows, base, week_count)
         first_week = max(_monday(since), min(_weeks_of(added), default="") if self.key_fixes_time else "")
         draft = base.masking(added, first_week) if base.folders else base
         if delete is not None and not delete.isEmpty():
@@ -251,8 +259,8 @@ class Table:
         others = set(folders) - covered
         return unhidden.union(self._scan(version, others)) if others else unhidden
 
-    def _write_new(self, rows: DataFrame, base: Version) -> dict[str, int]:
-        return self._write_rows(rows.select(*base.schema.names, self._day().alias(_DAY), _next_number(base)))
+    def _write_new(self, rows: DataFrame, base: Version, week_count: int | None = None) -> dict[str, int]:
+        return self._write_rows(rows.select(*base.schema.names, self._day().alias(_DAY), _next_number(base)), week_count)
 
     def _write_winners(self, rows: DataFrame, base: Version, newest_by: Sequence[str]) -> dict[str, int]:
         """Write the rows that have no stored rival, or only a lesser one.
@@ -271,8 +279,10 @@ class Table:
             beaten = stored.join(side(rows.select(*key, rank.alias("_offer"))), key).where(rank >= F.col("_offer"))
             return self._write_new(rows.join(side(beaten.select(key)), key, "left_anti"), base)
 
-    def _write_rows(self, rows: DataFrame) -> dict[str, int]:
-        """Rows of a week go to the same tasks, except that those without an end or a time are spread by their key."""
+    def _write_rows(self, rows: DataFrame, week_count: int | None = None) -> dict[str, int]:
+        """Unless the weeks are few, each goes to the same tasks; rows without an end or a time are spread by key."""
+        if week_count is not None and week_count <= MAX_WEEKS_PER_TASK:
+            return self._write(rows.withColumn(_WEEK, self._week()))
         is_dated = F.col(_DAY) < instant(OPEN_END).cast("date")
         lane = F.when(is_dated, 0).otherwise(F.pmod(F.xxhash64(*self.key), shuffle_partitions(rows)))
         filed = rows.withColumns({_WEEK: self._week(), "_lane": lane})
