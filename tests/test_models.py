@@ -22,10 +22,12 @@ from tests.helpers import (
     landing,
     plan_of,
     rows_on_disk,
+    setting,
     shuffles_of_writes,
     tuples,
 )
 from varve.functions.times import OPEN_END
+from varve.operators.joins import BROADCAST_SETTING
 from varve.operators.quality import FailedTests, SchemaMismatch
 from varve.plans import bootstrap, dimensions, models, staging
 from varve.plans.entity import USERS
@@ -241,6 +243,19 @@ def test_late_changes_are_slotted_into_history(spark, lake):
     )
 
 
+def test_many_new_versions_do_not_make_a_merge_rewrite_the_history(spark, lake):
+    def merge(users, on):
+        rows = landing(spark, *(landed(on * 10**5 + user, f"user-{user}", on) for user in users))
+        dimensions.merge_scd2(staging.valid_changes(rows), lake, day(20))
+
+    with setting(spark, BROADCAST_SETTING, 0):
+        merge(range(1000), on=1)
+        merge(range(990, 1990), on=2)
+        assert rows_on_disk(lake.scd2.location) == 2010
+        for stored in (lake.scd2.read(), spark.table(lake.scd2.name)):
+            assert_same_rows(stored.groupBy("valid_to").count(), [(day(2), 10), (OPEN_END, 1990)])
+
+
 def test_merge_survives_losing_all_cached_blocks_and_shuffle_output(spark, lake, monkeypatch):
     cluster, write, lost = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet, []
 

@@ -146,7 +146,7 @@ def merge_scd2(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
         since = min(oldest, OPEN_END)
         of_changed_keys = lookup_join(table.read(since), changed_keys, [entity.key], "inner")
         with cached(of_changed_keys.where("is_current or valid_to > oldest").drop(entity.scd2_id)) as stored:
-            table.upsert(_reworked_versions(stored, changes, entity, loaded_at), since=since)
+            table.upsert(_reworked_versions(stored, changes, entity, loaded_at), since=since, known_new="_is_new")
 
 
 def merge_mirror(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
@@ -212,5 +212,6 @@ def _reworked_versions(stored: DataFrame, changes: DataFrame, entity: Entity, lo
     return (
         chained.where(~(looks_the_same & F.col("same_arrival")))
         .withColumn("loaded_at", F.when(looks_the_same, F.col("was.loaded_at")).otherwise(instant(loaded_at)))
+        .withColumn("_is_new", F.isnull("was"))
         .drop(*comparison)
     )

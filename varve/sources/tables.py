@@ -8,9 +8,9 @@ folders making up the table. A run that stops earlier leaves the previous versio
     <table>/_versions/<number>.json
 
 An upsert writes only the incoming rows. The version lists their folders as *masks* too: on reading, a key in a mask
-hides that key's rows from earlier versions. Once the masks have grown to a share of what they cover, the hidden rows
-are folded away, so the bytes written stay proportional to the changes. A table has one writer at a time and any
-number of readers.
+hides that key's rows from earlier versions. Rows that are known to be new hide nothing and do not count. Once the masks
+have grown to a share of what they cover, the hidden rows are folded away, so the bytes written stay proportional to the
+changes. A table has one writer at a time and any number of readers.
 """
 
 import uuid
@@ -18,6 +18,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
+from math import ceil
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,8 @@ _WRITE, _WEEK = "write_id", "stored_week"
 # Spark skips row groups by a date but not by a zoneless time, so the files also hold each row's day.
 _DAY = "stored_day"
 _VERSION = "stored_version"
+# True where the writer knew that the row replaced none.
+_NEW = "stored_as_new"
 # Spark applies a filter on this before it opens any file.
 _OWN_FOLDER = f"concat('{_WRITE}=', {_WRITE}, '/{_WEEK}=', {_WEEK})"
 
@@ -93,12 +96,12 @@ class Table:
         rows = self._live(version, [folder for folder in version.folders if _week_of(folder) >= _monday(since)])
         if since is not None:
             rows = rows.where((F.col(_DAY) >= instant(since).cast("date")) & (F.col(self.time) >= instant(since)))
-        return rows.drop(_DAY, _VERSION)
+        return rows.drop(_DAY, _VERSION, _NEW)
 
     def read_weeks(self, weeks: Collection[str]) -> DataFrame:
         """The rows of some weeks, each named by its Monday."""
         version = self._stored()
-        return self._live(version, _in_weeks(version.folders, weeks)).drop(_DAY, _VERSION)
+        return self._live(version, _in_weeks(version.folders, weeks)).drop(_DAY, _VERSION, _NEW)
 
     def weeks(self, since: datetime | None = None) -> list[str]:
         """The weeks in which rows have been filed, in order; with ``since``, from that time's week on."""
@@ -141,6 +144,7 @@ class Table:
         since: datetime | None = None,
         delete: DataFrame | None = None,
         week_count: int | None = None,
+        known_new: str | None = None,
     ) -> None:
         """Replace stored rows by the incoming ones with the same key, and add the others.
 
@@ -151,11 +155,16 @@ class Table:
             since: A promise that every row to be replaced or deleted has a time at or after this one.
             delete: The keys of stored rows to remove in the same change.
             week_count: About how many weeks the rows are filed in. Not used with ``newest_by``.
+            known_new: An extra column that is true only for rows whose key is not stored yet.
         """
-        base = self._base_for(rows)
+        rows = rows.withColumnRenamed(known_new, _NEW) if known_new else rows
+        base = self._base_for(rows.drop(_NEW))
         added = self._write_winners(rows, base, newest_by) if newest_by else self._write_new(rows, base, week_count)
-        first_week = max(_monday(since), min(_weeks_of(added), default="") if self.key_fixes_time else "")
-        draft = base.masking(added, first_week) if base.folders else base
+        masks = added if base.folders else {}
+        if masks and known_new:
+            masks = self._replacing_bytes(base, added)
+        first_week = max(_monday(since), min(_weeks_of(masks), default="") if self.key_fixes_time else "")
+        draft = base.masking(masks, first_week)
         if delete is not None and not delete.isEmpty():
             draft = draft.masking(self._write_keys(delete.withColumn(_VERSION, _next_number(base))), _monday(since))
         self._commit(base, draft.adding(added))
@@ -191,7 +200,7 @@ class Table:
         of the catalog also see a change all at once. Each set of columns has an external table of its own.
         """
         spark, version = self.location.spark, self._stored()
-        files = f"{self.name}_files_{crc32(version.schema.simpleString().encode()):08x}"
+        files = f"{self.name}_files_{crc32(_file_schema(version).simpleString().encode()):08x}"
         declare_table(files, self.location, _file_schema(version), (_WRITE, _WEEK))
         register_partitions(spark, files, [*version.folders, *version.masks])
         spark.catalog.refreshTable(table_identifier(files))
@@ -216,7 +225,7 @@ class Table:
     @property
     def _is_hidden(self) -> str:
         same_key = (f"stored.{name} = mask.{name}" for name in map(identifier, self.key))
-        return " AND ".join([*same_key, f"stored.{_VERSION} < mask.{_VERSION}"])
+        return " AND ".join([*same_key, f"stored.{_VERSION} < mask.{_VERSION}", f"mask.{_NEW} IS NOT TRUE"])
 
     def _stored(self) -> Version:
         version = self._log.latest()
@@ -260,7 +269,15 @@ class Table:
         return unhidden.union(self._scan(version, others)) if others else unhidden
 
     def _write_new(self, rows: DataFrame, base: Version, week_count: int | None = None) -> dict[str, int]:
-        return self._write_rows(rows.select(*base.schema.names, self._day().alias(_DAY), _next_number(base)), week_count)
+        is_new = F.col(_NEW) if _NEW in rows.columns else F.lit(False).alias(_NEW)
+        in_files = rows.select(*base.schema.names, self._day().alias(_DAY), _next_number(base), is_new)
+        return self._write_rows(in_files, week_count)
+
+    def _replacing_bytes(self, base: Version, added: Mapping[str, int]) -> dict[str, int]:
+        """The folders that hold rows not known to be new, each with those rows' share of its bytes."""
+        by_week = self._scan(base, added).groupBy(self._week())
+        shares = dict(by_week.agg(F.avg(F.expr(f"int({_NEW} IS NOT TRUE)"))).collect())
+        return {folder: ceil(size * share) for folder, size in added.items() if (share := shares[_week_of(folder)])}
 
     def _write_winners(self, rows: DataFrame, base: Version, newest_by: Sequence[str]) -> dict[str, int]:
         """Write the rows that have no stored rival, or only a lesser one.
@@ -305,7 +322,7 @@ class Table:
 
     def _folded(self, version: Version) -> Version:
         if covered := _covered(version, version.folders):
-            folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1).alias("_folder")
+            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2).alias("_folder")
             hidden = self._against_masks(self._scan(version, covered).select("*", folder), version, "left_semi")
             version = self._gathered(version, [row[0] for row in hidden.select("_folder").distinct().collect()])
         return replace(version, masks={})
@@ -333,7 +350,7 @@ class Table:
 
 
 def _file_schema(version: Version) -> StructType:
-    return StructType([*version.schema]).add(_DAY, "date").add(_VERSION, "long")
+    return StructType([*version.schema]).add(_DAY, "date").add(_VERSION, "long").add(_NEW, "boolean")
 
 
 def _next_number(base: Version) -> Column:
