@@ -99,6 +99,19 @@ def test_newest_row_wins_whenever_it_comes(table, rows):
     assert_same_rows(table.read(), [A, B, newer])
 
 
+def test_merge_of_mostly_new_keys_rewrites_no_stored_row(spark, table, rows):
+    def many(numbers, rank):
+        return [(f"key-{number}", day(1), rank) for number in numbers]
+
+    table.replace(rows(*many(range(1000), 1)))
+    with setting(spark, BROADCAST_SETTING, 0):
+        for _ in range(2):
+            table.upsert(rows(*many(range(5), 0), *many(range(990, 2000), 2)), newest_by=["rank"])
+            assert rows_on_disk(table.location) == 3 + 1000 + 1010
+        for stored in (table.read(), spark.table(table.name)):
+            assert_same_rows(stored, [*many(range(990), 1), *many(range(990, 2000), 2)])
+
+
 def test_known_keys_are_not_inserted_again(table, rows):
     table = replace(table, key_fixes_time=True)
     table.insert_new(rows(("a", day(1), 9), ("a", day(1), 9), ("d", day(1), 9)))

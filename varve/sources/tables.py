@@ -17,7 +17,6 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
-from functools import partial
 from math import ceil
 from zlib import crc32
 
@@ -27,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from varve.execution import cached, shuffle_partitions
 from varve.functions.times import OPEN_END, instant, week_start
-from varve.operators.joins import broadcast_limit, join_side, total_bytes
+from varve.operators.joins import broadcast_limit, join_side, lookup_join, total_bytes
 from varve.operators.quality import require_schema
 from varve.sources.catalog import (
     declare_table,
@@ -52,6 +51,8 @@ MAX_WEEKS_PER_TASK = 26
 
 # About how much larger rows are in memory than in Parquet.
 _EXPANSION = 4
+# Spark does not pack the small partitions of cached rows, so they are written about this many to a task.
+_ROWS_PER_TASK = 100_000
 _WRITE, _WEEK = "write_id", "stored_week"
 # Spark skips row groups by a date but not by a zoneless time, so the files also hold each row's day.
 _DAY = "stored_day"
@@ -161,7 +162,7 @@ class Table:
         base = self._base_for(rows.drop(_NEW))
         added = self._write_winners(rows, base, newest_by) if newest_by else self._write_new(rows, base, week_count)
         masks = added if base.folders else {}
-        if masks and known_new:
+        if masks and (known_new or newest_by):
             masks = self._replacing_bytes(base, added)
         first_week = max(_monday(since), min(_weeks_of(masks), default="") if self.key_fixes_time else "")
         draft = base.masking(masks, first_week)
@@ -283,18 +284,22 @@ class Table:
         """Write the rows that have no stored rival, or only a lesser one.
 
         Of the stored rows, only keys and ranks are read. If the incoming keys prove few, these are not shuffled.
+        Nor are the incoming rows, if their rivals prove few.
         """
         if not base.folders:
             return self._write_new(rows, base)
         key, rank = list(self.key), F.struct(*newest_by) if newest_by else F.lit(0)
         with cached(rows):
-            weeks, size = rows.agg(F.collect_set(self._week()), total_bytes(rows.select(*key, *newest_by))).first()
+            keys = rows.select(key)
+            weeks, count, size = rows.agg(F.collect_set(self._week()), F.count("*"), total_bytes(keys)).first()
             if not weeks:
                 return {}
-            side = partial(join_side, size=size)
             stored = self._live(base, _in_weeks(base.folders, weeks) if self.key_fixes_time else base.folders)
-            beaten = stored.join(side(rows.select(*key, rank.alias("_offer"))), key).where(rank >= F.col("_offer"))
-            return self._write_new(rows.join(side(beaten.select(key)), key, "left_anti"), base)
+            challenged = stored.join(join_side(keys, size), key, "left_semi")
+            with cached(challenged.groupBy(key).agg(F.max(rank).alias("_rival"))) as rivals:
+                met = lookup_join(rows, rivals, key, "left").withColumn(_NEW, F.isnull("_rival"))
+                winners = met.where(F.col(_NEW) | (rank > F.col("_rival")))
+                return self._write_new(winners.coalesce(ceil(count / _ROWS_PER_TASK)), base, len(weeks))
 
     def _write_rows(self, rows: DataFrame, week_count: int | None = None) -> dict[str, int]:
         """Unless the weeks are few, each goes to the same tasks; rows without an end or a time are spread by key."""
