@@ -256,6 +256,21 @@ def test_many_new_versions_do_not_make_a_merge_rewrite_the_history(spark, lake):
             assert_same_rows(stored.groupBy("valid_to").count(), [(day(2), 10), (OPEN_END, 1990)])
 
 
+def test_merge_into_history_computes_each_change_once(spark, lake):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(user):
+        computed.add(1)
+        return user
+
+    dimensions.merge_scd2(staging.valid_changes(landing(spark, *FIRST)), lake, day(20))
+    changes = staging.valid_changes(landing(spark, *SECOND)).withColumn("user_id", counted("user_id"))
+    dimensions.merge_scd2(changes, lake, day(21))
+    assert computed.value == len(SECOND)
+    assert_same_rows(history(lake), HISTORY)
+
+
 def test_merge_survives_losing_all_cached_blocks_and_shuffle_output(spark, lake, monkeypatch):
     cluster, write, lost = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet, []
 

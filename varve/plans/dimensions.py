@@ -6,6 +6,7 @@ any order, for which its table also stores the arrival columns.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from enum import StrEnum
@@ -128,25 +129,30 @@ def merge_scd1(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
     _merge_latest(changes, lake.scd1, lake.entity, loaded_at)
 
 
-def merge_scd2(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:
+def merge_scd2(changes: DataFrame, lake: Lake, loaded_at: datetime, is_cached: bool = False) -> None:
     """Slot valid changes into the type 2 table, wherever in history they fall.
 
     A late change splits the interval it lands in, and one that shares its second with a stored version replaces
     it if it arrived later. Only the changed keys' versions that end after the oldest change are read, only new
     and altered versions are upserted, and ``loaded_at`` moves only where a visible column does.
+
+    The changes are computed once and held meanwhile, unless ``is_cached`` says that the caller holds them.
     """
     entity, table = lake.entity, lake.scd2
     if not table.exists():
         table.replace(_loaded(type2_rows(changes, entity, entity.arrival), loaded_at))
         return
-    with cached(changes.groupBy(entity.key).agg(F.min("updated_at").alias("oldest"))) as changed_keys:
+    changed_keys = changes.groupBy(entity.key).agg(F.min("updated_at").alias("oldest"))
+    with nullcontext() if is_cached else cached(changes), cached(changed_keys):
         oldest = changed_keys.agg(F.min("oldest")).first()[0]
         if oldest is None:
             return
         since = min(oldest, OPEN_END)
+        week_count = len({*table.weeks(since), *table.weeks_of(changes.withColumn("valid_to", F.col("updated_at")))})
         of_changed_keys = lookup_join(table.read(since), changed_keys, [entity.key], "inner")
         with cached(of_changed_keys.where("is_current or valid_to > oldest").drop(entity.scd2_id)) as stored:
-            table.upsert(_reworked_versions(stored, changes, entity, loaded_at), since=since, known_new="_is_new")
+            versions = _reworked_versions(stored, changes, entity, loaded_at)
+            table.upsert(versions, since=since, week_count=week_count, known_new="_is_new")
 
 
 def merge_mirror(changes: DataFrame, lake: Lake, loaded_at: datetime) -> None:

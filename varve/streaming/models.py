@@ -26,7 +26,7 @@ from varve.streaming.runner import start_stream
 MERGES: Mapping[str, Callable[[DataFrame, Lake, datetime], None]] = {
     "staging": merge_staging,
     "scd1": merge_scd1,
-    "scd2": merge_scd2,
+    "scd2": partial(merge_scd2, is_cached=True),
 }
 
 
