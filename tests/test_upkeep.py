@@ -5,10 +5,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, failure_in, landed, landing, tuples
+from tests.helpers import assert_same_rows, day, failure_in, landed, landing, setting, shuffles_of_writes, tuples
 from varve.functions.times import date_parts
+from varve.operators import joins
 from varve.operators.scd import audit_history
 from varve.plans import corrections, erasure
 from varve.plans.dimensions import Strategy, refresh_scd2
@@ -123,3 +125,19 @@ def test_stopped_erasure_is_finished_and_leaves_no_copy(spark, lake):
         assert_same_rows(spark.table(table.name), rest)
     receipts = erasure.erasure_receipts(lake).read().where("erased_at is not null")
     assert_same_rows(receipts.select("deleted_at", "landing_rows", "file_count", "version_count"), [(day(3), 3, 3, 2)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["few_ids", "many_ids"])
+def test_erasure_writes_the_other_rows_back_without_a_shuffle(spark, lake, monkeypatch, broadcast_bytes):
+    # So small a filter also suspects users who are not due.
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1, raising=False)
+    due = [landed(number, f"due-{number}", 1, kind="D") for number in range(30)]
+    others = [landed(30, None, 1), *(landed(number, f"user-{number}", 1 + number % 2) for number in range(31, 200))]
+    rows, zone = landing(spark, *due, *others), Zone(lake.root / "copy", USER_LANDING.schema)
+    zone.deliver(rows.withColumns(date_parts(F.col("landed_at"))), "all")
+    run_models(rows, lake)
+    with setting(spark, joins.BROADCAST_SETTING, broadcast_bytes), shuffles_of_writes(lake.root, "save") as shuffles:
+        erasure.erase_deleted(lake, zone, deleted_before=day(9))
+    assert shuffles == [0] * 4
+    assert_same_rows(zone.read().select(zone.schema.names), others)
+    assert users_on_disk(lake.root) == {row[1] for row in others}

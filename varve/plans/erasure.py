@@ -1,6 +1,7 @@
 """Erasing deleted items for good, once their grace period is over."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from varve.execution import cached, side_by_side
 from varve.functions.keys import hash_key
 from varve.functions.times import instant, utc_now
-from varve.operators.joins import lookup_join
+from varve.operators.joins import fits_broadcast, key_filter, lookup_join, split_by_filter
 from varve.plans.dimensions import is_live
 from varve.plans.entity import Entity
 from varve.plans.lake import Lake
@@ -44,10 +45,11 @@ def erase_deleted(lake: Lake, landing: Zone, deleted_before: datetime, more: Seq
     receipts = erasure_receipts(lake)
     _issue_receipts(lake, landing, deleted_before)
     pending = receipts.read().where("erased_at is null")
-    with cached(pending.select(lake.entity.scd1_id).distinct()) as ids:
+    with cached(pending.select(F.col(lake.entity.scd1_id).alias("_id")).distinct()) as ids:
         if ids.isEmpty():
             return
-        side_by_side(lake.spark, *(partial(_erase, zone, ids, lake.entity) for zone in zones))
+        with nullcontext() if fits_broadcast(ids) else cached(key_filter(ids, ["_id"])) as id_filter:
+            side_by_side(lake.spark, *(partial(_erase, zone, ids, id_filter, lake.entity) for zone in zones))
     for table in lake.model_tables:
         table.publish()
     receipts.upsert(pending.withColumn("erased_at", instant(utc_now())))
@@ -69,9 +71,20 @@ def _issue_receipts(lake: Lake, landing: Zone, deleted_before: datetime) -> None
         erasure_receipts(lake).insert_new(receipts.drop(key).fillna(0).withColumn("erased_at", instant(None)))
 
 
-def _erase(zone: Zone, ids: DataFrame, entity: Entity) -> None:
-    def matching(rows: DataFrame, how: str) -> DataFrame:
+def _erase(zone: Zone, ids: DataFrame, id_filter: DataFrame | None, entity: Entity) -> None:
+    """The rows that stay are already filed by folder, and are written back without a shuffle.
+
+    If the ids are too many to broadcast, only the rows that their filter suspects are shuffled to meet them.
+    """
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         hashed = rows.withColumn("_id", hash_key(entity.key))
-        return lookup_join(hashed, ids.toDF("_id"), ["_id"], how)
+        return (hashed, None) if id_filter is None else split_by_filter(hashed, id_filter, ["_id"])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        suspects, others = split(rows)
+        cleared = lookup_join(suspects, ids, ["_id"], "left_anti")
+        return cleared if others is None else others.unionByName(zone.by_partition(cleared))
 
-    zone.rewrite(zone.folders_of(matching(zone.read(), "left_semi")), keep=partial(matching, how="left_anti"))
+    suspects, _ = split(zone.read())
+    zone.rewrite(zone.folders_of(lookup_join(suspects, ids, ["_id"], "left_semi")), keep, arrange=lambda rows: rows)
